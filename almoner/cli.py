@@ -1,0 +1,261 @@
+"""Operate a lasting warehouse from the command line. A run that is blocked exits with status 1."""
+
+from __future__ import annotations
+
+import sys
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almoner.contract import Contract, ContractError
+from almoner.entities import ENTITIES, PERMIT
+from almoner.governance import erasure
+from almoner.governance.access import log_run
+from almoner.plans import batches, permit_history
+from almoner.plans.build import build
+from almoner.plans.chain import Chain
+from almoner.plans.documentation import DESCRIPTIONS, publish_documented
+from almoner.plans.models import Models
+from almoner.plans.release import write_audit_publish
+from almoner.quality import catalog, gate, monitors, suites
+from almoner.reports import audit, estimates, population, spending
+from almoner.runs import Mode, Run, utc_now
+from almoner.session import get_session
+from almoner.sources.batch_load import load_increment
+from almoner.sources.change_feed import MESSAGE_SCHEMA, read_kafka
+from almoner.sources.csv_exports import load_exports, read_export_files
+from almoner.sources.dataset import SCHEMAS
+from almoner.storage.warehouse import Warehouse
+from almoner.streaming.ingest import ingest_feed
+from almoner.streaming.sink import drain
+
+REPORTS: dict[str, Callable[[Models], DataFrame]] = {
+    "anomalies": audit.anomaly_counts,
+    "alert-families": audit.alert_families,
+    "flagged-payments": audit.flagged_payments,
+    "duplicate-rents": audit.duplicate_rents,
+    "ghost-rents": audit.ghost_rents,
+    "paid-after-death": audit.paid_after_death,
+    "senior-allowances": audit.senior_allowances,
+    "lone-advances": audit.lone_advances,
+    "retention": audit.retention,
+    "totals-by-type": spending.totals_by_type,
+    "coverage-rate": spending.coverage_rate,
+    "heat-map": spending.heat_map,
+    "rollup": spending.rollup,
+    "accrued-cost": spending.accrued_cost,
+    "payment-calendar": spending.payment_calendar,
+    "amount-quantiles": estimates.amount_quantiles,
+    "caseload": population.caseload,
+    "spells": population.spells_of_cover,
+    "permit-transitions": population.status_transitions,
+    "largest-household": population.largest_households,
+    "household-networks": population.household_networks,
+}
+
+SHOWN_ROWS = 60
+RETRY_DELAY_SECONDS = 300
+
+
+@dataclass(frozen=True)
+class Commands:
+    """One method per command; its docstring is the command's help text."""
+
+    spark: SparkSession
+    warehouse: Warehouse
+    contract: Contract
+    role: str | None
+    invocation: Run
+
+    @property
+    def models(self) -> Models:
+        """The models over the warehouse's bronze zone as it is now."""
+        return Models(self.spark, self.warehouse.bronze, self.contract, self.invocation.at.date(), self.role)
+
+    def load_csv(self, folder: str, tables: Sequence[str]) -> None:
+        """Replace bronze tables by the CSV exports in a folder."""
+        lines = read_export_files(self.spark, folder)
+        _show(load_exports(lines, self.warehouse, [ENTITIES[name] for name in tables]))
+
+    def ingest(self, table: str, source: str, cursor: str) -> None:
+        """Append to bronze the new rows of a source table, given as a Parquet path or a JDBC URL."""
+        reader = self.spark.read
+        rows = reader.jdbc(source, f"src.{table}") if source.startswith("jdbc:") else reader.parquet(source)
+        typed = rows.select(*[F.col(name).cast(kind) for name, kind in ENTITIES[table].columns.items()])
+        allowed = erasure.without_erased(typed, self.warehouse)
+        load_increment(allowed, self.warehouse.table("bronze", table), cursor, self.invocation.at)
+
+    def consume(self, source: str, kafka: bool, follow: bool, tables: Sequence[str]) -> None:
+        """Append the change feed, from Kafka or a folder of Parquet files, to bronze."""
+        entities = [ENTITIES[name] for name in tables]
+        files = self.spark.readStream.schema(MESSAGE_SCHEMA)
+        messages = read_kafka(self.spark, source, entities) if kafka else files.parquet(source)
+        writer = ingest_feed(messages, self.warehouse, entities, lambda: erasure.erased_persons(self.warehouse))
+        if follow:
+            writer.start().awaitTermination()
+        else:
+            drain(writer)
+
+    def freshness(self) -> None:
+        """Check that data still arrives in every bronze table."""
+        _show_and_enforce(monitors.source_health(self.models, self.invocation.at), "stale sources")
+
+    def monitor(self) -> None:
+        """Run and record the nightly alarms on bronze."""
+        observed = catalog.observe(self.warehouse, self.invocation.at)
+        alarms = monitors.nightly_alarms(self.models, observed, self.warehouse, self.invocation)
+        _show_and_enforce(alarms, "a source alarm is in error")
+
+    def build(self) -> None:
+        """Build silver and gold and run the data tests."""
+        self._report(build(self.models, self.warehouse, self.invocation, suites.data_tests(self.contract)).results)
+
+    def test(self) -> None:
+        """Run all tests on what is published, without building."""
+        models, observed = self.models.published_in(self.warehouse), catalog.observe(self.warehouse, self.invocation.at)
+        declared = [*suites.data_tests(self.contract), *suites.catalog_tests(observed, self.contract)]
+        results = gate.run_checks(declared, models, self.warehouse, "build")
+        gate.record_results(self.warehouse, results, self.invocation)
+        log_run(self.warehouse, self.invocation, self.contract, models.role, len(results))
+        self._report(results)
+
+    def release(self) -> None:
+        """Build a fact table beside production and switch to it only if its audit passes."""
+        outcome = write_audit_publish(self.models, self.warehouse, self.invocation.mode)
+        if not outcome.published:
+            raise gate.RunBlocked(f"candidate refused for {outcome.blocking_failures} blocking failures")
+
+    def snapshot(self) -> None:
+        """Merge the present permits into their history."""
+        history = permit_history.history_table(self.warehouse)
+        permit_history.take_snapshot(self.warehouse.bronze(PERMIT.name), history, self.invocation.at)
+        log_run(self.warehouse, self.invocation, self.contract, self.models.role, n_nodes=1)
+
+    def run(self, retry_delay: float) -> None:
+        """Run freshness, build, snapshot and cross-table tests; the same --at resumes a failed run."""
+        chain = Chain(self.models, self.warehouse, self.invocation, retry_delay=retry_delay)
+        finished = chain.execute()
+        _show(chain.states())
+        if not finished:
+            raise gate.RunBlocked("a task failed")
+
+    def report(self, name: str, output: str | None) -> None:
+        """Show the first rows of a report on the published tables, or write all of it to a new folder."""
+        rows = REPORTS[name](self.models.published_in(self.warehouse))
+        if output:
+            rows.write.parquet(output)
+        else:
+            _show(rows)
+
+    def document(self, database: str) -> None:
+        """Publish the described gold tables in the catalog."""
+        _show(publish_documented(self.models, self.warehouse, database).columns(DESCRIPTIONS))
+
+    def forget(self, requests: str) -> None:
+        """Erase the persons in a Parquet table of requests, and rebuild."""
+        requested = self.spark.read.schema(SCHEMAS["forget_requests"]).parquet(requests)
+        _show(erasure.forget(self.warehouse, requested, self.invocation))
+        build(self.models, self.warehouse, self.invocation)
+
+    def roll_back(self, table: str, day: date) -> None:
+        """Take the batches loaded on a day out of a bronze table, keeping them for a replay."""
+        set_aside = batches.rolled_back(self.warehouse, ENTITIES[table])
+        batches.roll_back(self.warehouse.table("bronze", table), set_aside, batches.loaded_on(day))
+
+    def replay(self, table: str) -> None:
+        """Put the rolled-back batches of a bronze table back."""
+        batches.replay(self.warehouse.table("bronze", table), batches.rolled_back(self.warehouse, ENTITIES[table]))
+
+    def compact(self, zone: str, name: str) -> None:
+        """Fold the appends and upserts of a table into one part."""
+        self.warehouse.table(zone, name).compact()
+
+    def retired(self) -> None:
+        """List the folders that no table uses any more. Expire them to complete an erasure."""
+        for table in self.warehouse.tables().values():
+            for part in table.retired_parts():
+                print(part)
+
+    def _report(self, results: Sequence[gate.Result]) -> None:
+        for result in results:
+            check = result.check
+            print(f"{result.status(self.invocation.mode):5} {result.n_failures:>12} {check.rule or '':5} {check.name}")
+        gate.enforce(results, self.invocation.mode)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _show_and_enforce(verdicts: DataFrame, problem: str) -> None:
+    _show(verdicts)
+    if not verdicts.where(F.col("status") == "error").isEmpty():
+        raise gate.RunBlocked(problem)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="almoner", description=__doc__)
+    parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    parser.add_argument("--contract", help="TOML file that overrides entries of the default data contract")
+    parser.add_argument("--role", help="role of the caller; decides whether personal data is masked")
+    parser.add_argument("--at", type=datetime.fromisoformat, help="UTC time of the run (default: now)")
+    parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.WARN)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(method: Callable) -> ArgumentParser:
+        name = method.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=method.__doc__, description=method.__doc__)
+        command.set_defaults(method=method)
+        return command
+
+    tables = {"nargs": "+", "choices": list(ENTITIES), "default": list(ENTITIES)}
+    command = add(Commands.load_csv)
+    command.add_argument("folder")
+    command.add_argument("--tables", **tables)
+    command = add(Commands.ingest)
+    command.add_argument("table", choices=list(ENTITIES))
+    command.add_argument("source")
+    command.add_argument("--cursor", default="id", help="column that grows with every new row")
+    command = add(Commands.consume)
+    command.add_argument("source", help="folder of messages, or the bootstrap servers with --kafka")
+    command.add_argument("--kafka", action="store_true")
+    command.add_argument("--follow", action="store_true", help="keep running once caught up")
+    command.add_argument("--tables", **tables)
+    for method in (Commands.freshness, Commands.monitor, Commands.build, Commands.test):
+        add(method)
+    add(Commands.release)
+    add(Commands.snapshot)
+    add(Commands.run).add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
+    command = add(Commands.report)
+    command.add_argument("name", choices=list(REPORTS))
+    command.add_argument("--output")
+    add(Commands.document).add_argument("--database", default="gold")
+    add(Commands.forget).add_argument("requests")
+    command = add(Commands.roll_back)
+    command.add_argument("table", choices=list(ENTITIES))
+    command.add_argument("day", type=date.fromisoformat)
+    add(Commands.replay).add_argument("table", choices=list(ENTITIES))
+    command = add(Commands.compact)
+    command.add_argument("zone")
+    command.add_argument("name")
+    add(Commands.retired)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = vars(_parser().parse_args(argv))
+    invocation = Run(options.pop("command"), options.pop("at") or utc_now(), options.pop("mode"))
+    try:
+        contract = Contract.load(options.pop("contract"))
+        spark = spark or get_session()
+        commands = Commands(spark, Warehouse(spark, options.pop("warehouse")), contract, options.pop("role"), invocation)
+        options.pop("method")(commands, **options)
+    except (gate.RunBlocked, ContractError) as refusal:
+        print(f"almoner: {refusal}", file=sys.stderr)
+        return 1
+    return 0

@@ -20,8 +20,8 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key the row that is greatest in the ``order`` columns."""
-    return first_by_key(rows, keys, [F.desc(name) for name in order])
+    """Per key the row that is greatest in the ``order`` columns. A null is greater than any value."""
+    return first_by_key(rows, keys, [F.desc_nulls_first(name) for name in order])
 
 
 def earliest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -14,12 +14,17 @@ SALTS = 16
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns, nulls being equal."""
-    return rows.alias("rows").join(keys.alias("keys"), same_values("rows", "keys", keys.columns), "left_semi")
+    return _filtering_join(rows, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys``, nulls being equal."""
-    return rows.alias("rows").join(keys.alias("keys"), same_values("rows", "keys", keys.columns), "left_anti")
+    return _filtering_join(rows, keys, "left_anti")
+
+
+def _filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Adaptive execution can split a hot key on the left only, so the right side is made distinct."""
+    return rows.alias("rows").join(keys.distinct().alias("keys"), same_values("rows", "keys", keys.columns), how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:

@@ -62,7 +62,8 @@ def lookup_at(
         & today.between(F.col("_from"), F.col("_until"))
     )
     values = [F.when(today <= F.col(f"_{name}.end"), F.col(f"_{name}.value")).alias(name) for name in periods]
-    return events.join(timeline, matches, "left").select(*events.columns, *values)
+    # Spark underestimates exploded rows and would broadcast a timeline that is far too large for it.
+    return events.join(timeline.hint("merge"), matches, "left").select(*events.columns, *values)
 
 
 def _bucket(day: Column, busy_span: tuple[date, date]) -> Column:

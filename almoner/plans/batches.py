@@ -82,7 +82,6 @@ def rollback_effects(removed: DataFrame, remaining: DataFrame) -> DataFrame:
         rank = F.struct(*DELIVERY_ORDER).alias("rank")
         return current_rows(rows, PAYMENT).select("id", F.struct(rank, *PAYMENT.columns).alias(side))
 
-    fallbacks = current(remaining.join(removed.select("id"), "id", "left_semi"), "new")
     is_gone = F.col("new").isNull()
     outcome = (
         F.when(is_gone, "removed")
@@ -91,7 +90,7 @@ def rollback_effects(removed: DataFrame, remaining: DataFrame) -> DataFrame:
     )
     return (
         current(removed, "old")
-        .join(fallbacks, "id", "left")
+        .join(current(remaining, "new"), "id", "left")
         .where(is_gone | (F.col("old.rank") > F.col("new.rank")))
         .select(
             "id",

@@ -51,6 +51,10 @@ class Build:
             return "skipped"
         return "failed" if self.broken_rules(table) else "ok"
 
+    def has_sound_inputs(self, model: str) -> bool:
+        """Tell whether everything that a model depends on is ``ok`` so far."""
+        return all(self.status(table) == "ok" for table in MODELS[model].inputs)
+
 
 def build(models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check] = ()) -> Build:
     """Publish silver and gold, run ``checks``, store their failing rows and log the run.
@@ -61,6 +65,16 @@ def build(models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check
     outcome = Build(run.mode)
     strict = run.mode is Mode.STRICT
 
+    def publish(name: str) -> DataFrame:
+        if not MODELS[name].is_view:
+            staged = stage_model(models, name, warehouse)
+            warehouse.table(MODELS[name].zone, name).replace(staged)
+            return staged.rows
+        models[name].createOrReplaceTempView(name)
+        # Several tests and the next stage read a view; a written copy spares them its deduplication.
+        rows = models[name].drop(*models.contract.personal_columns)
+        return scratch.materialise(rows) if any(check.table == name for check in checks) else rows
+
     def test(tables: Sequence[str]) -> None:
         outcome.results += run_checks([c for c in checks if c.table in tables], models, warehouse, "build")
 
@@ -68,8 +82,8 @@ def build(models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check
         if strict:
             test(list(ENTITIES))
         for stage in STAGES:
-            ready = [name for name in stage if all(outcome.status(table) == "ok" for table in MODELS[name].inputs)]
-            written = in_parallel(models.spark, [partial(_publish, models, name, warehouse, scratch) for name in ready])
+            ready = [name for name in stage if outcome.has_sound_inputs(name)]
+            written = in_parallel(models.spark, [partial(publish, name) for name in ready])
             models = models.using(dict(zip(ready, written, strict=True)))
             outcome.built += ready
             if strict:
@@ -81,13 +95,3 @@ def build(models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check
         record_results(warehouse, outcome.results, run)
     log_run(warehouse, run, models.contract, models.role, len(outcome.built) + len(outcome.results))
     return outcome
-
-
-def _publish(models: Models, name: str, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    """Publish a model and return a written copy, so that later stages and tests do not recompute it."""
-    if MODELS[name].is_view:
-        models[name].createOrReplaceTempView(name)
-        return scratch.materialise(models[name].drop(*models.contract.personal_columns))
-    staged = stage_model(models, name, warehouse)
-    warehouse.table(MODELS[name].zone, name).replace(staged)
-    return staged.rows

@@ -6,22 +6,38 @@ An observation is all rows with one ``branch_name`` and ``observed_at``; a row d
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.entities import AMOUNT_TYPE
-from almoner.session import union_all
+from almoner.session import small_frame, union_all
+from almoner.sources.dataset import SCHEMAS
+from almoner.storage.warehouse import Warehouse
 
 MAIN_BRANCH = "main"
+OBSERVED_ZONES = ("bronze", "silver", "gold")
 
 # The catalog's names for those Spark types that it spells differently.
-CATALOG_TYPES = {"string": "text", "int": "integer", AMOUNT_TYPE: "numeric", "timestamp_ntz": "timestamp"}
+CATALOG_TYPES = {"string": "text", "int": "integer", "decimal": "numeric", "timestamp_ntz": "timestamp"}
 
 _OBSERVATION = ["branch_name", "observed_at"]
 
 
+def observe(warehouse: Warehouse, at: datetime, branch: str = MAIN_BRANCH) -> DataFrame:
+    """Record the columns that the warehouse's tables have now, and return all observations so far."""
+    columns = [
+        (branch, at, zone, name, column, position, _spelled(kind))
+        for (zone, name), table in warehouse.tables().items()
+        if zone in OBSERVED_ZONES
+        for position, (column, kind) in enumerate(table.read().dtypes, start=1)
+    ]
+    log = warehouse.table("audit", "catalog_columns")
+    log.append(small_frame(warehouse.spark, columns, SCHEMAS["catalog_columns"]), {branch: at.isoformat()})
+    return log.read()
+
+
 def last_observations(catalog: DataFrame) -> DataFrame:
     """The latest observation of each branch."""
     return catalog.groupBy("branch_name").agg(F.max("observed_at").alias("observed_at"))
@@ -100,4 +116,4 @@ def contract_breaches(catalog: DataFrame, zone: str, table: str, columns: Mappin
 
 
 def _spelled(kind: str) -> str:
-    return CATALOG_TYPES.get(kind, kind)
+    return CATALOG_TYPES.get(kind.partition("(")[0], kind)

@@ -131,7 +131,7 @@ def record_results(warehouse: Warehouse, results: Sequence[Result], *runs: Run)
             test = (check.table, check.test, check.column, check.rule, check.severity.in_mode(run.mode))
             rows.append((run.id, run.at, run.mode.value, *test, result.n_failures, result.status(run.mode), blocked))
     log = result_log(warehouse)
-    log.append(small_frame(warehouse.spark, rows, _RESULT_SCHEMA).coalesce(1))
+    log.append(small_frame(warehouse.spark, rows, _RESULT_SCHEMA))
     return log.read().where(F.col("invocation_id").isin([run.id for run in runs]))
 
 

@@ -50,14 +50,15 @@ def _greatest(rows: DataFrame, column: str) -> str | None:
 def unloaded_changes(source: DataFrame, bronze: DataFrame, entity: Entity, source_is_complete: bool) -> DataFrame:
     """List the ids that bronze lacks or holds in an outdated form, naming columns but no values.
 
-    Ids found only in bronze count as deleted at the source if ``source_is_complete``. If the source
-    keeps only recent rows, the rest of bronze is dropped before its versions are sorted out.
+    Ids found only in bronze count as deleted at the source if ``source_is_complete``, but not if the
+    source keeps only recent rows.
     """
-    if not source_is_complete:
-        bronze = bronze.join(source.select("id"), "id", "left_semi")
     compared = [name for name in entity.columns if name != "id"]
+    found = differences(latest_by_key(bronze, ["id"], DELIVERY_ORDER), source, "id", compared)
+    if not source_is_complete:
+        found = found.where(F.col("new").isNotNull())
     meanings = {"added": "not_loaded", "changed": "outdated", "removed": "deleted_at_source"}
-    return differences(latest_by_key(bronze, ["id"], DELIVERY_ORDER), source, "id", compared).select(
+    return found.select(
         F.lit(entity.name).alias("table_name"),
         F.col("id").cast("string").alias("row_id"),
         lookup(F.col("change_kind"), meanings).alias("difference"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.contract import Contract
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO
 from almoner.functions.values import labels_where
+from almoner.operators.joins import with_keys
 from almoner.plans.models import REGISTERS, Models
 from almoner.plans.monthly_totals import GROUP, MonthlyTotals
 from almoner.plans.silver import payment_flags
@@ -34,10 +35,8 @@ def watch_payments(messages: DataFrame, warehouse: Warehouse, models: Models) ->
 
     def judge(batch: DataFrame, marks: Marks) -> None:
         with cached(batch):
-            registers = {
-                entity.name: models.bronze(entity.name).join(batch.select(PERSON_NO), PERSON_NO, "left_semi")
-                for entity in (PERSON, MEMBERSHIP, PERMIT)
-            }
+            payees = batch.select(PERSON_NO).dropna()
+            registers = {e.name: with_keys(models.bronze(e.name), payees) for e in (PERSON, MEMBERSHIP, PERMIT)}
             judged = models.using(registers).judge(batch, *REGISTERS)
             rule = F.explode(labels_where(broken)).alias("regle")
             table.append(judged.select("msg_partition", "msg_offset", rule, "id", PERSON_NO, "montant_prestation"), marks)

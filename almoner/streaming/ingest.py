@@ -37,22 +37,22 @@ def ingest_feed(
     messages: DataFrame,
     warehouse: Warehouse,
     entities: Collection[Entity] = ENTITIES.values(),
-    erased: Callable[[], DataFrame] | None = None,
+    erased: Callable[[], DataFrame | None] = lambda: None,
 ) -> DataStreamWriter:
     """Append the usable messages of the entities' topics to bronze and quarantine the bad ones.
 
     Bronze is append-only: updates and replays each add a row, and deletes add none.
 
-    ``erased`` is called for every batch and returns one row, with a ``request_id``, per person who must
-    stay out. Their messages are counted under that id and leave no other trace. Since a bad message
+    ``erased`` is called for every batch and may return one row, with a ``request_id``, per person who
+    must stay out. Their messages are counted under that id and leave no other trace. Since a bad message
     might be theirs too, the quarantine then keeps only its place in the feed.
     """
 
     def ingest(batch: DataFrame, marks: Marks) -> None:
         with ExitStack() as cleanup:
-            writes, outcomes = [], []
+            writes, outcomes, barred = [], [], erased()
             for entity in entities:
-                decoded = cleanup.enter_context(cached(_screen(decode_changes(batch, entity), erased)))
+                decoded = cleanup.enter_context(cached(_screen(decode_changes(batch, entity), barred)))
                 writes.append(partial(warehouse.table("bronze", entity.name).append, _stamped(decoded), marks))
                 outcomes.append(decoded.drop("row"))
             everything = union_all(outcomes)
@@ -65,7 +65,7 @@ def ingest_feed(
     return each_batch(messages, warehouse, "_".join(["ingest", *sorted(e.name for e in entities)]), ingest)
 
 
-def _screen(decoded: DataFrame, erased: Callable[[], DataFrame] | None) -> DataFrame:
+def _screen(decoded: DataFrame, erased: DataFrame | None) -> DataFrame:
     """Keep what the tables need of each message, and suppress the messages of erased persons."""
     outcome, person = F.col("outcome"), F.col(f"row.{PERSON_NO}")
     keeps_content = (outcome == BAD) & F.lit(erased is None)
@@ -74,7 +74,7 @@ def _screen(decoded: DataFrame, erased: Callable[[], DataFrame] | None) -> DataF
     needed = decoded.select(*_PLACE, "msg_ts", "row", outcome, "fault", *evidence)
     if erased is None:
         return needed.withColumn("request_id", F.lit(None).cast("bigint"))
-    requests = erased().select(F.col(PERSON_NO).alias("erased"), "request_id")
+    requests = erased.select(F.col(PERSON_NO).alias("erased"), "request_id")
     screened = needed.join(requests, (outcome == USABLE) & (person == F.col("erased")), "left")
     final_outcome = F.when(F.col("erased").isNotNull(), SUPPRESSED).otherwise(outcome)
     return screened.withColumn("outcome", final_outcome).drop("erased")
