@@ -112,7 +112,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build in fail-fast mode; report which models are sound, which rules the others broke, and what was skipped."""
     models = open_models(spark, data_dir)
-    gates = [*suites.minimum_volumes(models.contract), *suites.business_rules(models.contract)]
+    gates = suites.build_gates(models.contract)
     outcome = build(models, Warehouse.temporary(spark), Run("build", RUN_AT, Mode.STRICT), gates)
     rows = [
         (name, outcome.status(name), ",".join(outcome.broken_rules(name)) if name in outcome.built else None)

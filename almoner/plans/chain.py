@@ -18,7 +18,7 @@ from almoner.plans.models import FACTS, Models
 from almoner.plans.permit_history import history_table, take_snapshot
 from almoner.quality.gate import record_results, run_checks
 from almoner.quality.monitors import source_health
-from almoner.quality.suites import business_rules, cross_table_rules
+from almoner.quality.suites import build_gates, cross_table_rules
 from almoner.runs import Mode, Run
 from almoner.session import small_frame
 from almoner.storage.table import MergeRule, Table
@@ -43,7 +43,7 @@ def _check_freshness(models: Models, _warehouse: Warehouse, run: Run) -> Verdict
 
 
 def _build(models: Models, warehouse: Warehouse, run: Run) -> Verdict:
-    gates = business_rules(models.contract) if run.mode is Mode.STRICT else []
+    gates = build_gates(models.contract) if run.mode is Mode.STRICT else []
     outcome = build(models, warehouse, Run("build", run.at, run.mode), gates)
     if any(result.blocks(run.mode) for result in outcome.results):
         return Verdict(False, None)

@@ -83,6 +83,11 @@ def minimum_volumes(contract: Contract) -> list[Check]:
     return [checks.minimum_rows(table, least).graded(ERROR, "RG_30") for table, least in contract.minimum_rows.items()]
 
 
+def build_gates(contract: Contract) -> list[Check]:
+    """The tests that decide how far a strict build gets."""
+    return [*minimum_volumes(contract), *business_rules(contract)]
+
+
 def model_structure() -> list[Check]:
     """Keys and required columns of the models."""
     declared = [

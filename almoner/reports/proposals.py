@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from almoner.functions.values import known_true
 from almoner.plans.gold import amounts_by_type, lacks_permit, payment_month
 from almoner.plans.models import PAYMENTS, PERMITS, Models
 from almoner.plans.silver import payment_flags
-from almoner.session import in_parallel, small_frame, union_all
+from almoner.session import in_parallel, small_frame
 from almoner.storage.scratch import Scratch
 from almoner.storage.warehouse import Warehouse
 
@@ -92,25 +93,28 @@ def write_pivots(models: Models, versions: Mapping[int, Contract], warehouse: Wa
         *amounts_by_type({name: kind for kind, name in shared.items()})
     )
 
-    def write(version: int, contract: Contract, months: DataFrame) -> DataFrame:
+    # Two types may differ in case alone, and only a case-sensitive session can keep their columns apart.
+    session = models.spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    target = Warehouse(session, warehouse.root)
+
+    def write(version: int, contract: Contract, months: DataFrame) -> list[tuple]:
         amounts = [F.zeroifnull(shared[kind]).alias(f"mnt_{kind}") for kind in contract.payment_types]
-        table = warehouse.store("proposals", f"monthly_v{version}", months.select(PERSON_NO, "mois", *amounts))
-        return _profile(table.drop(PERSON_NO, "mois"), version)
+        table = target.store("proposals", f"monthly_v{version}", months.select(PERSON_NO, "mois", *amounts))
+        return [(version, *column) for column in _profile(table.drop(PERSON_NO, "mois"))]
 
     with Scratch(models.spark) as scratch:
-        months = scratch.materialise(pivoted)
-        return union_all(in_parallel(models.spark, [partial(write, *entry, months) for entry in versions.items()]))
-
-
-def _profile(amounts: DataFrame, version: int) -> DataFrame:
-    profiles = [
-        F.struct(
-            F.lit(version).alias("contract_version"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(quoted(name)) != 0).alias("n_nonzero"),
-            total_or_zero(quoted(name)).alias("column_total"),
-        )
+        path = scratch.new_path()
+        pivoted.write.parquet(path)
+        months = session.read.schema(pivoted.schema).parquet(path)
+        profiles = in_parallel(session, [partial(write, *entry, months) for entry in versions.items()])
+    return small_frame(models.spark, chain.from_iterable(profiles), _PIVOT_SCHEMA)
+
+
+def _profile(amounts: DataFrame) -> list[tuple]:
+    """Name, rows, non-zero rows and total of each column, from one aggregation."""
+    figures = [
+        F.struct(F.count("*"), F.count_if(F.col(quoted(name)) != 0), total_or_zero(quoted(name)))
         for name in amounts.columns
     ]
-    return amounts.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return [(name, *figure) for name, figure in zip(amounts.columns, amounts.agg(*figures).first(), strict=True)]
