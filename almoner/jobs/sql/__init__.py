@@ -19,11 +19,16 @@ def stated_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """The complete statement for a job.
+    """The complete statement for a job."""
+    return with_shared_relations(_FILES.joinpath(f"{job}.sql").read_text("utf-8"))
 
-    It can use the relations defined under ``shared``. A ``/* models */`` in it defines the models once
-    more, which lets it read them under a ``cutoff`` of its own.
+
+def with_shared_relations(query: str) -> str:
+    """Let a query use the relations defined under ``shared``.
+
+    A ``/* models */`` in the query defines the models once more, so that it can read them under a
+    ``cutoff`` of its own.
     """
     shared = {name: _FILES.joinpath("shared", f"{name}.sql").read_text("utf-8").strip() for name in _SHARED}
-    body = _FILES.joinpath(f"{job}.sql").read_text("utf-8").replace("/* models */", shared["models"])
-    return "WITH " + ",\n".join([_NO_CUTOFF, *shared.values()]) + f"\nSELECT * FROM (\n{body})"
+    body = query.replace("/* models */", shared["models"])
+    return "WITH " + ",\n".join([_NO_CUTOFF, *shared.values()]) + f"\nSELECT * FROM (\n{body}\n)"
