@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,16 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(total(amount), F.lit(0).cast(TOTAL_TYPE))
 
 
+def in_cents(amount: Column) -> Column:
+    """An amount as a whole number. Sums of those are exact too, and far cheaper than wide decimal sums."""
+    return (amount * 100).cast("bigint")
+
+
+def in_francs(cents: Column) -> Column:
+    """A sum of cents as a total."""
+    return (cents * F.lit(Decimal("0.01"))).cast(TOTAL_TYPE)
+
+
 def days_paid_for(start: Column, end: Column) -> Column:
     """Length of a period, both ends included; 1 if it is inverted or an end is unknown."""
     return F.greatest(F.datediff(end, start) + 1, F.lit(1))

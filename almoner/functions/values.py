@@ -53,8 +53,3 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the labels whose condition is true. Exploding it tests many rules in one scan."""
     none = F.array().cast("array<string>")
     return F.concat(*[F.when(met, F.array(F.lit(label))).otherwise(none) for label, met in conditions.items()])
-
-
-def evaluate_once(costly: Column) -> Column:
-    """Compute a value once per row. Catalyst would otherwise copy it into every filter that uses it."""
-    return F.explode(F.array(costly))

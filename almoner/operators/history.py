@@ -24,20 +24,27 @@ def open_versions(rows: DataFrame, at: datetime) -> DataFrame:
     return rows.withColumns({"valid_from": instant(at), "valid_to": F.lit(None).cast("timestamp_ntz")})
 
 
-def snapshot_changes(
+def merge_snapshot(
     history: DataFrame, state: DataFrame, key: str, tracked: Sequence[str], at: datetime, close_missing: bool = False
 ) -> DataFrame:
-    """The versions that a snapshot of ``state``, one row per key, closes or opens; no others.
+    """The history after a snapshot of ``state``, which has one row per key. Closed versions are not shuffled.
 
     The version of a key that ``state`` lacks stays open unless ``close_missing`` is set.
     """
-    candidates = open_versions(state, at)
+    candidates, is_open = open_versions(state, at), F.col("valid_to").isNull()
     version = F.struct(*candidates.columns)
-    still_open = history.where(F.col("valid_to").isNull()).select(key, version.alias("old"))
-    pairs = candidates.select(key, version.alias("new")).join(still_open, key, "full" if close_missing else "left")
+    pairs = history.where(is_open).select(key, version.alias("old")).join(
+        candidates.select(key, version.alias("new")), key, "full"
+    )
     old, new = F.col("old"), F.col("new")
-    changed = pairs.where(old.isNull() | new.isNull() | ~same_values("old", "new", tracked))
-    return changed.select(F.inline(F.array_compact(F.array(old.withField("valid_to", instant(at)), new))))
+    closed = old.withField("valid_to", instant(at))
+    outcome = (
+        F.when(old.isNull(), F.array(new))
+        .when(new.isNull(), F.array(closed if close_missing else old))
+        .when(same_values("old", "new", tracked), F.array(old))
+        .otherwise(F.array(closed, new))
+    )
+    return pairs.select(F.inline(outcome)).union(history.where(~is_open).select(*candidates.columns))
 
 
 def versions_seen(

@@ -12,7 +12,7 @@ from almoner.contract import Contract
 from almoner.entities import AMOUNT_TYPE, HOUSEHOLD_NO, PERSON_NO
 from almoner.functions.dates import completed_years, is_weekend, month_of
 from almoner.functions.keys import surrogate_key
-from almoner.functions.money import daily_cost, total
+from almoner.functions.money import daily_cost, in_cents, in_francs, total
 from almoner.functions.values import in_domain, known_true
 from almoner.operators.daily import days_between
 from almoner.operators.timeline import Periods, latest_first, lookup_at
@@ -110,26 +110,32 @@ def facts(judged: DataFrame) -> DataFrame:
     return judged.withColumns(derived).select(*FACT_COLUMNS)
 
 
-def amounts_by_type(columns: Mapping[str, str]) -> list[Column]:
-    """Aggregates that pivot amounts into one column per type, given as column name to type."""
-    kind, amount = F.col("type_prestation"), F.col("montant_prestation")
-    return [total(F.when(kind == wanted, amount).otherwise(0)).alias(name) for name, wanted in columns.items()]
+def pivot_payee_months(payments: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Per payee and month, in one aggregation: total, count, and the amounts of ``columns`` (name to type)."""
+    kind, cents = F.col("type_prestation"), F.col("cents")
+    by_type = [in_francs(F.sum(F.when(kind == its, cents).otherwise(0))).alias(name) for name, its in columns.items()]
+    return (
+        payments.withColumn("cents", in_cents(F.col("montant_prestation")))
+        .groupBy(PERSON_NO, payment_month())
+        .agg(in_francs(F.sum(cents)).alias("total_mensuel"), F.count("*").alias("nb_versements"), *by_type)
+    )
 
 
 def monthly_payments(payments: DataFrame, contract: Contract) -> DataFrame:
-    """Totals per payee and month, in one aggregation, with a column for each type of the contract.
+    """Totals per payee and month, flagged above the cap, with a column for each type of the contract.
 
     Unknown types count in the total only. Groups without a payee or month get no breakdown.
     """
     by_type = {f"mnt_{kind.lower()}": kind for kind in contract.payment_types}
-    totals = payments.groupBy(PERSON_NO, payment_month()).agg(
-        total("montant_prestation").alias("total_mensuel"),
-        F.count("*").alias("nb_versements"),
-        (total("montant_prestation") > contract.monthly_cap).alias("is_plafond_mensuel_depasse"),
-        *amounts_by_type(by_type),
-    )
     is_attributed = F.col(PERSON_NO).isNotNull() & F.col("mois").isNotNull()
-    return totals.withColumns({name: F.when(is_attributed, F.col(name)) for name in by_type})
+    return pivot_payee_months(payments, by_type).select(
+        PERSON_NO,
+        "mois",
+        "total_mensuel",
+        "nb_versements",
+        (F.col("total_mensuel") > contract.monthly_cap).alias("is_plafond_mensuel_depasse"),
+        *[F.when(is_attributed, F.col(name)).alias(name) for name in by_type],
+    )
 
 
 def household_rents(judged: DataFrame, contract: Contract) -> DataFrame:

@@ -11,9 +11,9 @@ from almoner.entities import DELIVERY_ORDER, PERMIT, PERSON_NO
 from almoner.functions.dates import close_open_end, instant
 from almoner.functions.keys import surrogate_key
 from almoner.operators.dedup import latest_by_key
-from almoner.operators.history import open_versions, snapshot_changes
+from almoner.operators.history import merge_snapshot, open_versions
 from almoner.operators.timeline import Periods, latest_first, lookup_at
-from almoner.storage.table import MergeRule, Table
+from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
 # A change in one of these columns is a change of status and opens a new version.
@@ -26,18 +26,15 @@ def history_table(warehouse: Warehouse) -> Table:
 
 
 def take_snapshot(bronze_permits: DataFrame, history: Table, at: datetime) -> None:
-    """Merge the permits as known at ``at`` into the history, writing only the versions that change.
-
-    A snapshot that is not later than the last one changes nothing.
-    """
+    """Merge the permits as known at ``at`` into the history, unless it already has a snapshot that late."""
     last = history.marks().get("snapshot")
     if last and at <= datetime.fromisoformat(last):
         return
     known = bronze_permits.where(F.col("_ingested_at") <= instant(at))
     state = latest_by_key(known, ["id"], DELIVERY_ORDER).select(*PERMIT.columns)
-    versions = snapshot_changes(history.read(), state, "id", TRACKED, at) if last else open_versions(state, at)
+    versions = merge_snapshot(history.read(), state, "id", TRACKED, at) if last else open_versions(state, at)
     keyed = versions.select(surrogate_key("id", "valid_from").alias("scd_id"), "*")
-    history.upsert(keyed, MergeRule(["id", "valid_from"]), {"snapshot": at.isoformat()})
+    history.replace(keyed, {"snapshot": at.isoformat()})
 
 
 def recorded_permits(payments: DataFrame, versions: DataFrame, busy_span: tuple[date, date]) -> DataFrame:

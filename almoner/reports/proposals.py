@@ -17,7 +17,7 @@ from almoner.entities import PERSON_NO
 from almoner.functions.keys import quoted
 from almoner.functions.money import TOTAL_TYPE, total_or_zero
 from almoner.functions.values import known_true
-from almoner.plans.gold import amounts_by_type, lacks_permit, payment_month
+from almoner.plans.gold import lacks_permit, pivot_payee_months
 from almoner.plans.models import PAYMENTS, PERMITS, Models
 from almoner.plans.silver import payment_flags
 from almoner.session import in_parallel, small_frame
@@ -89,9 +89,7 @@ def write_pivots(models: Models, versions: Mapping[int, Contract], warehouse: Wa
     kinds = sorted({kind for contract in versions.values() for kind in contract.payment_types})
     shared = {kind: f"type_{place}" for place, kind in enumerate(kinds)}
     attributed = models.facts_from().dropna(subset=[PERSON_NO, "date_prestation"])
-    pivoted = attributed.groupBy(PERSON_NO, payment_month()).agg(
-        *amounts_by_type({name: kind for kind, name in shared.items()})
-    )
+    pivoted = pivot_payee_months(attributed, {name: kind for kind, name in shared.items()})
 
     # Two types may differ in case alone, and only a case-sensitive session can keep their columns apart.
     session = models.spark.newSession()

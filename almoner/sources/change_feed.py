@@ -12,9 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.entities import AMOUNT_TYPE, Entity
+from almoner.entities import AMOUNT_TYPE, Entity, ddl
 from almoner.functions.dates import from_epoch_millis
-from almoner.functions.values import evaluate_once, matches_format
+from almoner.functions.money import in_francs
+from almoner.functions.values import matches_format
+from almoner.session import with_costly_column
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp_ntz, msg_key string, msg_value string"
@@ -24,7 +26,6 @@ MESSAGE_ORDER = ("msg_ts", "msg_partition", "msg_offset")
 # What becomes of a message: it carries a row, it carries none (a delete, a tombstone), or it is broken.
 USABLE, SKIPPED, BAD = "usable", "skipped", "bad"
 
-_OBJECT = "map<string, variant>"
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)"
 
 # 0001-01-01 and 9999-12-31 as days since 1970.
@@ -55,26 +56,31 @@ def from_kafka_records(records: DataFrame, topic_prefix: str = "") -> DataFrame:
     )
 
 
-def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add ``envelope``, null unless the value is a JSON object, and ``image``, its row image as a map."""
+def open_envelopes(messages: DataFrame, image_type: str = "map<string, variant>") -> DataFrame:
+    """Add the struct ``envelope``, null unless the value is a JSON object, and its row ``image``.
+
+    Each value is parsed and cast once. Whatever should be an object but is not becomes null.
+    """
+    fields = {
+        "after": image_type,
+        "before": "struct<id variant>",
+        "source": "struct<lsn variant>",
+        "op": "string",
+        "ts_ms": "variant",
+    }
     # The parser stops after the first value and ignores the rest. Inside an array with a known second
     # element, trailing text makes the message invalid, as it should.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(',"end"]')))
-    is_whole = (F.try_variant_get("parsed", "$[1]", "string") == "end") & _at("parsed", "$[2]").isNull()
-    top = F.when(is_whole, F.try_variant_get("parsed", "$[0]", _OBJECT))
-    bare, wrapped = F.col("bare"), F.col("wrapped")
-    envelope = (
-        F.when(wrapped.isNull() | _as_object(bare["after"]).isNotNull(), bare)
-        .when(_as_object(wrapped["after"]).isNotNull() | bare["op"].isNull(), wrapped)
-        .otherwise(bare)
-    )
+    document = F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(',{"op":"end"}]')))
+    parsed = F.try_variant_get(document, "$", f"array<struct<{ddl(fields)}, payload struct<{ddl(fields)}>>>")
+    is_whole = (F.array_size("parsed") == 2) & (F.get("parsed", 1)["op"] == "end")
+    bare = F.get("parsed", 0)
+    wrapped = bare["payload"]
+    is_wrapped = wrapped.isNotNull() & bare["after"].isNull() & (wrapped["after"].isNotNull() | bare["op"].isNull())
+    envelope = F.when(is_whole & is_wrapped, wrapped).when(is_whole, bare.dropFields("payload"))
     return (
         messages.withColumn("parsed", parsed)
-        .withColumn("bare", top)
-        .withColumn("wrapped", _as_object(bare["payload"]))
-        .withColumn("envelope", evaluate_once(envelope))
-        .withColumn("image", evaluate_once(_as_object(F.col("envelope")["after"])))
-        .drop("parsed", "bare", "wrapped")
+        .transform(with_costly_column, "envelope", envelope)
+        .select(*messages.columns, "envelope", F.col("envelope.after").alias("image"))
     )
 
 
@@ -85,31 +91,28 @@ def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
     ``lsn`` and ``changed_at``, and the ``deleted_id`` of a delete. Absent fields are null and unknown
     fields are ignored; a field in the wrong encoding makes the message bad.
     """
-    envelope, image, row = F.col("envelope"), F.col("image"), F.col("row")
+    envelope, image, row, fault = map(F.col, ("envelope", "image", "row", "fault"))
     decoded = F.struct(*[_DECODERS[kind](image[name]).alias(name) for name, kind in entity.columns.items()])
-    malformed = [
-        F.when(row[name].isNull() & image[name].isNotNull() & ~F.is_variant_null(image[name]), f"malformed {name}")
-        for name in entity.columns
-    ]
-    fault = F.coalesce(
+    is_sent = {name: image[name].isNotNull() & ~F.is_variant_null(image[name]) for name in entity.columns}
+    first_fault = F.coalesce(
         F.when(envelope.isNull() & F.col("msg_value").isNotNull(), "not a JSON object"),
-        *malformed,
+        *[F.when(row[name].isNull() & is_sent[name], f"malformed {name}") for name in entity.columns],
         F.when(image.isNotNull() & row["id"].isNull(), "missing id"),
     )
-    is_delete = image.isNull() & (_text(envelope["op"]) == "d")
+    deleted_id = _DECODERS[entity.columns["id"]](envelope["before"]["id"])
     return (
-        open_envelopes(messages.where(F.col("topic") == entity.topic))
-        .withColumn("row", evaluate_once(decoded))
-        .withColumn("fault", fault)
-        .withColumns(
-            {
-                "outcome": F.when(F.col("fault").isNotNull(), BAD).when(image.isNull(), SKIPPED).otherwise(USABLE),
-                "lsn": _integer(_at(envelope["source"], "$.lsn")),
-                "changed_at": from_epoch_millis(_integer(envelope["ts_ms"])),
-                "deleted_id": F.when(is_delete, _DECODERS[entity.columns["id"]](_at(envelope["before"], "$.id"))),
-            }
+        open_envelopes(messages.where(F.col("topic") == entity.topic), _image_of(entity.columns))
+        .transform(with_costly_column, "row", decoded)
+        .transform(with_costly_column, "fault", first_fault)
+        .select(
+            *messages.columns,
+            row,
+            fault,
+            F.when(fault.isNotNull(), BAD).when(image.isNull(), SKIPPED).otherwise(USABLE).alias("outcome"),
+            _integer(envelope["source"]["lsn"]).alias("lsn"),
+            from_epoch_millis(_integer(envelope["ts_ms"])).alias("changed_at"),
+            F.when(image.isNull() & (envelope["op"] == "d"), deleted_id).alias("deleted_id"),
         )
-        .drop("envelope", "image")
     )
 
 
@@ -121,40 +124,38 @@ def usable_rows(messages: DataFrame, entity: Entity) -> DataFrame:
 
 def image_texts(messages: DataFrame, field: str) -> DataFrame:
     """One text field of the row image of every message, whatever its topic and its other fields."""
-    return open_envelopes(messages).select(_text(F.col("image")[field]).alias(field))
-
+    return open_envelopes(messages, _image_of([field])).select(_text(F.col("image")[field]).alias(field))
 
-def _at(value: Column | str, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
 
-
-def _as_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", _OBJECT)
+def _image_of(fields: Iterable[str]) -> str:
+    return f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
 
 
 def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def _date(value: Column) -> Column:
-    days = _integer(value)
-    return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.try_cast("int")))
+    is_a_day = _integer(value).between(_FIRST_DAY, _LAST_DAY)
+    return F.when(is_a_day, F.date_from_unix_date(value.try_cast("int")))
 
 
 def _amount(value: Column) -> Column:
     """Base64 of the cents as a big-endian two's-complement integer of any width."""
-    text = _text(value)
-    digits = F.hex(F.try_to_binary(text, F.lit("base64")))
-    negative = digits >= "8"
-    # Inverting every bit of a negative number n gives -n - 1, whatever its width.
-    magnitude = F.when(negative, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits)
-    cents = F.conv(F.regexp_extract(magnitude, "^0*(.{1,10})$", 1), 16, 10).try_cast("decimal(14,0)")
-    francs = F.when(negative, -cents - 1).otherwise(cents) / 100
-    return F.when(matches_format(text, _BASE64), francs.try_cast(AMOUNT_TYPE))
+
+    def francs(digits: Column) -> Column:
+        negative = digits >= "8"
+        # Inverting every bit of a negative number n gives -n - 1, whatever its width.
+        magnitude = F.when(negative, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits)
+        cents = F.conv(F.regexp_extract(magnitude, "^0*(.{1,10})$", 1), 16, 10).try_cast("bigint")
+        return in_francs(F.when(negative, -cents - 1).otherwise(cents)).try_cast(AMOUNT_TYPE)
+
+    as_hex = F.hex(F.unbase64(value.try_cast("string")))
+    return F.when(matches_format(_text(value), _BASE64), F.transform(F.array(as_hex), francs)[0])
 
 
 _DECODERS = {"bigint": _integer, "string": _text, "date": _date, AMOUNT_TYPE: _amount}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.dedup import earliest_by_key, latest_by_key
 from almoner.operators.graph import connected_components, reachable
-from almoner.operators.history import open_versions, snapshot_changes
+from almoner.operators.history import merge_snapshot, open_versions
 from almoner.operators.joins import differences, orphans, salted_join, with_keys, without_keys
 from almoner.operators.ordering import OrderedGroups
 from almoner.session import small_frame
@@ -62,11 +62,15 @@ def test_a_snapshot_closes_vanished_keys_only_on_request(spark):
     first, second, schema = moment("2025-01-01"), moment("2025-02-01"), "id int, code string, note string"
     history = open_versions(small_frame(spark, [(1, None, "a"), (2, "N", "a"), (3, None, "a")], schema), first)
     state = small_frame(spark, [(1, None, "untracked edit"), (2, None, "a"), (4, None, "a")], schema)
-    changes = [(2, "N", "a", first, second), (2, None, "a", second, None), (4, None, "a", second, None)]
-
-    assert bag(snapshot_changes(history, state, "id", ["code"], second)) == bag(changes)
-    closing = snapshot_changes(history, state, "id", ["code"], second, close_missing=True)
-    assert bag(closing) == bag([*changes, (3, None, "a", first, second)])
+    present = [
+        (1, None, "a", first, None),
+        (2, "N", "a", first, second),
+        (2, None, "a", second, None),
+        (4, None, "a", second, None),
+    ]
+    for close_missing, vanished_until in ((False, None), (True, second)):
+        merged = merge_snapshot(history, state, "id", ["code"], second, close_missing)
+        assert bag(merged) == bag([*present, (3, None, "a", first, vanished_until)])
 
 
 def distances(edges: list[tuple], origin: str) -> dict[str, int]:
