@@ -34,17 +34,18 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> Dat
     """List the pairs that ``overlap_counts`` counts, as the key and two structs ``a`` and ``b``.
 
     A self-join would compare all periods of a key with each other. Here a period is matched with the
-    years, then the days, on which others start, and only then with those others. Every join has
-    equality keys that narrow a hot key down, and the work follows the number of real overlaps.
+    years, then the days, on which an overlap begins, and only then with the periods that start there.
+    The work thus follows the number of real overlaps, and a hot key's share of it is spread out.
     """
-    dated = periods.dropna(subset=[key, start])
     whole = F.struct(*[name for name in periods.columns if name != key])
-    days = dated.select(key, F.col(start).alias("_day")).distinct().withColumn("_year", F.year("_day"))
+    days = overlap_counts(periods, key, start, end).select(key, F.col(start).alias("_day"), F.year(start).alias("_year"))
     a_start, a_end = F.col("a")[start], F.col("a")[end]
+    dated = periods.dropna(subset=[key, start])
     return (
         dated.select(key, whole.alias("a"))
         .join(days.select(key, "_year").distinct(), key)
         .where(F.col("_year").between(F.year(a_start), F.year(a_end)))
+        .repartition(periods.sparkSession.sparkContext.defaultParallelism, key, "a")
         .join(days, [key, "_year"])
         .where((a_start < F.col("_day")) & (F.col("_day") <= a_end))
         .join(dated.select(key, F.col(start).alias("_day"), whole.alias("b")), [key, "_day"])
