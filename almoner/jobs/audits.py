@@ -14,7 +14,7 @@ from almoner.jobs.context import LAST_RELEASE_AT, RUN_AT, open_models
 from almoner.learning.amounts import AmountModel
 from almoner.operators.history import versions_seen
 from almoner.plans.models import PAYMENTS
-from almoner.plans.permit_history import history_table, recorded_permits, take_snapshot
+from almoner.plans.permit_history import backfill, history_table, recorded_permits
 from almoner.quality.gate import judged_once
 from almoner.reports import audit
 from almoner.reports.estimates import ordinary_payments
@@ -68,8 +68,7 @@ def pension_advance_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def permit_history_snapshot(spark: SparkSession, data_dir: str, snapshots: Sequence[datetime] = SNAPSHOTS) -> DataFrame:
     """Merge a snapshot of the permits into a stored history at each of the given times; return the history."""
     permits, history = Dataset(spark, data_dir).read(PERMIT.name), history_table(Warehouse.temporary(spark))
-    for at in sorted(snapshots):
-        take_snapshot(permits, history, at)
+    backfill(permits, history, snapshots)
     return history.read()
 
 

@@ -27,6 +27,18 @@ def _filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.alias("rows").join(keys.distinct().alias("keys"), same_values("rows", "keys", keys.columns), how)
 
 
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add to each row the other columns of the one row of ``per_key`` that has its keys, nulls being equal.
+
+    Under plain equality an aggregate feeds the join directly, and adaptive execution can then neither
+    measure it for a broadcast nor split a hot key of ``rows``. The null-safe comparison gives the
+    aggregate a shuffle of its own, which makes both possible.
+    """
+    added = [f"per_key.{name}" for name in per_key.columns if name not in keys]
+    joined = rows.alias("rows").join(per_key.alias("per_key"), same_values("rows", "per_key", keys), how)
+    return joined.select("rows.*", *added)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
     """Inner join that spreads the rows of every key over ``salts`` tasks by a hash of ``spread_by``.
 

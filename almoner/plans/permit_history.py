@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -26,17 +27,22 @@ def history_table(warehouse: Warehouse) -> Table:
 
 
 def take_snapshot(bronze_permits: DataFrame, history: Table, at: datetime) -> None:
-    """Merge the permits as known at ``at`` into the history, unless it already has a snapshot that late."""
+    """Merge the permits into the history as their state at ``at``, unless it has a snapshot that late."""
     last = history.marks().get("snapshot")
     if last and at <= datetime.fromisoformat(last):
         return
-    known = bronze_permits.where(F.col("_ingested_at") <= instant(at))
-    state = latest_by_key(known, ["id"], DELIVERY_ORDER).select(*PERMIT.columns)
+    state = latest_by_key(bronze_permits, ["id"], DELIVERY_ORDER).select(*PERMIT.columns)
     versions = merge_snapshot(history.read(), state, "id", TRACKED, at) if last else open_versions(state, at)
     keyed = versions.select(surrogate_key("id", "valid_from").alias("scd_id"), "*")
     history.replace(keyed, {"snapshot": at.isoformat()})
 
 
+def backfill(bronze_permits: DataFrame, history: Table, times: Iterable[datetime]) -> None:
+    """Take snapshots for past times, each of which sees only what had been ingested by then."""
+    for at in sorted(times):
+        take_snapshot(bronze_permits.where(F.col("_ingested_at") <= instant(at)), history, at)
+
+
 def recorded_permits(payments: DataFrame, versions: DataFrame, busy_span: tuple[date, date]) -> DataFrame:
     """Add the ``permit_id`` and code that ``versions`` showed for the payee as the day of payment began.
 

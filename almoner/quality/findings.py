@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.entities import PERSON, PERSON_NO
 from almoner.functions.values import biography_fault, in_domain, known_true, matches_format
-from almoner.operators.joins import orphans
+from almoner.operators.joins import attach, orphans
 from almoner.operators.periods import overlapping_pairs
 from almoner.plans.gold import payment_month
 from almoner.plans.models import PAYMENTS, PERMITS, Models
@@ -111,4 +111,4 @@ def shared_national_ids(models: Models) -> DataFrame:
         known_true(F.every(birth.isNotNull()) & (F.min(birth) == F.max(birth))).alias("same_birth"),
     )
     shared = groups.where(F.col("group_size") > 1)
-    return holders.join(shared, "navs").select(PERSON_NO, "group_first", "group_size", "same_birth")
+    return attach(holders, shared, ["navs"]).select(PERSON_NO, "group_first", "group_size", "same_birth")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
-from almoner.functions.dates import completed_years, older_than_years
+from almoner.functions.dates import OPEN_END, completed_years, older_than_years
 from almoner.functions.money import total, total_or_zero
 from almoner.functions.values import labels_where
-from almoner.operators.joins import salted_join
+from almoner.operators.joins import attach, salted_join
 from almoner.operators.ordering import OrderedGroups
 from almoner.operators.timeline import Periods, lookup_at
 from almoner.plans.gold import household_precedence, household_rents, payment_month
@@ -80,7 +80,7 @@ def duplicate_rents(models: Models) -> DataFrame:
         .agg(F.count("*").alias("nb_loyers_du_mois"), F.min(F.struct(*order, PERSON_NO)).alias("first"))
         .where(F.col("nb_loyers_du_mois") > 1)
     )
-    ranked = OrderedGroups.of(rents.join(repeated, group), group, order, scratch).with_rank("rent_rank")
+    ranked = OrderedGroups.of(attach(rents, repeated, group), group, order, scratch).with_rank("rent_rank")
     return ranked.rows.select(
         *shown,
         F.col("rent_rank").cast("int"),
@@ -97,8 +97,9 @@ def ghost_rents(models: Models) -> DataFrame:
     rents = models[PAYMENTS].where(F.col("type_prestation") == models.contract.rent_type)
     housed = lookup_at(rents, PERSON_NO, "date_prestation", {HOUSEHOLD_NO: last_joined}, models.calendar_span)
     closings = memberships.groupBy(HOUSEHOLD_NO).agg(F.max(END).alias("closed_on"))
+    closed = closings.where(F.col(HOUSEHOLD_NO).isNotNull() & (F.col("closed_on") < F.lit(OPEN_END)))
     return (
-        housed.join(closings, HOUSEHOLD_NO)
+        attach(housed, closed, [HOUSEHOLD_NO])
         .where(F.col("date_prestation") > F.col("closed_on"))
         .select("id", PERSON_NO, HOUSEHOLD_NO, "montant_prestation", "date_prestation", "closed_on")
         .withColumn("days_after", F.datediff("date_prestation", "closed_on"))
@@ -160,7 +161,7 @@ def lone_advances(models: Models) -> DataFrame:
         .where((F.col("n_advances") > 0) & (window_end <= F.lit(models.as_of)))
         .where(following.isNull() | (following > window_end))
     )
-    lone = payments.where(F.col("advance").isNotNull()).join(lone_days, day)
+    lone = attach(payments.where(F.col("advance").isNotNull()), lone_days, day)
     return lone.select("advance.id", PERSON_NO, "advance.montant_prestation", "date_prestation", window_end, following)
 
 

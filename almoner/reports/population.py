@@ -9,6 +9,7 @@ from almoner.entities import HOUSEHOLD_NO, MEMBERSHIP, PERSON_NO
 from almoner.functions.values import labels_where
 from almoner.operators.daily import period_steps, running_levels
 from almoner.operators.graph import connected_components
+from almoner.operators.joins import attach
 from almoner.operators.periods import merge_spells
 from almoner.plans.models import COVERAGE, PERMITS, Models
 from almoner.plans.silver import END, START
@@ -103,7 +104,7 @@ def household_networks(models: Models) -> DataFrame:
     scratch = Scratch(models.spark)
     members = _ever_members(models).dropna()
     homes = members.groupBy(PERSON_NO).agg(F.min(HOUSEHOLD_NO).alias("home"))
-    edges = members.join(homes, PERSON_NO).select(F.col(HOUSEHOLD_NO).alias("src"), F.col("home").alias("dst"))
+    edges = attach(members, homes, [PERSON_NO]).select(F.col(HOUSEHOLD_NO).alias("src"), F.col("home").alias("dst"))
     components = connected_components(edges, scratch).withColumnRenamed("node", HOUSEHOLD_NO)
     counted_at_home = homes.select(F.col("home").alias(HOUSEHOLD_NO), PERSON_NO)
     households = scratch.materialise(
@@ -116,4 +117,4 @@ def household_networks(models: Models) -> DataFrame:
     sizes = households.groupBy("network_id").agg(
         F.count("*").alias("n_households"), F.sum("residents").alias("n_persons")
     )
-    return households.join(sizes, "network_id").select(HOUSEHOLD_NO, "network_id", "n_households", "n_persons")
+    return attach(households, sizes, ["network_id"]).select(HOUSEHOLD_NO, "network_id", "n_households", "n_persons")

@@ -8,7 +8,7 @@ from almoner.entities import ENTITIES, PAYMENT, PERMIT
 from almoner.governance import access, erasure
 from almoner.plans import batches
 from almoner.plans.monthly_totals import MonthlyTotals, changed_groups
-from almoner.plans.permit_history import history_table, recorded_permits, take_snapshot
+from almoner.plans.permit_history import backfill, history_table, recorded_permits, take_snapshot
 from almoner.session import small_frame
 from almoner.sources.dataset import SCHEMAS
 from tests.office import GOODS, SOUND
@@ -41,12 +41,12 @@ def test_the_permit_history_keeps_what_each_snapshot_saw(spark, warehouse):
     bronze, history = bronze_frame(spark, PERMIT, deliveries), history_table(warehouse)
     first, second = moment("2024-01-01"), moment("2025-01-01 12:00")
 
-    take_snapshot(bronze, history, first)
+    backfill(bronze, history, [first])
     with stopping_at_commit_of(PERMIT.name):
-        take_snapshot(bronze, history, second)
+        backfill(bronze, history, [second])
     assert by_key(history.read(), "permis", "valid_to") == {"N": None, "B": None}
     for at in (second, second, first):
-        take_snapshot(bronze, history, at)
+        backfill(bronze, history, [at])
 
     versions = [(1, "N", first, second), (1, "F", second, None), (2, "B", first, None)]
     assert bag(history.read().select("id", "permis", "valid_from", "valid_to")) == bag(versions)
