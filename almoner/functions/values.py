@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ def freshness_status(hours: Column, warn_after: int, error_after: int) -> Column
     return F.when(hours <= warn_after, "pass").when(hours <= error_after, "warn").otherwise("error")
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if at least one of the conditions is."""
+    return reduce(or_, conditions)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the labels whose condition is true. Exploding it tests many rules in one scan."""
     none = F.array().cast("array<string>")

@@ -88,5 +88,5 @@ def erasure_residue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where persons who asked to be forgotten survive upstream of bronze, ready to be loaded again."""
     dataset = Dataset(spark, data_dir)
     places = {f"src_{entity.name}": dataset.read(f"src_{entity.name}") for entity in (PERSON, PAYMENT)}
-    places["cdc_messages"] = image_texts(dataset.read("cdc_messages"), PERSON_NO)
+    places["cdc_messages"] = image_texts(dataset.messages(), PERSON_NO)
     return erasure.traces(dataset.read("forget_requests"), places)

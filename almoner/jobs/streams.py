@@ -17,7 +17,7 @@ from almoner.streaming.sink import drain
 
 
 def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
-    return Dataset(spark, data_dir).stream("cdc_messages"), Warehouse.temporary(spark)
+    return Dataset(spark, data_dir).messages(streaming=True), Warehouse.temporary(spark)
 
 
 def cdc_ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def stream_upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed once, as it was first delivered."""
-    messages, warehouse = _feed(spark, data_dir)
-    drain(mirrors.drop_replays(messages, warehouse))
+    warehouse = Warehouse.temporary(spark)
+    drain(mirrors.drop_replays(Dataset(spark, data_dir).stream("cdc_messages"), warehouse))
     return mirrors.distinct_events(warehouse)
 
 
@@ -116,8 +116,8 @@ def stream_monthly_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a topic fell silent for longer than the freshness limits."""
-    messages, warehouse = _feed(spark, data_dir)
-    drain(monitors.watch_activity(messages, warehouse))
+    warehouse = Warehouse.temporary(spark)
+    drain(monitors.watch_activity(Dataset(spark, data_dir).stream("cdc_messages"), warehouse))
     return monitors.silences(warehouse, Contract.load())
 
 

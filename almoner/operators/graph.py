@@ -1,37 +1,43 @@
 """Reachability and connected components over an edge table with non-null columns ``src`` and ``dst``.
 
-Both run until nothing changes, with no limit on depth. Every step is written to scratch space, so plans
-stay flat and a lost executor costs one step at most.
+Both run until nothing changes, with no limit on depth. Every pass is written to scratch space, so plans
+stay flat and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.joins import attach
+from almoner.session import union_all
 from almoner.storage.scratch import Scratch
-from almoner.storage.table import Table
+
+HOPS_PER_PASS = 4
 
 
 def reachable(edges: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
     """Breadth-first search from every ``origin`` at once: each other ``node`` with its least ``hops``."""
-    seen = Table(edges.sparkSession, scratch.new_path())
-    frontier = seen.stage(origins.distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops")))
-    seen.append(frontier)
-    for hops in count(1):
-        if frontier.rows.isEmpty():
-            break
-        reached = frontier.rows.join(edges, F.col("node") == F.col("src"))
-        unseen = (
-            reached.select("origin", F.col("dst").alias("node"))
-            .distinct()
-            .join(seen.read(), ["origin", "node"], "left_anti")
-        )
-        frontier = seen.stage(unseen.withColumn("hops", F.lit(hops)))
-        seen.append(frontier)
-    return seen.read().where(F.col("hops") > 0)
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+    frontier = origins.selectExpr("origin", "origin AS node", "0 AS hops")
+    found = [frontier]
+    for depth in count(0, HOPS_PER_PASS):
+        candidates = union_all([*found, *_next_levels(frontier, edges)])
+        nearest = candidates.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+        found.append(scratch.materialise(nearest.where(F.col("hops") > depth)))
+        frontier = found[-1].where(F.col("hops") == depth + HOPS_PER_PASS)
+        if frontier.isEmpty():
+            return union_all(found[1:])
+
+
+def _next_levels(frontier: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
+    for _ in range(HOPS_PER_PASS):
+        reached = frontier.join(edges, F.col("node") == F.col("src"))
+        frontier = reached.selectExpr("origin", "dst AS node", "hops + 1 AS hops").distinct()
+        yield frontier
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -68,7 +74,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the children of every node over to the least node that it knows."""
-    handed = links.join(_neighbourhoods(links), F.col("parent") == F.col("centre"))
+    handed = attach(links, _neighbourhoods(links).withColumnRenamed("centre", "parent"), ["parent"])
     return handed.select("node", F.col("least").alias("parent")).distinct()
 
 
@@ -76,4 +82,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and its other parents, to its least parent."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(least, "node").select(child.alias("node"), F.col("least").alias("parent")).distinct()
+    return attach(links, least, ["node"]).select(child.alias("node"), F.col("least").alias("parent")).distinct()

@@ -1,9 +1,11 @@
 """Look up what held for a key on a given day, without fan-out.
 
 Joining events to periods on a key and a range yields one row per matching period, costs events times
-periods for a busy key, and needs another shuffle of the events to pick one match. Instead, the periods
-of each key are first flattened into stretches that do not overlap, and all kinds of period are merged
-into one timeline. Every event then matches at most one row, in a single join.
+periods for a busy key, and needs another shuffle of the events to pick one match. Instead, everything
+that is known about a key is merged into one timeline whose rows do not overlap. Every event then matches
+at most one row, in a single join.
+
+Periods include both bounds. A row with a null key or bound, or that ends before it starts, holds nothing.
 """
 
 from __future__ import annotations
@@ -20,24 +22,97 @@ from almoner.session import union_all
 BUCKET_DAYS = 366
 
 _EPOCH = date(1970, 1, 1)
+
+# Day numbers before and after every date.
 _DAWN, _DUSK = -(2**30), 2**30
 
+# Lets each of the ``contenders``, strongest first, take those of its days that are still free.
+_SHARE_OUT = f"""
+    aggregate(
+        contenders,
+        struct(array(struct({_DAWN} AS since, {_DUSK} AS until)) AS free, slice(contenders, 1, 0) AS taken),
+        (days, period) -> struct(
+            filter(
+                transform(days.free, gap -> struct(gap.since AS since, least(gap.until, period.since - 1) AS until)) ||
+                transform(days.free, gap -> struct(greatest(gap.since, period.until + 1) AS since, gap.until AS until)),
+                gap -> gap.since <= gap.until
+            ) AS free,
+            days.taken || transform(
+                filter(days.free, gap -> gap.since <= period.until AND period.since <= gap.until),
+                gap -> struct(
+                    period.claim AS claim,
+                    greatest(gap.since, period.since) AS since,
+                    least(gap.until, period.until) AS until
+                )
+            ) AS taken
+        ),
+        days -> days.taken
+    )
+"""
+
 
 @dataclass(frozen=True)
-class Periods:
-    """Rows whose ``value`` holds from ``start`` to ``end``, both included.
+class Always:
+    """The ``value`` of the key's only row, whatever the day and even for an event without one."""
 
-    Leave ``end`` out for values that hold for ever, and ``start`` too for values that hold at all
-    times, even for an event without a date. A row with a null key or bound, or that ends before it
-    starts, holds nothing. Where periods overlap, the least in ``precedence``, then in value, wins.
-    """
+    rows: DataFrame
+    value: Column
+
+    def stretches(self, key: str) -> DataFrame:
+        """One stretch per key that spans all time."""
+        return _spans(self.rows, key, F.lit(_DAWN), F.lit(_DUSK), self.value.alias("value"))
+
+
+@dataclass(frozen=True)
+class AnyPeriod:
+    """True on the days that at least one period holds."""
+
+    rows: DataFrame
+    start: Column
+    end: Column
+
+    def stretches(self, key: str) -> DataFrame:
+        """The longest period of each key and start."""
+        spans = _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end))
+        return spans.groupBy("_key", "since").agg(F.max("until").alias("until"), F.lit(True).alias("value"))
+
+
+@dataclass(frozen=True)
+class BestPeriod:
+    """The ``value`` of the period that holds the day; of several, the least in ``precedence``, then in value."""
 
     rows: DataFrame
     value: Column
-    start: Column | None = None
-    end: Column | None = None
+    start: Column
+    end: Column
     precedence: Sequence[Column] = ()
 
+    def stretches(self, key: str) -> DataFrame:
+        """The periods of each key, cut down to the days on which they win.
+
+        Of the periods with equal bounds only the strongest crosses the shuffle, and of those with equal
+        start only the ones that outlast every stronger one are gathered. What one task holds for a key
+        is thus bounded by the calendar, however many rows the key has.
+        """
+        claim = F.struct(*self.precedence, self.value.alias("value")).alias("claim")
+        longer = Window.partitionBy("_key", "since").orderBy(F.desc("until")).rowsBetween(Window.unboundedPreceding, -1)
+        won = F.when(F.size("contenders") == 1, F.col("contenders")).otherwise(F.expr(_SHARE_OUT))
+        return (
+            _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end), claim)
+            .groupBy("_key", "since", "until")
+            .agg(F.min("claim").alias("claim"))
+            .repartition("_key")
+            .withColumn("rival", F.min("claim").over(longer))
+            .where("rival IS NULL OR claim < rival")
+            .groupBy("_key")
+            .agg(F.sort_array(F.collect_list(F.struct("claim", "since", "until"))).alias("contenders"))
+            .select("_key", F.inline(won))
+            .select("_key", "since", "until", "claim.value")
+        )
+
+
+Lookup = Always | AnyPeriod | BestPeriod
+
 
 def latest_first(day: Column) -> Column:
     """A precedence under which later dates win."""
@@ -45,25 +120,32 @@ def latest_first(day: Column) -> Column:
 
 
 def lookup_at(
-    events: DataFrame, key: str, day: str, periods: Mapping[str, Periods], busy_span: tuple[date, date]
+    events: DataFrame, key: str, day: str, lookups: Mapping[str, Lookup], busy_span: tuple[date, date]
 ) -> DataFrame:
-    """Add to each event one column per entry of ``periods``: the value that holds on its day, or null.
+    """Add to each event one column per entry of ``lookups``: the value that holds on its day, or null.
 
     The join key is the key plus the year within ``busy_span``, the dates between which most events
-    fall. That spreads a hot key over several tasks and limits the stretches that an event is compared
-    with. Events outside the span share its first or last bucket and are answered just as exactly.
+    fall. That spreads a hot key over several tasks, which adaptive execution splits further, and limits
+    the rows that an event is compared with. Events outside the span share its first or last bucket and
+    are answered just as exactly.
     """
-    first_bucket, last_bucket = _bucket(F.col("_from"), busy_span), _bucket(F.col("_until"), busy_span)
-    timeline = _timeline(key, periods).withColumn("_bucket", F.explode(F.sequence(first_bucket, last_bucket)))
+    buckets = F.sequence(_bucket(F.col("_since"), busy_span), _bucket(F.col("_until"), busy_span))
+    timeline = _timeline(key, lookups).withColumn("_bucket", F.explode(buckets))
     today = F.coalesce(F.unix_date(day), F.lit(_DAWN))
-    matches = (
-        (F.col(key) == F.col("_key"))
-        & (_bucket(today, busy_span) == F.col("_bucket"))
-        & today.between(F.col("_from"), F.col("_until"))
-    )
-    values = [F.when(today <= F.col(f"_{name}.end"), F.col(f"_{name}.value")).alias(name) for name in periods]
+    # Both sides are sorted by the first comparison, and numbers sort faster than texts with a common prefix.
+    matches = [
+        F.xxhash64(key).bitwiseXOR(_bucket(today, busy_span)) == F.xxhash64("_key").bitwiseXOR(F.col("_bucket")),
+        F.col(key) == F.col("_key"),
+        today.between(F.col("_since"), F.col("_until")),
+    ]
+    values = [F.when(today <= F.col(f"_{name}.until"), F.col(f"_{name}.value")).alias(name) for name in lookups]
     # Spark underestimates exploded rows and would broadcast a timeline that is far too large for it.
-    return events.join(timeline.hint("merge"), matches, "left").select(*events.columns, *values)
+    return events.alias("events").join(timeline.hint("merge"), matches, "left").select("events.*", *values)
+
+
+def _spans(rows: DataFrame, key: str, since: Column, until: Column, *carried: Column) -> DataFrame:
+    spans = rows.select(F.col(key).alias("_key"), since.alias("since"), until.alias("until"), *carried)
+    return spans.where("_key IS NOT NULL AND since <= until")
 
 
 def _bucket(day: Column, busy_span: tuple[date, date]) -> Column:
@@ -71,91 +153,18 @@ def _bucket(day: Column, busy_span: tuple[date, date]) -> Column:
     return F.floor((F.greatest(F.least(day, F.lit(last)), F.lit(first)) - first) / BUCKET_DAYS)
 
 
-def _timeline(key: str, periods: Mapping[str, Periods]) -> DataFrame:
-    """One row per key and day on which a stretch begins, with the stretch of each kind that began last."""
-    in_time = Window.partitionBy("_key").orderBy("start")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = []
-    for name in periods:
-        stretch = F.when(F.col("kind") == name, F.struct("end", F.col(f"claim.{name}.value").alias("value")))
-        latest.append(F.last(stretch, ignorenulls=True).over(so_far).alias(f"_{name}"))
-    last_end = F.greatest(F.col("_from"), *[F.col(f"_{name}.end") for name in periods])
-    return (
-        _stretches(_claims(key, periods))
-        .select("_key", F.col("start").alias("_from"), F.lead("start").over(in_time).alias("_next"), *latest)
-        .withColumn("_until", F.least(F.col("_next") - 1, last_end))
-        .where(F.col("_from") <= F.col("_until"))
-        .drop("_next")
-    )
-
-
-def _claims(key: str, periods: Mapping[str, Periods]) -> DataFrame:
-    """All periods in one table of day numbers. Within a kind, the lesser ``claim`` is the stronger."""
-    stacked = union_all(
-        kind.rows.select(
-            F.col(key).alias("_key"),
-            F.lit(name).alias("kind"),
-            (F.lit(_DAWN) if kind.start is None else F.unix_date(kind.start)).alias("start"),
-            (F.lit(_DUSK) if kind.end is None else F.unix_date(kind.end)).alias("end"),
-            F.struct(*kind.precedence, kind.value.alias("value")).alias(f"_{name}"),
-        )
-        for name, kind in periods.items()
-    )
-    claim = F.struct(*[F.col(f"_{name}").alias(name) for name in periods])
-    holds_something = F.col("_key").isNotNull() & (F.col("start") <= F.col("end"))
-    return stacked.where(holds_something).select("_key", "kind", "start", "end", claim.alias("claim"))
-
-
-def _stretches(claims: DataFrame) -> DataFrame:
-    """Cut the periods of each key and kind down to the days on which they win.
-
-    Of the periods with equal bounds only the strongest crosses the shuffle, and of those with equal
-    start only the ones that outlast every stronger one are gathered. What one task holds for a key is
-    thus bounded by the calendar, however many rows the key has.
-    """
-    longer = (
-        Window.partitionBy("_key", "kind", "start")
-        .orderBy(F.desc("end"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+def _timeline(key: str, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """One row per key and day on which a stretch begins, with the farthest-reaching stretch of each lookup."""
+    stretches = union_all(
+        lookup.stretches(key).selectExpr("_key", "since AS _since", f"struct(until, value) AS _{name}")
+        for name, lookup in lookups.items()
     )
+    in_time = Window.partitionBy("_key").orderBy("_since")
+    farthest = [F.max(f"_{name}").over(in_time).alias(f"_{name}") for name in lookups]
+    last_day = F.greatest("_since", *[f"_{name}.until" for name in lookups])
     return (
-        claims.groupBy("_key", "kind", "start", "end")
-        .agg(F.min("claim").alias("claim"))
-        .repartition("_key")
-        .withColumn("rival", F.min("claim").over(longer))
-        .where(F.col("rival").isNull() | (F.col("claim") < F.col("rival")))
-        .groupBy("_key", "kind")
-        .agg(F.sort_array(F.collect_list(F.struct("claim", "start", "end"))).alias("contenders"))
-        .select("_key", "kind", F.inline(_share_out(F.col("contenders"))))
+        stretches.select("_key", "_since", F.lead("_since").over(in_time).alias("_next"), *farthest)
+        .withColumn("_until", F.least(F.col("_next") - 1, last_day))
+        .where("_since <= _until")
+        .drop("_next")
     )
-
-
-def _share_out(contenders: Column) -> Column:
-    """Let each period, strongest first, take those of its days that are still free."""
-
-    def take(state: Column, period: Column) -> Column:
-        won = F.transform(
-            state.free,
-            lambda gap: _span(
-                F.greatest(gap.start, period.start), F.least(gap.end, period.end), period.claim.alias("claim")
-            ),
-        )
-        before = F.transform(state.free, lambda gap: _span(gap.start, F.least(gap.end, period.start - 1)))
-        after = F.transform(state.free, lambda gap: _span(F.greatest(gap.start, period.end + 1), gap.end))
-        return F.struct(
-            _non_empty(F.concat(before, after)).alias("free"),
-            F.concat(state.taken, _non_empty(won)).alias("taken"),
-        )
-
-    all_time = F.array(_span(F.lit(_DAWN), F.lit(_DUSK)))
-    nothing_taken = F.struct(all_time.alias("free"), F.slice(contenders, 1, 0).alias("taken"))
-    shared = F.aggregate(contenders, nothing_taken, take, lambda state: state.taken)
-    return F.when(F.size(contenders) == 1, contenders).otherwise(shared)
-
-
-def _span(start: Column, end: Column, *leading: Column) -> Column:
-    return F.struct(*leading, start.alias("start"), end.alias("end"))
-
-
-def _non_empty(spans: Column) -> Column:
-    return F.filter(spans, lambda span: span.start <= span.end)

@@ -15,7 +15,7 @@ from almoner.functions.keys import surrogate_key
 from almoner.functions.money import daily_cost, in_cents, in_francs, total
 from almoner.functions.values import in_domain, known_true
 from almoner.operators.daily import days_between
-from almoner.operators.timeline import Periods, latest_first, lookup_at
+from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, latest_first, lookup_at
 from almoner.plans.silver import END, START
 
 # The columns that readers of the fact table can rely on. A build that would change them is refused.
@@ -44,9 +44,10 @@ def payment_month() -> Column:
     return month_of("date_prestation").alias("mois")
 
 
-def household_precedence() -> list[Column]:
+def latest_membership(memberships: DataFrame, until: Column) -> BestPeriod:
     """Of several memberships the latest start counts, then the smallest household, an unknown one last."""
-    return [latest_first(F.col(START)), F.col(HOUSEHOLD_NO).isNull()]
+    precedence = [latest_first(F.col(START)), F.col(HOUSEHOLD_NO).isNull()]
+    return BestPeriod(memberships, F.struct(HOUSEHOLD_NO), F.col(START), until, precedence)
 
 
 def judge(
@@ -62,24 +63,23 @@ def judge(
     Only the columns that those registers can answer are added. However many there are, the payments
     are joined once and keep their number.
     """
-    periods, verdicts = {}, {}
+    lookups, verdicts = {}, {}
     if persons is not None:
-        periods["person"] = Periods(persons, F.struct("date_naissance", "date_deces"))
+        lookups["person"] = Always(persons, F.struct("date_naissance", "date_deces"))
         verdicts |= _person_verdicts(contract, as_of)
     if memberships is not None:
-        household = F.struct(HOUSEHOLD_NO)
-        periods["membership"] = Periods(memberships, household, F.col(START), F.col(END), household_precedence())
+        lookups["membership"] = latest_membership(memberships, until=F.col(END))
         verdicts[HOUSEHOLD_NO] = F.col(f"membership.{HOUSEHOLD_NO}")
     if permits is not None:
-        periods["permit"] = Periods(permits.where("is_permis_valide"), F.lit(True), F.col(START), F.col(END))
+        lookups["permit"] = AnyPeriod(permits.where("is_permis_valide"), F.col(START), F.col(END))
         verdicts["has_permit"] = F.col("permit").isNotNull()
         verdicts["is_migrant_sans_permis"] = lacks_permit(contract, verdicts["has_permit"])
     if memberships is not None and permits is not None:
         verdicts["is_conforme_couverture"] = F.col("membership").isNotNull() | verdicts["has_permit"]
-    if not periods:
+    if not lookups:
         return payments
-    standing = lookup_at(payments, PERSON_NO, "date_prestation", periods, (contract.activity_start, as_of))
-    return standing.withColumns(verdicts).drop(*periods)
+    standing = lookup_at(payments, PERSON_NO, "date_prestation", lookups, (contract.activity_start, as_of))
+    return standing.withColumns(verdicts).drop(*lookups)
 
 
 def _person_verdicts(contract: Contract, as_of: date) -> dict[str, Column]:

@@ -12,9 +12,10 @@ from almoner.entities import DELIVERY_ORDER, PERSON_NO
 from almoner.functions.money import total, total_or_zero
 from almoner.functions.values import lookup
 from almoner.operators.joins import differences
+from almoner.operators.upserts import MergeRule
 from almoner.plans.gold import payment_month
 from almoner.session import cached, union_all
-from almoner.storage.table import Marks, MergeRule
+from almoner.storage.manifests import Marks
 from almoner.storage.warehouse import Warehouse
 
 GROUP = (PERSON_NO, "mois")

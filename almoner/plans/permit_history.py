@@ -13,7 +13,7 @@ from almoner.functions.dates import close_open_end, instant
 from almoner.functions.keys import surrogate_key
 from almoner.operators.dedup import latest_by_key
 from almoner.operators.history import merge_snapshot, open_versions
-from almoner.operators.timeline import Periods, latest_first, lookup_at
+from almoner.operators.timeline import BestPeriod, latest_first, lookup_at
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def recorded_permits(payments: DataFrame, versions: DataFrame, busy_span: tuple[
     A version answers for the days that lie both in the permit's period and in its own validity, so later
     corrections never change the answer. Of several permits the latest start, then greatest id, counts.
     """
-    recorded = Periods(
+    recorded = BestPeriod(
         versions.dropna(subset=["date_debut"]),
         value=F.struct(F.col("id").alias("permit_id"), "permis"),
         start=F.greatest(F.col("date_debut"), F.date_add(_last_day_begun_before("valid_from"), 1)),

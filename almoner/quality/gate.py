@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
-from almoner.functions.values import labels_where
+from almoner.functions.values import any_of, labels_where
 from almoner.plans.gold import FACT_COLUMNS
 from almoner.plans.models import FACTS, PAYMENTS, REGISTERS, Models
 from almoner.quality.checks import Check
@@ -69,7 +69,8 @@ def failures(checks: Iterable[Check], models: Models) -> DataFrame:
     for table, declared in _by_table(checks).items():
         conditions = {check.name: check.finds for check in declared if isinstance(check.finds, Column)}
         if conditions:
-            found.append(_evidence(models[table], F.explode(labels_where(conditions)), models))
+            failing = models[table].where(any_of(conditions.values()))
+            found.append(_evidence(failing, F.explode(labels_where(conditions)), models))
         found += [_evidence(c.finds(models), F.lit(c.name), models) for c in declared if c.name not in conditions]
     return union_all(found)
 

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
 from almoner.functions.dates import OPEN_END, completed_years, older_than_years
 from almoner.functions.money import total, total_or_zero
-from almoner.functions.values import labels_where
+from almoner.functions.values import any_of, labels_where
 from almoner.operators.joins import attach, salted_join
 from almoner.operators.ordering import OrderedGroups
-from almoner.operators.timeline import Periods, lookup_at
-from almoner.plans.gold import household_precedence, household_rents, payment_month
+from almoner.operators.timeline import Always, lookup_at
+from almoner.plans.gold import household_rents, latest_membership, payment_month
 from almoner.plans.models import MEMBERSHIPS, PAYMENTS, PERMITS, PERSONS, REGISTERS, Models
-from almoner.plans.silver import END, START
+from almoner.plans.silver import END
 from almoner.quality.gate import count_failures
 from almoner.quality.suites import row_rules, rules
 from almoner.session import small_frame, union_all
@@ -63,7 +60,7 @@ def flagged_payments(models: Models) -> DataFrame:
     alerts = rules(models.contract, ["RG_18", "RG_20", "RG_25", "RG_26", "RG_27"])
     return (
         models.judge(models[PAYMENTS], *REGISTERS)
-        .where(reduce(or_, [alert.finds for alert in alerts]))
+        .where(any_of(alert.finds for alert in alerts))
         .select("id", PERSON_NO, "type_prestation", "date_prestation", *[alert.column for alert in alerts])
     )
 
@@ -93,13 +90,13 @@ def duplicate_rents(models: Models) -> DataFrame:
 def ghost_rents(models: Models) -> DataFrame:
     """Rents paid after the last membership of the payee's most recent household had ended."""
     memberships = models[MEMBERSHIPS]
-    last_joined = Periods(memberships, F.col(HOUSEHOLD_NO), F.col(START), precedence=household_precedence())
+    last_joined = {"membership": latest_membership(memberships, until=F.lit(OPEN_END))}
     rents = models[PAYMENTS].where(F.col("type_prestation") == models.contract.rent_type)
-    housed = lookup_at(rents, PERSON_NO, "date_prestation", {HOUSEHOLD_NO: last_joined}, models.calendar_span)
+    housed = lookup_at(rents, PERSON_NO, "date_prestation", last_joined, models.calendar_span)
     closings = memberships.groupBy(HOUSEHOLD_NO).agg(F.max(END).alias("closed_on"))
     closed = closings.where(F.col(HOUSEHOLD_NO).isNotNull() & (F.col("closed_on") < F.lit(OPEN_END)))
     return (
-        attach(housed, closed, [HOUSEHOLD_NO])
+        attach(housed.select("*", "membership.*"), closed, [HOUSEHOLD_NO])
         .where(F.col("date_prestation") > F.col("closed_on"))
         .select("id", PERSON_NO, HOUSEHOLD_NO, "montant_prestation", "date_prestation", "closed_on")
         .withColumn("days_after", F.datediff("date_prestation", "closed_on"))
@@ -127,7 +124,7 @@ def senior_allowances(models: Models) -> DataFrame:
     """Allowances to seniors, judged both by age on the day of payment and, as the fact table does, today."""
     contract, birth = models.contract, F.col("birth")
     is_dated_allowance = (F.col("type_prestation") == contract.allowance_type) & F.col("date_prestation").isNotNull()
-    births = {"birth": Periods(models[PERSONS], F.col("date_naissance"))}
+    births = {"birth": Always(models[PERSONS], F.col("date_naissance"))}
     return (
         lookup_at(models[PAYMENTS].where(is_dated_allowance), PERSON_NO, "date_prestation", births, models.calendar_span)
         .select(

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from almoner.contract import Contract, ContractError
 from almoner.entities import PERSON_NO
 from almoner.functions.keys import quoted
 from almoner.functions.money import TOTAL_TYPE, total_or_zero
-from almoner.functions.values import known_true
+from almoner.functions.values import any_of, known_true
 from almoner.plans.gold import lacks_permit, pivot_payee_months
 from almoner.plans.models import PAYMENTS, PERMITS, Models
 from almoner.plans.silver import payment_flags
@@ -64,7 +63,7 @@ def impact(models: Models, versions: Mapping[int, Contract]) -> DataFrame:
     tallies = []
     for version, contract in versions.items():
         verdicts = _verdicts(contract)
-        verdicts["n_changed"] = reduce(or_, [verdicts[name] != in_force[name] for name in in_force])
+        verdicts["n_changed"] = any_of(verdicts[name] != in_force[name] for name in in_force)
         counts = [F.count_if(verdict).alias(name) for name, verdict in verdicts.items()]
         tallies.append(F.struct(F.lit(version).alias("contract_version"), *counts))
     return models.judge(models[PAYMENTS], PERMITS).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))

@@ -55,6 +55,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def labelled_union(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Stack DataFrames, with the label of the one that a row came from in a leading ``column``."""
+    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row.
 

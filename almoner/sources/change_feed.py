@@ -7,7 +7,7 @@ keep the JSON type of each value: ``from_json`` would quietly turn a number into
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from almoner.entities import AMOUNT_TYPE, Entity, ddl
 from almoner.functions.dates import from_epoch_millis
 from almoner.functions.money import in_francs
-from almoner.functions.values import matches_format
+from almoner.functions.values import lookup, matches_format
 from almoner.session import with_costly_column
 
 MESSAGE_SCHEMA = (
@@ -26,6 +26,9 @@ MESSAGE_ORDER = ("msg_ts", "msg_partition", "msg_offset")
 # What becomes of a message: it carries a row, it carries none (a delete, a tombstone), or it is broken.
 USABLE, SKIPPED, BAD = "usable", "skipped", "bad"
 
+# The JSON type in which the feed sends each type of column.
+_SENT_AS = {"bigint": "bigint", "string": "string", "date": "bigint", AMOUNT_TYPE: "string"}
+
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)"
 
 # 0001-01-01 and 9999-12-31 as days since 1970.
@@ -84,35 +87,47 @@ def open_envelopes(messages: DataFrame, image_type: str = "map<string, variant>"
     )
 
 
-def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
-    """Decode the messages of an entity's topic.
+def decode_topics(messages: DataFrame, entities: Collection[Entity]) -> DataFrame:
+    """Decode the messages of the entities' topics in one pass.
 
-    Adds ``outcome``, the ``fault`` of a bad message, the typed ``row`` of a usable one, the source's
-    ``lsn`` and ``changed_at``, and the ``deleted_id`` of a delete. Absent fields are null and unknown
+    Adds what ``open_envelopes`` does, the ``outcome``, the ``fault`` of a bad message, and the struct
+    ``rows``, whose field for the message's entity holds the typed row. Absent fields are null and unknown
     fields are ignored; a field in the wrong encoding makes the message bad.
     """
-    envelope, image, row, fault = map(F.col, ("envelope", "image", "row", "fault"))
-    decoded = F.struct(*[_DECODERS[kind](image[name]).alias(name) for name, kind in entity.columns.items()])
-    is_sent = {name: image[name].isNotNull() & ~F.is_variant_null(image[name]) for name in entity.columns}
+    topic, image, fault = F.col("topic"), F.col("image"), F.col("fault")
+    fields = [name for entity in entities for name in entity.columns]
+    sent = F.struct(*[F.when(topic == e.topic, _as_sent(image, e)).alias(e.name) for e in entities])
+    rows = F.struct(*[_typed(F.col(f"sent.{e.name}"), e).alias(e.name) for e in entities])
     first_fault = F.coalesce(
-        F.when(envelope.isNull() & F.col("msg_value").isNotNull(), "not a JSON object"),
-        *[F.when(row[name].isNull() & is_sent[name], f"malformed {name}") for name in entity.columns],
-        F.when(image.isNotNull() & row["id"].isNull(), "missing id"),
+        F.when(F.col("envelope").isNull() & F.col("msg_value").isNotNull(), "not a JSON object"),
+        lookup(topic, {e.topic: _row_fault(image, F.col(f"rows.{e.name}"), e) for e in entities}),
     )
-    deleted_id = _DECODERS[entity.columns["id"]](envelope["before"]["id"])
     return (
-        open_envelopes(messages.where(F.col("topic") == entity.topic), _image_of(entity.columns))
-        .transform(with_costly_column, "row", decoded)
+        open_envelopes(messages.where(topic.isin([e.topic for e in entities])), _image_of(fields))
+        .withColumn("sent", sent)
+        .transform(with_costly_column, "rows", rows)
         .transform(with_costly_column, "fault", first_fault)
-        .select(
-            *messages.columns,
-            row,
-            fault,
-            F.when(fault.isNotNull(), BAD).when(image.isNull(), SKIPPED).otherwise(USABLE).alias("outcome"),
-            _integer(envelope["source"]["lsn"]).alias("lsn"),
-            from_epoch_millis(_integer(envelope["ts_ms"])).alias("changed_at"),
-            F.when(image.isNull() & (envelope["op"] == "d"), deleted_id).alias("deleted_id"),
-        )
+        .withColumn("outcome", F.when(fault.isNotNull(), BAD).when(image.isNull(), SKIPPED).otherwise(USABLE))
+        .drop("sent")
+    )
+
+
+def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Decode the messages of one entity's topic.
+
+    Adds the typed ``row``, ``fault`` and ``outcome``, the source's ``lsn`` and ``changed_at``, and the
+    ``deleted_id`` of a delete.
+    """
+    envelope = F.col("envelope")
+    is_delete = F.col("image").isNull() & (envelope["op"] == "d")
+    return decode_topics(messages, [entity]).select(
+        *messages.columns,
+        F.col(f"rows.{entity.name}").alias("row"),
+        "fault",
+        "outcome",
+        _scalar(envelope["source"]["lsn"], "bigint").alias("lsn"),
+        from_epoch_millis(_scalar(envelope["ts_ms"], "bigint")).alias("changed_at"),
+        F.when(is_delete, _scalar(envelope["before"]["id"], entity.columns["id"])).alias("deleted_id"),
     )
 
 
@@ -124,38 +139,47 @@ def usable_rows(messages: DataFrame, entity: Entity) -> DataFrame:
 
 def image_texts(messages: DataFrame, field: str) -> DataFrame:
     """One text field of the row image of every message, whatever its topic and its other fields."""
-    return open_envelopes(messages, _image_of([field])).select(_text(F.col("image")[field]).alias(field))
+    return open_envelopes(messages, _image_of([field])).select(_scalar(F.col("image")[field], "string").alias(field))
 
 
 def _image_of(fields: Iterable[str]) -> str:
     return f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
 
 
-def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _scalar(value: Column, json_type: str) -> Column:
+    """A variant as ``bigint`` or ``string`` if that is what it holds, else null."""
+    return F.when(F.schema_of_variant(value) == json_type.upper(), value.try_cast(json_type))
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _as_sent(image: Column, entity: Entity) -> Column:
+    """The image's fields as plain integers and texts. Leaving a variant is slow, so each does it once."""
+    return F.struct(*[_scalar(image[name], _SENT_AS[kind]).alias(name) for name, kind in entity.columns.items()])
 
 
-def _date(value: Column) -> Column:
-    is_a_day = _integer(value).between(_FIRST_DAY, _LAST_DAY)
-    return F.when(is_a_day, F.date_from_unix_date(value.try_cast("int")))
+def _typed(sent: Column, entity: Entity) -> Column:
+    return F.struct(*[_decoded(sent[name], kind).alias(name) for name, kind in entity.columns.items()])
 
 
-def _amount(value: Column) -> Column:
-    """Base64 of the cents as a big-endian two's-complement integer of any width."""
+def _row_fault(image: Column, row: Column, entity: Entity) -> Column:
+    """Names the first field that was sent but could not be decoded."""
+    is_sent = {name: image[name].isNotNull() & ~F.is_variant_null(image[name]) for name in entity.columns}
+    return F.coalesce(
+        *[F.when(row[name].isNull() & is_sent[name], f"malformed {name}") for name in entity.columns],
+        F.when(image.isNotNull() & row["id"].isNull(), "missing id"),
+    )
 
-    def francs(digits: Column) -> Column:
-        negative = digits >= "8"
-        # Inverting every bit of a negative number n gives -n - 1, whatever its width.
-        magnitude = F.when(negative, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits)
-        cents = F.conv(F.regexp_extract(magnitude, "^0*(.{1,10})$", 1), 16, 10).try_cast("bigint")
-        return in_francs(F.when(negative, -cents - 1).otherwise(cents)).try_cast(AMOUNT_TYPE)
 
-    as_hex = F.hex(F.unbase64(value.try_cast("string")))
-    return F.when(matches_format(_text(value), _BASE64), F.transform(F.array(as_hex), francs)[0])
+def _decoded(sent: Column, kind: str) -> Column:
+    if kind == "date":
+        return F.when(sent.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(sent.try_cast("int")))
+    return _amount(sent) if kind == AMOUNT_TYPE else sent
 
 
-_DECODERS = {"bigint": _integer, "string": _text, "date": _date, AMOUNT_TYPE: _amount}
+def _amount(text: Column) -> Column:
+    """Base64 of the cents as a big-endian two's-complement integer of any width."""
+    digits = F.hex(F.unbase64(text))
+    sign = F.when(digits >= "8", "F").otherwise("0")
+    significant = F.ltrim(digits, sign)
+    # Extended to 64 bits; a negative base makes ``conv`` read them as a signed number.
+    cents = F.conv(F.lpad(significant, 16, sign), 16, -10).try_cast("bigint")
+    return F.when(matches_format(text, _BASE64) & (F.length(significant) < 16), in_francs(cents).try_cast(AMOUNT_TYPE))

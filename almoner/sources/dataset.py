@@ -55,6 +55,20 @@ class Dataset:
         # The file source refuses the path of a single file, but accepts a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
+    def export_lines(self) -> DataFrame:
+        """The lines of the CSV exports, ready to be parsed on all cores."""
+        return self._on_all_cores(self.read("csv_lines"), "csv_lines", "file_name", "line_no")
+
+    def messages(self, streaming: bool = False) -> DataFrame:
+        """The messages of the change feed, ready to be parsed on all cores."""
+        read = self.stream if streaming else self.read
+        return self._on_all_cores(read("cdc_messages"), "cdc_messages", "msg_partition", "msg_offset")
+
+    def _on_all_cores(self, rows: DataFrame, table: str, *place: str) -> DataFrame:
+        """Parsing costs ten times as much as a shuffle, so a table of few files is spread out first."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, *place) if len(self.read(table).inputFiles()) < cores else rows
+
     def copy_bronze(self, warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES.values()) -> Warehouse:
         """Give ``warehouse`` its own copy of bronze tables. No data moves until a copy is changed."""
         for entity in entities:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """Spell a file's URI, as Spark reports it, the way that ``Folder`` spells paths."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -45,7 +51,8 @@ class Folder:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            failure = FileExistsError if self._fs.exists(final) else OSError
+            raise failure(f"cannot create {self.path}/{name}")
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """Reserve a subfolder under a random name that nobody else has used."""

@@ -10,139 +10,121 @@ together with the rows that they describe, which is what lets jobs restart witho
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.values import known_true
-from almoner.operators.dedup import earliest_by_key, latest_by_key
 from almoner.operators.joins import with_keys, without_keys
-from almoner.storage.files import Folder, OwnFolder
+from almoner.operators.upserts import WRITTEN, MergeRule
+from almoner.storage.files import Folder, OwnFolder, plain_path
+from almoner.storage.manifests import ConcurrentWriteError, Manifest, Marks
 
-Marks = Mapping[str, str]
+# Upserts are merged when the table is read, so only this many may pile up before they are folded in.
+MAX_PENDING_UPSERTS = 32
 
-_PART = "_part"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table while this one was writing. Nothing was committed; run it again."""
-
-
-@dataclass(frozen=True)
-class MergeRule:
-    """Which row of a key survives an upsert: the greatest (or least) in ``order``, else the last written."""
-
-    keys: Sequence[str]
-    order: Sequence[str] = ()
-    keep_earliest: bool = False
-
-    def survivors(self, rows: DataFrame) -> DataFrame:
-        """Reduce ``rows`` to one per key."""
-        keep = earliest_by_key if self.keep_earliest else latest_by_key
-        return keep(rows, self.keys, self.order or [_PART])
+_Filter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows written beside a table. Its readers see them only once they are committed."""
+    """Rows written beside the version ``base`` of a table. Its readers see them only once they are committed."""
 
     rows: DataFrame
     folder: OwnFolder
-    base_version: int
+    base: Manifest
 
     def discard(self) -> None:
         """Remove the rows instead of committing them."""
         self.folder.remove()
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    parts: Sequence[str] = ()
-    schema: StructType = field(default_factory=StructType)
-    marks: Marks = field(default_factory=dict)
-    rule: MergeRule | None = None
-
-
 class Table:
-    """A table with any number of readers and one writer at a time."""
+    """A table with any number of readers and appenders. Other writes succeed only if nothing came between."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    def manifest(self) -> Manifest:
+        """What the last commit says about the table."""
+        return Manifest.latest(self._folder)
+
     def version(self) -> int:
-        """The number of commits so far, found by bisection so that no long folder is listed."""
-        beyond = 1
-        while self._folder.has(_manifest_name(beyond)):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda n: not self._folder.has(_manifest_name(n)))
+        """The number of commits so far."""
+        return self.manifest().version
 
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
-        return self._folder.has(_manifest_name(1))
+        return self.version() > 0
 
     def marks(self) -> Marks:
         """The latest value of every mark."""
-        return self._manifest().marks
+        return self.manifest().marks
 
     def has(self, marks: Marks | None) -> bool:
         """Tell whether the write that carries these marks has been committed."""
         return bool(marks) and marks.items() <= self.marks().items()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last commit; with ``keys``, only those that match one of its rows.
-
-        Upserts are resolved here. The first part, usually by far the largest, already has one row per
-        key, so only those of its rows that a later part touches take part in the merge.
-        """
-        manifest = self._manifest()
+        """The rows as of the last commit; with ``keys``, only those that match one of its rows."""
+        manifest = self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no table at {self.path}")
         parts, schema, rule = manifest.parts, manifest.schema, manifest.rule
         if rule is None or len(parts) == 1:
             rows = self._scan(parts, schema)
         elif keys is not None and set(keys.columns) <= set(rule.keys):
-            return rule.survivors(with_keys(self._located(parts, schema), keys)).drop(_PART)
+            return rule.survivors(with_keys(self._in_write_order(parts, schema), keys)).drop(WRITTEN)
         else:
-            base, later = self._located(parts[:1], schema), self._located(parts[1:], schema)
-            touched = later.select(*rule.keys)
-            rivals = later.union(with_keys(base, touched)) if rule.order else later
-            rows = without_keys(base, touched).union(rule.survivors(rivals)).drop(_PART)
+            base, changes = self._in_write_order(parts[:1], schema), self._in_write_order(parts[1:], schema)
+            rows = rule.merge(base, changes).drop(WRITTEN)
         return rows if keys is None else with_keys(rows, keys)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without committing them, so that they can be audited first."""
-        version = self.version()
-        part = self._folder.new_subfolder(f"rows-{version + 1:010d}")
+        base = self.manifest()
+        part = self._folder.new_subfolder(f"rows-{base.version + 1:010d}")
         rows.write.parquet(part.path)
-        return Staged(self._scan([part.path], rows.schema), part, version)
+        return Staged(self._scan([part.path], rows.schema), part, base)
 
     def adopt(self, path: str, schema: str) -> None:
         """Start a new table as a copy of existing Parquet data, which is neither copied nor ever changed."""
-        self._commit(_Manifest(), [Folder(self.spark, path).path], StructType.fromDDL(schema))
+        source = Folder(self.spark, path)
+        if source.glob("*=*"):
+            raise ValueError(f"{path} keeps columns in folder names; read it and replace the table instead")
+        self._commit(Manifest(parts=[source.path], schema=StructType.fromDDL(schema)))
 
     def replace(self, rows: DataFrame | Staged, marks: Marks | None = None) -> None:
         """Switch readers to ``rows``. Like every write, it does nothing if the table has ``marks``."""
         if not self.has(marks):
             staged = self._staged(rows)
-            self._commit(self._manifest(staged.base_version), [staged.folder.path], staged.rows.schema, marks)
+            self._commit(replace(staged.base, parts=[staged.folder.path], schema=staged.rows.schema, rule=None), marks)
 
     def append(self, rows: DataFrame | Staged, marks: Marks | None = None) -> None:
         """Add ``rows``, creating the table if need be. Columns may be new or absent, but not retyped."""
-        if not self.has(marks):
-            self._add(self._staged(rows), marks)
+        if self.has(marks):
+            return
+        staged = self._staged(rows)
+        while _only_others_appended(staged.base, latest := self.manifest(), marks or {}):
+            with suppress(ConcurrentWriteError):
+                return self._commit(_extended(latest, staged), marks)
+        raise ConcurrentWriteError(self.path)
 
     def upsert(self, rows: DataFrame | Staged, rule: MergeRule, marks: Marks | None = None) -> None:
-        """Insert or supersede rows, given at most one per key. Only these rows are written."""
-        if not self.has(marks):
-            self._add(self._staged(rows), marks, rule)
+        """Insert or supersede rows, given at most one per key. As a rule, only these rows are written."""
+        if self.has(marks):
+            return
+        staged = self._staged(rows)
+        self._commit(replace(_extended(staged.base, staged), rule=rule), marks)
+        if len(staged.base.parts) > MAX_PENDING_UPSERTS:
+            self.compact()
 
     def delete_where(self, doomed: Column) -> None:
         """Remove the rows that meet a condition."""
@@ -153,29 +135,36 @@ class Table:
         self._delete(lambda rows: with_keys(rows, keys), lambda rows: without_keys(rows, keys))
 
     def compact(self) -> None:
-        """Fold all parts into one. Reads slow down as appends and upserts pile up; this resets that."""
-        if len(self._manifest().parts) > 1:
-            self.replace(self.read())
+        """Fold all parts into one."""
+        manifest = self.manifest()
+        if len(manifest.parts) > 1:
+            self._rewrite(manifest, self.read())
 
     def retired_parts(self) -> list[str]:
-        """Folders that the table no longer uses. They stay for running readers until someone expires them."""
-        return sorted(set(self._folder.glob("rows-*")) - set(self._manifest().parts))
-
-    def _delete(self, find: Callable[[DataFrame], DataFrame], keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the parts in which ``find`` finds something."""
-        manifest = self._manifest()
-        found_in = find(self._located(manifest.parts, manifest.schema)).select(_PART).distinct()
-        hit = {f"{self.path}/{name}" for (name,) in found_in.collect()}
-        if not hit:
-            return
-        if manifest.rule:
-            untouched, rows = [], self.read()
-        else:
-            adopted = {part for part in manifest.parts if not part.startswith(f"{self.path}/")}
-            touched = hit if hit <= set(manifest.parts) else hit | adopted
-            untouched = [part for part in manifest.parts if part not in touched]
-            rows = self._scan([part for part in manifest.parts if part in touched], manifest.schema)
-        self._commit(manifest, [self.stage(keep(rows)).folder.path, *untouched], manifest.schema)
+        """Folders and files that the table no longer uses. They stay for running readers until expired."""
+        used = set(self.manifest().parts)
+        partly_used, retired = set(map(dirname, used)), []
+        for part in self._folder.glob("rows-*"):
+            pieces = Folder(self.spark, part).glob("*.parquet") if part in partly_used else [part]
+            retired += [piece for piece in pieces if piece not in used]
+        return sorted(retired)
+
+    def _delete(self, find: _Filter, keep: _Filter) -> None:
+        """Rewrite only the files in which ``find`` finds something; of the others only the names move."""
+        manifest = self.manifest()
+        stored = self._scan(manifest.parts, manifest.schema)
+        found = find(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        hit = {plain_path(file) for (file,) in found.collect()}
+        if hit and manifest.rule:
+            self._rewrite(manifest, keep(self.read()))
+        elif hit:
+            intact = set(manifest.parts) - hit - set(map(dirname, hit))
+            spared = {plain_path(file) for file in stored.inputFiles()} - hit
+            untouched = {dirname(file) if dirname(file) in intact else file for file in spared}
+            self._rewrite(manifest, keep(self._scan(sorted(hit), manifest.schema)), sorted(untouched))
+
+    def _rewrite(self, base: Manifest, rows: DataFrame, untouched: Sequence[str] = ()) -> None:
+        self._commit(replace(base, parts=[self.stage(rows).folder.path, *untouched]))
 
     def _staged(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self.stage(rows)
@@ -183,47 +172,24 @@ class Table:
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def _located(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows with the name of their part. Names sort in the order in which parts were written."""
+    def _in_write_order(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows with the name of their part, which starts with the version that it was written for."""
         part_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        return self._scan(parts, schema).withColumn(_PART, F.substring_index(part_and_file, "/", 1))
-
-    def _add(self, staged: Staged, marks: Marks | None, rule: MergeRule | None = None) -> None:
-        base = self._manifest(staged.base_version)
-        columns = {column.name: column for column in base.schema}
-        for column in staged.rows.schema:
-            if columns.setdefault(column.name, column).dataType != column.dataType:
-                raise TypeError(f"column {column.name} of {self.path} cannot become {column.dataType}")
-        parts = [*base.parts, staged.folder.path]
-        self._commit(base, parts, StructType(list(columns.values())), marks, rule or base.rule)
-
-    def _manifest(self, version: int | None = None) -> _Manifest:
-        version = self.version() if version is None else version
-        if not version:
-            return _Manifest()
-        stored = json.loads(self._folder.read_text(_manifest_name(version)))
-        rule = stored["rule"] and MergeRule(**stored["rule"])
-        return _Manifest(version, stored["parts"], StructType.fromJson(stored["schema"]), stored["marks"], rule)
-
-    def _commit(
-        self,
-        base: _Manifest,
-        parts: Sequence[str],
-        schema: StructType,
-        marks: Marks | None = None,
-        rule: MergeRule | None = None,
-    ) -> None:
-        stored = {
-            "parts": parts,
-            "schema": schema.jsonValue(),
-            "marks": {**base.marks, **(marks or {})},
-            "rule": rule and asdict(rule),
-        }
-        try:
-            self._folder.create_text(_manifest_name(base.version + 1), json.dumps(stored))
-        except FileExistsError as clash:
-            raise ConcurrentWriteError(self.path) from clash
-
-
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:010d}.json"
+        return self._scan(parts, schema).withColumn(WRITTEN, F.substring_index(part_and_file, "/", 1))
+
+    def _commit(self, changed: Manifest, marks: Marks | None = None) -> None:
+        """Publish an edited manifest as the version after its own."""
+        replace(changed, version=changed.version + 1, marks={**changed.marks, **(marks or {})}).publish(self._folder)
+
+
+def _extended(manifest: Manifest, staged: Staged) -> Manifest:
+    columns = {column.name: column for column in manifest.schema}
+    for column in staged.rows.schema:
+        if columns.setdefault(column.name, column).dataType != column.dataType:
+            raise TypeError(f"column {column.name} cannot become {column.dataType} in {staged.folder.path}")
+    return replace(manifest, parts=[*manifest.parts, staged.folder.path], schema=StructType(list(columns.values())))
+
+
+def _only_others_appended(before: Manifest, after: Manifest, marks: Marks) -> bool:
+    """False after a rewrite, which may have been an erasure, or after a write that moved the same marks."""
+    return set(before.parts) <= set(after.parts) and all(before.marks.get(m) == after.marks.get(m) for m in marks)

@@ -10,13 +10,14 @@ from almoner.contract import Contract
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO
 from almoner.functions.values import labels_where
 from almoner.operators.joins import with_keys
+from almoner.operators.upserts import MergeRule
 from almoner.plans.models import REGISTERS, Models
 from almoner.plans.monthly_totals import GROUP, MonthlyTotals
 from almoner.plans.silver import payment_flags
 from almoner.quality.suites import rules
 from almoner.session import cached
 from almoner.sources.change_feed import usable_rows
-from almoner.storage.table import Marks, MergeRule
+from almoner.storage.manifests import Marks
 from almoner.storage.warehouse import Warehouse
 from almoner.streaming.sink import each_batch, live_table
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,16 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.entities import ENTITIES, PERSON_NO, Entity
+from almoner.operators.joins import attach
 from almoner.session import cached, in_parallel, union_all
-from almoner.sources.change_feed import BAD, SKIPPED, USABLE, decode_changes
+from almoner.sources.change_feed import BAD, SKIPPED, USABLE, decode_topics
 from almoner.sources.provenance import FEED_CHANNEL, stamp, uuid_of
-from almoner.storage.table import Marks, Table
+from almoner.storage.manifests import Marks
+from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 from almoner.streaming.sink import each_batch
 
 SUPPRESSED = "suppressed"
 
 _PLACE = ("topic", "msg_partition", "msg_offset")
+_TEXTS = ("msg_key", "msg_value")
 
 
 def feed_quarantine(warehouse: Warehouse) -> Table:
@@ -49,42 +51,50 @@ def ingest_feed(
     """
 
     def ingest(batch: DataFrame, marks: Marks) -> None:
-        with ExitStack() as cleanup:
-            writes, outcomes, barred = [], [], erased()
-            for entity in entities:
-                decoded = cleanup.enter_context(cached(_screen(decode_changes(batch, entity), barred)))
-                writes.append(partial(warehouse.table("bronze", entity.name).append, _stamped(decoded), marks))
-                outcomes.append(decoded.drop("row"))
-            everything = union_all(outcomes)
-            bad = everything.where(F.col("outcome") == BAD).drop("outcome", "request_id")
-            tally = everything.groupBy("topic", "outcome", "request_id").agg(F.count("*").alias("n_messages"))
-            writes.append(partial(feed_quarantine(warehouse).append, bad, marks))
-            writes.append(partial(feed_ledger(warehouse).append, tally, marks))
-            in_parallel(batch.sparkSession, writes)
-
-    return each_batch(messages, warehouse, "_".join(["ingest", *sorted(e.name for e in entities)]), ingest)
+        barred = erased()
+        with cached(_screen(batch, barred)) as screened:
+            outputs = [(warehouse.table("bronze", entity.name), _stamped(screened, entity)) for entity in entities]
+            outputs.append((feed_quarantine(warehouse), _rejected(screened, keep_content=barred is None)))
+            outputs.append((feed_ledger(warehouse), _tally(screened)))
+            in_parallel(batch.sparkSession, [partial(table.append, rows, marks) for table, rows in outputs])
+
+    stream = "_".join(["ingest", *sorted(entity.name for entity in entities)])
+    return each_batch(_decoded(messages, entities), warehouse, stream, ingest)
+
+
+def _decoded(messages: DataFrame, entities: Collection[Entity]) -> DataFrame:
+    """What the tables need of each message. Only a bad one needs its text."""
+    person = F.coalesce(*[f"rows.{entity.name}.{PERSON_NO}" for entity in entities]).alias(PERSON_NO)
+    texts = [F.when(F.col("outcome") == BAD, F.col(name)).alias(name) for name in _TEXTS]
+    return decode_topics(messages, entities).select(*_PLACE, "msg_ts", "rows", "outcome", "fault", *texts, person)
 
 
 def _screen(decoded: DataFrame, erased: DataFrame | None) -> DataFrame:
-    """Keep what the tables need of each message, and suppress the messages of erased persons."""
-    outcome, person = F.col("outcome"), F.col(f"row.{PERSON_NO}")
-    keeps_content = (outcome == BAD) & F.lit(erased is None)
-    content = {"msg_key": F.col("msg_key"), "msg_value": F.col("msg_value"), PERSON_NO: person}
-    evidence = [F.when(keeps_content, value).alias(name) for name, value in content.items()]
-    needed = decoded.select(*_PLACE, "msg_ts", "row", outcome, "fault", *evidence)
+    """Suppress the usable messages of erased persons, noting the ``request_id`` that bars them."""
     if erased is None:
-        return needed.withColumn("request_id", F.lit(None).cast("bigint"))
-    requests = erased.select(F.col(PERSON_NO).alias("erased"), "request_id")
-    screened = needed.join(requests, (outcome == USABLE) & (person == F.col("erased")), "left")
-    final_outcome = F.when(F.col("erased").isNotNull(), SUPPRESSED).otherwise(outcome)
-    return screened.withColumn("outcome", final_outcome).drop("erased")
+        return decoded.withColumn("request_id", F.lit(None).cast("bigint"))
+    outcome = F.col("outcome")
+    barred_by = F.when(outcome == USABLE, F.col("request_id"))
+    return attach(decoded, erased.select(PERSON_NO, "request_id").dropna(), [PERSON_NO], "left").withColumns(
+        {"request_id": barred_by, "outcome": F.when(barred_by.isNotNull(), SUPPRESSED).otherwise(outcome)}
+    )
 
 
-def _stamped(decoded: DataFrame) -> DataFrame:
-    rows = decoded.where(F.col("outcome") == USABLE).select(*_PLACE, "msg_ts", "row.*")
+def _stamped(screened: DataFrame, entity: Entity) -> DataFrame:
+    usable = screened.where((F.col("topic") == entity.topic) & (F.col("outcome") == USABLE))
+    rows = usable.select(*_PLACE, "msg_ts", f"rows.{entity.name}.*")
     return stamp(rows, F.col("msg_ts"), FEED_CHANNEL, uuid_of(*_PLACE)).drop("topic", "msg_ts")
 
 
+def _rejected(screened: DataFrame, keep_content: bool) -> DataFrame:
+    content = [F.when(F.lit(keep_content), F.col(name)).alias(name) for name in (*_TEXTS, PERSON_NO)]
+    return screened.where(F.col("outcome") == BAD).select(*_PLACE, "msg_ts", "fault", *content)
+
+
+def _tally(screened: DataFrame) -> DataFrame:
+    return screened.groupBy("topic", "outcome", "request_id").agg(F.count("*").alias("n_messages"))
+
+
 def ingested_rows(warehouse: Warehouse, entities: Collection[Entity] = ENTITIES.values()) -> DataFrame:
     """``topic``, ``id`` and person number of the bronze rows that ``ingest_feed`` wrote."""
     return union_all(

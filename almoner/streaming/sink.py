@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from almoner.storage.table import Marks, MergeRule, Table
+from almoner.operators.upserts import MergeRule
+from almoner.storage.manifests import Marks
+from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
 

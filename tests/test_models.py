@@ -1,8 +1,6 @@
 from dataclasses import replace
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from almoner.plans.gold import FACT_COLUMNS
 from almoner.plans.models import CALENDAR, COVERAGE, FACTS, MEMBERSHIPS, MONTHLY_PAYMENTS, PERSONS
 from almoner.quality import checks

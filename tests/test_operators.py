@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from almoner.operators.dedup import earliest_by_key, latest_by_key
 from almoner.operators.graph import connected_components, reachable
 from almoner.operators.history import merge_snapshot, open_versions
-from almoner.operators.joins import differences, orphans, salted_join, with_keys, without_keys
+from almoner.operators.joins import attach, differences, orphans, salted_join, with_keys, without_keys
 from almoner.operators.ordering import OrderedGroups
 from almoner.session import small_frame
 from almoner.storage.scratch import Scratch
@@ -29,6 +29,7 @@ def test_a_null_key_matches_a_null_key_but_has_no_parent(spark):
     assert bag(with_keys(rows, keys)) == bag([("a", 1), ("a", 2), (None, 4)])
     assert bag(without_keys(rows, keys)) == bag([("b", 3)])
     assert bag(orphans(rows, keys, "key")) == bag([("b", 1), (None, 1)])
+    assert bag(attach(rows, keys.groupBy("key").count(), ["key"])) == bag([("a", 1, 2), ("a", 2, 2), (None, 4, 1)])
     assert bag(salted_join(rows, keys, "key", spread_by="n")) == bag(rows.join(keys, "key"))
 
 

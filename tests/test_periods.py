@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from almoner.functions.dates import OPEN_END
 from almoner.operators.daily import daily_counts, period_steps, running_levels, score_volumes
 from almoner.operators.periods import merge_spells, overlap_counts, overlapping_pairs
-from almoner.operators.timeline import Periods, latest_first, lookup_at
+from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, latest_first, lookup_at
 from almoner.session import small_frame
 from tests.support import bag
 
@@ -48,10 +48,11 @@ def test_lookup_finds_the_winning_period_of_each_kind(spark, busy_span):
 
     label, start, end = F.col("label"), F.col("start"), F.col("end")
     kinds = {
-        "home": Periods(small_frame(spark, homes, SCHEMA), label, start, end, [latest_first(start)]),
-        "least": Periods(small_frame(spark, permits, SCHEMA), label, start, end),
-        "last_begun": Periods(small_frame(spark, homes, SCHEMA), start, start, precedence=[latest_first(start)]),
-        "constant": Periods(small_frame(spark, constants.items(), "key string, label int"), label),
+        "home": BestPeriod(small_frame(spark, homes, SCHEMA), label, start, end, [latest_first(start)]),
+        "least": BestPeriod(small_frame(spark, permits, SCHEMA), label, start, end),
+        "begun": BestPeriod(small_frame(spark, homes, SCHEMA), start, start, F.lit(OPEN_END), [latest_first(start)]),
+        "held": AnyPeriod(small_frame(spark, permits, SCHEMA), start, end),
+        "constant": Always(small_frame(spark, constants.items(), "key string, label int"), label),
     }
     found = lookup_at(small_frame(spark, events, "key string, day date"), "key", "day", kinds, busy_span)
 
@@ -59,7 +60,8 @@ def test_lookup_finds_the_winning_period_of_each_kind(spark, busy_span):
         home = max(holding(homes, key, day), key=lambda p: (p[1], -p[3]), default=None)
         least = min((p[3] for p in holding(permits, key, day)), default=None)
         begun = max((p[1] for p in holding([(*p[:2], OPEN_END) for p in homes], key, day)), default=None)
-        return key, day, home and home[3], least, begun, key and constants.get(key)
+        held = bool(holding(permits, key, day)) or None
+        return key, day, home and home[3], least, begun, held, key and constants.get(key)
 
     assert bag(found) == bag(expected(*event) for event in events)
 

@@ -17,17 +17,7 @@ from almoner.sources.batch_load import load_increment
 from almoner.sources.change_feed import MESSAGE_SCHEMA, decode_changes, from_kafka_records, usable_rows
 from almoner.sources.csv_exports import load_exports, parse_records, read_export_files
 from almoner.sources.dataset import SCHEMAS
-from tests.support import (
-    NOW,
-    bag,
-    bronze_frame,
-    by_key,
-    envelope,
-    message,
-    payment,
-    person,
-    stopping_at_commit_of,
-)
+from tests.support import NOW, bag, bronze_frame, by_key, envelope, message, payment, person, stopping_at_commit_of
 
 GOOD_LINE = "P-1,IND-1,LOYER,12.5,2025-01-01,2025-01-31,2025-01-02,2025-03-30 02:30:00,postgres_src,b1"
 

@@ -5,9 +5,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.operators.upserts import MergeRule
 from almoner.session import small_frame
+from almoner.storage.manifests import ConcurrentWriteError
 from almoner.storage.scratch import Scratch, shared_folder
-from almoner.storage.table import ConcurrentWriteError, MergeRule
+from almoner.storage.table import Table
 from tests.support import bag, stopping_at_commit_of
 
 SCHEMA = "key string, n int"
@@ -66,6 +68,21 @@ def test_the_slower_of_two_writers_is_refused(table, rows):
     assert table.retired_parts() == []
 
 
+def test_two_channels_append_side_by_side_but_not_across_a_rewrite_or_their_own_cursor(table, rows):
+    batch, rival = table.stage(rows(("batch", 1))), table.stage(rows(("rival", 1)))
+    table.append(rows(("feed", 2)), {"feed": "1"})
+    table.append(batch, {"cursor": "1"})
+    with pytest.raises(ConcurrentWriteError):
+        table.append(rival, {"cursor": "2"})
+    assert table.marks() == {"feed": "1", "cursor": "1"}
+
+    overtaken = table.stage(rows(("overtaken", 2)))
+    table.delete_where(F.col("n") == 2)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(overtaken)
+    assert bag(table.read()) == bag([("batch", 1)])
+
+
 def test_an_append_may_add_a_column_but_not_retype_one(table, rows):
     table.append(rows(("a", 1)))
     table.append(rows(("b", 2)).withColumn("extra", F.lit(True)))
@@ -88,6 +105,15 @@ def test_upserts_keep_the_row_that_the_rule_prefers(table, rows, rule, a, null):
     assert bag(table.read()) == expected
 
 
+def test_upserts_are_folded_in_before_too_many_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("almoner.storage.table.MAX_PENDING_UPSERTS", 2)
+    for n in range(5):
+        table.upsert(rows(("a", n), (str(n), n)), MergeRule(["key"]), {"batch": str(n)})
+        assert len(table.manifest().parts) <= 3
+    assert bag(table.read()) == bag([("a", 4), *[(str(n), n) for n in range(5)]])
+    assert table.marks() == {"batch": "4"}
+
+
 def test_deleting_an_upserted_row_does_not_bring_back_the_one_it_superseded(table, rows):
     table.upsert(rows(("a", 1), ("b", 1)), MergeRule(["key"]))
     table.upsert(rows(("a", 2)), MergeRule(["key"]))
@@ -112,6 +138,19 @@ def test_a_delete_rewrites_only_the_parts_it_hits_and_never_adopted_files(spark,
     assert bag(spark.read.parquet(original)) == bag([("a", 1), ("b", None)])
 
 
+def test_a_delete_leaves_the_other_files_of_a_part_in_place(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path / "café 100%"))
+    table.append(rows(*[(str(n), n) for n in range(9)]).repartitionByRange(3, "n"))
+    before = set(table.read().inputFiles())
+
+    for doomed in (0, 8):
+        table.delete_where(F.col("n") == doomed)
+
+    assert bag(table.read().select("n")) == bag(zip(range(1, 8)))
+    assert len(before & set(table.read().inputFiles())) == 1
+    assert bag(spark.read.parquet(*table.retired_parts()).select("n")) == bag(zip([0, 1, 2, 6, 7, 8]))
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
     with Scratch(spark) as neighbour:
         kept = neighbour.materialise(rows(("kept", 1)))
