@@ -40,6 +40,7 @@ class Contract:
     default_role: str
     mask: str
     retention_years: int
+    erasure_deadline_days: int
     activity_start: date
     minimum_rows: Mapping[str, int]
     warn_after_hours: int

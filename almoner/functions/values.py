@@ -54,9 +54,3 @@ def freshness_status(hours: Column, warn_after: int, error_after: int) -> Column
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one of the conditions is."""
     return reduce(or_, conditions)
-
-
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The array of the labels whose condition is true. Exploding it tests many rules in one scan."""
-    none = F.array().cast("array<string>")
-    return F.concat(*[F.when(met, F.array(F.lit(label))).otherwise(none) for label, met in conditions.items()])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from almoner.contract import Contract
 from almoner.functions.dates import month_of
 from almoner.functions.values import in_domain, known_true
+from almoner.operators.frames import small_frame
 from almoner.plans.models import PERSONS, Models
 from almoner.runs import Run
-from almoner.session import small_frame
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from almoner.entities import DELIVERY_ORDER, PERMIT, PERSON_NO
 from almoner.functions.dates import instant
 from almoner.jobs.context import LAST_RELEASE_AT, RUN_AT, open_models
-from almoner.learning.amounts import AmountModel
+from almoner.learning.amounts import learn_and_score
 from almoner.operators.history import versions_seen
 from almoner.plans.models import PAYMENTS
 from almoner.plans.permit_history import backfill, history_table, recorded_permits
-from almoner.quality.gate import judged_once
-from almoner.reports import audit
-from almoner.reports.estimates import ordinary_payments
+from almoner.reports import anomalies, audit
 from almoner.sources.dataset import Dataset
-from almoner.storage.scratch import materialise
 from almoner.storage.warehouse import Warehouse
 
 SNAPSHOTS = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1), LAST_RELEASE_AT, RUN_AT)
@@ -27,12 +24,17 @@ SNAPSHOTS = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1), L
 
 def audit_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of anomalies for each of fifteen business rules."""
-    return audit.anomaly_counts(judged_once(open_models(spark, data_dir)))
+    return anomalies.anomaly_counts(open_models(spark, data_dir))
 
 
 def alerts_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, persons and money for each of the six alert families."""
-    return audit.alert_families(open_models(spark, data_dir))
+    return anomalies.alert_families(open_models(spark, data_dir))
+
+
+def anomaly_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases and money for each payment rule and month, to see whether a fault is growing or dying out."""
+    return anomalies.monthly_trend(open_models(spark, data_dir))
 
 
 def auditor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +88,5 @@ def permit_status_at_payment(
 
 def learned_expected_amount(spark: SparkSession, data_dir: str, score_from: date = date(2026, 1, 1)) -> DataFrame:
     """Learn and store the usual amounts before ``score_from``, and flag later payments far above them."""
-    models, warehouse = open_models(spark, data_dir), Warehouse.temporary(spark)
-    needed = models[PAYMENTS].select("id", PERSON_NO, "type_prestation", "montant_prestation", "date_prestation")
-    payments = materialise(ordinary_payments(needed, models.contract))
-    is_scored = F.col("date_prestation") >= F.lit(score_from)
-    AmountModel.fit(payments.where(~is_scored), models.contract).save(warehouse)
-    return AmountModel.load(warehouse).score(payments.where(is_scored)).drop(PERSON_NO, "date_prestation")
+    scored = learn_and_score(open_models(spark, data_dir), Warehouse.temporary(spark), score_from)
+    return scored.drop(PERSON_NO, "date_prestation")

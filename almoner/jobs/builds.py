@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.entities import PAYMENT, PERSON_NO
-from almoner.functions.dates import instant
 from almoner.functions.money import total
 from almoner.jobs.context import LAST_RELEASE_AT, RUN_AT, open_models
+from almoner.operators.frames import labelled_union, small_frame, union_all
 from almoner.plans import release
 from almoner.plans.build import build
 from almoner.plans.chain import Chain, task_states
-from almoner.plans.documentation import DESCRIPTIONS, publish_documented
+from almoner.plans.documentation import publish_documented
 from almoner.plans.models import (
     COVERAGE,
     FACTS,
@@ -33,7 +32,6 @@ from almoner.plans.publish import publish_table, publish_view
 from almoner.quality import checks, suites
 from almoner.quality.gate import failure_table, failures
 from almoner.runs import Mode, Run
-from almoner.session import small_frame, union_all
 from almoner.sources.dataset import Dataset
 from almoner.storage.warehouse import Warehouse
 
@@ -72,7 +70,7 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table of periods of cover, and set down those that belong to nobody as failures."""
     models, warehouse = open_models(spark, data_dir), Warehouse.temporary(spark)
-    coverage = publish_table(models, COVERAGE, warehouse).rows
+    coverage = publish_table(models, COVERAGE, warehouse)
     nobodys = failures([checks.not_null(COVERAGE, PERSON_NO)], models.using({COVERAGE: coverage}))
     failure_table(warehouse, "build", COVERAGE).replace(nobodys)
     return coverage
@@ -80,17 +78,17 @@ def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table: each payment with its household, daily cost and seven compliance flags."""
-    return publish_table(open_models(spark, data_dir), FACTS, Warehouse.temporary(spark)).rows
+    return publish_table(open_models(spark, data_dir), FACTS, Warehouse.temporary(spark))
 
 
 def gold_monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals per payee and month, by type, flagged above the monthly cap."""
-    return publish_table(open_models(spark, data_dir), MONTHLY_PAYMENTS, Warehouse.temporary(spark)).rows
+    return publish_table(open_models(spark, data_dir), MONTHLY_PAYMENTS, Warehouse.temporary(spark))
 
 
 def gold_monthly_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rent per household and month, flagged where it was paid more than once."""
-    return publish_table(open_models(spark, data_dir), MONTHLY_RENT, Warehouse.temporary(spark)).rows
+    return publish_table(open_models(spark, data_dir), MONTHLY_RENT, Warehouse.temporary(spark))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +133,7 @@ def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_table(open_models(spark, data_dir, ingested_before=LAST_RELEASE_AT), FACTS, warehouse)
     models, attempts = open_models(spark, data_dir), []
     for number, mode in enumerate((Mode.STRICT, Mode.WARN), start=1):
-        audit = release.write_audit_publish(models, warehouse, mode)
+        audit = release.audited_release(models, warehouse, mode)
         production = warehouse.table("gold", FACTS).read()
         attempts.append(
             production.agg(
@@ -161,25 +159,21 @@ def incremental_monthly_refresh(
     spark: SparkSession, data_dir: str, starts: Sequence[datetime] = INCREMENT_STARTS
 ) -> DataFrame:
     """Total what was ingested before the first of ``starts``, merge the rest in increments, report the changes."""
-    deliveries, arrival = Dataset(spark, data_dir).read(PAYMENT.name), F.col("_ingested_at")
-    totals = MonthlyTotals(Warehouse.temporary(spark))
-    totals.apply(deliveries.where(arrival < instant(starts[0])), {"increment": "initial"})
+    bronze, totals = Dataset(spark, data_dir).read(PAYMENT.name), MonthlyTotals(Warehouse.temporary(spark))
+    totals.catch_up(bronze, starts[0])
     initial = totals.read()
-    for since, until in pairwise([*starts, datetime.max]):
-        increment = deliveries.where((arrival >= instant(since)) & (arrival < instant(until)))
-        totals.apply(increment, {"increment": since.isoformat()})
+    for until in (*starts[1:], datetime.max):
+        totals.catch_up(bronze, until)
     return changed_groups(initial, totals.read())
 
 
 def documented_gold_tables(spark: SparkSession, data_dir: str, database_name: str = "almoner_gold") -> DataFrame:
-    """Publish the described gold tables in the catalog, rebuild them, and report what the catalog then says."""
-    models, warehouse = open_models(spark, data_dir), Warehouse.temporary(spark)
-    publish_documented(models, warehouse, database_name)
-    database = publish_documented(models, warehouse, database_name)
-    sizes = union_all(
-        spark.table(database.qualified(name)).agg(F.lit(name).alias("table_name"), F.count("*").alias("table_rows"))
-        for name in DESCRIPTIONS
-    )
-    return database.columns(DESCRIPTIONS).join(sizes, "table_name").select(
+    """Publish facts and rents in the catalog, rebuild them, and report what the catalog then says of them."""
+    models, warehouse, names = open_models(spark, data_dir), Warehouse.temporary(spark), (FACTS, MONTHLY_RENT)
+    publish_documented(models, warehouse, database_name, names)
+    database = publish_documented(models, warehouse, database_name, names)
+    sizes = {name: spark.table(database.qualified(name)).agg(F.count("*").alias("table_rows")) for name in names}
+    columns = database.columns(names).join(labelled_union(sizes, "table_name"), "table_name")
+    return columns.select(
         "table_name", "column_name", "ordinal_position", "data_type", "table_rows", "column_comment", "table_comment"
     )

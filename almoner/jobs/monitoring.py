@@ -40,12 +40,15 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.volume_anomalies(Dataset(spark, data_dir).read(PAYMENT.name))
 
 
+def volume_anomalies_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ingested payments of each type, flagged where they depart sharply from the two weeks before."""
+    return monitors.volumes_by_type(open_models(spark, data_dir))
+
+
 def learned_volume_band(spark: SparkSession, data_dir: str, score_from: date = LAST_RELEASE_AT.date()) -> DataFrame:
     """Learn and store the usual daily volume before ``score_from``, and judge the days since by it."""
-    deliveries, one_day = Dataset(spark, data_dir).read(PAYMENT.name), timedelta(days=1)
-    fitted = volume.fit(deliveries, FIRST_ORDINARY_DAY, score_from - one_day)
-    stored = Warehouse.temporary(spark).store("learned", "daily_volume", fitted)
-    return volume.score(deliveries, stored, score_from, AS_OF - one_day)
+    bronze, yesterday = Dataset(spark, data_dir).read(PAYMENT.name), AS_OF - timedelta(days=1)
+    return volume.learn_band(bronze, Warehouse.temporary(spark), FIRST_ORDINARY_DAY, score_from, yesterday)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,26 +12,24 @@ from almoner.entities import ENTITIES, PAYMENT, PERSON, PERSON_NO
 from almoner.functions.money import total_or_zero
 from almoner.governance import access, erasure
 from almoner.jobs.context import AS_OF, RUN_AT, open_models
+from almoner.operators.frames import labelled_union
 from almoner.plans.build import build
 from almoner.plans.models import MODELS, Models
 from almoner.plans.silver import current_rows
 from almoner.reports import audit
 from almoner.runs import Run
-from almoner.session import union_all
-from almoner.sources.change_feed import image_texts
+from almoner.sources.change_feed import with_image_text
 from almoner.sources.dataset import Dataset
 from almoner.storage.warehouse import Warehouse
 
 
 def persons_by_role(spark: SparkSession, data_dir: str, roles: Sequence[str] = ("dpo", "analyste_bi")) -> DataFrame:
     """The person register as each of ``roles`` sees it. Every read is logged."""
-    warehouse = Warehouse.temporary(spark)
-    return union_all(
-        access.read_persons(open_models(spark, data_dir, role), warehouse, Run("read", RUN_AT)).select(
-            F.lit(role).alias("role_courant"), PERSON_NO, "nom", "prenom", "email", "navs", "date_naissance", "is_navs_valide"
-        )
-        for role in roles
-    )
+    warehouse, seen = Warehouse.temporary(spark), {}
+    for role in roles:
+        persons = access.read_persons(open_models(spark, data_dir, role), warehouse, Run("read", RUN_AT))
+        seen[role] = persons.select(PERSON_NO, "nom", "prenom", "email", "navs", "date_naissance", "is_navs_valide")
+    return labelled_union(seen, "role_courant")
 
 
 def pii_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +49,11 @@ def retention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.retention(open_models(spark, data_dir))
 
 
+def erasure_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons who asked to be forgotten and are still in bronze, flagged where the deadline has passed."""
+    return erasure.backlog(open_models(spark, data_dir), Dataset(spark, data_dir).read("forget_requests"))
+
+
 def forget_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the requested persons from a copy of bronze, rebuild, and count what went and what is left."""
     dataset, run = Dataset(spark, data_dir), Run("forget", RUN_AT)
@@ -77,7 +80,7 @@ def erasure_rebuild_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     states["after"] = warehouse.bronze(PAYMENT.name)
 
     state, amount = F.col("state"), F.col("montant_prestation")
-    both = union_all(current_rows(rows, PAYMENT).withColumn("state", F.lit(name)) for name, rows in states.items())
+    both = labelled_union({name: current_rows(rows, PAYMENT) for name, rows in states.items()}, "state")
     return both.groupBy("type_prestation").agg(
         *[F.count_if(state == name).alias(f"n_{name}") for name in states],
         *[total_or_zero(F.when(state == name, amount)).alias(f"amount_{name}") for name in states],
@@ -88,5 +91,5 @@ def erasure_residue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where persons who asked to be forgotten survive upstream of bronze, ready to be loaded again."""
     dataset = Dataset(spark, data_dir)
     places = {f"src_{entity.name}": dataset.read(f"src_{entity.name}") for entity in (PERSON, PAYMENT)}
-    places["cdc_messages"] = image_texts(dataset.messages(), PERSON_NO)
+    places["cdc_messages"] = with_image_text(dataset.messages(), PERSON_NO)
     return erasure.traces(dataset.read("forget_requests"), places)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.entities import HOUSEHOLD_NO, MEMBERSHIP, PAYMENT, PERMIT, PERSON_NO, PROVENANCE
+from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON_NO, PROVENANCE
 from almoner.jobs.context import RUN_AT, open_models
+from almoner.operators.frames import labelled_union, small_frame
 from almoner.plans.build import build
 from almoner.plans.models import FACTS, MEMBERSHIPS, PERMITS
 from almoner.plans.publish import publish_table
@@ -14,7 +15,6 @@ from almoner.quality import findings, suites
 from almoner.quality.checks import Severity
 from almoner.quality.gate import Result, judged_once, record_results, result_log, run_checks
 from almoner.runs import Mode, Run
-from almoner.session import small_frame, union_all
 from almoner.sources.dataset import Dataset
 from almoner.storage.warehouse import Warehouse
 
@@ -62,29 +62,30 @@ def structural_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table and compare its row count with that of the bronze payments."""
     models = open_models(spark, data_dir)
-    facts = publish_table(models, FACTS, Warehouse.temporary(spark)).rows
+    facts = publish_table(models, FACTS, Warehouse.temporary(spark))
     return findings.reconcile_counts(models[PAYMENT.name], facts, models.contract.tolerated_loss)
 
 
+def delivery_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the rows that each bronze table loses on the way to silver: copies, redeliveries, old versions."""
+    return findings.delivery_breakdown(open_models(spark, data_dir))
+
+
 def membership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of household memberships of one person that overlap in time."""
-    memberships = open_models(spark, data_dir)[MEMBERSHIPS]
-    return _stored("membership_overlaps", findings.overlaps(memberships, HOUSEHOLD_NO, shown_as="dossier"))
+    return _stored("membership_overlaps", findings.overlapping_memberships(open_models(spark, data_dir)))
 
 
 def permit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of permits of one person, valid or not, that overlap in time."""
-    permits = open_models(spark, data_dir)[PERMITS]
-    return _stored("permit_overlaps", findings.overlaps(permits, "permis", shown_as="permis"))
+    return _stored("permit_overlaps", findings.overlapping_permits(open_models(spark, data_dir)))
 
 
 def simultaneous_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships or permits of one person that start on the same day, which the overlap rules pass."""
     models = open_models(spark, data_dir)
-    return union_all(
-        findings.simultaneous_starts(models[name]).select(F.lit(entity.name).alias("table_name"), "*")
-        for entity, name in ((MEMBERSHIP, MEMBERSHIPS), (PERMIT, PERMITS))
-    )
+    periods = {MEMBERSHIP.name: models[MEMBERSHIPS], PERMIT.name: models[PERMITS]}
+    return labelled_union({name: findings.simultaneous_starts(rows) for name, rows in periods.items()}, "table_name")
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:

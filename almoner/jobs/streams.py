@@ -121,6 +121,13 @@ def stream_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.silences(warehouse, Contract.load())
 
 
+def stream_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, how long changes took from the source to the feed and how many came too late."""
+    messages, warehouse = _feed(spark, data_dir)
+    drain(monitors.watch_lag(messages, warehouse, Contract.load()))
+    return monitors.daily_lag(warehouse)
+
+
 def stream_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the rows of each topic carry, since and until when, and whether bronze declares them."""
     messages, warehouse = _feed(spark, data_dir)

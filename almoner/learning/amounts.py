@@ -7,6 +7,7 @@ type in their last few months. A payee without such a history gets the median of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from almoner.contract import Contract
 from almoner.entities import PERSON_NO
 from almoner.plans.gold import payment_month
+from almoner.plans.models import PAYMENTS, Models
+from almoner.reports.estimates import ordinary_payments
 from almoner.session import in_parallel
+from almoner.storage.scratch import materialise
 from almoner.storage.warehouse import Warehouse
 
 RECENT_MONTHS = 5
@@ -73,6 +77,15 @@ class AmountModel:
         )
 
 
+def learn_and_score(models: Models, warehouse: Warehouse, score_from: date) -> DataFrame:
+    """Store a model of the ordinary payments made before ``score_from``, and score the later ones by it."""
+    needed = models[PAYMENTS].select("id", PERSON_NO, "type_prestation", "montant_prestation", "date_prestation")
+    payments = materialise(ordinary_payments(needed, models.contract))
+    is_scored = F.col("date_prestation") >= F.lit(score_from)
+    AmountModel.fit(payments.where(~is_scored), models.contract).save(warehouse)
+    return AmountModel.load(warehouse).score(payments.where(is_scored))
+
+
 def _type_medians(payments: DataFrame, contract: Contract) -> DataFrame:
     """The median of each type of the contract, or of all payments for a type that was never paid.
 

@@ -6,13 +6,14 @@ drifts slowly. Medians and clipping keep outages and mass redeliveries out of bo
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.dates import month_of
 from almoner.operators.daily import daily_counts
+from almoner.storage.warehouse import Warehouse
 
 TREND_DAYS = 365
 BAND_DEVIATIONS = 2.5
@@ -21,6 +22,12 @@ BAND_DEVIATIONS = 2.5
 _MEDIAN_TO_DEVIATION = 1.4826
 
 
+def learn_band(bronze: DataFrame, warehouse: Warehouse, first: date, score_from: date, last: date) -> DataFrame:
+    """Store a model of the days from ``first`` until before ``score_from``, and score the rest up to ``last``."""
+    model = warehouse.store("learned", "daily_volume", fit(bronze, first, score_from - timedelta(days=1)))
+    return score(bronze, model, score_from, last)
+
+
 def fit(bronze: DataFrame, first: date, last: date) -> DataFrame:
     """Learn from the days ``first`` to ``last``. The model has one row per day of the month."""
     same_month = Window.partitionBy(month_of("day"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.session import union_all
+from almoner.operators.frames import union_all
 
 
 def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -49,17 +49,25 @@ def running_levels(steps: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def daily_counts(rows: DataFrame, moment: str, span: tuple[date, date] | None = None) -> DataFrame:
-    """``n_rows`` per ``day`` of a timestamp, 0 on empty days, over ``span`` or else all days with data."""
-    day = F.col(moment).cast("date")
+def daily_counts(
+    rows: DataFrame, moment: str, span: tuple[date, date] | None = None, by: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """``n_rows`` per ``day`` of a timestamp, 0 on empty days, over ``span`` or else all days with data.
+
+    ``by`` maps further columns to all the values that they can have; each value gets a series of its own.
+    """
+    day, by = F.col(moment).cast("date"), by or {}
     inside = day.between(F.lit(span[0]), F.lit(span[1])) if span else day.isNotNull()
-    counted = rows.where(inside).groupBy(day.alias("day")).agg(F.count("*").alias("n_rows"))
+    counted = rows.where(inside).groupBy(day.alias("day"), *by).agg(F.count("*").alias("n_rows"))
     if span:
         every_day = days_between(rows.sparkSession, *span)
     else:
-        bounds = counted.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        # Mentioning the count keeps this use of ``counted`` equal to the other, so that the rows are read once.
+        bounds = counted.where(F.col("n_rows") > 0).agg(F.min("day").alias("first"), F.max("day").alias("last"))
         every_day = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
-    return union_all([counted, every_day]).groupBy("day").agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"))
+    for name, values in by.items():
+        every_day = every_day.withColumn(name, F.explode(F.lit(list(values))))
+    return union_all([counted, every_day]).groupBy("day", *by).agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"))
 
 
 def score_volumes(counts: DataFrame, history: int = 14, least_history: int = 7, limit: int = 3) -> DataFrame:
@@ -69,10 +77,11 @@ def score_volumes(counts: DataFrame, history: int = 14, least_history: int = 7,
     a constant history, any other count is one. Days with too short a history get no verdict. The
     verdict is reached in whole numbers, so that it cannot flip with the order of a floating-point sum.
     """
+    series = [name for name in counts.columns if name not in ("day", "n_rows")]
     past = F.when(F.col("ahead") > 0, F.col("n_rows").cast("decimal(15,0)"))
     windows = (
         counts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(history))))
-        .groupBy(F.date_add("day", "ahead").alias("day"))
+        .groupBy(F.date_add("day", "ahead").alias("day"), *series)
         .agg(
             F.max(F.when(F.col("ahead") == 0, F.col("n_rows"))).alias("n_rows"),
             F.count(past).alias("n"),
@@ -87,6 +96,7 @@ def score_volumes(counts: DataFrame, history: int = 14, least_history: int = 7,
     deviation = F.sqrt(spread.cast("double") / (n * (n - 1)))
     return windows.select(
         "day",
+        *series,
         "n_rows",
         (F.col("total").cast("double") / n).alias("mean_before"),
         deviation.alias("stddev_before"),

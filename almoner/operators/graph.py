@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.frames import union_all
 from almoner.operators.joins import attach
-from almoner.session import union_all
 from almoner.storage.scratch import Scratch
 
 HOPS_PER_PASS = 4

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from almoner.functions.dates import instant
 from almoner.functions.keys import same_values
 from almoner.operators.dedup import latest_by_key
+from almoner.operators.frames import union_all
 from almoner.operators.ordering import OrderedGroups
-from almoner.session import union_all
 
 
 def open_versions(rows: DataFrame, at: datetime) -> DataFrame:

@@ -38,7 +38,8 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> Dat
     The work thus follows the number of real overlaps, and a hot key's share of it is spread out.
     """
     whole = F.struct(*[name for name in periods.columns if name != key])
-    days = overlap_counts(periods, key, start, end).select(key, F.col(start).alias("_day"), F.year(start).alias("_year"))
+    overlapped = overlap_counts(periods, key, start, end)
+    days = overlapped.select(key, F.col(start).alias("_day"), F.year(start).alias("_year"))
     a_start, a_end = F.col("a")[start], F.col("a")[end]
     dated = periods.dropna(subset=[key, start])
     return (

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.session import union_all
+from almoner.operators.frames import union_all
 
 BUCKET_DAYS = 366
 

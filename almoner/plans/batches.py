@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from almoner.entities import DELIVERY_ORDER, PAYMENT, Entity
 from almoner.functions.keys import same_values
 from almoner.functions.money import total_or_zero
+from almoner.operators.frames import union_all
 from almoner.operators.joins import without_keys
 from almoner.plans.silver import current_rows
-from almoner.session import union_all
 from almoner.sources.provenance import BATCH_CHANNEL
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse

@@ -1,15 +1,15 @@
-"""Build all models from bronze, test them and log the run."""
+"""Build the models from bronze, test them and log the run."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from almoner.entities import ENTITIES
-from almoner.governance.access import log_run
+from almoner.plans.lineage import model_nodes, record_run
 from almoner.plans.models import (
     CALENDAR,
     COVERAGE,
@@ -23,9 +23,9 @@ from almoner.plans.models import (
 )
 from almoner.plans.publish import stage_model
 from almoner.quality.checks import Check
-from almoner.quality.gate import Result, record_results, run_checks
+from almoner.quality.gate import Result, run_checks
 from almoner.runs import Mode, Run
-from almoner.session import in_parallel
+from almoner.session import background, in_parallel
 from almoner.storage.scratch import Scratch
 from almoner.storage.warehouse import Warehouse
 
@@ -35,9 +35,10 @@ STAGES = ((*REGISTERS, PAYMENTS, CALENDAR), (COVERAGE,), (FACTS,), (MONTHLY_PAYM
 
 @dataclass
 class Build:
-    """What a build did: the models that it published and the results of their tests."""
+    """What a build did: which of the ``selected`` models it published, and the results of their tests."""
 
     mode: Mode
+    selected: Collection[str]
     built: list[str] = field(default_factory=list)
     results: list[Result] = field(default_factory=list)
 
@@ -46,52 +47,54 @@ class Build:
         return sorted({r.check.label for r in self.results if r.check.table == table and r.blocks(self.mode)})
 
     def status(self, table: str) -> str:
-        """``skipped`` if a model was not built, ``failed`` if it broke a blocking rule, else ``ok``."""
-        if table in MODELS and table not in self.built:
+        """``skipped`` if a selected model was not built, ``failed`` if it broke a blocking rule, else ``ok``."""
+        if table in self.selected and table not in self.built:
             return "skipped"
         return "failed" if self.broken_rules(table) else "ok"
 
-    def has_sound_inputs(self, model: str) -> bool:
-        """Tell whether everything that a model depends on is ``ok`` so far."""
-        return all(self.status(table) == "ok" for table in MODELS[model].inputs)
+    def may_build(self, model: str) -> bool:
+        """Tell whether a model is selected and everything that it depends on is ``ok`` so far."""
+        return model in self.selected and all(self.status(table) == "ok" for table in MODELS[model].inputs)
 
 
-def build(models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check] = ()) -> Build:
-    """Publish silver and gold, run ``checks``, store their failing rows and log the run.
+def build(
+    models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check] = (), only: Collection[str] = tuple(MODELS)
+) -> Build:
+    """Publish the models in ``only``, run the ``checks`` on them and their sources, and log the run.
 
-    In warning mode nothing stops, so all tests run together at the end. In strict mode each stage is
+    In warning mode nothing stops, so tests run while later stages are built. In strict mode each stage is
     tested before the next begins, and a model with an unsound input is skipped and keeps its old table.
     """
-    outcome = Build(run.mode)
-    strict = run.mode is Mode.STRICT
-
-    def publish(name: str) -> DataFrame:
-        if not MODELS[name].is_view:
-            staged = stage_model(models, name, warehouse)
-            warehouse.table(MODELS[name].zone, name).replace(staged)
-            return staged.rows
-        models[name].createOrReplaceTempView(name)
-        # Several tests and the next stage read a view; a written copy spares them its deduplication.
-        rows = models[name].drop(*models.contract.personal_columns)
-        return scratch.materialise(rows) if any(check.table == name for check in checks) else rows
-
-    def test(tables: Sequence[str]) -> None:
-        outcome.results += run_checks([c for c in checks if c.table in tables], models, warehouse, "build")
-
-    with Scratch(models.spark) as scratch:
-        if strict:
-            test(list(ENTITIES))
+    outcome, testing = Build(run.mode, only), []
+    models = models.published_in(warehouse, [name for name in MODELS if name not in only])
+    with Scratch(models.spark) as scratch, background(models.spark) as start:
+
+        def test(tables: Collection[str]) -> None:
+            due = [check for check in checks if check.table in tables]
+            testing.append(start(partial(run_checks, due, models, warehouse, "build")))
+            if run.mode is Mode.STRICT:
+                outcome.results += testing.pop().result()
+
+        test({table for name in only for table in MODELS[name].inputs if table in ENTITIES})
+        tested = {check.table for check in checks}
         for stage in STAGES:
-            ready = [name for name in stage if outcome.has_sound_inputs(name)]
-            written = in_parallel(models.spark, [partial(publish, name) for name in ready])
-            models = models.using(dict(zip(ready, written, strict=True)))
+            ready = list(filter(outcome.may_build, stage))
+            writes = [partial(_publish, models, name, warehouse, scratch if name in tested else None) for name in ready]
+            models = models.using(dict(zip(ready, in_parallel(models.spark, writes), strict=True)))
             outcome.built += ready
-            if strict:
-                test(ready)
-        if not strict:
-            test([*ENTITIES, *MODELS])
-
-    if outcome.results:
-        record_results(warehouse, outcome.results, run)
-    log_run(warehouse, run, models.contract, models.role, len(outcome.built) + len(outcome.results))
+            test(ready)
+        outcome.results += [result for pending in testing for result in pending.result()]
+
+    record_run(models, warehouse, run, outcome.results, model_nodes(only, outcome.built))
     return outcome
+
+
+def _publish(models: Models, name: str, warehouse: Warehouse, scratch: Scratch | None) -> DataFrame:
+    """Publish a model and return its rows. Given ``scratch``, a view is written there for its many readers."""
+    if not MODELS[name].is_view:
+        staged = stage_model(models, name, warehouse)
+        warehouse.table(MODELS[name].zone, name).replace(staged)
+        return staged.rows
+    models[name].createOrReplaceTempView(name)
+    rows = models[name].drop(*models.contract.personal_columns)
+    return scratch.materialise(rows) if scratch else rows

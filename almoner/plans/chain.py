@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from almoner.entities import PERMIT
 from almoner.functions.dates import instant
 from almoner.governance.access import log_run
+from almoner.operators.frames import small_frame
 from almoner.operators.upserts import MergeRule
 from almoner.plans.build import build
 from almoner.plans.models import FACTS, Models
@@ -21,7 +22,6 @@ from almoner.quality.gate import record_results, run_checks
 from almoner.quality.monitors import source_health
 from almoner.quality.suites import build_gates, cross_table_rules
 from almoner.runs import Mode, Run
-from almoner.session import small_frame
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
-from almoner.plans.models import FACTS, MONTHLY_RENT, Models
+from almoner.plans.models import CALENDAR, FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT, Models
 from almoner.plans.publish import publish_table, require_no_personal_columns
 from almoner.storage.catalog import Database, Description
 from almoner.storage.warehouse import Warehouse
@@ -30,6 +33,17 @@ DESCRIPTIONS = {
             "is_montant_suspect": "The amount exceeds the cap of its type.",
         },
     ),
+    MONTHLY_PAYMENTS: Description(
+        "Payments per payee and month, to find totals above the monthly cap.",
+        {
+            PERSON_NO: "Pseudonymous number of the payee.",
+            "mois": "First day of the month of payment.",
+            "total_mensuel": "Sum in francs of the payments of all types, unlawful ones included.",
+            "nb_versements": "Number of payments.",
+            "is_plafond_mensuel_depasse": "The total exceeds the monthly cap.",
+            "mnt_*": "Sum in francs of the payments of the type in the column's name.",
+        },
+    ),
     MONTHLY_RENT: Description(
         "Rent per household and month, to find households that were paid rent more than once.",
         {
@@ -40,15 +54,37 @@ DESCRIPTIONS = {
             "is_doublon_loyer": "More than one rent was paid.",
         },
     ),
+    CALENDAR: Description(
+        "One row per day from the start of activity to the build date.",
+        {
+            "date_jour": "The day.",
+            "annee": "Its year.",
+            "trimestre": "Its quarter, from 1 to 4.",
+            "mois": "Its month, from 1 to 12.",
+            "nom_mois": "English name of the month.",
+            "jour_semaine_iso": "Day of the week, from 1 for Monday to 7 for Sunday.",
+            "is_weekend": "The day is a Saturday or a Sunday.",
+            "premier_jour_mois": "First day of the month, on which the monthly tables join.",
+        },
+    ),
 }
 
 
-def publish_documented(models: Models, warehouse: Warehouse, database_name: str) -> Database:
-    """Rebuild the described gold tables and point their catalog entries at the new data."""
-    database = Database(models.spark, database_name).create(f"{warehouse.root}/catalog")
+def register_gold(warehouse: Warehouse, contract: Contract, database_name: str) -> Database:
+    """Point the catalog at the present data of every published gold table, and check what it then shows."""
+    database = Database(warehouse.spark, database_name).create(f"{warehouse.root}/catalog")
     for name, description in DESCRIPTIONS.items():
-        published = publish_table(models, name, warehouse)
-        database.register(name, published.folder.path, published.rows.schema, description)
-        require_no_personal_columns(name, models.spark.table(database.qualified(name)), models.contract)
-        models = models.using({name: published.rows})
+        table = warehouse.table("gold", name)
+        if table.exists():
+            table.compact()
+            (folder,) = table.manifest().parts
+            database.register(name, folder, table.manifest().schema, description)
+            require_no_personal_columns(name, warehouse.spark.table(database.qualified(name)), contract)
     return database
+
+
+def publish_documented(models: Models, warehouse: Warehouse, database_name: str, names: Iterable[str]) -> Database:
+    """Rebuild some gold tables, in the given order, and register them."""
+    for name in names:
+        models = models.using({name: publish_table(models, name, warehouse)})
+    return register_gold(warehouse, models.contract, database_name)

@@ -38,12 +38,20 @@ FACT_COLUMNS = {
     "is_montant_suspect": "boolean",
 }
 
+OTHER_TYPES = "OTHER"
+
 
 def payment_month() -> Column:
     """``mois``: the month in which a payment was made, whatever period it pays for."""
     return month_of("date_prestation").alias("mois")
 
 
+def type_group(contract: Contract) -> Column:
+    """``type_group``: a lawful type itself, and one group for all others, of which there may be any number."""
+    kind = F.col("type_prestation")
+    return F.when(in_domain(kind, contract.payment_types), kind).otherwise(OTHER_TYPES).alias("type_group")
+
+
 def latest_membership(memberships: DataFrame, until: Column) -> BestPeriod:
     """Of several memberships the latest start counts, then the smallest household, an unknown one last."""
     precedence = [latest_first(F.col(START)), F.col(HOUSEHOLD_NO).isNull()]
@@ -138,10 +146,14 @@ def monthly_payments(payments: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def is_household_rent(contract: Contract) -> Column:
+    """True for a rent whose payee belonged to a household."""
+    return (F.col("type_prestation") == contract.rent_type) & F.col(HOUSEHOLD_NO).isNotNull()
+
+
 def household_rents(judged: DataFrame, contract: Contract) -> DataFrame:
     """The rent payments that belong to a household, with their month."""
-    is_household_rent = (F.col("type_prestation") == contract.rent_type) & F.col(HOUSEHOLD_NO).isNotNull()
-    return judged.where(is_household_rent).select("*", payment_month())
+    return judged.where(is_household_rent(contract)).select("*", payment_month())
 
 
 def monthly_rent(judged: DataFrame, contract: Contract) -> DataFrame:

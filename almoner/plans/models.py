@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -65,9 +65,9 @@ class Models:
         read = {name: rows for name, rows in self._frames.items() if name not in MODELS}
         return Models(self.spark, self.bronze, self.contract, self.as_of, self.role, read | self._stored | stored)
 
-    def published_in(self, warehouse: Warehouse) -> Models:
-        """The same models, read from the warehouse wherever it holds a table for them."""
-        tables = {name: warehouse.table(model.zone, name) for name, model in MODELS.items() if not model.is_view}
+    def published_in(self, warehouse: Warehouse, names: Iterable[str] | None = None) -> Models:
+        """The same models, with all or some of them read from the warehouse if it holds a table for them."""
+        tables = {name: warehouse.table(MODELS[name].zone, name) for name in (MODELS if names is None else names)}
         return self.using({name: table.read() for name, table in tables.items() if table.exists()})
 
     def judge(self, payments: DataFrame, *registers: str) -> DataFrame:
@@ -91,6 +91,7 @@ class Model:
     is_view: bool = False
 
 
+# Every model comes after its inputs.
 MODELS = {
     PERSONS: Model(
         zone="silver",
@@ -151,3 +152,12 @@ MODELS = {
         define=lambda m: gold.calendar(m.spark, *m.calendar_span),
     ),
 }
+
+
+def select_models(names: Collection[str], downstream: bool = False) -> list[str]:
+    """The named models and those of named zones; with ``downstream``, also all that depend on them."""
+    selected = []
+    for name, model in MODELS.items():
+        if name in names or model.zone in names or (downstream and set(model.inputs) & set(selected)):
+            selected.append(name)
+    return selected

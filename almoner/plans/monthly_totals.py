@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.entities import DELIVERY_ORDER, PERSON_NO
+from almoner.functions.dates import instant
 from almoner.functions.money import total, total_or_zero
 from almoner.functions.values import lookup
+from almoner.operators.frames import cached, union_all
 from almoner.operators.joins import differences
 from almoner.operators.upserts import MergeRule
 from almoner.plans.gold import payment_month
-from almoner.session import cached, union_all
 from almoner.storage.manifests import Marks
+from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
 GROUP = (PERSON_NO, "mois")
@@ -39,31 +42,42 @@ class MonthlyTotals:
         amount = F.when(F.col("n_amounts") > 0, F.col("amount")).alias("total_mensuel")
         return self._totals.read().where(F.col("nb_versements") > 0).select(*GROUP, "nb_versements", amount)
 
+    def catch_up(self, bronze: DataFrame, until: datetime, look_back: timedelta = timedelta(0)) -> None:
+        """Apply what was ingested since the last increment and before ``until``.
+
+        ``look_back`` reads some of the last increment again, for rows that were committed after their
+        ingestion time had been passed.
+        """
+        arrival, last = F.col("_ingested_at"), self._totals.marks().get("until")
+        recent = bronze.where(arrival >= instant(datetime.fromisoformat(last) - look_back)) if last else bronze
+        self.apply(recent.where(arrival < instant(until)), {"until": until.isoformat()})
+
     def apply(self, deliveries: DataFrame, marks: Marks, on_change: Callable[[DataFrame], None] | None = None) -> None:
         """Merge bronze rows, in any order; repeats and outdated versions change nothing.
 
-        ``on_change`` receives the touched groups with their ``amount`` and ``amount_before``. The
-        payments are committed last: after a stop, applying the same increment with the same ``marks``
-        works out the same changes and skips the writes that already happened.
+        ``on_change`` receives the touched groups with their ``amount`` and ``amount_before``. An increment
+        counts as applied once the totals are committed. Their marks name the payments that they were
+        computed from, so that the next call can commit those if this one stops in between.
         """
-        if self._payments.has(marks):
+        applied = self._totals.marks()
+        if applied != self._payments.marks():
+            self._payments.upsert(self._payments.spark.read.parquet(applied["payments"]), _LATEST_DELIVERY, applied)
+        if self._totals.has(marks):
             return
-        if self._totals.marks() != self._payments.marks() and not self._totals.has(marks):
-            raise RuntimeError(f"the increment {self._totals.marks()} was interrupted; apply it again first")
 
         slim = deliveries.select("id", *DELIVERY_ORDER, PERSON_NO, payment_month(), "montant_prestation")
         newest, withdrawn = _LATEST_DELIVERY.survivors(slim), []
         with ExitStack() as cleanup:
-            if self._payments.exists():
+            if applied:
                 moves = cleanup.enter_context(cached(self._superseding(newest, deliveries.select("id"))))
                 newest = moves.drop("old")
                 withdrawn.append(_signed(moves.where(F.col("old").isNotNull()).select("old.*"), -1))
             counting = self._payments.stage(newest)
-            if not self._totals.has(marks):
-                changed = self._totals.stage(self._after(union_all([_signed(counting.rows, 1), *withdrawn])))
-                if on_change:
-                    on_change(changed.rows)
-                self._totals.upsert(changed, MergeRule(GROUP), marks)
+            changed = self._totals.stage(self._after(union_all([_signed(counting.rows, 1), *withdrawn])))
+        if on_change:
+            on_change(changed.rows)
+        marks = {**marks, "payments": counting.folder.path}
+        self._totals.upsert(changed, MergeRule(GROUP), marks)
         self._payments.upsert(counting, _LATEST_DELIVERY, marks)
 
     def _superseding(self, newest: DataFrame, ids: DataFrame) -> DataFrame:
@@ -89,6 +103,11 @@ class MonthlyTotals:
         )
 
 
+def _applied_until(table: Table) -> datetime | None:
+    mark = table.marks().get("until")
+    return datetime.fromisoformat(mark) if mark else None
+
+
 def _signed(payments: DataFrame, sign: int) -> DataFrame:
     """What payments add to their groups. Amounts are counted too: a total of no amounts is null, not 0."""
     amount = F.col("montant_prestation")

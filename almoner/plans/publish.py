@@ -52,8 +52,8 @@ def stage_model(models: Models, name: str, warehouse: Warehouse) -> Staged:
     return warehouse.table(zone, name).stage(rows)
 
 
-def publish_table(models: Models, name: str, warehouse: Warehouse) -> Staged:
-    """Replace a model's table, provided that the written rows have a sound key."""
+def publish_table(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
+    """Replace a model's table, provided that the written rows have a sound key, and return them."""
     staged = stage_model(models, name, warehouse)
     try:
         require_key(name, staged.rows)
@@ -61,7 +61,7 @@ def publish_table(models: Models, name: str, warehouse: Warehouse) -> Staged:
         staged.discard()
         raise
     warehouse.table(MODELS[name].zone, name).replace(staged)
-    return staged
+    return staged.rows
 
 
 def publish_view(models: Models, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Release:
         return self.blocking_failures == 0
 
 
-def write_audit_publish(models: Models, warehouse: Warehouse, mode: Mode) -> Release:
+def audited_release(models: Models, warehouse: Warehouse, mode: Mode) -> Release:
     """Write a candidate fact table beside production, audit what was written, and publish or discard it."""
     candidate = stage_model(models, FACTS, warehouse)
     blocking = [check for check in release_checks(models.contract) if check.severity.blocks(mode)]

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.session import small_frame, union_all
+from almoner.operators.frames import small_frame, union_all
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage.warehouse import Warehouse
 

@@ -7,18 +7,27 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.entities import PERSON, PERSON_NO
+from almoner.entities import ENTITIES, HOUSEHOLD_NO, PERSON, PERSON_NO, Entity
 from almoner.functions.values import biography_fault, in_domain, known_true, matches_format
+from almoner.operators.frames import labelled_union, union_all
 from almoner.operators.joins import attach, orphans
 from almoner.operators.periods import overlapping_pairs
 from almoner.plans.gold import payment_month
-from almoner.plans.models import PAYMENTS, PERMITS, Models
+from almoner.plans.models import MEMBERSHIPS, PAYMENTS, PERMITS, Models
 from almoner.plans.silver import END, START, current_rows
-from almoner.session import union_all
 
 
-def overlaps(periods: DataFrame, label: str, shown_as: str) -> DataFrame:
-    """Pairs of one person's periods in which b starts while a, begun earlier, is still running."""
+def overlapping_memberships(models: Models) -> DataFrame:
+    """Pairs of one person's memberships in which b starts while a, begun earlier, is still running."""
+    return _overlaps(models[MEMBERSHIPS], HOUSEHOLD_NO, shown_as="dossier")
+
+
+def overlapping_permits(models: Models) -> DataFrame:
+    """Likewise pairs of one person's permits, valid or not."""
+    return _overlaps(models[PERMITS], "permis", shown_as="permis")
+
+
+def _overlaps(periods: DataFrame, label: str, shown_as: str) -> DataFrame:
     pairs = overlapping_pairs(periods.select(PERSON_NO, label, START, END), PERSON_NO, START, END)
     columns = {}
     for side in "ab":
@@ -65,6 +74,33 @@ def reconcile_counts(bronze: DataFrame, gold: DataFrame, tolerance: Decimal, sym
     )
 
 
+def delivery_breakdown(models: Models) -> DataFrame:
+    """Why each bronze table has more rows than its silver model, for when the reconciliation fails.
+
+    A row is a copy of a delivery, a delivery of values already known, a superseded version, or current.
+    """
+    return labelled_union({name: _breakdown(models[name], entity) for name, entity in ENTITIES.items()}, "table_name")
+
+
+def _breakdown(bronze: DataFrame, entity: Entity) -> DataFrame:
+    rows, deliveries, versions = (F.zeroifnull(F.sum(name)) for name in ("rows", "deliveries", "versions"))
+    return (
+        bronze.groupBy(*entity.columns, "_batch_id")
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*entity.columns)
+        .agg(rows.alias("rows"), F.count("*").alias("deliveries"))
+        .groupBy(*entity.business_key)
+        .agg(rows.alias("rows"), deliveries.alias("deliveries"), F.count("*").alias("versions"))
+        .agg(
+            rows.alias("n_rows"),
+            (rows - deliveries).alias("n_copies"),
+            (deliveries - versions).alias("n_redelivered"),
+            (versions - F.count("*")).alias("n_superseded"),
+            F.count("*").alias("n_current"),
+        )
+    )
+
+
 def values_outside_domain(models: Models) -> DataFrame:
     """One row for each permit with an unknown code and each payment with an unknown type."""
     domains = (

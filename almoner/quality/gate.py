@@ -10,13 +10,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
-from almoner.functions.values import any_of, labels_where
+from almoner.functions.values import any_of
+from almoner.operators.frames import label_matches, small_frame, union_all
 from almoner.plans.gold import FACT_COLUMNS
 from almoner.plans.models import FACTS, PAYMENTS, REGISTERS, Models
 from almoner.quality.checks import Check
 from almoner.runs import Mode, Run
-from almoner.session import in_parallel, small_frame, union_all
+from almoner.session import in_parallel
 from almoner.storage.scratch import materialise
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
@@ -70,15 +72,15 @@ def failures(checks: Iterable[Check], models: Models) -> DataFrame:
         conditions = {check.name: check.finds for check in declared if isinstance(check.finds, Column)}
         if conditions:
             failing = models[table].where(any_of(conditions.values()))
-            found.append(_evidence(failing, F.explode(labels_where(conditions)), models))
-        found += [_evidence(c.finds(models), F.lit(c.name), models) for c in declared if c.name not in conditions]
-    return union_all(found)
+            found.append(label_matches(failing, conditions, "test"))
+        found += [c.finds(models).withColumn("test", F.lit(c.name)) for c in declared if c.name not in conditions]
+    return union_all(_evidence(rows, models.contract) for rows in found)
 
 
-def _evidence(rows: DataFrame, test: Column, models: Models) -> DataFrame:
-    shown = [name for name in rows.columns if name not in models.contract.personal_columns]
+def _evidence(rows: DataFrame, contract: Contract) -> DataFrame:
+    shown = [name for name in rows.columns if name not in ("test", *contract.personal_columns)]
     return rows.select(
-        test.alias("test"),
+        "test",
         (F.col(PERSON_NO) if PERSON_NO in shown else F.lit(None)).cast("string").alias(PERSON_NO),
         (F.col("n_failures") if "n_failures" in shown else F.lit(1)).cast("bigint").alias("n_failures"),
         F.to_json(F.struct(*shown)).alias("details"),
@@ -106,14 +108,16 @@ def failure_table(warehouse: Warehouse, suite: str, table: str) -> Table:
 
 def run_checks(checks: Sequence[Check], models: Models, warehouse: Warehouse, suite: str) -> list[Result]:
     """Test all tables side by side, replace their stored failing rows, and count what was stored."""
+    if not checks:
+        return []
 
-    def test_table(table: str, declared: list[Check]) -> list[tuple[str, int]]:
+    def test_table(table: str, declared: list[Check]) -> DataFrame:
         stored = failure_table(warehouse, suite, table)
         stored.replace(failures(declared, models))
-        return stored.read().groupBy("test").sum("n_failures").collect()
+        return stored.read()
 
-    counted = in_parallel(models.spark, [partial(test_table, *entry) for entry in _by_table(checks).items()])
-    counts = dict(row for rows in counted for row in rows)
+    found = in_parallel(models.spark, [partial(test_table, *entry) for entry in _by_table(checks).items()])
+    counts = dict(union_all(found).groupBy("test").sum("n_failures").collect())
     return [Result(check, counts.get(check.name, 0)) for check in checks]
 
 

@@ -11,10 +11,11 @@ from almoner.entities import ENTITIES, PAYMENT
 from almoner.functions.dates import hours_between, instant
 from almoner.functions.values import freshness_status, lookup
 from almoner.operators.daily import daily_counts, score_volumes
-from almoner.plans.models import Models
+from almoner.operators.frames import union_all
+from almoner.plans.gold import OTHER_TYPES, type_group
+from almoner.plans.models import PAYMENTS, Models
 from almoner.quality.catalog import latest_drift
 from almoner.runs import Run
-from almoner.session import union_all
 from almoner.storage.warehouse import Warehouse
 
 VOLUME_HISTORY_DAYS = 14
@@ -40,6 +41,13 @@ def volume_anomalies(bronze_payments: DataFrame) -> DataFrame:
     return score_volumes(counts, VOLUME_HISTORY_DAYS).withColumnRenamed("day", "jour")
 
 
+def volumes_by_type(models: Models) -> DataFrame:
+    """Like ``volume_anomalies`` for each type. A rare type can stop, or double, unnoticed in the total."""
+    typed = models[PAYMENTS].select("_ingested_at", type_group(models.contract))
+    counts = daily_counts(typed, "_ingested_at", by={"type_group": [*models.contract.payment_types, OTHER_TYPES]})
+    return score_volumes(counts, VOLUME_HISTORY_DAYS).withColumnRenamed("day", "jour")
+
+
 def nightly_alarms(models: Models, catalog: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Check freshness, size, yesterday's volume and schema drift; append all results to the audit zone."""
     table, too_small = F.col("table_name"), F.col("n_rows") < lookup(F.col("table_name"), models.contract.minimum_rows)

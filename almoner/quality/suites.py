@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.contract import Contract
+from almoner.contract import Contract, ContractError
 from almoner.entities import ENTITIES, MEMBERSHIP, PAYMENT, PERMIT, PERSON_NO
 from almoner.operators.daily import daily_counts, score_volumes
 from almoner.operators.periods import overlap_counts
@@ -67,10 +67,16 @@ def business_rules(contract: Contract) -> list[Check]:
     return sorted([*row_rules(contract), *cross_table_rules()], key=lambda check: check.rule)
 
 
-def rules(contract: Contract, codes: Iterable[str]) -> list[Check]:
+def rules(contract: Contract, codes: Collection[str]) -> list[Check]:
     """The business rules with these codes."""
-    by_code = {check.rule: check for check in business_rules(contract)}
-    return [by_code[code] for code in codes]
+    return with_codes(business_rules(contract), codes)
+
+
+def with_codes(declared: Sequence[Check], codes: Collection[str]) -> list[Check]:
+    """Those of the declared tests that enforce these rules. A mistyped code must not pass for lack of tests."""
+    if unknown := sorted(set(codes) - {check.rule for check in declared}):
+        raise ContractError(f"no test enforces {', '.join(unknown)}")
+    return [check for check in declared if check.rule in codes]
 
 
 def release_checks(contract: Contract) -> list[Check]:

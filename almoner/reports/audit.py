@@ -7,54 +7,18 @@ from pyspark.sql import functions as F
 
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
 from almoner.functions.dates import OPEN_END, completed_years, older_than_years
-from almoner.functions.money import total, total_or_zero
-from almoner.functions.values import any_of, labels_where
+from almoner.functions.money import total
+from almoner.functions.values import any_of
 from almoner.operators.joins import attach, salted_join
 from almoner.operators.ordering import OrderedGroups
 from almoner.operators.timeline import Always, lookup_at
-from almoner.plans.gold import household_rents, latest_membership, payment_month
-from almoner.plans.models import MEMBERSHIPS, PAYMENTS, PERMITS, PERSONS, REGISTERS, Models
+from almoner.plans.gold import household_rents, latest_membership
+from almoner.plans.models import MEMBERSHIPS, PAYMENTS, PERSONS, REGISTERS, Models
 from almoner.plans.silver import END
-from almoner.quality.gate import count_failures
-from almoner.quality.suites import row_rules, rules
-from almoner.session import small_frame, union_all
+from almoner.quality.suites import rules
 from almoner.storage.scratch import Scratch, materialise
 
 
-def anomaly_counts(models: Models) -> DataFrame:
-    """The number of anomalies for each of the fifteen rules that the data protection officer follows."""
-    followed = [*row_rules(models.contract), *rules(models.contract, ["RG_16", "RG_29"])]
-    return count_failures(followed, models).withColumnRenamed("n_failures", "nb_anomalies")
-
-
-def alert_families(models: Models) -> DataFrame:
-    """Cases, persons and money for five alerts on single payments and the one on monthly totals.
-
-    The payments are read once: each counts towards its month and towards the alerts that it raises.
-    """
-    monthly = "RG_19"
-    raised = {c.rule: c.finds for c in rules(models.contract, ["RG_15", "RG_20", "RG_25", "RG_26", "RG_27"])}
-    families = {**raised, monthly: F.lit(True)}
-    is_monthly = F.col("regle") == monthly
-    cases = (
-        models.facts_from(PERSONS, PERMITS)
-        .withColumn("regle", F.explode(labels_where(families)))
-        .groupBy("regle", PERSON_NO, payment_month())
-        .agg(F.when(is_monthly, 1).otherwise(F.count("*")).alias("n"), total("montant_prestation").alias("amount"))
-        .where(~is_monthly | (F.col("amount") > models.contract.monthly_cap))
-    )
-    zeros = small_frame(models.spark, [(rule, 0) for rule in families], "regle string, n bigint")
-    return (
-        union_all([cases, zeros])
-        .groupBy("regle")
-        .agg(
-            F.sum("n").alias("n_alerts"),
-            F.count_distinct(PERSON_NO).alias("n_persons"),
-            total_or_zero("amount").alias("total_amount"),
-        )
-    )
-
-
 def flagged_payments(models: Models) -> DataFrame:
     """Payments that lack cover or raise the senior, premium-age, death or migrant alert, with all five flags."""
     alerts = rules(models.contract, ["RG_18", "RG_20", "RG_25", "RG_26", "RG_27"])
@@ -123,10 +87,11 @@ def paid_after_death(models: Models) -> DataFrame:
 def senior_allowances(models: Models) -> DataFrame:
     """Allowances to seniors, judged both by age on the day of payment and, as the fact table does, today."""
     contract, birth = models.contract, F.col("birth")
-    is_dated_allowance = (F.col("type_prestation") == contract.allowance_type) & F.col("date_prestation").isNotNull()
+    allowances = models[PAYMENTS].where(F.col("type_prestation") == contract.allowance_type)
     births = {"birth": Always(models[PERSONS], F.col("date_naissance"))}
     return (
-        lookup_at(models[PAYMENTS].where(is_dated_allowance), PERSON_NO, "date_prestation", births, models.calendar_span)
+        lookup_at(allowances, PERSON_NO, "date_prestation", births, models.calendar_span)
+        .dropna(subset=["date_prestation"])
         .select(
             "id",
             PERSON_NO,

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.entities import HOUSEHOLD_NO, MEMBERSHIP, PERSON_NO
-from almoner.functions.values import labels_where
 from almoner.operators.daily import period_steps, running_levels
+from almoner.operators.frames import label_matches, union_all
 from almoner.operators.graph import connected_components
 from almoner.operators.joins import attach
 from almoner.operators.periods import merge_spells
 from almoner.plans.models import COVERAGE, PERMITS, Models
 from almoner.plans.silver import END, START
-from almoner.session import union_all
 from almoner.storage.scratch import Scratch
 
 
@@ -29,7 +28,7 @@ def caseload(models: Models) -> DataFrame:
     steps = (
         models[COVERAGE]
         .where(F.col(PERSON_NO).isNotNull() & (F.col(START) <= F.col(END)))
-        .withColumn("kind", F.explode(labels_where({"person": F.lit(True), "household": is_membership})))
+        .transform(label_matches, {"person": F.lit(True), "household": is_membership}, "kind")
         .select("kind", holder.alias("holder"), period_steps(F.col(START), F.col(END), opened))
         .dropna(subset=["holder"])
         .groupBy("kind", "holder", "day")

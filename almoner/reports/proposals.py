@@ -16,10 +16,11 @@ from almoner.entities import PERSON_NO
 from almoner.functions.keys import quoted
 from almoner.functions.money import TOTAL_TYPE, total_or_zero
 from almoner.functions.values import any_of, known_true
+from almoner.operators.frames import small_frame
 from almoner.plans.gold import lacks_permit, pivot_payee_months
 from almoner.plans.models import PAYMENTS, PERMITS, Models
 from almoner.plans.silver import payment_flags
-from almoner.session import in_parallel, small_frame
+from almoner.session import in_parallel
 from almoner.storage.scratch import Scratch
 from almoner.storage.warehouse import Warehouse
 

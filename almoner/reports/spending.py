@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from almoner.entities import PERSON_NO
 from almoner.functions.dates import is_weekend
 from almoner.functions.money import TOTAL_TYPE, total, total_or_zero
-from almoner.functions.values import in_domain, lookup
+from almoner.functions.values import lookup
 from almoner.operators.daily import period_steps, running_levels
-from almoner.plans.gold import cost_per_day, payment_month
+from almoner.plans.gold import cost_per_day, payment_month, type_group
 from almoner.plans.models import CALENDAR, MEMBERSHIPS, PERMITS, Models
 
 
@@ -86,11 +86,9 @@ def rollup(models: Models) -> DataFrame:
     payee's first month in every period is marked, which turns the distinct counts into sums, and only
     the few resulting rows per month and type are repeated.
     """
-    kind = F.col("type_prestation")
-    group = F.when(in_domain(kind, models.contract.payment_types), kind).otherwise("OTHER").alias("type_group")
     payee_months = (
         models.facts_from()
-        .groupBy(PERSON_NO, payment_month(), group)
+        .groupBy(PERSON_NO, payment_month(), type_group(models.contract))
         .agg(
             F.count("*").alias("nb_versements"),
             F.count_if(is_weekend("date_prestation")).alias("nb_weekend"),

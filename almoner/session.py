@@ -1,19 +1,14 @@
-"""Session settings and a few conveniences that every job shares."""
+"""Session settings, and running several actions in one session at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -36,44 +31,15 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that none leaves the cluster idle."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Give a function that starts a Spark action without waiting for it. The block ends when all have."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in pending]
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a handful of configuration or log rows into a DataFrame without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
 
-def labelled_union(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
-    """Stack DataFrames, with the label of the one that a row came from in a leading ``column``."""
-    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
 
-
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but the value is computed once per row.
-
-    Catalyst copies a column's expression into every filter that mentions it, which repeats a parser
-    dozens of times. It does not look through an explode.
-    """
-    return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a ``with`` block. Blocks of a lost executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions together, so that none leaves the cluster idle."""
+    with background(spark) as start:
+        pending = [start(action) for action in actions]
+    return [future.result() for future in pending]

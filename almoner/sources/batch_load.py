@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.entities import DELIVERY_ORDER, Entity
@@ -16,6 +16,18 @@ from almoner.operators.joins import differences
 from almoner.sources.provenance import BATCH_CHANNEL, stamp
 from almoner.storage.table import Table
 
+# Without a fetch size, some databases send a whole result at once.
+JDBC_FETCH_ROWS = 10_000
+
+
+def read_source(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
+    """A source table with its declared columns, from a Parquet path or the schema ``src`` at a JDBC URL."""
+    if location.startswith("jdbc:"):
+        rows = spark.read.option("fetchsize", JDBC_FETCH_ROWS).jdbc(location, f"src.{entity.name}")
+    else:
+        rows = spark.read.parquet(location)
+    return rows.select(*[F.col(name).cast(kind) for name, kind in entity.columns.items()])
+
 
 def load_increment(
     source: DataFrame, bronze: Table, cursor_column: str, run_at: datetime, channel: str = BATCH_CHANNEL

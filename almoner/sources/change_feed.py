@@ -16,13 +16,20 @@ from almoner.entities import AMOUNT_TYPE, Entity, ddl
 from almoner.functions.dates import from_epoch_millis
 from almoner.functions.money import in_francs
 from almoner.functions.values import lookup, matches_format
-from almoner.session import with_costly_column
+from almoner.operators.frames import with_costly_column
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp_ntz, msg_key string, msg_value string"
 )
 MESSAGE_ORDER = ("msg_ts", "msg_partition", "msg_offset")
 
+# A backlog is worked off in micro-batches of about this size, so that a failure loses little work.
+BYTES_PER_MICRO_BATCH = 64 * 2**30
+MESSAGES_PER_MICRO_BATCH = 500_000_000
+
+# A busy partition of a topic is read by many tasks.
+MESSAGES_PER_TASK = 500_000
+
 # What becomes of a message: it carries a row, it carries none (a delete, a tombstone), or it is broken.
 USABLE, SKIPPED, BAD = "usable", "skipped", "bad"
 
@@ -35,6 +42,11 @@ _BASE64 = r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
+def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the Parquet files of messages that appear in a folder."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(folder)
+
+
 def read_kafka(spark: SparkSession, servers: str, entities: Iterable[Entity], topic_prefix: str = "") -> DataFrame:
     """Subscribe to the entities' topics. Needs Spark's Kafka connector on the class path."""
     records = (
@@ -42,6 +54,8 @@ def read_kafka(spark: SparkSession, servers: str, entities: Iterable[Entity], to
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topic_prefix + entity.topic for entity in entities))
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", MESSAGES_PER_MICRO_BATCH)
+        .option("maxRecordsPerPartition", MESSAGES_PER_TASK)
         .load()
     )
     return from_kafka_records(records, topic_prefix)
@@ -126,7 +140,7 @@ def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
         "fault",
         "outcome",
         _scalar(envelope["source"]["lsn"], "bigint").alias("lsn"),
-        from_epoch_millis(_scalar(envelope["ts_ms"], "bigint")).alias("changed_at"),
+        change_time(envelope).alias("changed_at"),
         F.when(is_delete, _scalar(envelope["before"]["id"], entity.columns["id"])).alias("deleted_id"),
     )
 
@@ -137,9 +151,15 @@ def usable_rows(messages: DataFrame, entity: Entity) -> DataFrame:
     return usable.select("row.*", *MESSAGE_ORDER, "lsn", "changed_at")
 
 
-def image_texts(messages: DataFrame, field: str) -> DataFrame:
-    """One text field of the row image of every message, whatever its topic and its other fields."""
-    return open_envelopes(messages, _image_of([field])).select(_scalar(F.col("image")[field], "string").alias(field))
+def change_time(envelope: Column) -> Column:
+    """When the source made the change; null if the envelope does not say."""
+    return from_epoch_millis(_scalar(envelope["ts_ms"], "bigint"))
+
+
+def with_image_text(messages: DataFrame, field: str) -> DataFrame:
+    """Add one text field of each message's row image, whatever its topic and its other fields."""
+    text = _scalar(F.col("image")[field], "string").alias(field)
+    return open_envelopes(messages, _image_of([field])).select(*messages.columns, text)
 
 
 def _image_of(fields: Iterable[str]) -> str:

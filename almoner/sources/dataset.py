@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.entities import ENTITIES, Entity, ddl
-from almoner.sources.change_feed import MESSAGE_SCHEMA
+from almoner.sources.change_feed import BYTES_PER_MICRO_BATCH, MESSAGE_SCHEMA
 from almoner.storage.warehouse import Warehouse
 
 SCHEMAS = {
@@ -30,9 +30,6 @@ SCHEMAS = {
     ),
 }
 
-# A backlog is worked off in micro-batches of about this size, so that a failure loses little work.
-BYTES_PER_MICRO_BATCH = 64 * 2**30
-
 
 @dataclass(frozen=True)
 class Dataset:

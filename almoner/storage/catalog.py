@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from almoner.functions.keys import quoted
-from almoner.session import small_frame
+from almoner.operators.frames import small_frame
 
 
 @dataclass(frozen=True)
 class Description:
-    """What a table, and each of its columns, means."""
+    """What a table, and each of its columns, means. A name may be a pattern such as ``mnt_*``."""
 
     table: str
     columns: Mapping[str, str]
 
+    def of(self, column: str) -> str:
+        """The description of a column. Every column must have one."""
+        for pattern, text in self.columns.items():
+            if fnmatchcase(column, pattern):
+                return text
+        raise KeyError(f"column {column} has no description")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -40,7 +48,7 @@ class Database:
         """Point a table at ``location``. Unless columns or descriptions changed, readers never miss it."""
         catalog, name = self.spark.catalog, self.qualified(table)
         described = StructType(
-            [StructField(f.name, f.dataType, metadata={"comment": description.columns[f.name]}) for f in schema]
+            [StructField(f.name, f.dataType, metadata={"comment": description.of(f.name)}) for f in schema]
         )
         if catalog.tableExists(name):
             entry = catalog.getTable(name)

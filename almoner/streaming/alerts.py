@@ -8,20 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.contract import Contract
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO
-from almoner.functions.values import labels_where
+from almoner.operators.frames import cached, label_matches
 from almoner.operators.joins import with_keys
 from almoner.operators.upserts import MergeRule
 from almoner.plans.models import REGISTERS, Models
 from almoner.plans.monthly_totals import GROUP, MonthlyTotals
 from almoner.plans.silver import payment_flags
 from almoner.quality.suites import rules
-from almoner.session import cached
 from almoner.sources.change_feed import usable_rows
 from almoner.storage.manifests import Marks
 from almoner.storage.warehouse import Warehouse
 from almoner.streaming.sink import each_batch, live_table
 
 _PAYMENT_ALERTS, _CAP_ALERTS = "payment_alerts", "monthly_cap"
+_ALERT_COLUMNS = ("msg_partition", "msg_offset", "regle", "id", PERSON_NO, "montant_prestation")
 
 
 def watch_payments(messages: DataFrame, warehouse: Warehouse, models: Models) -> DataStreamWriter:
@@ -38,9 +38,8 @@ def watch_payments(messages: DataFrame, warehouse: Warehouse, models: Models) ->
         with cached(batch):
             payees = batch.select(PERSON_NO).dropna()
             registers = {e.name: with_keys(models.bronze(e.name), payees) for e in (PERSON, MEMBERSHIP, PERMIT)}
-            judged = models.using(registers).judge(batch, *REGISTERS)
-            rule = F.explode(labels_where(broken)).alias("regle")
-            table.append(judged.select("msg_partition", "msg_offset", rule, "id", PERSON_NO, "montant_prestation"), marks)
+            alerts = label_matches(models.using(registers).judge(batch, *REGISTERS), broken, "regle")
+            table.append(alerts.select(*_ALERT_COLUMNS), marks)
 
     changes = usable_rows(messages, PAYMENT).drop("lsn", "changed_at").withColumns(payment_flags(models.contract))
     return each_batch(changes, warehouse, _PAYMENT_ALERTS, judge)

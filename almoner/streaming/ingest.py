@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.entities import ENTITIES, PERSON_NO, Entity
+from almoner.operators.frames import cached, union_all
 from almoner.operators.joins import attach
-from almoner.session import cached, in_parallel, union_all
+from almoner.session import in_parallel
 from almoner.sources.change_feed import BAD, SKIPPED, USABLE, decode_topics
 from almoner.sources.provenance import FEED_CHANNEL, stamp, uuid_of
 from almoner.storage.manifests import Marks

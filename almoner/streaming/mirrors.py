@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.entities import PAYMENT, PERMIT, Entity
 from almoner.operators.dedup import earliest_by_key
+from almoner.operators.frames import cached
 from almoner.operators.history import mark_versions
 from almoner.operators.ordering import OrderedGroups
 from almoner.operators.upserts import MergeRule
 from almoner.plans.permit_history import TRACKED
-from almoner.session import cached
 from almoner.sources.change_feed import MESSAGE_ORDER, USABLE, decode_changes, usable_rows
 from almoner.storage.manifests import Marks
 from almoner.storage.scratch import Scratch

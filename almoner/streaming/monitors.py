@@ -1,4 +1,4 @@
-"""Watch the change feed itself: when it falls silent, and which fields its rows carry."""
+"""Watch the change feed itself: when it falls silent, how far it lags, and which fields its rows carry."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from almoner.contract import Contract, ContractError
 from almoner.entities import ENTITIES
 from almoner.functions.dates import hours_between
 from almoner.functions.values import freshness_status, lookup
-from almoner.sources.change_feed import open_envelopes
+from almoner.sources.change_feed import change_time, open_envelopes
 from almoner.storage.warehouse import Warehouse
 from almoner.streaming.sink import live_table, store_aggregate
 
-_ACTIVITY, _FIELDS = "feed_activity", "feed_fields"
+_ACTIVITY, _LAG, _FIELDS = "feed_activity", "feed_lag", "feed_fields"
 
 
 def watch_activity(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -44,6 +44,29 @@ def silences(warehouse: Warehouse, contract: Contract) -> DataFrame:
     )
 
 
+def watch_lag(messages: DataFrame, warehouse: Warehouse, contract: Contract) -> DataStreamWriter:
+    """Measure how long changes take from the source to the feed. A busy feed can still be days behind."""
+    lag = F.col("lag_hours")
+    daily = (
+        open_envelopes(messages)
+        .withColumn("lag_hours", hours_between(change_time(F.col("envelope")), F.col("msg_ts")))
+        .where(lag.isNotNull())
+        .groupBy("topic", F.col("msg_ts").cast("date").alias("jour"))
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_if(lag > contract.warn_after_hours).alias("n_late"),
+            F.min(lag).alias("min_lag_hours"),
+            F.max(lag).alias("max_lag_hours"),
+        )
+    )
+    return store_aggregate(daily, warehouse, _LAG, ["topic", "jour"])
+
+
+def daily_lag(warehouse: Warehouse) -> DataFrame:
+    """Per topic and day of arrival, from ``watch_lag``: the changes, those beyond the freshness limit, the lags."""
+    return live_table(warehouse, _LAG).read()
+
+
 def watch_fields(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count, per topic, the row images that carry each field. A null field name counts all images."""
     names = F.array_append(F.map_keys("image"), F.lit(None).cast("string"))

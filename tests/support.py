@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner import Contract, Models
 from almoner.entities import ENTITIES, Entity, ddl
-from almoner.session import small_frame
+from almoner.operators.frames import small_frame
 from almoner.storage.table import Table
 
 CONTRACT = Contract.load()
@@ -104,7 +104,9 @@ def envelope(row: dict | None, lsn: object = 1, wrapped: bool = False, **other:
     return json.dumps({"payload": content} if wrapped else content)
 
 
-def message(entity: Entity, offset: int, value: str | None, hours: float | None = None, key: str | None = "{}") -> tuple:
+def message(
+    entity: Entity, offset: int, value: str | None, hours: float | None = None, key: str | None = "{}"
+) -> tuple:
     """A message that arrives ``hours`` after ``NOW``, by default one minute per offset."""
     return entity.topic, 0, offset, NOW + timedelta(hours=offset / 60 if hours is None else hours), key, value
 

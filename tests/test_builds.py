@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from almoner import ContractError, Mode, Run
 from almoner.governance.access import access_log
+from almoner.operators.frames import small_frame
 from almoner.plans.build import build
 from almoner.plans.chain import Chain
 from almoner.plans.documentation import DESCRIPTIONS, publish_documented
 from almoner.plans.gold import FACT_COLUMNS
 from almoner.plans.models import CALENDAR, FACTS, MODELS, MONTHLY_PAYMENTS, MONTHLY_RENT, PERSONS
 from almoner.plans.publish import publish_table
-from almoner.plans.release import write_audit_publish
+from almoner.plans.release import audited_release
 from almoner.quality import gate, suites
-from almoner.session import small_frame
 from tests.office import FAULTY, GOODS, SOUND
 from tests.support import CONTRACT, NOW, bag, by_key, models_of, payment, stopping_at_commit_of
 
@@ -81,20 +81,20 @@ def test_production_changes_only_when_an_audited_candidate_is_committed(spark, w
     production.replace(small_frame(spark, [["released"]], "pk_prestation string"))
     models = models_of(spark, **FAULTY)
 
-    refused = write_audit_publish(models, warehouse, Mode.STRICT)
+    refused = audited_release(models, warehouse, Mode.STRICT)
     assert (refused.candidate_rows, refused.blocking_failures, refused.published) == (24, 3, False)
     assert production.retired_parts() == []
     with stopping_at_commit_of(FACTS):
-        write_audit_publish(models, warehouse, Mode.WARN)
+        audited_release(models, warehouse, Mode.WARN)
     assert bag(production.read()) == bag([["released"]])
 
-    assert write_audit_publish(models, warehouse, Mode.WARN).published
+    assert audited_release(models, warehouse, Mode.WARN).published
     assert production.read().count() == 24
 
 
 def test_heavy_loss_blocks_a_release_even_in_warning_mode(spark, warehouse):
     redelivered = models_of(spark, prestation=SOUND["prestation"] * 2)
-    assert write_audit_publish(redelivered, warehouse, Mode.WARN).blocking_failures == 1
+    assert audited_release(redelivered, warehouse, Mode.WARN).blocking_failures == 1
     assert not warehouse.table("gold", FACTS).exists()
 
 
@@ -119,9 +119,9 @@ def test_stale_sources_stop_the_chain_before_it_builds(spark, warehouse):
 
 
 def test_descriptions_survive_a_rebuild_that_brings_new_rows(spark, warehouse):
-    publish_documented(models_of(spark, **SOUND), warehouse, "described")
+    publish_documented(models_of(spark, **SOUND), warehouse, "described", [FACTS, MONTHLY_RENT])
     assert spark.table(f"described.{FACTS}").count() == 12
-    database = publish_documented(models_of(spark, **FAULTY), warehouse, "described")
+    database = publish_documented(models_of(spark, **FAULTY), warehouse, "described", [FACTS, MONTHLY_RENT])
 
     assert spark.table(f"described.{FACTS}").count() == 24
     described = spark.sql(f"DESCRIBE described.{FACTS}")

@@ -1,24 +1,43 @@
 """A warehouse's life from the command line: load, build, feed, erase, and deliver the erased person again."""
 
 import csv
+from itertools import count
+
+import pytest
 
 from almoner.cli import main
 from almoner.entities import ENTITIES, PAYMENT
-from almoner.plans.models import FACTS
-from almoner.session import small_frame
+from almoner.operators.frames import small_frame
+from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT, PAYMENTS
 from almoner.sources.dataset import SCHEMAS
 from tests.office import GOODS, SOUND
-from tests.support import NOW, bronze_frame, by_key, envelope, message, payment
+from tests.support import NOW, bag, bronze_frame, by_key, envelope, message, payment
+
+
+class Operator:
+    """Runs commands on one warehouse and keeps their inputs and outputs in a folder."""
+
+    def __init__(self, warehouse, folder):
+        self._warehouse, self._paths = warehouse, (str(folder / f"file-{number}") for number in count())
 
+    def __call__(self, *arguments):
+        shared = ["--warehouse", self._warehouse.root, "--at", NOW.isoformat()]
+        return main([*shared, *map(str, arguments)], self._warehouse.spark)
 
-def test_a_warehouse_is_run_from_the_command_line(spark, warehouse, tmp_path, capsys):
-    def almoner(*arguments):
-        return main(["--warehouse", warehouse.root, "--at", NOW.isoformat(), *map(str, arguments)], spark)
+    def saved(self, rows):
+        path = next(self._paths)
+        rows.write.parquet(path)
+        return path
 
-    def saved(name, rows):
-        rows.write.parquet(str(tmp_path / name))
-        return tmp_path / name
+    def output_of(self, *arguments):
+        path = next(self._paths)
+        assert self(*arguments, "--output", path) == 0
+        return self._warehouse.spark.read.parquet(path)
 
+
+@pytest.fixture
+def almoner(warehouse, tmp_path):
+    """The command line of a warehouse into which the sound office's exports were loaded."""
     exports = tmp_path / "exports"
     exports.mkdir()
     for name, entity in ENTITIES.items():
@@ -26,24 +45,64 @@ def test_a_warehouse_is_run_from_the_command_line(spark, warehouse, tmp_path, ca
             writer = csv.DictWriter(file, list(entity.bronze_columns))
             writer.writeheader()
             writer.writerows(SOUND[name])
-    assert [almoner("load-csv", exports), almoner("monitor"), almoner("--mode", "strict", "release")] == [0, 0, 0]
+    operator = Operator(warehouse, tmp_path)
+    assert operator("load-csv", exports) == 0
+    return operator
+
+
+def test_an_erased_person_stays_out_of_every_channel(spark, warehouse, almoner, capsys):
+    assert [almoner("monitor"), almoner("--mode", "strict", "--database", "served", "release")] == [0, 0]
     assert almoner("--at", "2026-12-01", "freshness") == 1
 
-    requests = small_frame(spark, [(1, "migrant", NOW)], SCHEMAS["forget_requests"])
-    assert almoner("forget", saved("requests", requests)) == 0
-    assert warehouse.table("gold", FACTS).read().count() == 10
+    requests = almoner.saved(small_frame(spark, [(1, "migrant", NOW)], SCHEMAS["forget_requests"]))
+    assert by_key(almoner.output_of("backlog", requests), "numero_individu", "n_rows") == {"migrant": 5}
+    assert almoner("--database", "served", "forget", requests) == 0
+    assert warehouse.table("gold", FACTS).read().count() == spark.table(f"served.{FACTS}").count() == 10
     capsys.readouterr()
     almoner("retired")
     assert "/bronze/prestation/" in capsys.readouterr().out
 
-    new = [payment("z erased", "migrant", GOODS, 1, "2025-01-01"), payment("z negative", "adult", GOODS, -1, "2025-01-01")]
-    feed = [message(PAYMENT, offset, envelope(row)) for offset, row in enumerate(new)]
-    assert almoner("ingest", PAYMENT.name, saved("source", bronze_frame(spark, PAYMENT, new))) == 0
-    assert almoner("consume", saved("feed", small_frame(spark, feed, SCHEMAS["cdc_messages"]))) == 0
+    new = [
+        payment("z erased", "migrant", GOODS, 1, "2025-01-01"),
+        payment("z negative", "adult", GOODS, -1, "2025-01-01"),
+    ]
+    messages = [message(PAYMENT, offset, envelope(row)) for offset, row in enumerate(new)]
+    source = almoner.saved(bronze_frame(spark, PAYMENT, new))
+    feed = almoner.saved(small_frame(spark, messages, SCHEMAS["cdc_messages"]))
+    missing = almoner.output_of("compare-source", PAYMENT.name, source, "--recent-only")
+    assert by_key(missing, "row_id", "difference") == {"z negative": "not_loaded"}
+    assert [almoner("ingest", PAYMENT.name, source), almoner("consume", feed)] == [0, 0]
     added = warehouse.bronze(PAYMENT.name).where("id > 'z'")
     assert by_key(added, "_source_system", "id") == {"postgres_src": "z negative", "redpanda_cdc": "z negative"}
+    assert almoner("watch", "payment-alerts", feed) == 0
+    assert by_key(almoner.output_of("report", "payment-alerts"), "id", "regle") == {"z negative": "RG_14"}
 
+    assert bag(almoner.output_of("diff").select("change_kind")) == bag([["added"]])
     assert almoner("--mode", "strict", "build") == 1
     assert "RG_14 (1)" in capsys.readouterr().err
-    assert almoner("report", "largest-household", "--output", tmp_path / "report") == 0
-    assert tuple(spark.read.parquet(str(tmp_path / "report")).first()) == ("H2", 3)
+    assert tuple(almoner.output_of("report", "largest-household").first()) == ("H2", 3)
+
+
+def test_selected_models_and_rules_run_alone_and_leave_their_history(warehouse, almoner, capsys):
+    assert almoner("build", "--select", FACTS, "--downstream") == 0
+    published = {name for zone, name in warehouse.tables() if zone in ("silver", "gold")}
+    assert published == {FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT}
+    assert [almoner("test", "--rules", "RG_17", "RG_33"), almoner("test", "--rules", "RG_71")] == [0, 1]
+    assert "no test enforces RG_71" in capsys.readouterr().err
+
+    passes = by_key(almoner.output_of("report", "test-history"), "node", "n_pass")
+    assert [node for node, runs in passes.items() if runs > 1] == [f"test.{MONTHLY_RENT}.never_true.is_doublon_loyer"]
+    upstream = almoner.output_of("report", "lineage").where("exposure = 'exposure.spending'")
+    assert by_key(upstream, "upstream_node", "hops")[f"model.{PAYMENTS}"] == 2
+
+
+def test_totals_expectations_and_proposals_are_worked_out_from_the_warehouse(almoner, tmp_path, capsys):
+    assert [almoner("refresh-totals"), almoner("--at", "2026-10-02", "refresh-totals")] == [0, 0]
+    assert sum(row.nb_versements for row in almoner.output_of("report", "monthly-totals").collect()) == 12
+    assert bag(almoner.output_of("unusual-amounts", "2025-01-06").select("id")) == bag([])
+    assert by_key(almoner.output_of("volume-band", "2026-09-29"), "n_rows", "is_anomaly") == {0: False, 12: True}
+
+    proposed = tmp_path / "proposed.toml"
+    proposed.write_text("caps = { LOYER = 1000 }")
+    assert almoner("impact", proposed) == 0
+    assert "|2|0|2|0|2|" in capsys.readouterr().out.replace(" ", "")

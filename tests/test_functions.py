@@ -5,7 +5,7 @@ from hashlib import md5
 from pyspark.sql import functions as F
 
 from almoner.functions import dates, keys, money, values
-from almoner.session import small_frame
+from almoner.operators.frames import small_frame
 from tests.support import AS_OF, CONTRACT, day, moment
 
 
@@ -88,7 +88,8 @@ def test_caps_are_strict_and_unknowns_pass(spark):
 
 
 def test_a_null_is_neither_inside_nor_outside_a_domain_even_an_empty_one(spark):
-    assert_cases(spark, lambda code: values.in_domain(code, ["B"]), ["string"], [("B", True), ("b", False), (None, None)])
+    cases = [("B", True), ("b", False), (None, None)]
+    assert_cases(spark, lambda code: values.in_domain(code, ["B"]), ["string"], cases)
     assert_cases(spark, lambda code: values.in_domain(code, []), ["string"], [("B", False), (None, None)])
 
 

@@ -8,8 +8,8 @@ import pytest
 from almoner.entities import PAYMENT
 from almoner.learning import volume
 from almoner.learning.amounts import AmountModel
+from almoner.operators.frames import small_frame
 from almoner.reports import estimates
-from almoner.session import small_frame
 from tests.office import GOODS, PREMIUM, RENT
 from tests.support import CONTRACT, bag, bronze_frame, by_key, day, models_of, payment
 
@@ -57,7 +57,8 @@ def test_expected_amounts_fall_back_from_payee_to_type_to_all_payments(spark, wa
 
 def test_an_expected_amount_is_positive_without_any_history(spark):
     model = AmountModel.fit(bronze_frame(spark, PAYMENT, []), CONTRACT)
-    assert model.score(bronze_frame(spark, PAYMENT, [payment("1", None, RENT, 5, "2026-01-01")])).first().expected_amount > 0
+    scored = model.score(bronze_frame(spark, PAYMENT, [payment("1", None, RENT, 5, "2026-01-01")]))
+    assert scored.first().expected_amount > 0
 
 
 def test_sketches_count_a_payee_once_per_period_and_skip_what_is_unknown(spark):
@@ -71,6 +72,7 @@ def test_sketches_count_a_payee_once_per_period_and_skip_what_is_unknown(spark):
     ]
     models = models_of(spark, prestation=payments)
     payees = estimates.distinct_payees(estimates.monthly_payee_sketches(models))
-    assert by_key(payees.where("grain in ('year', 'total')"), "period_start", "approx_individus") == {day("2025-01-01"): 3, None: 3}
+    long_periods = payees.where("grain in ('year', 'total')")
+    assert by_key(long_periods, "period_start", "approx_individus") == {day("2025-01-01"): 3, None: 3}
     most = Decimal("9999999999.99")
     assert bag(estimates.amount_quantiles(models)) == bag([(RENT, 2025, 3, most, 30, most, most)])

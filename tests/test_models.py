@@ -25,7 +25,8 @@ def test_every_rule_finds_its_fault(spark):
 
 def test_the_auditor_sees_exactly_the_payments_with_an_alert(spark):
     flagged = {row.id for row in audit.flagged_payments(models_of(spark, **FAULTY)).collect()}
-    assert flagged == {"permit expired", "allowance to senior", "unknown payee", "premium at 17", "after death", "no permit"}
+    uncovered = {"permit expired", "unknown payee"}
+    assert flagged == uncovered | {"allowance to senior", "premium at 17", "after death", "no permit"}
 
 
 def test_overlapping_memberships_give_one_household_and_never_double_a_payment(spark):
@@ -91,7 +92,8 @@ def test_monthly_totals_tell_nothing_from_zero(spark):
         payment("3", None, RENT, 5, "2025-01-01"),
     ]
     monthly = models_of(spark, prestation=payments)[MONTHLY_PAYMENTS]
-    found = monthly.select("numero_individu", "total_mensuel", "is_plafond_mensuel_depasse", "mnt_loyer", "mnt_prime_lamal")
+    figures = ["total_mensuel", "is_plafond_mensuel_depasse", "mnt_loyer", "mnt_prime_lamal"]
+    found = monthly.select("numero_individu", *figures)
     expected = [("only null", None, None, None, 0), ("unknown type", 6000, True, 0, 0), (None, 5, False, None, None)]
     assert bag(found) == bag(expected)
 
@@ -141,7 +143,11 @@ def test_an_advance_is_cleared_only_by_a_later_day_within_six_months(spark):
 
 
 def test_proposals_are_compared_with_an_empty_contract_if_none_is_in_force(spark):
-    payments = [payment("1", "a", RENT, 10, "2025-01-01"), payment("2", "a", "x", 1, None), payment("3", "a", None, 1, None)]
+    payments = [
+        payment("1", "a", RENT, 10, "2025-01-01"),
+        payment("2", "a", "x", 1, None),
+        payment("3", "a", None, 1, None),
+    ]
     proposal = replace(CONTRACT, payment_types=[RENT], caps={}, migrant_types=[RENT])
     assert bag(proposals.impact(models_of(spark, prestation=payments), {2: proposal})) == bag([(2, 1, 0, 1, 1)])
 

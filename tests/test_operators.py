@@ -7,11 +7,11 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from almoner.operators.dedup import earliest_by_key, latest_by_key
+from almoner.operators.frames import small_frame
 from almoner.operators.graph import connected_components, reachable
 from almoner.operators.history import merge_snapshot, open_versions
 from almoner.operators.joins import attach, differences, orphans, salted_join, with_keys, without_keys
 from almoner.operators.ordering import OrderedGroups
-from almoner.session import small_frame
 from almoner.storage.scratch import Scratch
 from tests.support import bag, configured, moment
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from almoner.functions.dates import OPEN_END
 from almoner.operators.daily import daily_counts, period_steps, running_levels, score_volumes
+from almoner.operators.frames import small_frame
 from almoner.operators.periods import merge_spells, overlap_counts, overlapping_pairs
 from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, latest_first, lookup_at
-from almoner.session import small_frame
 from tests.support import bag
 
 ORIGIN = date(2023, 12, 10)
@@ -91,7 +91,8 @@ def test_spells_are_the_runs_of_covered_days(spark):
 
 def test_running_levels_carry_over_the_new_year_and_the_start_of_the_calendar(spark):
     periods = [p for p in random_periods(5) if p[1] and p[1] <= p[2]]
-    steps = small_frame(spark, periods, SCHEMA).select(period_steps(F.col("start"), F.col("end"), {"x": F.col("label")}))
+    up_and_down = period_steps(F.col("start"), F.col("end"), {"x": F.col("label")})
+    steps = small_frame(spark, periods, SCHEMA).select(up_and_down)
     expected = [(day, sum(p[3] for p in periods if p[1] <= day <= p[2])) for day in map(after, range(10, 801))]
     assert bag(running_levels(steps, after(10), after(800))) == bag(expected)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almoner.entities import PAYMENT
 from almoner.jobs.context import open_models
 from almoner.plans.models import FACTS, MODELS, MONTHLY_PAYMENTS, PAYMENTS, PERSONS
-from almoner.reports import audit, population, spending
+from almoner.reports import anomalies, audit, population, spending
 from tests.support import configured
 
 
@@ -24,7 +24,7 @@ def plan_of(rows) -> str:
 
 
 def test_no_plan_calls_python_or_pairs_all_rows_or_gathers_them_in_one_task(models):
-    reports = [audit.alert_families, audit.ghost_rents, population.caseload, spending.accrued_cost, spending.rollup]
+    reports = [anomalies.anomaly_counts, audit.ghost_rents, population.caseload, spending.accrued_cost, spending.rollup]
     for rows in [*(models[name] for name in MODELS), *(report(models) for report in reports)]:
         assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(rows))
 

@@ -12,7 +12,7 @@ from uuid import UUID
 from pyspark.sql import functions as F
 
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON
-from almoner.session import small_frame
+from almoner.operators.frames import small_frame
 from almoner.sources.batch_load import load_increment
 from almoner.sources.change_feed import MESSAGE_SCHEMA, decode_changes, from_kafka_records, usable_rows
 from almoner.sources.csv_exports import load_exports, parse_records, read_export_files
@@ -53,7 +53,7 @@ def test_each_kind_of_bad_line_is_named(spark):
 
 def test_awkward_text_survives_a_round_trip_through_export_files(spark, warehouse, tmp_path):
     rng = random.Random(1)
-    pieces = ['"', '""', ",", " ", "\t", "\\", "#", "'", "é", "名", "null", "\\N"]
+    pieces = ['"', '""', ",", " ", "\t", "\\", "#", "'", "é", "名", "null", "\\N", "\uffff"]
     names = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(400)] + ['long, "' * 9000, None]
     persons = [person(f"IND-{place}", nom=name, prenom=names[-place]) for place, name in enumerate(names)]
     expected = [[row[name] for name in PERSON.bronze_columns] for row in persons]
@@ -111,7 +111,8 @@ def feed(spark, entity, values):
 
 
 def test_row_images_decode_to_the_rows_that_were_sent(spark):
-    amounts = ["0", "-0.01", "1.27", "1.28", "-1.28", "-1.29", "2.55", "-655.36", "9999999999.99", "-9999999999.99", None]
+    extremes = ["9999999999.99", "-9999999999.99", None]
+    amounts = ["0", "-0.01", "1.27", "1.28", "-1.28", "-1.29", "2.55", "-655.36", *extremes]
     sent = [payment(f"P-{n}", 'say "é"\n', "", amount, "1969-12-31") for n, amount in enumerate(amounts)]
     values = [envelope({**row, "unknown": [1]}, wrapped=wrapped) for row in sent for wrapped in (False, True)]
     decoded = usable_rows(feed(spark, PAYMENT, values), PAYMENT).select(*PAYMENT.columns)
@@ -154,8 +155,8 @@ def test_every_message_has_exactly_one_outcome(spark):
         envelope({"id": "P-1", "montant_prestation": Decimal(10**10)}): "malformed montant_prestation",
         envelope({"id": "P-1", "montant_prestation": Decimal(10**25)}): "malformed montant_prestation",
     }
-    decoded = decode_changes(feed(spark, PAYMENT, verdicts), PAYMENT).withColumn("verdict", F.coalesce("fault", "outcome"))
-    assert by_key(decoded, "msg_value", "verdict") == verdicts
+    decoded = decode_changes(feed(spark, PAYMENT, verdicts), PAYMENT)
+    assert by_key(decoded.withColumn("verdict", F.coalesce("fault", "outcome")), "msg_value", "verdict") == verdicts
 
 
 def test_deletes_and_log_positions_need_integers(spark):

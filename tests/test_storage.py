@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.operators.frames import small_frame
 from almoner.operators.upserts import MergeRule
-from almoner.session import small_frame
 from almoner.storage.manifests import ConcurrentWriteError
 from almoner.storage.scratch import Scratch, shared_folder
 from almoner.storage.table import Table

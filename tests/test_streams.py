@@ -9,7 +9,7 @@ import pytest
 
 from almoner import Dataset
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON
-from almoner.session import small_frame
+from almoner.operators.frames import small_frame
 from almoner.sources.change_feed import MESSAGE_SCHEMA
 from almoner.streaming import alerts, ingest, mirrors, monitors
 from almoner.streaming.sink import drain
@@ -92,7 +92,8 @@ def test_the_last_message_wins_whenever_it_is_read(spark, warehouse, inbox):
     def change(offset, key, amount):
         return message(PAYMENT, offset, envelope(payment(key, "a", GOODS, amount, None)))
 
-    start = bronze_frame(spark, PAYMENT, [payment(key, "a", GOODS, 1, None, at="2030-01-01") for key in ("old", "edited")])
+    known = [payment(key, "a", GOODS, 1, None, at="2030-01-01") for key in ("old", "edited")]
+    start = bronze_frame(spark, PAYMENT, known)
     inbox.deliver(change(5, "edited", None), change(6, "new", 6))
     drain(mirrors.follow_payments(inbox.stream(), warehouse, start))
     delete = message(PAYMENT, 9, envelope(None, op="d", before={"id": "old"}))
@@ -119,7 +120,9 @@ def test_a_late_change_neither_overwrites_nor_revives_a_mirrored_row(warehouse,
         return envelope(None, lsn, op="d", before={"id": key})
 
     offsets = count()
-    for values in ([upsert(1, 20), delete(2, 21), delete(3, 22)], [upsert(1, 10), upsert(2, 11), upsert(3, 30), upsert(4, None)]):
+    early = [upsert(1, 20), delete(2, 21), delete(3, 22)]
+    late = [upsert(1, 10), upsert(2, 11), upsert(3, 30), upsert(4, None)]
+    for values in (early, late):
         inbox.deliver(*[message(MEMBERSHIP, next(offsets), value) for value in values])
         drain(mirrors.mirror(inbox.stream(), warehouse, MEMBERSHIP))
     assert by_key(mirrors.mirrored_rows(warehouse, MEMBERSHIP), "id", "numero_dossier") == {1: "at 20", 3: "at 30"}
@@ -139,7 +142,8 @@ def test_late_changes_split_and_join_permit_versions(warehouse, inbox):
     inbox.deliver(change(1, 20, "F"), change(2, 20, "B"), change(2, 10, "replayed otherwise"))
     drain(mirrors.version_permits(inbox.stream(), warehouse))
 
-    versions = [(1, "N", 10, 20), (1, "F", 20, 30), (1, "N", 30, None), (2, None, 10, 20), (2, "B", 20, None), (3, "C", 10, None)]
+    versions = [(1, "N", 10, 20), (1, "F", 20, 30), (1, "N", 30, None)]
+    versions += [(2, None, 10, 20), (2, "B", 20, None), (3, "C", 10, None)]
     found = mirrors.permit_versions(warehouse).select("id", "permis", "valid_from", "valid_to")
     assert bag(found) == bag((key, code, second(since), second(until)) for key, code, since, until in versions)
 
@@ -185,7 +189,8 @@ def test_a_correction_withdraws_one_cap_alert_and_raises_another(spark, warehous
 
 def test_a_late_message_splits_the_silence_it_falls_in(warehouse, inbox):
     offsets = count()
-    for arrivals, expected in (([0, 24, 200], {176: "error"}), ([96, 96, 120.5], {72: "warn", 24.5: "warn", 79.5: "error"})):
+    silences_after = {(0, 24, 200): {176: "error"}, (96, 96, 120.5): {72: "warn", 24.5: "warn", 79.5: "error"}}
+    for arrivals, expected in silences_after.items():
         inbox.deliver(*[message(PERMIT, next(offsets), None, hours) for hours in arrivals])
         drain(monitors.watch_activity(inbox.stream(), warehouse))
         assert by_key(monitors.silences(warehouse, CONTRACT), "silent_hours", "status") == expected
