@@ -48,6 +48,11 @@ def _as_number(day: Column) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def birthday(birth: Column, age: int) -> Column:
+    """The first day on which ``completed_years`` reaches a positive ``age``."""
+    return F.date_add(F.add_months(month_of(birth), 12 * age), F.dayofmonth(birth) - 1)
+
+
 def close_open_end(end: Column, sentinel: date = OPEN_END) -> Column:
     """Replace the missing end of a running period by a far date, so that it can be compared."""
     return F.coalesce(end, F.lit(sentinel))

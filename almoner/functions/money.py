@@ -29,7 +29,7 @@ def in_cents(amount: Column) -> Column:
 
 def in_francs(cents: Column) -> Column:
     """A sum of cents as a total."""
-    return (cents * F.lit(Decimal("0.01"))).cast(TOTAL_TYPE)
+    return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(TOTAL_TYPE)
 
 
 def days_paid_for(start: Column, end: Column) -> Column:

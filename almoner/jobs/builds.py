@@ -12,6 +12,7 @@ from almoner.entities import PAYMENT, PERSON_NO
 from almoner.functions.money import total
 from almoner.jobs.context import LAST_RELEASE_AT, RUN_AT, open_models
 from almoner.operators.frames import labelled_union, small_frame, union_all
+from almoner.operators.joins import with_keys
 from almoner.plans import release
 from almoner.plans.build import build
 from almoner.plans.chain import Chain, task_states
@@ -27,7 +28,7 @@ from almoner.plans.models import (
     PERMITS,
     PERSONS,
 )
-from almoner.plans.monthly_totals import MonthlyTotals, changed_groups
+from almoner.plans.monthly_totals import GROUP, MonthlyTotals, changed_groups
 from almoner.plans.publish import publish_table, publish_view
 from almoner.quality import checks, suites
 from almoner.quality.gate import failure_table, failures
@@ -161,10 +162,11 @@ def incremental_monthly_refresh(
     """Total what was ingested before the first of ``starts``, merge the rest in increments, report the changes."""
     bronze, totals = Dataset(spark, data_dir).read(PAYMENT.name), MonthlyTotals(Warehouse.temporary(spark))
     totals.catch_up(bronze, starts[0])
-    initial = totals.read()
+    initial, changes = totals.read(), []
     for until in (*starts[1:], datetime.max):
-        totals.catch_up(bronze, until)
-    return changed_groups(initial, totals.read())
+        totals.catch_up(bronze, until, on_change=changes.append)
+    touched = union_all(changes).select(*GROUP)
+    return changed_groups(with_keys(initial, touched), totals.read(touched))
 
 
 def documented_gold_tables(spark: SparkSession, data_dir: str, database_name: str = "almoner_gold") -> DataFrame:

@@ -11,7 +11,7 @@ from almoner.entities import DELIVERY_ORDER, PAYMENT, Entity
 from almoner.functions.keys import same_values
 from almoner.functions.money import total_or_zero
 from almoner.operators.frames import union_all
-from almoner.operators.joins import without_keys
+from almoner.operators.joins import with_keys, without_keys
 from almoner.plans.silver import current_rows
 from almoner.sources.provenance import BATCH_CHANNEL
 from almoner.storage.table import Table
@@ -90,7 +90,7 @@ def rollback_effects(removed: DataFrame, remaining: DataFrame) -> DataFrame:
     )
     return (
         current(removed, "old")
-        .join(current(remaining, "new"), "id", "left")
+        .join(current(with_keys(remaining, removed.select("id")), "new"), "id", "left")
         .where(is_gone | (F.col("old.rank") > F.col("new.rank")))
         .select(
             "id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from almoner.contract import Contract
 from almoner.entities import AMOUNT_TYPE, HOUSEHOLD_NO, PERSON_NO
-from almoner.functions.dates import completed_years, is_weekend, month_of
+from almoner.functions.dates import birthday, is_weekend, month_of
 from almoner.functions.keys import surrogate_key
 from almoner.functions.money import daily_cost, in_cents, in_francs, total
 from almoner.functions.values import in_domain, known_true
@@ -73,8 +73,8 @@ def judge(
     """
     lookups, verdicts = {}, {}
     if persons is not None:
-        lookups["person"] = Always(persons, F.struct("date_naissance", "date_deces"))
-        verdicts |= _person_verdicts(contract, as_of)
+        lookups["person"] = Always(persons, _milestones(contract, as_of))
+        verdicts |= _person_verdicts(contract)
     if memberships is not None:
         lookups["membership"] = latest_membership(memberships, until=F.col(END))
         verdicts[HOUSEHOLD_NO] = F.col(f"membership.{HOUSEHOLD_NO}")
@@ -90,13 +90,23 @@ def judge(
     return standing.withColumns(verdicts).drop(*lookups)
 
 
-def _person_verdicts(contract: Contract, as_of: date) -> dict[str, Column]:
-    kind, paid_on, birth = F.col("type_prestation"), F.col("date_prestation"), F.col("person.date_naissance")
-    is_senior_today = completed_years(birth, F.lit(as_of)) >= contract.senior_age
-    is_premium_age = completed_years(birth, paid_on).between(*contract.premium_ages)
+def _milestones(contract: Contract, as_of: date) -> Column:
+    """What the rules need to know of a life, worked out once per person so that payments only compare dates."""
+    birth, (youngest, oldest) = F.col("date_naissance"), contract.premium_ages
+    return F.struct(
+        (birthday(birth, contract.senior_age) <= F.lit(as_of)).alias("is_senior_today"),
+        birthday(birth, youngest).alias("premium_from"),
+        F.date_sub(birthday(birth, oldest + 1), 1).alias("premium_until"),
+        "date_deces",
+    )
+
+
+def _person_verdicts(contract: Contract) -> dict[str, Column]:
+    kind, paid_on = F.col("type_prestation"), F.col("date_prestation")
+    is_premium_age = paid_on.between(F.col("person.premium_from"), F.col("person.premium_until"))
     return {
         "is_payee_known": F.col("person").isNotNull(),
-        "is_alerte_senior": known_true((kind == contract.allowance_type) & is_senior_today),
+        "is_alerte_senior": known_true((kind == contract.allowance_type) & F.col("person.is_senior_today")),
         "is_alerte_lamal_age": known_true((kind == contract.premium_type) & ~is_premium_age),
         "is_verse_apres_deces": known_true(paid_on > F.col("person.date_deces")),
     }

@@ -23,6 +23,8 @@ from almoner.storage.warehouse import Warehouse
 
 GROUP = (PERSON_NO, "mois")
 
+Listener = Callable[[DataFrame], None]
+
 _LATEST_DELIVERY = MergeRule(["id"], DELIVERY_ORDER)
 
 
@@ -37,12 +39,14 @@ class MonthlyTotals:
         self._payments = warehouse.table("live", f"{name}_payments")
         self._totals = warehouse.table("live", f"{name}_totals")
 
-    def read(self) -> DataFrame:
-        """``nb_versements`` and ``total_mensuel`` of every group that has payments."""
+    def read(self, groups: DataFrame | None = None) -> DataFrame:
+        """``nb_versements`` and ``total_mensuel`` of every group, or each of ``groups``, that has payments."""
         amount = F.when(F.col("n_amounts") > 0, F.col("amount")).alias("total_mensuel")
-        return self._totals.read().where(F.col("nb_versements") > 0).select(*GROUP, "nb_versements", amount)
+        return self._totals.read(groups).where(F.col("nb_versements") > 0).select(*GROUP, "nb_versements", amount)
 
-    def catch_up(self, bronze: DataFrame, until: datetime, look_back: timedelta = timedelta(0)) -> None:
+    def catch_up(
+        self, bronze: DataFrame, until: datetime, look_back: timedelta = timedelta(0), on_change: Listener | None = None
+    ) -> None:
         """Apply what was ingested since the last increment and before ``until``.
 
         ``look_back`` reads some of the last increment again, for rows that were committed after their
@@ -50,9 +54,9 @@ class MonthlyTotals:
         """
         arrival, last = F.col("_ingested_at"), self._totals.marks().get("until")
         recent = bronze.where(arrival >= instant(datetime.fromisoformat(last) - look_back)) if last else bronze
-        self.apply(recent.where(arrival < instant(until)), {"until": until.isoformat()})
+        self.apply(recent.where(arrival < instant(until)), {"until": until.isoformat()}, on_change)
 
-    def apply(self, deliveries: DataFrame, marks: Marks, on_change: Callable[[DataFrame], None] | None = None) -> None:
+    def apply(self, deliveries: DataFrame, marks: Marks, on_change: Listener | None = None) -> None:
         """Merge bronze rows, in any order; repeats and outdated versions change nothing.
 
         ``on_change`` receives the touched groups with their ``amount`` and ``amount_before``. An increment

@@ -12,7 +12,7 @@ from almoner.entities import DELIVERY_ORDER, Entity
 from almoner.functions.dates import instant
 from almoner.functions.values import lookup
 from almoner.operators.dedup import latest_by_key
-from almoner.operators.joins import differences
+from almoner.operators.joins import differences, with_keys
 from almoner.sources.provenance import BATCH_CHANNEL, stamp
 from almoner.storage.table import Table
 
@@ -66,9 +66,8 @@ def unloaded_changes(source: DataFrame, bronze: DataFrame, entity: Entity, sourc
     source keeps only recent rows.
     """
     compared = [name for name in entity.columns if name != "id"]
-    found = differences(latest_by_key(bronze, ["id"], DELIVERY_ORDER), source, "id", compared)
-    if not source_is_complete:
-        found = found.where(F.col("new").isNotNull())
+    comparable = bronze if source_is_complete else with_keys(bronze, source.select("id"))
+    found = differences(latest_by_key(comparable, ["id"], DELIVERY_ORDER), source, "id", compared)
     meanings = {"added": "not_loaded", "changed": "outdated", "removed": "deleted_at_source"}
     return found.select(
         F.lit(entity.name).alias("table_name"),

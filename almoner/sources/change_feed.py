@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from almoner.entities import AMOUNT_TYPE, Entity, ddl
 from almoner.functions.dates import from_epoch_millis
 from almoner.functions.money import in_francs
-from almoner.functions.values import lookup, matches_format
+from almoner.functions.values import matches_format
 from almoner.operators.frames import with_costly_column
 
 MESSAGE_SCHEMA = (
@@ -104,26 +104,24 @@ def open_envelopes(messages: DataFrame, image_type: str = "map<string, variant>"
 def decode_topics(messages: DataFrame, entities: Collection[Entity]) -> DataFrame:
     """Decode the messages of the entities' topics in one pass.
 
-    Adds what ``open_envelopes`` does, the ``outcome``, the ``fault`` of a bad message, and the struct
-    ``rows``, whose field for the message's entity holds the typed row. Absent fields are null and unknown
-    fields are ignored; a field in the wrong encoding makes the message bad.
+    Adds what ``open_envelopes`` does, the ``outcome``, the ``fault`` of a bad message, and for each entity
+    a struct of its name, which holds the typed row if the message is that entity's. Absent fields are null
+    and unknown fields are ignored; a field in the wrong encoding makes the message bad.
     """
     topic, image, fault = F.col("topic"), F.col("image"), F.col("fault")
     fields = [name for entity in entities for name in entity.columns]
-    sent = F.struct(*[F.when(topic == e.topic, _as_sent(image, e)).alias(e.name) for e in entities])
-    rows = F.struct(*[_typed(F.col(f"sent.{e.name}"), e).alias(e.name) for e in entities])
-    first_fault = F.coalesce(
-        F.when(F.col("envelope").isNull() & F.col("msg_value").isNotNull(), "not a JSON object"),
-        lookup(topic, {e.topic: _row_fault(image, F.col(f"rows.{e.name}"), e) for e in entities}),
-    )
-    return (
-        open_envelopes(messages.where(topic.isin([e.topic for e in entities])), _image_of(fields))
-        .withColumn("sent", sent)
-        .transform(with_costly_column, "rows", rows)
-        .transform(with_costly_column, "fault", first_fault)
-        .withColumn("outcome", F.when(fault.isNotNull(), BAD).when(image.isNull(), SKIPPED).otherwise(USABLE))
-        .drop("sent")
-    )
+    decoded = open_envelopes(messages.where(topic.isin([e.topic for e in entities])), _image_of(fields))
+    is_unreadable = F.isnull("envelope") & F.isnotnull("msg_value")
+    decoded = decoded.withColumn("fault", F.when(is_unreadable, "not a JSON object"))
+    for entity in entities:
+        row, is_its = F.col(entity.name), topic == entity.topic
+        decoded = (
+            decoded.withColumn(entity.name, F.when(is_its, _as_sent(image, entity)))
+            .transform(with_costly_column, entity.name, _typed(row, entity))
+            .transform(with_costly_column, "fault", F.coalesce(fault, F.when(is_its, _row_fault(image, row, entity))))
+        )
+    outcome = F.when(fault.isNotNull(), BAD).when(image.isNull(), SKIPPED).otherwise(USABLE)
+    return decoded.withColumn("outcome", outcome)
 
 
 def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
@@ -136,7 +134,7 @@ def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
     is_delete = F.col("image").isNull() & (envelope["op"] == "d")
     return decode_topics(messages, [entity]).select(
         *messages.columns,
-        F.col(f"rows.{entity.name}").alias("row"),
+        F.col(entity.name).alias("row"),
         "fault",
         "outcome",
         _scalar(envelope["source"]["lsn"], "bigint").alias("lsn"),
@@ -202,4 +200,4 @@ def _amount(text: Column) -> Column:
     significant = F.ltrim(digits, sign)
     # Extended to 64 bits; a negative base makes ``conv`` read them as a signed number.
     cents = F.conv(F.lpad(significant, 16, sign), 16, -10).try_cast("bigint")
-    return F.when(matches_format(text, _BASE64) & (F.length(significant) < 16), in_francs(cents).try_cast(AMOUNT_TYPE))
+    return F.when(matches_format(text, _BASE64) & (F.length(significant) <= 10), in_francs(cents).try_cast(AMOUNT_TYPE))

@@ -65,9 +65,10 @@ def ingest_feed(
 
 def _decoded(messages: DataFrame, entities: Collection[Entity]) -> DataFrame:
     """What the tables need of each message. Only a bad one needs its text."""
-    person = F.coalesce(*[f"rows.{entity.name}.{PERSON_NO}" for entity in entities]).alias(PERSON_NO)
+    person = F.coalesce(*[f"{entity.name}.{PERSON_NO}" for entity in entities]).alias(PERSON_NO)
     texts = [F.when(F.col("outcome") == BAD, F.col(name)).alias(name) for name in _TEXTS]
-    return decode_topics(messages, entities).select(*_PLACE, "msg_ts", "rows", "outcome", "fault", *texts, person)
+    rows = [entity.name for entity in entities]
+    return decode_topics(messages, entities).select(*_PLACE, "msg_ts", *rows, "outcome", "fault", *texts, person)
 
 
 def _screen(decoded: DataFrame, erased: DataFrame | None) -> DataFrame:
@@ -83,7 +84,7 @@ def _screen(decoded: DataFrame, erased: DataFrame | None) -> DataFrame:
 
 def _stamped(screened: DataFrame, entity: Entity) -> DataFrame:
     usable = screened.where((F.col("topic") == entity.topic) & (F.col("outcome") == USABLE))
-    rows = usable.select(*_PLACE, "msg_ts", f"rows.{entity.name}.*")
+    rows = usable.select(*_PLACE, "msg_ts", f"{entity.name}.*")
     return stamp(rows, F.col("msg_ts"), FEED_CHANNEL, uuid_of(*_PLACE)).drop("topic", "msg_ts")
 
 

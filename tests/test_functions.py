@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from hashlib import md5
 
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions import dates, keys, money, values
 from almoner.operators.frames import small_frame
-from tests.support import AS_OF, CONTRACT, day, moment
+from tests.support import AS_OF, CONTRACT, bag, day, moment
 
 
 def assert_cases(spark, function, types, cases):
@@ -30,6 +30,14 @@ def test_age_counts_completed_years(spark):
     assert_cases(spark, dates.completed_years, ["date", "date"], cases)
 
 
+def test_a_birthday_is_the_first_day_of_an_age(spark):
+    births = small_frame(spark, [(date(1999, 12, 25) + timedelta(days=n),) for n in range(440)], "birth date")
+    for age in (1, 4, 18, 100):
+        birthday = dates.birthday(F.col("birth"), age)
+        around = [dates.completed_years(F.col("birth"), F.date_sub(birthday, days)) for days in (1, 0)]
+        assert set(bag(births.select(around))) == {(age - 1, age)}
+
+
 def test_daily_cost_rounds_halves_away_from_zero_and_never_divides_by_zero(spark):
     first, second = day("2025-01-01"), day("2025-01-02")
     cases = [

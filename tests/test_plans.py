@@ -5,12 +5,24 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.entities import PAYMENT
+from almoner.entities import ENTITIES, PAYMENT
 from almoner.jobs.context import open_models
+from almoner.operators.joins import attach
 from almoner.plans.models import FACTS, MODELS, MONTHLY_PAYMENTS, PAYMENTS, PERSONS
 from almoner.reports import anomalies, audit, population, spending
+from almoner.sources.change_feed import decode_topics
+from almoner.sources.dataset import Dataset
 from tests.support import configured
 
+# Lets adaptive execution treat kilobytes as it treats gigabytes on a cluster.
+SCALED_DOWN = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 @pytest.fixture
 def models(spark, data_root):
@@ -56,14 +68,25 @@ def test_the_join_of_a_hot_payee_is_split_further_at_run_time(spark, models):
     hot = models[PAYMENT.name].withColumns(
         {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in one_payee_one_day.items()}
     )
-    scaled_down = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with configured(spark, scaled_down):
+    with configured(spark, SCALED_DOWN):
         facts = models.using({PAYMENT.name: hot})[FACTS]
         assert len(facts.collect()) == models[PAYMENTS].count()
         assert "SortMergeJoin(skew=true)" in plan_of(facts)
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, models):
+    key = F.when(F.pmod(F.xxhash64("id"), F.lit(3)) == 0, "hot").otherwise(F.col("id"))
+    rows = models[PAYMENT.name].repartition(8).withColumn("key", key)
+    with configured(spark, SCALED_DOWN):
+        sized = attach(rows, rows.groupBy("key").count(), ["key"])
+        assert len(sized.collect()) == rows.count()
+        assert "SortMergeJoin(skew=true)" in plan_of(sized)
+
+
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, models, data_root, capsys):
+    dataset = Dataset(spark, str(data_root / "sf0.01"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        decoded = decode_topics(dataset.messages(), ENTITIES.values())
+        for rows in (models[FACTS], audit.flagged_payments(models), anomalies.anomaly_counts(models), decoded):
+            rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
