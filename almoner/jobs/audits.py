@@ -83,7 +83,7 @@ def permit_status_at_payment(
     snapshot_at = F.coalesce(*[F.when(instant(at) <= midnight, instant(at)) for at in newest_first])
     payments = models[PAYMENTS].select("id", PERSON_NO, "date_prestation", snapshot_at.alias("snapshot_at"))
     seen = versions_seen(models[PERMIT.name], "id", DELIVERY_ORDER, snapshots)
-    return recorded_permits(payments, seen, models.calendar_span)
+    return recorded_permits(payments, seen, models.payee_spread)
 
 
 def learned_expected_amount(spark: SparkSession, data_dir: str, score_from: date = date(2026, 1, 1)) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from almoner.functions.keys import changed_columns, same_values
 
-SALTS = 16
-
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns, nulls being equal."""
@@ -39,17 +37,6 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return joined.select("rows.*", *added)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
-    """Inner join that spreads the rows of every key over ``salts`` tasks by a hash of ``spread_by``.
-
-    ``lookup`` is repeated ``salts`` times, so it should be a small fraction of ``rows``. Adaptive
-    execution splits further whatever is still too large.
-    """
-    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(repeated, [key, "_salt"]).drop("_salt")
-
-
 def orphans(children: DataFrame, parents: DataFrame, key: str, count_as: str = "n_rows") -> DataFrame:
     """The keys of ``children`` that no parent has, with their row counts. A null key has no parent."""
     counted = children.groupBy(key).agg(F.count("*").alias(count_as))

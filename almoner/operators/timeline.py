@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.frames import union_all
+from almoner.operators.salting import SALTS, Salting
 
 BUCKET_DAYS = 366
 
@@ -119,28 +120,42 @@ def latest_first(day: Column) -> Column:
     return -F.unix_date(day)
 
 
-def lookup_at(
-    events: DataFrame, key: str, day: str, lookups: Mapping[str, Lookup], busy_span: tuple[date, date]
-) -> DataFrame:
-    """Add to each event one column per entry of ``lookups``: the value that holds on its day, or null.
+@dataclass(frozen=True)
+class Spread:
+    """How the events of a key are spread over tasks. It has no bearing on the answers.
 
-    The join key is the key plus the year within ``busy_span``, the dates between which most events
-    fall. That spreads a hot key over several tasks, which adaptive execution splits further, and limits
-    the rows that an event is compared with. Events outside the span share its first or last bucket and
-    are answered just as exactly.
+    Every key is split by year within ``busy_span``, the dates between which most events fall, which also
+    limits the timeline rows that an event is compared with. Hot keys are salted as well.
     """
-    buckets = F.sequence(_bucket(F.col("_since"), busy_span), _bucket(F.col("_until"), busy_span))
-    timeline = _timeline(key, lookups).withColumn("_bucket", F.explode(buckets))
+
+    busy_span: tuple[date, date]
+    salting: Salting
+
+    def bucket(self, day: Column) -> Column:
+        """The year of a day number. Days outside the span share its first or last."""
+        first, last = ((edge - _EPOCH).days for edge in self.busy_span)
+        return F.floor((F.greatest(F.least(day, F.lit(last)), F.lit(first)) - first) / BUCKET_DAYS)
+
+
+def lookup_at(events: DataFrame, key: str, day: str, lookups: Mapping[str, Lookup], spread: Spread) -> DataFrame:
+    """Add to each event one column per entry of ``lookups``: the value that holds on its day, or null."""
     today = F.coalesce(F.unix_date(day), F.lit(_DAWN))
-    # Both sides are sorted by the first comparison, and numbers sort faster than texts with a common prefix.
+    buckets = F.explode(F.sequence(spread.bucket(F.col("_since")), spread.bucket(F.col("_until"))))
+    timeline = spread.salting.repeat(_timeline(key, lookups), "_key").withColumn("_bucket", buckets).alias("timeline")
+    placed = spread.salting.salt(events, key).withColumn("_bucket", spread.bucket(today)).alias("events")
     matches = [
-        F.xxhash64(key).bitwiseXOR(_bucket(today, busy_span)) == F.xxhash64("_key").bitwiseXOR(F.col("_bucket")),
+        _slot("events", key) == _slot("timeline", "_key"),
         F.col(key) == F.col("_key"),
         today.between(F.col("_since"), F.col("_until")),
     ]
     values = [F.when(today <= F.col(f"_{name}.until"), F.col(f"_{name}.value")).alias(name) for name in lookups]
     # Spark underestimates exploded rows and would broadcast a timeline that is far too large for it.
-    return events.alias("events").join(timeline.hint("merge"), matches, "left").select("events.*", *values)
+    return placed.join(timeline.hint("merge"), matches, "left").select("events.*", *values).drop("_salt", "_bucket")
+
+
+def _slot(side: str, key: str) -> Column:
+    """One number for key, bucket and salt. The join sorts by it, far faster than by texts with a common prefix."""
+    return F.expr(f"xxhash64({key}) ^ ({side}._bucket * {SALTS} + {side}._salt)")
 
 
 def _spans(rows: DataFrame, key: str, since: Column, until: Column, *carried: Column) -> DataFrame:
@@ -148,11 +163,6 @@ def _spans(rows: DataFrame, key: str, since: Column, until: Column, *carried: Co
     return spans.where("_key IS NOT NULL AND since <= until")
 
 
-def _bucket(day: Column, busy_span: tuple[date, date]) -> Column:
-    first, last = ((edge - _EPOCH).days for edge in busy_span)
-    return F.floor((F.greatest(F.least(day, F.lit(last)), F.lit(first)) - first) / BUCKET_DAYS)
-
-
 def _timeline(key: str, lookups: Mapping[str, Lookup]) -> DataFrame:
     """One row per key and day on which a stretch begins, with the farthest-reaching stretch of each lookup."""
     stretches = union_all(

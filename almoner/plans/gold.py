@@ -15,7 +15,7 @@ from almoner.functions.keys import surrogate_key
 from almoner.functions.money import daily_cost, in_cents, in_francs, total
 from almoner.functions.values import in_domain, known_true
 from almoner.operators.daily import days_between
-from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, latest_first, lookup_at
+from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, Spread, latest_first, lookup_at
 from almoner.plans.silver import END, START
 
 # The columns that readers of the fact table can rely on. A build that would change them is refused.
@@ -62,11 +62,12 @@ def judge(
     payments: DataFrame,
     contract: Contract,
     as_of: date,
+    spread: Spread,
     persons: DataFrame | None = None,
     memberships: DataFrame | None = None,
     permits: DataFrame | None = None,
 ) -> DataFrame:
-    """Add what the given silver registers say about each payee on the day of payment.
+    """Add what one or more silver registers say about each payee on the day of payment.
 
     Only the columns that those registers can answer are added. However many there are, the payments
     are joined once and keep their number.
@@ -84,9 +85,7 @@ def judge(
         verdicts["is_migrant_sans_permis"] = lacks_permit(contract, verdicts["has_permit"])
     if memberships is not None and permits is not None:
         verdicts["is_conforme_couverture"] = F.col("membership").isNotNull() | verdicts["has_permit"]
-    if not lookups:
-        return payments
-    standing = lookup_at(payments, PERSON_NO, "date_prestation", lookups, (contract.activity_start, as_of))
+    standing = lookup_at(payments, PERSON_NO, "date_prestation", lookups, spread)
     return standing.withColumns(verdicts).drop(*lookups)
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO
+from almoner.operators.salting import Salting
+from almoner.operators.timeline import Spread
 from almoner.plans import gold, silver
 from almoner.storage.warehouse import Warehouse
 
@@ -60,6 +63,11 @@ class Models:
         """The first and last day of the calendar."""
         return self.contract.activity_start, self.as_of
 
+    @cached_property
+    def payee_spread(self) -> Spread:
+        """How to join the payments by payee. Collective accounts, which hold many of them, are found in bronze."""
+        return Spread(self.calendar_span, Salting.of_hot_keys(self[PAYMENT.name], PERSON_NO, spread_by="id"))
+
     def using(self, stored: Mapping[str, DataFrame]) -> Models:
         """The same models, with some read from ``stored``. Bronze stays as it was when first read."""
         read = {name: rows for name, rows in self._frames.items() if name not in MODELS}
@@ -72,8 +80,10 @@ class Models:
 
     def judge(self, payments: DataFrame, *registers: str) -> DataFrame:
         """Judge some payments against those of ``REGISTERS`` that the caller needs."""
+        if not registers:
+            return payments
         given = [self[name] if name in registers else None for name in REGISTERS]
-        return gold.judge(payments, self.contract, self.as_of, *given)
+        return gold.judge(payments, self.contract, self.as_of, self.payee_spread, *given)
 
     def facts_from(self, *registers: str) -> DataFrame:
         """The cheapest source of the fact columns that depend on no other registers than these."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from almoner.functions.dates import close_open_end, instant
 from almoner.functions.keys import surrogate_key
 from almoner.operators.dedup import latest_by_key
 from almoner.operators.history import merge_snapshot, open_versions
-from almoner.operators.timeline import BestPeriod, latest_first, lookup_at
+from almoner.operators.timeline import BestPeriod, Spread, latest_first, lookup_at
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ def backfill(bronze_permits: DataFrame, history: Table, times: Iterable[datetime
         take_snapshot(bronze_permits.where(F.col("_ingested_at") <= instant(at)), history, at)
 
 
-def recorded_permits(payments: DataFrame, versions: DataFrame, busy_span: tuple[date, date]) -> DataFrame:
+def recorded_permits(payments: DataFrame, versions: DataFrame, spread: Spread) -> DataFrame:
     """Add the ``permit_id`` and code that ``versions`` showed for the payee as the day of payment began.
 
     A version answers for the days that lie both in the permit's period and in its own validity, so later
@@ -56,7 +56,7 @@ def recorded_permits(payments: DataFrame, versions: DataFrame, busy_span: tuple[
         end=F.least(close_open_end(F.col("date_fin")), _last_day_begun_before("valid_to")),
         precedence=[latest_first(F.col("date_debut")), F.bitwise_not("id")],
     )
-    found = lookup_at(payments, PERSON_NO, "date_prestation", {"recorded": recorded}, busy_span)
+    found = lookup_at(payments, PERSON_NO, "date_prestation", {"recorded": recorded}, spread)
     return found.select(*payments.columns, "recorded.*")
 
 

@@ -9,8 +9,9 @@ from almoner.entities import HOUSEHOLD_NO, PERSON_NO
 from almoner.functions.dates import OPEN_END, completed_years, older_than_years
 from almoner.functions.money import total
 from almoner.functions.values import any_of
-from almoner.operators.joins import attach, salted_join
+from almoner.operators.joins import attach
 from almoner.operators.ordering import OrderedGroups
+from almoner.operators.salting import salted_join
 from almoner.operators.timeline import Always, lookup_at
 from almoner.plans.gold import household_rents, latest_membership
 from almoner.plans.models import MEMBERSHIPS, PAYMENTS, PERSONS, REGISTERS, Models
@@ -56,7 +57,7 @@ def ghost_rents(models: Models) -> DataFrame:
     memberships = models[MEMBERSHIPS]
     last_joined = {"membership": latest_membership(memberships, until=F.lit(OPEN_END))}
     rents = models[PAYMENTS].where(F.col("type_prestation") == models.contract.rent_type)
-    housed = lookup_at(rents, PERSON_NO, "date_prestation", last_joined, models.calendar_span)
+    housed = lookup_at(rents, PERSON_NO, "date_prestation", last_joined, models.payee_spread)
     closings = memberships.groupBy(HOUSEHOLD_NO).agg(F.max(END).alias("closed_on"))
     closed = closings.where(F.col(HOUSEHOLD_NO).isNotNull() & (F.col("closed_on") < F.lit(OPEN_END)))
     return (
@@ -90,7 +91,7 @@ def senior_allowances(models: Models) -> DataFrame:
     allowances = models[PAYMENTS].where(F.col("type_prestation") == contract.allowance_type)
     births = {"birth": Always(models[PERSONS], F.col("date_naissance"))}
     return (
-        lookup_at(allowances, PERSON_NO, "date_prestation", births, models.calendar_span)
+        lookup_at(allowances, PERSON_NO, "date_prestation", births, models.payee_spread)
         .dropna(subset=["date_prestation"])
         .select(
             "id",

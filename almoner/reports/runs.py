@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.graph import reachable
-from almoner.operators.joins import salted_join
+from almoner.operators.salting import salted_join
 from almoner.storage.scratch import Scratch
 
 # The statuses of a test that ran, from best to worst.

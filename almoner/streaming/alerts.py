@@ -38,8 +38,8 @@ def watch_payments(messages: DataFrame, warehouse: Warehouse, models: Models) ->
         with cached(batch):
             payees = batch.select(PERSON_NO).dropna()
             registers = {e.name: with_keys(models.bronze(e.name), payees) for e in (PERSON, MEMBERSHIP, PERMIT)}
-            alerts = label_matches(models.using(registers).judge(batch, *REGISTERS), broken, "regle")
-            table.append(alerts.select(*_ALERT_COLUMNS), marks)
+            judged = models.using({**registers, PAYMENT.name: batch}).judge(batch, *REGISTERS)
+            table.append(label_matches(judged, broken, "regle").select(*_ALERT_COLUMNS), marks)
 
     changes = usable_rows(messages, PAYMENT).drop("lsn", "changed_at").withColumns(payment_flags(models.contract))
     return each_batch(changes, warehouse, _PAYMENT_ALERTS, judge)

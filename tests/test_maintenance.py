@@ -8,6 +8,8 @@ from almoner import Run
 from almoner.entities import ENTITIES, PAYMENT, PERMIT
 from almoner.governance import access, erasure
 from almoner.operators.frames import small_frame
+from almoner.operators.salting import Salting
+from almoner.operators.timeline import Spread
 from almoner.plans import batches
 from almoner.plans.monthly_totals import MonthlyTotals, changed_groups
 from almoner.plans.permit_history import backfill, history_table, recorded_permits, take_snapshot
@@ -53,7 +55,8 @@ def test_the_permit_history_keeps_what_each_snapshot_saw(spark, warehouse):
     assert bag(history.read().select("id", "permis", "valid_from", "valid_to")) == bag(versions)
     known = {"2023-12-31": None, "2024-01-01": "N", "2025-01-01": "N", "2025-01-02": "F"}
     payments = bronze_frame(spark, PAYMENT, [payment(paid, "a", GOODS, 1, paid) for paid in known])
-    assert by_key(recorded_permits(payments, history.read(), (JANUARY, AS_OF)), "id", "permis") == known
+    recorded = recorded_permits(payments, history.read(), Spread((JANUARY, AS_OF), Salting("id")))
+    assert by_key(recorded, "id", "permis") == known
 
 
 def test_increments_move_corrected_payments_and_apply_once(spark, warehouse):

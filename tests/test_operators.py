@@ -10,10 +10,11 @@ from almoner.operators.dedup import earliest_by_key, latest_by_key
 from almoner.operators.frames import small_frame
 from almoner.operators.graph import connected_components, reachable
 from almoner.operators.history import merge_snapshot, open_versions
-from almoner.operators.joins import attach, differences, orphans, salted_join, with_keys, without_keys
+from almoner.operators.joins import attach, differences, orphans, with_keys, without_keys
 from almoner.operators.ordering import OrderedGroups
+from almoner.operators.salting import SALTS, Salting, salted_join
 from almoner.storage.scratch import Scratch
-from tests.support import bag, configured, moment
+from tests.support import bag, by_key, configured, moment
 
 
 def test_one_whole_row_survives_per_key(spark):
@@ -33,6 +34,16 @@ def test_a_null_key_matches_a_null_key_but_has_no_parent(spark):
     assert bag(salted_join(rows, keys, "key", spread_by="n")) == bag(rows.join(keys, "key"))
 
 
+def test_hot_keys_are_spread_over_all_salts_and_few_other_keys_are_repeated(spark):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END")
+    rows = spark.range(6000).select("id", key.alias("key"))
+    salting = Salting.of_hot_keys(rows, "key", spread_by="id")
+
+    salts = salting.salt(rows, "key").groupBy("key").agg(F.count_distinct("_salt").alias("n"))
+    assert by_key(salts.where("n > 1"), "key", "n") == {"hot": SALTS, None: SALTS}
+    assert salting.repeat(rows.select("key").distinct(), "key").where("_salt = 1").count() <= 100
+
+
 def test_differences_name_the_changed_columns(spark):
     schema = "key int, x string, y string"
     old = small_frame(spark, [(1, None, "same"), (2, None, "b"), (3, None, None)], schema)

@@ -13,7 +13,8 @@ from almoner.functions.dates import OPEN_END
 from almoner.operators.daily import daily_counts, period_steps, running_levels, score_volumes
 from almoner.operators.frames import small_frame
 from almoner.operators.periods import merge_spells, overlap_counts, overlapping_pairs
-from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, latest_first, lookup_at
+from almoner.operators.salting import Salting
+from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, Spread, latest_first, lookup_at
 from tests.support import bag
 
 ORIGIN = date(2023, 12, 10)
@@ -54,7 +55,8 @@ def test_lookup_finds_the_winning_period_of_each_kind(spark, busy_span):
         "held": AnyPeriod(small_frame(spark, permits, SCHEMA), start, end),
         "constant": Always(small_frame(spark, constants.items(), "key string, label int"), label),
     }
-    found = lookup_at(small_frame(spark, events, "key string, day date"), "key", "day", kinds, busy_span)
+    spread = Spread(busy_span, Salting.of_hot_keys(small_frame(spark, [["hot"], [None]], "key string"), "key", "day"))
+    found = lookup_at(small_frame(spark, events, "key string, day date"), "key", "day", kinds, spread)
 
     def expected(key, day):
         home = max(holding(homes, key, day), key=lambda p: (p[1], -p[3]), default=None)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from almoner.entities import ENTITIES, PAYMENT
 from almoner.jobs.context import open_models
 from almoner.operators.joins import attach
+from almoner.operators.salting import Salting
+from almoner.operators.timeline import Spread
 from almoner.plans.models import FACTS, MODELS, MONTHLY_PAYMENTS, PAYMENTS, PERSONS
 from almoner.reports import anomalies, audit, population, spending
 from almoner.sources.change_feed import decode_topics
@@ -62,16 +64,28 @@ def test_masked_columns_are_not_read(models):
     assert not re.search("nom:|email:", read)
 
 
-def test_the_join_of_a_hot_payee_is_split_further_at_run_time(spark, models):
+def with_a_hot_payee(models):
+    """Give a third of the payments to one payee on one day."""
     one_payee_one_day = {"numero_individu": "IND-0000000001", "date_prestation": F.lit("2025-01-01").cast("date")}
     is_hot = F.pmod(F.xxhash64("id"), F.lit(3)) == 0
     hot = models[PAYMENT.name].withColumns(
         {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in one_payee_one_day.items()}
     )
+    return models.using({PAYMENT.name: hot})
+
+
+def test_the_payments_of_a_hot_payee_are_joined_in_many_tasks_even_without_adaptive_execution(spark, models):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
+        sizes = [size for _, size in with_a_hot_payee(models)[FACTS].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 10
+
+
+def test_the_join_of_a_hot_payee_that_was_not_salted_is_split_at_run_time(spark, models):
+    hot = with_a_hot_payee(models)
+    hot.payee_spread = Spread(hot.calendar_span, Salting("id", hot_hashes=[]))
     with configured(spark, SCALED_DOWN):
-        facts = models.using({PAYMENT.name: hot})[FACTS]
-        assert len(facts.collect()) == models[PAYMENTS].count()
-        assert "SortMergeJoin(skew=true)" in plan_of(facts)
+        assert len(hot[FACTS].collect()) == models[PAYMENTS].count()
+        assert "SortMergeJoin(skew=true)" in plan_of(hot[FACTS])
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, models):
