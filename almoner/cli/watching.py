@@ -32,23 +32,23 @@ STREAMS: dict[str, Callable[[DataFrame, Context], DataStreamWriter]] = {
 _FEED = (
     argument("source", help="folder of messages as Parquet files, or the bootstrap servers with --kafka"),
     argument("--kafka", nargs="?", const="", metavar="PREFIX", help="read Kafka topics, which may have a prefix"),
-    argument("--follow", action="store_true", help="keep running once caught up"),
+    argument("--every", type=int, metavar="SECONDS", help="keep running at this pace (default: stop once caught up)"),
 )
 
 
 @commands.taking(*_FEED, TABLES)
-def consume(context: Context, source: str, kafka: str | None, follow: bool, tables: Sequence[str]) -> None:
+def consume(context: Context, source: str, kafka: str | None, every: int | None, tables: Sequence[str]) -> None:
     """Append the change feed to bronze, keeping erased persons out."""
     warehouse, entities = context.warehouse, [ENTITIES[name] for name in tables]
     messages = _messages(context.spark, source, kafka)
-    _start(ingest_feed(messages, warehouse, entities, partial(erased_persons, warehouse)), follow)
+    _start(ingest_feed(messages, warehouse, entities, partial(erased_persons, warehouse)), every)
 
 
 @commands.taking(argument("name", choices=list(STREAMS)), *_FEED)
-def watch(context: Context, name: str, source: str, kafka: str | None, follow: bool) -> None:
+def watch(context: Context, name: str, source: str, kafka: str | None, every: int | None) -> None:
     """Keep a live table up to date from the change feed. The report of the same name reads it."""
     messages = messages_without_erased(_messages(context.spark, source, kafka), context.warehouse)
-    _start(STREAMS[name](messages, context), follow)
+    _start(STREAMS[name](messages, context), every)
 
 
 def _messages(spark: SparkSession, source: str, topic_prefix: str | None) -> DataFrame:
@@ -57,8 +57,8 @@ def _messages(spark: SparkSession, source: str, topic_prefix: str | None) -> Dat
     return read_kafka(spark, source, ENTITIES.values(), topic_prefix)
 
 
-def _start(writer: DataStreamWriter, follow: bool) -> None:
-    if follow:
-        writer.start().awaitTermination()
+def _start(writer: DataStreamWriter, every: int | None) -> None:
+    if every:
+        writer.trigger(processingTime=f"{every} seconds").start().awaitTermination()
     else:
         drain(writer)

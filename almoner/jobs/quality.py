@@ -16,6 +16,7 @@ from almoner.quality.checks import Severity
 from almoner.quality.gate import Result, judged_once, record_results, result_log, run_checks
 from almoner.runs import Mode, Run
 from almoner.sources.dataset import Dataset
+from almoner.storage.scratch import Scratch
 from almoner.storage.warehouse import Warehouse
 
 
@@ -36,8 +37,9 @@ def gate_self_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_business_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> list[Result]:
-    models = judged_once(open_models(spark, data_dir))
-    return run_checks(suites.business_rules(models.contract), models, warehouse, "gate")
+    with Scratch(spark) as scratch:
+        models = judged_once(open_models(spark, data_dir), scratch)
+        return run_checks(suites.business_rules(models.contract), models, warehouse, "gate")
 
 
 def full_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:

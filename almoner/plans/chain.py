@@ -16,9 +16,10 @@ from almoner.governance.access import log_run
 from almoner.operators.frames import small_frame
 from almoner.operators.upserts import MergeRule
 from almoner.plans.build import build
+from almoner.plans.lineage import record_run
 from almoner.plans.models import FACTS, Models
 from almoner.plans.permit_history import history_table, take_snapshot
-from almoner.quality.gate import record_results, run_checks
+from almoner.quality.gate import run_checks
 from almoner.quality.monitors import source_health
 from almoner.quality.suites import build_gates, cross_table_rules
 from almoner.runs import Mode, Run
@@ -59,7 +60,7 @@ def _snapshot(models: Models, warehouse: Warehouse, run: Run) -> Verdict:
 
 def _test(models: Models, warehouse: Warehouse, run: Run) -> Verdict:
     results = run_checks(cross_table_rules(), models.published_in(warehouse), warehouse, "cross_table")
-    record_results(warehouse, results, run)
+    record_run(models, warehouse, Run("test", run.at, run.mode), results)
     findings = sum(result.n_failures for result in results if not result.blocks(Mode.WARN))
     return Verdict(not any(result.blocks(run.mode) for result in results), findings)
 

@@ -19,7 +19,7 @@ from almoner.plans.models import FACTS, PAYMENTS, REGISTERS, Models
 from almoner.quality.checks import Check
 from almoner.runs import Mode, Run
 from almoner.session import in_parallel
-from almoner.storage.scratch import materialise
+from almoner.storage.scratch import Scratch
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ class Result:
         return self.status(mode) == "error"
 
 
-def judged_once(models: Models) -> Models:
+def judged_once(models: Models, scratch: Scratch) -> Models:
     """Prepare unbuilt models for the business rules: judge the payments once and write down the outcome.
 
     Only the columns that the rules read are kept. They serve as silver payments and as facts alike.
@@ -58,7 +58,7 @@ def judged_once(models: Models) -> Models:
     judged = models.judge(models[PAYMENTS], *REGISTERS).select(
         "id", PERSON_NO, HOUSEHOLD_NO, "type_prestation", "montant_prestation", "date_prestation", *flags
     )
-    return models.using(dict.fromkeys([PAYMENTS, FACTS], materialise(judged)))
+    return models.using(dict.fromkeys([PAYMENTS, FACTS], scratch.materialise(judged)))
 
 
 def failures(checks: Iterable[Check], models: Models) -> DataFrame:

@@ -33,6 +33,10 @@ class Folder:
         """The full paths that match ``pattern``."""
         return [found.getPath().toString() for found in self._fs.globStatus(self._child(pattern)) or []]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -140,6 +140,13 @@ class Table:
         if len(manifest.parts) > 1:
             self._rewrite(manifest, self.read())
 
+    def fold_small_appends(self, below_bytes: int) -> None:
+        """Fold the small parts of a table that is only appended to, and leave the large ones in place."""
+        manifest = self.manifest()
+        small = [part for part in manifest.parts if Folder(self.spark, part).size() < below_bytes]
+        if len(small) > 1 and manifest.rule is None:
+            self._rewrite(manifest, self._scan(small, manifest.schema), sorted(set(manifest.parts) - set(small)))
+
     def retired_parts(self) -> list[str]:
         """Folders and files that the table no longer uses. They stay for running readers until expired."""
         used = set(self.manifest().parts)

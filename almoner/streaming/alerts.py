@@ -18,7 +18,7 @@ from almoner.quality.suites import rules
 from almoner.sources.change_feed import usable_rows
 from almoner.storage.manifests import Marks
 from almoner.storage.warehouse import Warehouse
-from almoner.streaming.sink import each_batch, live_table
+from almoner.streaming.sink import append_batch, each_batch, live_table
 
 _PAYMENT_ALERTS, _CAP_ALERTS = "payment_alerts", "monthly_cap"
 _ALERT_COLUMNS = ("msg_partition", "msg_offset", "regle", "id", PERSON_NO, "montant_prestation")
@@ -39,7 +39,7 @@ def watch_payments(messages: DataFrame, warehouse: Warehouse, models: Models) ->
             payees = batch.select(PERSON_NO).dropna()
             registers = {e.name: with_keys(models.bronze(e.name), payees) for e in (PERSON, MEMBERSHIP, PERMIT)}
             judged = models.using({**registers, PAYMENT.name: batch}).judge(batch, *REGISTERS)
-            table.append(label_matches(judged, broken, "regle").select(*_ALERT_COLUMNS), marks)
+            append_batch(table, label_matches(judged, broken, "regle").select(*_ALERT_COLUMNS), marks)
 
     changes = usable_rows(messages, PAYMENT).drop("lsn", "changed_at").withColumns(payment_flags(models.contract))
     return each_batch(changes, warehouse, _PAYMENT_ALERTS, judge)

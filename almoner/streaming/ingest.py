@@ -18,7 +18,7 @@ from almoner.sources.provenance import FEED_CHANNEL, stamp, uuid_of
 from almoner.storage.manifests import Marks
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
-from almoner.streaming.sink import each_batch
+from almoner.streaming.sink import append_batch, each_batch
 
 SUPPRESSED = "suppressed"
 
@@ -57,7 +57,7 @@ def ingest_feed(
             outputs = [(warehouse.table("bronze", entity.name), _stamped(screened, entity)) for entity in entities]
             outputs.append((feed_quarantine(warehouse), _rejected(screened, keep_content=barred is None)))
             outputs.append((feed_ledger(warehouse), _tally(screened)))
-            in_parallel(batch.sparkSession, [partial(table.append, rows, marks) for table, rows in outputs])
+            in_parallel(batch.sparkSession, [partial(append_batch, table, rows, marks) for table, rows in outputs])
 
     stream = "_".join(["ingest", *sorted(entity.name for entity in entities)])
     return each_batch(_decoded(messages, entities), warehouse, stream, ingest)

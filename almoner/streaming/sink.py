@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.operators.upserts import MergeRule
-from almoner.storage.manifests import Marks
+from almoner.storage.manifests import ConcurrentWriteError, Marks
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
+# Every micro-batch adds a folder to a table. The small ones are folded together after this many commits.
+FOLD_EVERY = 100
+SMALL_PART_BYTES = 2**30
+
 
 def each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Marks], None]
@@ -29,6 +34,14 @@ def each_batch(
     return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(apply_marked)
 
 
+def append_batch(table: Table, rows: DataFrame, marks: Marks) -> None:
+    """Append a micro-batch, tidying up now and then so that a stream can run for years."""
+    table.append(rows, marks)
+    if table.version() % FOLD_EVERY == 0:
+        with suppress(ConcurrentWriteError):
+            table.fold_small_appends(SMALL_PART_BYTES)
+
+
 def live_table(warehouse: Warehouse, name: str) -> Table:
     """The table that the stream of that name maintains."""
     return warehouse.table("live", name)

@@ -32,6 +32,18 @@ def roughen(source: Path, target: Path) -> Path:
     return target
 
 
+def scatter(source: Path, target: Path, tables: list[str], files: int) -> Path:
+    """Copy a folder of tables, dealing the rows of some of them at random into several files."""
+    rng = random.Random(8)
+    for path in source.iterdir():
+        table, pieces = pq.read_table(path), files if path.stem in tables else 1
+        order = rng.sample(range(len(table)), len(table))
+        (target / path.name).mkdir()
+        for piece in range(pieces):
+            pq.write_table(table.take(order[piece::pieces]), target / path.name / f"{piece}.parquet")
+    return target
+
+
 def _roughen_deliveries(rows: list[dict], table: str, rng: random.Random) -> list[dict]:
     deliveries = list({(row["_batch_id"], row["id"]): row for row in rows}.values())
     for row in deliveries:

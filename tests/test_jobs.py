@@ -1,12 +1,14 @@
 """Every job on the sample tables: against its SQL statement where it has one, else against its guarantees."""
 
 from bisect import bisect_left, bisect_right
+from functools import partialmethod
 from statistics import mean
 
 import pytest
 
 from almoner.jobs import audits, builds, dashboards, ingestion, monitoring, privacy, quality, sql, streams
-from tests.roughen import roughen
+from almoner.sources.dataset import Dataset
+from tests.roughen import roughen, scatter
 from tests.support import bag, by_key, duckdb_over
 
 AREAS = (audits, builds, dashboards, ingestion, monitoring, privacy, quality, streams)
@@ -23,6 +25,11 @@ def rough(sample, tmp_path_factory):
     return roughen(sample, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="module")
+def scattered(rough, tmp_path_factory):
+    return scatter(rough, tmp_path_factory.mktemp("scattered"), ["cdc_messages", "prestation"], files=3)
+
+
 def ask(folder, query):
     return duckdb_over(folder).sql(sql.with_shared_relations(query)).fetchall()
 
@@ -40,6 +47,13 @@ def test_job_returns_what_its_statement_says(spark, rough, name):
     assert to_nine_digits(result.collect()) == expected
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & vars(streams)))
+def test_a_stream_ends_the_same_when_fed_in_several_batches_in_any_order(spark, rough, scattered, name, monkeypatch):
+    monkeypatch.setattr(Dataset, "stream", partialmethod(Dataset.stream, batch_bytes=1))
+    expected = duckdb_over(rough).sql(sql.statement(name)).fetchall()
+    assert to_nine_digits(JOBS[name](spark, str(scattered)).collect()) == to_nine_digits(expected)
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(ingestion.batch_ingest_persons, "individu"), (ingestion.batch_ingest_payments, "prestation")]
 )
@@ -67,8 +81,16 @@ def test_the_full_suite_reports_every_declared_test(spark, rough):
     assert len(bag(results.select("table_name", "test_name", "column_name"))) == results.count() == 43
     by_rule = by_key(results.where("regle <> 'RG_30'"), "regle", "n_failures")
     assert by_rule.items() >= dict(ask(rough, "SELECT regle, n_failures FROM rule_failures")).items()
-    errors = results.where("status = 'error'").select("table_name", "column_name")
-    assert bag(errors) == bag([("prestation", "montant_prestation"), ("stg_couverture_unifiee", "numero_individu")])
+    leaks = """
+        SELECT * FROM last_catalog
+        WHERE branch_name = 'main' AND table_schema = 'gold' AND column_name IN ('nom', 'prenom', 'email', 'navs')
+    """
+    assert by_rule["RG_33"] == len(ask(rough, leaks))
+    assert by_key(results.where("status = 'error'"), "table_name", "test_name") == {
+        "prestation": "not_null",
+        "stg_couverture_unifiee": "not_null",
+        "fct_prestations": "no_personal_columns_in_gold",
+    }
 
 
 def test_the_catalog_describes_every_gold_column(spark, rough):

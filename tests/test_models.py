@@ -1,28 +1,40 @@
 from dataclasses import replace
 from decimal import Decimal
 
+import pytest
+
 from almoner.plans.gold import FACT_COLUMNS
 from almoner.plans.models import CALENDAR, COVERAGE, FACTS, MEMBERSHIPS, MONTHLY_PAYMENTS, PERSONS
 from almoner.quality import checks
 from almoner.quality.findings import reconcile_counts
 from almoner.quality.gate import count_failures, judged_once
-from almoner.quality.suites import business_rules
-from almoner.reports import audit, proposals
+from almoner.quality.suites import business_rules, rules
+from almoner.reports import anomalies, audit, proposals
+from almoner.storage.scratch import Scratch
 from tests.office import FAULTY, GOODS, RENT, SOUND
 from tests.support import CONTRACT, bag, by_key, day, membership, models_of, payment, person
 
 
 def test_sound_rows_on_the_edge_of_every_rule_break_none(spark):
-    counts = count_failures(business_rules(CONTRACT), judged_once(models_of(spark, **SOUND)))
+    counts = count_failures(business_rules(CONTRACT), judged_once(models_of(spark, **SOUND), Scratch(spark)))
     assert bag(counts.select("n_failures")) == bag([[0]] * 18)
 
 
 def test_every_rule_finds_its_fault(spark):
-    counts = count_failures(business_rules(CONTRACT), judged_once(models_of(spark, **FAULTY)))
+    counts = count_failures(business_rules(CONTRACT), judged_once(models_of(spark, **FAULTY), Scratch(spark)))
     once_each = {check.rule: 1 for check in business_rules(CONTRACT)}
     assert by_key(counts, "regle", "n_failures") == once_each | {"RG_18": 2, "RG_24": 0}
 
 
+@pytest.mark.parametrize("office", [SOUND, FAULTY])
+def test_the_dashboard_counts_what_the_gate_finds(spark, office):
+    models = models_of(spark, **office)
+    shown = by_key(anomalies.anomaly_counts(models), "regle", "nb_anomalies")
+    found = count_failures(rules(CONTRACT, shown), judged_once(models, Scratch(spark)))
+    assert len(shown) == 15
+    assert shown == by_key(found, "regle", "n_failures")
+
+
 def test_the_auditor_sees_exactly_the_payments_with_an_alert(spark):
     flagged = {row.id for row in audit.flagged_payments(models_of(spark, **FAULTY)).collect()}
     uncovered = {"permit expired", "unknown payee"}

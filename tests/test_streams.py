@@ -12,7 +12,7 @@ from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON
 from almoner.operators.frames import small_frame
 from almoner.sources.change_feed import MESSAGE_SCHEMA
 from almoner.streaming import alerts, ingest, mirrors, monitors
-from almoner.streaming.sink import drain
+from almoner.streaming.sink import append_batch, drain
 from tests.office import FAULTY, GOODS, SOUND
 from tests.support import (
     CONTRACT,
@@ -74,6 +74,19 @@ def test_ingestion_accounts_for_every_message_across_a_stop_between_two_tables(w
     assert len({UUID(row["_batch_id"]) for row in stamped}) == 2
 
 
+def test_a_long_running_stream_folds_its_small_appends_and_spares_large_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("almoner.streaming.sink.FOLD_EVERY", 4)
+    monkeypatch.setattr("almoner.streaming.sink.SMALL_PART_BYTES", 20_000)
+    table = warehouse.table("bronze", "numbers")
+    table.append(spark.range(3, 50_000))
+    (large,) = table.manifest().parts
+    for batch in (0, 1, 2, 2):
+        append_batch(table, spark.range(batch, batch + 1), {"batch": str(batch)})
+
+    assert table.manifest().parts[1:] == [large]
+    assert table.read().count() == table.read().distinct().count() == 50_000
+
+
 def test_nothing_of_an_erased_person_is_stored(spark, warehouse, inbox):
     secret = envelope(person("gone", nom="Oubliable"))
     values = [secret, secret, secret[:-1], envelope(person("GONE")), envelope(person(None))]
