@@ -92,12 +92,13 @@ class BestPeriod:
         """The periods of each key, cut down to the days on which they win.
 
         Of the periods with equal bounds only the strongest crosses the shuffle, and of those with equal
-        start only the ones that outlast every stronger one are gathered. What one task holds for a key
-        is thus bounded by the calendar, however many rows the key has.
+        start only the ones that outlast every stronger one go on. They are gathered only with the periods
+        that they overlap. What a task holds thus depends on a key's distinct dates, not on its rows.
         """
         claim = F.struct(*self.precedence, self.value.alias("value")).alias("claim")
-        longer = Window.partitionBy("_key", "since").orderBy(F.desc("until")).rowsBetween(Window.unboundedPreceding, -1)
-        won = F.when(F.size("contenders") == 1, F.col("contenders")).otherwise(F.expr(_SHARE_OUT))
+        before = Window.unboundedPreceding, -1
+        longer = Window.partitionBy("_key", "since").orderBy(F.desc("until")).rowsBetween(*before)
+        in_time = Window.partitionBy("_key").orderBy("since")
         return (
             _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end), claim)
             .groupBy("_key", "since", "until")
@@ -105,9 +106,11 @@ class BestPeriod:
             .repartition("_key")
             .withColumn("rival", F.min("claim").over(longer))
             .where("rival IS NULL OR claim < rival")
-            .groupBy("_key")
+            .withColumn("reached", F.max("until").over(in_time.rowsBetween(*before)))
+            .withColumn("run_start", F.max(F.expr("if(since <= reached, NULL, since)")).over(in_time))
+            .groupBy("_key", "run_start")
             .agg(F.sort_array(F.collect_list(F.struct("claim", "since", "until"))).alias("contenders"))
-            .select("_key", F.inline(won))
+            .selectExpr("_key", f"inline(if(size(contenders) = 1, contenders, {_SHARE_OUT}))")
             .select("_key", "since", "until", "claim.value")
         )
 

@@ -138,12 +138,17 @@ def pivot_payee_months(payments: DataFrame, columns: Mapping[str, str]) -> DataF
     )
 
 
+def type_columns(contract: Contract) -> dict[str, str]:
+    """The columns of the monthly table that the contract's types give it, each with its type."""
+    return {f"mnt_{kind.lower()}": kind for kind in contract.payment_types}
+
+
 def monthly_payments(payments: DataFrame, contract: Contract) -> DataFrame:
     """Totals per payee and month, flagged above the cap, with a column for each type of the contract.
 
     Unknown types count in the total only. Groups without a payee or month get no breakdown.
     """
-    by_type = {f"mnt_{kind.lower()}": kind for kind in contract.payment_types}
+    by_type = type_columns(contract)
     is_attributed = F.col(PERSON_NO).isNotNull() & F.col("mois").isNotNull()
     return pivot_payee_months(payments, by_type).select(
         PERSON_NO,

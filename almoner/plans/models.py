@@ -32,7 +32,7 @@ REGISTERS = (PERSONS, MEMBERSHIPS, PERMITS)
 class Models:
     """Bronze tables and models by name, for one contract, as-of date and role.
 
-    ``models[name]`` is a lazy DataFrame that reaches back to bronze, unless a stored copy was supplied
+    ``models[name]`` is a DataFrame whose plan reaches back to bronze, unless a stored copy was supplied
     through ``using`` or ``published_in``. Reports and tests are written once and run either way.
     """
 

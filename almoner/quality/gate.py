@@ -14,8 +14,8 @@ from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
 from almoner.functions.values import any_of
 from almoner.operators.frames import label_matches, small_frame, union_all
-from almoner.plans.gold import FACT_COLUMNS
-from almoner.plans.models import FACTS, PAYMENTS, REGISTERS, Models
+from almoner.plans.gold import FACT_COLUMNS, type_columns
+from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, PAYMENTS, REGISTERS, Models
 from almoner.quality.checks import Check
 from almoner.runs import Mode, Run
 from almoner.session import in_parallel
@@ -58,7 +58,8 @@ def judged_once(models: Models, scratch: Scratch) -> Models:
     judged = models.judge(models[PAYMENTS], *REGISTERS).select(
         "id", PERSON_NO, HOUSEHOLD_NO, "type_prestation", "montant_prestation", "date_prestation", *flags
     )
-    return models.using(dict.fromkeys([PAYMENTS, FACTS], scratch.materialise(judged)))
+    models = models.using(dict.fromkeys([PAYMENTS, FACTS], scratch.materialise(judged)))
+    return models.using({MONTHLY_PAYMENTS: models[MONTHLY_PAYMENTS].drop(*type_columns(models.contract))})
 
 
 def failures(checks: Iterable[Check], models: Models) -> DataFrame:

@@ -4,16 +4,16 @@ from bisect import bisect_left, bisect_right
 from functools import partialmethod
 from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 
-from almoner.jobs import audits, builds, dashboards, ingestion, monitoring, privacy, quality, sql, streams
+from almoner.jobs import audits, builds, dashboards, ingestion, monitoring, quality, sql, streams
+from almoner.jobs.__main__ import main
+from almoner.jobs.registry import JOBS
 from almoner.sources.dataset import Dataset
 from tests.roughen import roughen, scatter
 from tests.support import bag, by_key, duckdb_over
 
-AREAS = (audits, builds, dashboards, ingestion, monitoring, privacy, quality, streams)
-JOBS = {name: job for area in AREAS for name, job in vars(area).items() if name in sql.stated_jobs()}
-
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -47,6 +47,32 @@ def test_job_returns_what_its_statement_says(spark, rough, name):
     assert to_nine_digits(result.collect()) == expected
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_dashboard",
+        "bronze_gold_reconciliation",
+        "cdc_ingest_all_topics",
+        "contract_driven_pivot",
+        "daily_caseload",
+        "household_networks",
+        "lineage_upstream",
+        "nightly_source_monitor",
+        "strict_build",
+        "volume_anomalies",
+    ],
+)
+def test_job_copes_with_empty_tables(spark, sample, tmp_path, name):
+    for path in sample.glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+    assert bag(JOBS[name](spark, str(tmp_path))) == bag(duckdb_over(tmp_path).sql(sql.statement(name)).fetchall())
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["source_freshness", str(sample), "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & vars(streams)))
 def test_a_stream_ends_the_same_when_fed_in_several_batches_in_any_order(spark, rough, scattered, name, monkeypatch):
     monkeypatch.setattr(Dataset, "stream", partialmethod(Dataset.stream, batch_bytes=1))
