@@ -66,16 +66,15 @@ class Always:
 
 @dataclass(frozen=True)
 class AnyPeriod:
-    """True on the days that at least one period holds."""
+    """True on the days that at least one period holds. A key should have few periods that start together."""
 
     rows: DataFrame
     start: Column
     end: Column
 
     def stretches(self, key: str) -> DataFrame:
-        """The longest period of each key and start."""
-        spans = _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end))
-        return spans.groupBy("_key", "since").agg(F.max("until").alias("until"), F.lit(True).alias("value"))
+        """The periods as they are: the timeline follows the one that reaches farthest."""
+        return _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end), F.lit(True).alias("value"))
 
 
 @dataclass(frozen=True)

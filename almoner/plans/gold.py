@@ -80,6 +80,7 @@ def judge(
         lookups["membership"] = latest_membership(memberships, until=F.col(END))
         verdicts[HOUSEHOLD_NO] = F.col(f"membership.{HOUSEHOLD_NO}")
     if permits is not None:
+        # A person has at most one current permit per start day and valid code.
         lookups["permit"] = AnyPeriod(permits.where("is_permis_valide"), F.col(START), F.col(END))
         verdicts["has_permit"] = F.col("permit").isNotNull()
         verdicts["is_migrant_sans_permis"] = lacks_permit(contract, verdicts["has_permit"])

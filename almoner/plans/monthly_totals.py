@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,13 @@ from pyspark.sql import functions as F
 
 from almoner.entities import DELIVERY_ORDER, PERSON_NO
 from almoner.functions.dates import instant
-from almoner.functions.money import total, total_or_zero
+from almoner.functions.money import TOTAL_TYPE, in_cents, in_francs, total
 from almoner.functions.values import lookup
-from almoner.operators.frames import cached, union_all
 from almoner.operators.joins import differences
 from almoner.operators.upserts import MergeRule
 from almoner.plans.gold import payment_month
 from almoner.storage.manifests import Marks
-from almoner.storage.table import Table
+from almoner.storage.scratch import Scratch
 from almoner.storage.warehouse import Warehouse
 
 GROUP = (PERSON_NO, "mois")
@@ -70,56 +68,51 @@ class MonthlyTotals:
             return
 
         slim = deliveries.select("id", *DELIVERY_ORDER, PERSON_NO, payment_month(), "montant_prestation")
-        newest, withdrawn = _LATEST_DELIVERY.survivors(slim), []
-        with ExitStack() as cleanup:
-            if applied:
-                moves = cleanup.enter_context(cached(self._superseding(newest, deliveries.select("id"))))
-                newest = moves.drop("old")
-                withdrawn.append(_signed(moves.where(F.col("old").isNotNull()).select("old.*"), -1))
-            counting = self._payments.stage(newest)
-            changed = self._totals.stage(self._after(union_all([_signed(counting.rows, 1), *withdrawn])))
+        newest = self._payments.stage(_LATEST_DELIVERY.survivors(slim))
+        with Scratch(self._totals.spark) as scratch:
+            totals = self._after(newest.rows, scratch) if applied else _sums(newest.rows.withColumn("sign", F.lit(1)))
+            changed = self._totals.stage(totals)
         if on_change:
             on_change(changed.rows)
-        marks = {**marks, "payments": counting.folder.path}
+        marks = {**marks, "payments": newest.folder.path}
         self._totals.upsert(changed, MergeRule(GROUP), marks)
-        self._payments.upsert(counting, _LATEST_DELIVERY, marks)
-
-    def _superseding(self, newest: DataFrame, ids: DataFrame) -> DataFrame:
-        """Those of ``newest`` that beat the stored version, which is added as the struct ``old``."""
-        stored = self._payments.read(ids).select("id", F.struct(*newest.columns[1:]).alias("old"))
-        is_newer = F.struct(*DELIVERY_ORDER) > F.struct(*[f"old.{name}" for name in DELIVERY_ORDER])
-        return newest.join(stored, "id", "left").where(F.col("old").isNull() | is_newer)
-
-    def _after(self, changes: DataFrame) -> DataFrame:
-        """The totals of the groups that ``changes`` touch, once those are added."""
-        terms = [changes.withColumn("amount_before", F.lit(0))]
-        if self._totals.exists():
-            terms.append(self._totals.read(changes.select(*GROUP)).withColumn("amount_before", F.col("amount")))
-        return (
-            union_all(terms)
-            .groupBy(*GROUP)
-            .agg(
-                F.sum("nb_versements").alias("nb_versements"),
-                F.sum("n_amounts").alias("n_amounts"),
-                total_or_zero("amount").alias("amount"),
-                total("amount_before").alias("amount_before"),
-            )
-        )
+        self._payments.upsert(newest, _LATEST_DELIVERY, marks)
+
+    def _after(self, newest: DataFrame, scratch: Scratch) -> DataFrame:
+        """The new totals of the groups that ``newest`` changes.
+
+        Keys are looked up from written rows: Spark then knows whether they are few enough to broadcast.
+        """
+        changes = scratch.materialise(_sums(self._moves(newest)))
+        stored = self._totals.read(changes.select(*GROUP)).withColumn("amount_before", F.col("amount"))
+        counts = [F.sum(name).alias(name) for name in ("nb_versements", "n_amounts")]
+        amounts = [total(name).alias(name) for name in ("amount", "amount_before")]
+        return changes.unionByName(stored).groupBy(*GROUP).agg(*counts, *amounts)
+
+    def _moves(self, newest: DataFrame) -> DataFrame:
+        """The versions that beat the stored ones, with ``sign`` 1, and those that they beat, with -1."""
 
+        def signed(payments: DataFrame, sign: int, name: str) -> DataFrame:
+            version = F.struct(F.lit(sign).alias("sign"), *GROUP, "montant_prestation")
+            return payments.select("id", version.alias(name), F.struct(*DELIVERY_ORDER).alias(f"{name}_rank"))
 
-def _applied_until(table: Table) -> datetime | None:
-    mark = table.marks().get("until")
-    return datetime.fromisoformat(mark) if mark else None
+        return (
+            signed(newest, 1, "new")
+            .join(signed(self._payments.read(newest.select("id")), -1, "old"), "id", "left")
+            .where("old IS NULL OR new_rank > old_rank")
+            .select(F.inline(F.array("new", "old")))
+            .where("sign IS NOT NULL")
+        )
 
 
-def _signed(payments: DataFrame, sign: int) -> DataFrame:
-    """What payments add to their groups. Amounts are counted too: a total of no amounts is null, not 0."""
-    amount = F.col("montant_prestation")
-    return payments.select(
-        *GROUP,
-        F.lit(sign).alias("nb_versements"),
-        (amount.isNotNull().cast("int") * sign).alias("n_amounts"),
-        (amount * sign).alias("amount"),
+def _sums(moves: DataFrame) -> DataFrame:
+    """What signed payments add to their groups. Amounts are counted too: a total of none is null, not 0."""
+    sign, amount = F.col("sign"), F.col("montant_prestation")
+    return moves.groupBy(*GROUP).agg(
+        F.sum(sign).alias("nb_versements"),
+        F.sum(amount.isNotNull().cast("int") * sign).alias("n_amounts"),
+        in_francs(F.zeroifnull(F.sum(in_cents(amount) * sign))).alias("amount"),
+        F.lit(0).cast(TOTAL_TYPE).alias("amount_before"),
     )
 
 
