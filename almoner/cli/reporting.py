@@ -81,7 +81,14 @@ _SINCE = argument("since", type=date.fromisoformat, help="first day that is judg
 def report(context: Context, name: str, output: str | None) -> None:
     """Run a report on the published tables, the logs or the live tables."""
     rows = MODEL_REPORTS[name](context.published()) if name in MODEL_REPORTS else WAREHOUSE_REPORTS[name](context)
-    show(rows, output)
+    show(rows if output else rows.orderBy(rows.columns[:2]), output)
+
+
+@commands.taking(argument("query"), OUTPUT)
+def sql(context: Context, query: str, output: str | None) -> None:
+    """Run Spark SQL on views of bronze, the models, the histories, the logs and the stored failures."""
+    access.create_views(context.published(), context.warehouse, context.run)
+    show(context.spark.sql(query), output)
 
 
 @commands.taking(argument("proposed", nargs="+", help="TOML files, which become versions 2, 3, ..."))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from almoner.cli.context import OUTPUT, Commands, Context, argument, show
 from almoner.governance import erasure
+from almoner.operators.frames import small_frame
 from almoner.plans.build import build
 from almoner.sources.dataset import SCHEMAS
 
@@ -23,9 +24,14 @@ def backlog(context: Context, requests: str, output: str | None) -> None:
 @commands.taking(_REQUESTS)
 def forget(context: Context, requests: str) -> None:
     """Erase the persons who asked for it from the whole warehouse, and rebuild."""
-    show(erasure.forget(context.warehouse, _read_requests(context, requests), context.run))
-    build(context.models(), context.warehouse, context.run)
-    context.update_catalog()
+    _forget_and_rebuild(context, _read_requests(context, requests))
+
+
+@commands.taking(argument("person", help="number of the person"), argument("request_id", type=int))
+def forget_one(context: Context, person: str, request_id: int) -> None:
+    """Erase a single person from the whole warehouse, and rebuild."""
+    request = (request_id, person, context.run.at)
+    _forget_and_rebuild(context, small_frame(context.spark, [request], SCHEMAS["forget_requests"]))
 
 
 @commands.taking(argument("zone"), argument("name"))
@@ -42,5 +48,11 @@ def retired(context: Context) -> None:
             print(part)
 
 
+def _forget_and_rebuild(context: Context, requests: DataFrame) -> None:
+    show(erasure.forget(context.warehouse, requests, context.run))
+    build(context.models(), context.warehouse, context.run)
+    context.update_catalog()
+
+
 def _read_requests(context: Context, path: str) -> DataFrame:
     return context.spark.read.schema(SCHEMAS["forget_requests"]).parquet(path)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.contract import Contract
+from almoner.entities import ENTITIES
 from almoner.functions.dates import month_of
 from almoner.functions.values import in_domain, known_true
 from almoner.operators.frames import small_frame
-from almoner.plans.models import PERSONS, Models
+from almoner.plans.models import MODELS, PERSONS, Models
+from almoner.plans.silver import mask_personal_data
 from almoner.runs import Run
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
@@ -64,3 +66,17 @@ def read_persons(models: Models, warehouse: Warehouse, run: Run) -> DataFrame:
     """Log a read of the person register, then return it as the role of ``models`` may see it."""
     log_run(warehouse, run, models.contract, models.role, n_nodes=1)
     return models[PERSONS]
+
+
+def create_views(models: Models, warehouse: Warehouse, run: Run) -> None:
+    """Log a session of SQL, and give it a view of every table as the role of ``models`` may see it.
+
+    Bronze tables and models keep their names; histories, logs and failures get their zone as a prefix.
+    """
+    views = {name: models[name] for name in (*ENTITIES, *MODELS)}
+    for (zone, name), table in warehouse.tables().items():
+        if zone in ("history", "audit", "failures"):
+            views[f"{zone}_{name}"] = table.read()
+    log_run(warehouse, run, models.contract, models.role, len(views))
+    for name, rows in views.items():
+        mask_personal_data(rows, models.contract, models.role).createOrReplaceTempView(name)

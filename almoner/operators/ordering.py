@@ -32,6 +32,11 @@ class OrderedGroups:
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(scratch.materialise(sliced), keys, order)
 
+    @classmethod
+    def by_day(cls, rows: DataFrame, keys: Sequence[str], moment: str) -> OrderedGroups:
+        """Slice rows that are ordered by a timestamp at midnight, which needs nothing written down."""
+        return cls(rows.withColumn(_SLICE, F.col(moment).cast("date")), keys, [moment])
+
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""

@@ -9,10 +9,11 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.frames import small_frame, union_all
+from almoner.operators.ordering import OrderedGroups
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage.warehouse import Warehouse
 
@@ -44,45 +45,43 @@ def last_observations(catalog: DataFrame) -> DataFrame:
 
 
 def schema_drift(catalog: DataFrame, zone: str) -> DataFrame:
-    """Columns of a zone that were added, removed or retyped from one observation of a branch to the next.
+    """Columns of a zone that were added, removed or retyped from one observation of a branch to the next."""
+    in_time = OrderedGroups.by_day(catalog.select(*_OBSERVATION).distinct(), ["branch_name"], "observed_at")
+    return _drift(catalog, zone, in_time.with_previous("previous_at", F.col("observed_at")).rows.dropna())
 
-    Each column is sent to two comparisons, as the new side of its own observation and as the old side
-    of the next, so that a grouping takes the place of a full outer self-join.
+
+def latest_drift(catalog: DataFrame, zone: str, table: str, branch: str = MAIN_BRANCH) -> DataFrame:
+    """The drift of one table between the last two observations of a branch."""
+    observed = catalog.where(F.col("branch_name") == branch)
+    last_two = observed.select(*_OBSERVATION).distinct().orderBy(F.desc("observed_at")).limit(2)
+    ends = [F.max("observed_at").alias("observed_at"), F.min("observed_at").alias("previous_at")]
+    step = last_two.groupBy("branch_name").agg(*ends).where("previous_at < observed_at")
+    return _drift(observed.where(F.col("table_name") == table), zone, step)
+
+
+def _drift(catalog: DataFrame, zone: str, steps: DataFrame) -> DataFrame:
+    """What changed in each of the ``steps`` of a branch from ``previous_at`` to ``observed_at``.
+
+    Each column is sent to the steps that end or begin with its observation, so that a grouping takes the
+    place of a full outer self-join.
     """
-    in_time = Window.partitionBy("branch_name").orderBy("observed_at")
-    observations = (
-        catalog.select(*_OBSERVATION)
-        .distinct()
-        .withColumn("previous_at", F.lag("observed_at").over(in_time))
-        .withColumn("next_at", F.lead("observed_at").over(in_time))
-    )
-    sides = F.stack(
-        F.lit(2),
-        *("observed_at", "previous_at", F.lit(None), "data_type"),
-        *("next_at", "observed_at", "data_type", F.lit(None)),
-    ).alias("observed_at", "previous_at", "old_type", "new_type")
-    old, new = F.col("old_type"), F.col("new_type")
+    seen_at, old, new = F.col("seen_at"), F.col("old_type"), F.col("new_type")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
     comparison = [*_OBSERVATION, "previous_at", "table_name", "column_name"]
     return (
         catalog.where(F.col("table_schema") == zone)
-        .join(observations, _OBSERVATION)
-        .select("branch_name", "table_name", "column_name", sides)
-        .dropna(subset=["observed_at", "previous_at"])
+        .withColumnRenamed("observed_at", "seen_at")
+        .join(steps.withColumn("seen_at", F.explode(F.array("previous_at", "observed_at"))), ["branch_name", "seen_at"])
         .groupBy(*comparison)
-        .agg(F.max(old).alias("old_type"), F.max(new).alias("new_type"))
+        .agg(
+            F.max(F.when(seen_at == F.col("previous_at"), F.col("data_type"))).alias("old_type"),
+            F.max(F.when(seen_at == F.col("observed_at"), F.col("data_type"))).alias("new_type"),
+        )
         .where(~old.eqNullSafe(new))
         .select(*comparison, kind.alias("change_kind"), old, new)
     )
 
 
-def latest_drift(catalog: DataFrame, zone: str, table: str, branch: str = MAIN_BRANCH) -> DataFrame:
-    """The drift of one table between the last two observations of a branch."""
-    observed = catalog.where(F.col("branch_name") == branch)
-    last_two = observed.select("observed_at").distinct().orderBy(F.desc("observed_at")).limit(2)
-    return schema_drift(observed.join(last_two, "observed_at", "left_semi"), zone).where(F.col("table_name") == table)
-
-
 def personal_columns(catalog: DataFrame, zone: str, forbidden: Iterable[str]) -> DataFrame:
     """Columns of a zone, as last observed, with a forbidden name. Only the exact spelling is blocking."""
     name, forbidden = F.col("column_name"), list(forbidden)

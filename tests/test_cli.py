@@ -11,7 +11,7 @@ from almoner.operators.frames import small_frame
 from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT, PAYMENTS
 from almoner.sources.dataset import SCHEMAS
 from tests.office import GOODS, SOUND
-from tests.support import NOW, bag, bronze_frame, by_key, envelope, message, payment
+from tests.support import CONTRACT, NOW, bag, bronze_frame, by_key, envelope, message, payment
 
 
 class Operator:
@@ -106,3 +106,14 @@ def test_totals_expectations_and_proposals_are_worked_out_from_the_warehouse(alm
     proposed.write_text("caps = { LOYER = 1000 }")
     assert almoner("impact", proposed) == 0
     assert "|2|0|2|0|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_sql_sees_every_zone_as_its_role_may_and_is_logged(almoner):
+    names = "SELECT DISTINCT nom FROM individu UNION SELECT nom FROM stg_individu"
+    assert bag(almoner.output_of("sql", names)) == bag([[CONTRACT.mask]])
+    assert bag(almoner.output_of("--role", "dpo", "sql", names)) == bag([["Exemple"]])
+    assert almoner("forget-one", "youth", 7) == 0
+
+    reads = almoner.output_of("sql", "SELECT role_courant, pii_exposees FROM audit_access_log WHERE commande = 'sql'")
+    assert bag(reads) == bag([("analyste_bi", False), ("dpo", True)])
+    assert bag(almoner.output_of("sql", f"SELECT count(*) AS n FROM {FACTS}")) == bag([[11]])

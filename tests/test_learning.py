@@ -76,3 +76,16 @@ def test_sketches_count_a_payee_once_per_period_and_skip_what_is_unknown(spark):
     assert by_key(long_periods, "period_start", "approx_individus") == {day("2025-01-01"): 3, None: 3}
     most = Decimal("9999999999.99")
     assert bag(estimates.amount_quantiles(models)) == bag([(RENT, 2025, 3, most, 30, most, most)])
+
+
+def test_quantiles_are_taken_over_the_current_ordinary_payments(spark):
+    ordinary = [payment(f"P-{amount}", None, RENT, amount, "2025-12-31") for amount in range(1, 101)]
+    odd = [
+        payment("P-100", "a", RENT, 9999, "2025-12-31", at="2024-01-01"),
+        *[payment(f"amount {amount}", "a", RENT, amount, "2025-01-01") for amount in (None, 0, -1)],
+        *[payment(f"type {kind}", "a", kind, 9999, "2025-01-01") for kind in (None, "loyer")],
+        payment("undated", "a", RENT, 9999, None),
+        payment("alone", "a", RENT, 7, "2026-01-01"),
+    ]
+    quantiles = estimates.amount_quantiles(models_of(spark, prestation=ordinary * 2 + odd))
+    assert bag(quantiles) == bag([(RENT, 2025, 100, 100, 50, 90, 99), (RENT, 2026, 1, 7, 7, 7, 7)])

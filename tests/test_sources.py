@@ -12,6 +12,7 @@ from uuid import UUID
 from pyspark.sql import functions as F
 
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON
+from almoner.governance.erasure import purge
 from almoner.operators.frames import small_frame
 from almoner.sources.batch_load import load_increment
 from almoner.sources.change_feed import MESSAGE_SCHEMA, decode_changes, from_kafka_records, usable_rows
@@ -77,6 +78,13 @@ def test_awkward_text_survives_a_round_trip_through_export_files(spark, warehous
     assert by_key(quarantined, "file_name", "line_text")["individu_0.csv"] == "cut,short"
 
 
+def test_an_erasure_finds_a_person_even_in_a_line_that_could_not_be_split(spark, warehouse):
+    unclosed = GOOD_LINE.replace("b1", '"b1')
+    load_exports(export_lines(spark, PAYMENT, [unclosed, unclosed.replace("IND-1", "IND-2")]), warehouse, [PAYMENT])
+    purge(warehouse, small_frame(spark, [["IND-1"]], "numero_individu string"))
+    assert by_key(warehouse.table("quarantine", "csv_prestation").read(), "line_no", "fault") == {3: "quoting"}
+
+
 def test_the_batch_load_neither_loses_nor_repeats_rows_across_a_stop(spark, warehouse):
     bronze = warehouse.table("bronze", PERSON.name)
     earlier = bronze_frame(spark, PERSON, [person("a", id=9), person("b", id=50, channel="redpanda_cdc")])
