@@ -1,4 +1,4 @@
-"""Overlaps and unbroken spells among the date periods of a key. Bounds are inclusive and never open."""
+"""Overlaps, precedence and unbroken spells among the date periods of a key. Bounds are inclusive and never open."""
 
 from __future__ import annotations
 
@@ -54,6 +54,38 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> Dat
     )
 
 
+def least_claims(claims: DataFrame, key: str) -> DataFrame:
+    """Cut periods of day numbers, ``since`` to ``until``, into stretches with the least ``claim`` that holds.
+
+    Think of time as cut into aligned blocks of 2**level days. At the level of the highest bit in which its
+    two edges differ, a period is the tail of one block and the head of the next. So the claims that hold
+    on a day are, level by level, those that open before it in its block and those that close after it:
+    two running minima. No periods are paired or gathered, and since edges are reduced before the shuffle,
+    a key's task gets at most one row per level and day, however many periods the key has.
+    """
+    block = Window.partitionBy(key, "asked_level", F.expr("shiftright(day, asked_level)"))
+    later_in_block = block.orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    already_open = F.min(F.expr("if(level = asked_level, opens, NULL)")).over(block.orderBy("day"))
+    not_yet_closed = F.min(F.expr("if(level = asked_level, closes, NULL)")).over(later_in_block)
+    next_edge = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+    edges = claims.selectExpr(
+        key,
+        "least(length(bin(since ^ (until + 1))) - 1, 31) AS level",
+        "stack(2, since, claim, NULL, until + 1, NULL, claim) AS (day, opens, closes)",
+    )
+    return (
+        edges.groupBy(key, "level", "day")
+        .agg(F.min("opens").alias("opens"), F.min("closes").alias("closes"))
+        .withColumn("levels", F.collect_set("level").over(Window.partitionBy(key)))
+        .withColumn("asked_level", F.explode("levels"))
+        .select(key, "day", F.least(already_open, not_yet_closed).alias("claim"))
+        .groupBy(key, "day")
+        .agg(F.min("claim").alias("claim"))
+        .select(key, F.col("day").alias("since"), (next_edge - 1).alias("until"), "claim")
+        .where("claim IS NOT NULL")
+    )
+
+
 def merge_spells(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Merge periods that overlap or follow on the next day into numbered spells, with the gaps between.
 

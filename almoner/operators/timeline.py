@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.frames import union_all
+from almoner.operators.periods import least_claims
 from almoner.operators.salting import SALTS, Salting
 
 BUCKET_DAYS = 366
@@ -27,30 +28,6 @@ _EPOCH = date(1970, 1, 1)
 # Day numbers before and after every date.
 _DAWN, _DUSK = -(2**30), 2**30
 
-# Lets each of the ``contenders``, strongest first, take those of its days that are still free.
-_SHARE_OUT = f"""
-    aggregate(
-        contenders,
-        struct(array(struct({_DAWN} AS since, {_DUSK} AS until)) AS free, slice(contenders, 1, 0) AS taken),
-        (days, period) -> struct(
-            filter(
-                transform(days.free, gap -> struct(gap.since AS since, least(gap.until, period.since - 1) AS until)) ||
-                transform(days.free, gap -> struct(greatest(gap.since, period.until + 1) AS since, gap.until AS until)),
-                gap -> gap.since <= gap.until
-            ) AS free,
-            days.taken || transform(
-                filter(days.free, gap -> gap.since <= period.until AND period.since <= gap.until),
-                gap -> struct(
-                    period.claim AS claim,
-                    greatest(gap.since, period.since) AS since,
-                    least(gap.until, period.until) AS until
-                )
-            ) AS taken
-        ),
-        days -> days.taken
-    )
-"""
-
 
 @dataclass(frozen=True)
 class Always:
@@ -88,30 +65,10 @@ class BestPeriod:
     precedence: Sequence[Column] = ()
 
     def stretches(self, key: str) -> DataFrame:
-        """The periods of each key, cut down to the days on which they win.
-
-        Of the periods with equal bounds only the strongest crosses the shuffle, and of those with equal
-        start only the ones that outlast every stronger one go on. They are gathered only with the periods
-        that they overlap. What a task holds thus depends on a key's distinct dates, not on its rows.
-        """
+        """The periods of each key, cut down to the days on which they win."""
         claim = F.struct(*self.precedence, self.value.alias("value")).alias("claim")
-        before = Window.unboundedPreceding, -1
-        longer = Window.partitionBy("_key", "since").orderBy(F.desc("until")).rowsBetween(*before)
-        in_time = Window.partitionBy("_key").orderBy("since")
-        return (
-            _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end), claim)
-            .groupBy("_key", "since", "until")
-            .agg(F.min("claim").alias("claim"))
-            .repartition("_key")
-            .withColumn("rival", F.min("claim").over(longer))
-            .where("rival IS NULL OR claim < rival")
-            .withColumn("reached", F.max("until").over(in_time.rowsBetween(*before)))
-            .withColumn("run_start", F.max(F.expr("if(since <= reached, NULL, since)")).over(in_time))
-            .groupBy("_key", "run_start")
-            .agg(F.sort_array(F.collect_list(F.struct("claim", "since", "until"))).alias("contenders"))
-            .selectExpr("_key", f"inline(if(size(contenders) = 1, contenders, {_SHARE_OUT}))")
-            .select("_key", "since", "until", "claim.value")
-        )
+        claims = _spans(self.rows, key, F.unix_date(self.start), F.unix_date(self.end), claim)
+        return least_claims(claims, "_key").select("_key", "since", "until", "claim.value")
 
 
 Lookup = Always | AnyPeriod | BestPeriod

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from almoner.functions.dates import OPEN_END
 from almoner.operators.daily import daily_counts, period_steps, running_levels, score_volumes
 from almoner.operators.frames import small_frame
-from almoner.operators.periods import merge_spells, overlap_counts, overlapping_pairs
+from almoner.operators.periods import least_claims, merge_spells, overlap_counts, overlapping_pairs
 from almoner.operators.salting import Salting
 from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, Spread, latest_first, lookup_at
 from tests.support import bag
@@ -68,6 +68,20 @@ def test_lookup_finds_the_winning_period_of_each_kind(spark, busy_span):
     assert bag(found) == bag(expected(*event) for event in events)
 
 
+def test_the_least_claim_wins_on_every_day_whatever_the_lengths_and_signs(spark):
+    rng, claims = random.Random(6), []
+    for _ in range(400):
+        since = rng.randrange(-300, 300)
+        claims.append((rng.choice(KEYS[:-1]), since, since + rng.randrange(2 ** rng.randrange(9)), rng.randrange(999)))
+    stretches = least_claims(small_frame(spark, claims * 2, "key string, since int, until int, claim int"), "key")
+
+    def by_day(periods):
+        return [(key, number, claim) for key, since, until, claim in periods for number in range(since, until + 1)]
+
+    least = {entry[:2]: entry for entry in sorted(by_day(claims), reverse=True)}
+    assert bag(by_day(stretches.collect())) == bag(least.values())
+
+
 def test_overlaps_are_listed_and_counted_alike(spark):
     periods = random_periods(3)
     dated = [p for p in periods if p[0] and p[1]]
