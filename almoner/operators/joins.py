@@ -26,7 +26,7 @@ def _filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add to each row the other columns of the one row of ``per_key`` that has its keys, nulls being equal.
+    """Join rows, nulls being equal, to an aggregate that has one or a few rows ``per_key``.
 
     Under plain equality an aggregate feeds the join directly, and adaptive execution can then neither
     measure it for a broadcast nor split a hot key of ``rows``. The null-safe comparison gives the

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.operators.joins import attach
+
 
 def overlap_counts(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Count overlapping pairs without forming them.
@@ -34,22 +36,28 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> Dat
     """List the pairs that ``overlap_counts`` counts, as the key and two structs ``a`` and ``b``.
 
     A self-join would compare all periods of a key with each other. Here a period is matched with the
-    years, then the days, on which an overlap begins, and only then with the periods that start there.
-    The work thus follows the number of real overlaps, and a hot key's share of it is spread out.
+    years in which an overlap begins, then with their (at most 366) such days, and only then with the
+    periods that start there. The work follows the real overlaps, and a hot key's share is spread out.
     """
+    dated = periods.where(F.isnotnull(key) & F.isnotnull(start))
+    reached = F.max(end).over(Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1))
+    overlap_years = (
+        dated.groupBy(key, start)
+        .agg(F.max(end).alias(end))
+        .withColumn("reached", reached)
+        .where(F.col(start) <= F.col("reached"))
+        .groupBy(key, F.year(start).alias("year"))
+        .agg(F.collect_list(start).alias("days"))
+    )
     whole = F.struct(*[name for name in periods.columns if name != key])
-    overlapped = overlap_counts(periods, key, start, end)
-    days = overlapped.select(key, F.col(start).alias("_day"), F.year(start).alias("_year"))
-    a_start, a_end = F.col("a")[start], F.col("a")[end]
-    dated = periods.dropna(subset=[key, start])
+    a_start, a_end, day = F.col(f"a.{start}"), F.col(f"a.{end}"), F.col("day")
     return (
-        dated.select(key, whole.alias("a"))
-        .join(days.select(key, "_year").distinct(), key)
-        .where(F.col("_year").between(F.year(a_start), F.year(a_end)))
+        attach(dated.select(key, whole.alias("a")), overlap_years, [key])
+        .where(F.col("year").between(F.year(a_start), F.year(a_end)))
         .repartition(periods.sparkSession.sparkContext.defaultParallelism, key, "a")
-        .join(days, [key, "_year"])
-        .where((a_start < F.col("_day")) & (F.col("_day") <= a_end))
-        .join(dated.select(key, F.col(start).alias("_day"), whole.alias("b")), [key, "_day"])
+        .withColumn("day", F.explode("days"))
+        .where((a_start < day) & (day <= a_end))
+        .join(dated.select(key, F.col(start).alias("day"), whole.alias("b")), [key, "day"])
         .select(key, "a", "b")
     )
 
