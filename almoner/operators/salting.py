@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A power of two, so that a salt is the low bits of a hash.
 SALTS = 16
 
 # A key is hot if it has this share of the rows, so there are at most a hundred.
@@ -30,18 +31,20 @@ class Salting:
         hashes = rows.select(F.hash(key).alias("hash"))
         return cls(spread_by, hashes.freqItems(["hash"], HOT_SHARE).first()[0])
 
+    def if_hot(self, key: str, value: Column) -> Column:
+        """``value`` in the rows of a hot key, and 0 in all others."""
+        if self.hot_hashes is None:
+            return value
+        is_hot = f"hash({key}) IN ({', '.join(map(str, self.hot_hashes))})" if self.hot_hashes else "false"
+        return F.when(F.expr(is_hot), value).otherwise(0)
+
     def salt(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each row of the large side one ``_salt``."""
-        return rows.selectExpr("*", f"if({self._is_hot(key)}, pmod(xxhash64({self.spread_by}), {SALTS}), 0) AS _salt")
+        return rows.withColumn("_salt", self.if_hot(key, F.xxhash64(self.spread_by).bitwiseAND(SALTS - 1).cast("int")))
 
     def repeat(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat each row of the other side for every ``_salt`` of its key."""
-        return rows.selectExpr("*", f"explode(sequence(0L, if({self._is_hot(key)}, {SALTS - 1}, 0))) AS _salt")
-
-    def _is_hot(self, key: str) -> str:
-        if self.hot_hashes is None:
-            return "true"
-        return f"hash({key}) IN ({', '.join(map(str, self.hot_hashes))})" if self.hot_hashes else "false"
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.if_hot(key, F.lit(SALTS - 1)))))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:

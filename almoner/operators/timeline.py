@@ -83,32 +83,33 @@ def latest_first(day: Column) -> Column:
 class Spread:
     """How the events of a key are spread over tasks. It has no bearing on the answers.
 
-    Every key is split by year within ``busy_span``, the dates between which most events fall, which also
-    limits the timeline rows that an event is compared with. Hot keys are salted as well.
+    A hot key is salted and split by year within ``busy_span``, the dates between which most events fall.
+    The years also limit the timeline rows that each of its many events is compared with.
     """
 
     busy_span: tuple[date, date]
     salting: Salting
 
-    def bucket(self, day: Column) -> Column:
-        """The year of a day number. Days outside the span share its first or last."""
+    def bucket(self, key: str, day: Column) -> Column:
+        """For a hot key, the year of a day number. Days outside the span share its first or last."""
         first, last = ((edge - _EPOCH).days for edge in self.busy_span)
-        return F.floor((F.greatest(F.least(day, F.lit(last)), F.lit(first)) - first) / BUCKET_DAYS)
+        inside = F.greatest(F.least(day, F.lit(last)), F.lit(first))
+        return self.salting.if_hot(key, F.floor((inside - first) / BUCKET_DAYS))
 
 
 def lookup_at(events: DataFrame, key: str, day: str, lookups: Mapping[str, Lookup], spread: Spread) -> DataFrame:
     """Add to each event one column per entry of ``lookups``: the value that holds on its day, or null."""
     today = F.coalesce(F.unix_date(day), F.lit(_DAWN))
-    buckets = F.explode(F.sequence(spread.bucket(F.col("_since")), spread.bucket(F.col("_until"))))
+    buckets = F.explode(F.sequence(spread.bucket("_key", F.col("_since")), spread.bucket("_key", F.col("_until"))))
     timeline = spread.salting.repeat(_timeline(key, lookups), "_key").withColumn("_bucket", buckets).alias("timeline")
-    placed = spread.salting.salt(events, key).withColumn("_bucket", spread.bucket(today)).alias("events")
+    placed = spread.salting.salt(events, key).withColumn("_bucket", spread.bucket(key, today)).alias("events")
     matches = [
         _slot("events", key) == _slot("timeline", "_key"),
         F.col(key) == F.col("_key"),
         today.between(F.col("_since"), F.col("_until")),
     ]
     values = [F.when(today <= F.col(f"_{name}.until"), F.col(f"_{name}.value")).alias(name) for name in lookups]
-    # Spark underestimates exploded rows and would broadcast a timeline that is far too large for it.
+    # Spark sizes the timeline by its compressed sources, and would broadcast one that is far too large.
     return placed.join(timeline.hint("merge"), matches, "left").select("events.*", *values).drop("_salt", "_bucket")
 
 
