@@ -58,9 +58,12 @@ def upsert_stream(stream: DataFrame, warehouse: Warehouse, name: str, rule: Merg
 
 
 def store_aggregate(aggregate: DataFrame, warehouse: Warehouse, name: str, keys: list[str]) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation by writing the groups that each batch changes."""
+    """Keep a table equal to a streaming aggregation by writing the groups that each batch changes.
+
+    A repeated batch is written again, with the same values: Spark saves its state only if it is computed.
+    """
     table, rule = live_table(warehouse, name), MergeRule(keys)
-    writer = each_batch(aggregate, warehouse, name, lambda changed, marks: table.upsert(changed, rule, marks))
+    writer = each_batch(aggregate, warehouse, name, lambda changed, _marks: table.upsert(changed, rule))
     return writer.outputMode("update")
 
 

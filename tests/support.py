@@ -124,14 +124,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def stopping_at_commit_of(table_suffix: str) -> Iterator[None]:
-    """Expect the enclosed job to die just before it commits to the table whose path ends as given."""
+def stopping_at_commit_of(table_suffix: str, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die just before, or after, it commits to a table whose path ends as given."""
     commit = Table._commit
 
     def dying(table: Table, *arguments: object) -> None:
-        if table.path.endswith(table_suffix):
+        is_fatal = table.path.endswith(table_suffix)
+        if after or not is_fatal:
+            commit(table, *arguments)
+        if is_fatal:
             raise OSError("simulated stop")
-        commit(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(Table, "_commit", dying)

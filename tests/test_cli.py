@@ -117,3 +117,8 @@ def test_sql_sees_every_zone_as_its_role_may_and_is_logged(almoner):
     reads = almoner.output_of("sql", "SELECT role_courant, pii_exposees FROM audit_access_log WHERE commande = 'sql'")
     assert bag(reads) == bag([("analyste_bi", False), ("dpo", True)])
     assert bag(almoner.output_of("sql", f"SELECT count(*) AS n FROM {FACTS}")) == bag([[11]])
+
+
+def test_a_missing_export_does_not_empty_its_table(warehouse, almoner, tmp_path):
+    assert almoner("load-csv", tmp_path, "--tables", PAYMENT.name) == 1
+    assert warehouse.bronze(PAYMENT.name).count() == 12

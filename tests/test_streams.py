@@ -1,6 +1,7 @@
 """Streams fed out of order, one file per micro-batch, with restarts. Broken messages are made up for the tests."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 from uuid import UUID
 
@@ -219,3 +220,20 @@ def test_field_counts_continue_after_a_restart(warehouse, inbox):
 
     found = monitors.field_drift(warehouse).select("field_name", "n_present", "n_absent", "is_declared")
     assert bag(found) == bag([("id", 2, 0, True), ("permis", 1, 1, True), ("Permis", 1, 1, False)])
+
+
+@pytest.mark.parametrize(
+    ("watch", "read", "counter"),
+    [
+        (monitors.watch_fields, monitors.field_drift, "n_present"),
+        (partial(monitors.watch_lag, contract=CONTRACT), monitors.daily_lag, "n_late"),
+        (partial(ingest.ingest_feed, entities=[PERMIT]), ingest.message_counts, "n_messages"),
+    ],
+)
+def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(warehouse, inbox, watch, read, counter):
+    inbox.deliver(message(PERMIT, 0, envelope({"id": 1})))
+    with stopping_at_commit_of("", after=True):
+        drain(watch(inbox.stream(), warehouse))
+    inbox.deliver(message(PERMIT, 1, envelope({"id": 2})))
+    drain(watch(inbox.stream(), warehouse))
+    assert by_key(read(warehouse), "topic", counter) == {PERMIT.topic: 2}
