@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from almoner.cli.context import OUTPUT, TABLE, TABLES, Commands, Context, argument, show
 from almoner.entities import ENTITIES
 from almoner.governance.erasure import without_erased
@@ -16,7 +18,10 @@ from almoner.storage.files import Folder
 
 commands = Commands()
 
-_SOURCE = argument("source", help="Parquet path, or JDBC URL of a database that has the table in its schema src")
+_SOURCE = (
+    argument("source", help="Parquet path, or JDBC URL of a database that has the table in its schema src"),
+    argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark's reader"),
+)
 _RECENT_ONLY = argument("--recent-only", action="store_true", help="the source drops its old rows")
 
 
@@ -29,17 +34,19 @@ def load_csv(context: Context, folder: str, tables: Sequence[str]) -> None:
     show(load_exports(lines, context.warehouse, [ENTITIES[name] for name in tables]))
 
 
-@commands.taking(TABLE, _SOURCE, argument("--cursor", default="id", help="column that grows with every new row"))
-def ingest(context: Context, table: str, source: str, cursor: str) -> None:
+@commands.taking(TABLE, *_SOURCE, argument("--cursor", default="id", help="column that grows with every new row"))
+def ingest(context: Context, table: str, source: str, option: list, cursor: str) -> None:
     """Append the new rows of a source table to bronze."""
-    allowed = without_erased(read_source(context.spark, source, ENTITIES[table]), context.warehouse)
-    load_increment(allowed, context.warehouse.table("bronze", table), cursor, context.run.at)
+    rows = _loadable_rows(context, table, source, dict(option))
+    load_increment(rows, context.warehouse.table("bronze", table), cursor, context.run.at)
 
 
-@commands.taking(TABLE, _SOURCE, _RECENT_ONLY, OUTPUT)
-def compare_source(context: Context, table: str, source: str, recent_only: bool, output: str | None) -> None:
+@commands.taking(TABLE, *_SOURCE, _RECENT_ONLY, OUTPUT)
+def compare_source(
+    context: Context, table: str, source: str, option: list, recent_only: bool, output: str | None
+) -> None:
     """List the rows of a source table that bronze lacks or holds in an outdated form."""
-    rows = without_erased(read_source(context.spark, source, ENTITIES[table]), context.warehouse)
+    rows = _loadable_rows(context, table, source, dict(option))
     show(unloaded_changes(rows, context.warehouse.bronze(table), ENTITIES[table], not recent_only), output)
 
 
@@ -54,3 +61,7 @@ def roll_back(context: Context, table: str, day: date) -> None:
 def replay(context: Context, table: str) -> None:
     """Put the rolled-back batches of a bronze table back."""
     batches.replay(context.warehouse.table("bronze", table), batches.rolled_back(context.warehouse, ENTITIES[table]))
+
+
+def _loadable_rows(context: Context, table: str, source: str, options: Mapping[str, str]) -> DataFrame:
+    return without_erased(read_source(context.spark, source, ENTITIES[table], options), context.warehouse)

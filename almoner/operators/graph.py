@@ -75,7 +75,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the children of every node over to the least node that it knows."""
     handed = attach(links, _neighbourhoods(links).withColumnRenamed("centre", "parent"), ["parent"])
-    return handed.select("node", F.col("least").alias("parent")).distinct()
+    return handed.select("node", F.col("least").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

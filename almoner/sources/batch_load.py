@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from uuid import uuid4
 
@@ -20,12 +21,13 @@ from almoner.storage.table import Table
 JDBC_FETCH_ROWS = 10_000
 
 
-def read_source(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
-    """A source table with its declared columns, from a Parquet path or the schema ``src`` at a JDBC URL."""
-    if location.startswith("jdbc:"):
-        rows = spark.read.option("fetchsize", JDBC_FETCH_ROWS).jdbc(location, f"src.{entity.name}")
-    else:
-        rows = spark.read.parquet(location)
+def read_source(spark: SparkSession, location: str, entity: Entity, options: Mapping[str, str]) -> DataFrame:
+    """A source table with its declared columns, from a Parquet path or the schema ``src`` at a JDBC URL.
+
+    ``options`` go to Spark's reader. A large JDBC table needs its ``partitionColumn`` and bounds there.
+    """
+    reader = spark.read.option("fetchsize", JDBC_FETCH_ROWS).options(**options)
+    rows = reader.jdbc(location, f"src.{entity.name}") if location.startswith("jdbc:") else reader.parquet(location)
     return rows.select(*[F.col(name).cast(kind) for name, kind in entity.columns.items()])
 
 

@@ -6,12 +6,15 @@ from itertools import count
 import pytest
 
 from almoner.cli import main
+from almoner.cli.reporting import MODEL_REPORTS
 from almoner.entities import ENTITIES, PAYMENT
 from almoner.operators.frames import small_frame
+from almoner.plans.build import build
 from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT, PAYMENTS
+from almoner.runs import Run
 from almoner.sources.dataset import SCHEMAS
-from tests.office import GOODS, SOUND
-from tests.support import CONTRACT, NOW, bag, bronze_frame, by_key, envelope, message, payment
+from tests.office import FAULTY, GOODS, SOUND
+from tests.support import CONTRACT, NOW, bag, bronze_frame, by_key, envelope, message, models_of, payment
 
 
 class Operator:
@@ -69,7 +72,8 @@ def test_an_erased_person_stays_out_of_every_channel(spark, warehouse, almoner,
     messages = [message(PAYMENT, offset, envelope(row)) for offset, row in enumerate(new)]
     source = almoner.saved(bronze_frame(spark, PAYMENT, new))
     feed = almoner.saved(small_frame(spark, messages, SCHEMAS["cdc_messages"]))
-    missing = almoner.output_of("compare-source", PAYMENT.name, source, "--recent-only")
+    options = ["--recent-only", "--option", "mergeSchema", "true"]
+    missing = almoner.output_of("compare-source", PAYMENT.name, source, *options)
     assert by_key(missing, "row_id", "difference") == {"z negative": "not_loaded"}
     assert [almoner("ingest", PAYMENT.name, source), almoner("consume", feed)] == [0, 0]
     added = warehouse.bronze(PAYMENT.name).where("id > 'z'")
@@ -122,3 +126,11 @@ def test_sql_sees_every_zone_as_its_role_may_and_is_logged(almoner):
 def test_a_missing_export_does_not_empty_its_table(warehouse, almoner, tmp_path):
     assert almoner("load-csv", tmp_path, "--tables", PAYMENT.name) == 1
     assert warehouse.bronze(PAYMENT.name).count() == 12
+
+
+def test_every_report_is_the_same_from_published_tables_as_from_bronze(spark, warehouse):
+    models = models_of(spark, **FAULTY)
+    build(models, warehouse, Run("build", NOW))
+    published = models.published_in(warehouse)
+    for name, report in MODEL_REPORTS.items():
+        assert bag(report(published)) == bag(report(models)), name
