@@ -30,7 +30,8 @@ envelopes AS (
 images AS (
     SELECT *,
         CASE WHEN json_type(envelope, '$.after') = 'OBJECT' THEN envelope -> 'after' END AS image,
-        CASE WHEN json_type(envelope, '$.source.lsn') LIKE '%BIGINT' THEN (envelope ->> '$.source.lsn')::BIGINT END AS lsn
+        CASE WHEN json_type(envelope, '$.source.lsn') LIKE '%BIGINT' THEN (envelope ->> '$.source.lsn')::BIGINT END
+            AS lsn
     FROM envelopes
 ),
 wrongly_encoded AS (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
-from almoner.functions.values import any_of
+from almoner.functions.values import any_of, lookup
 from almoner.operators.frames import label_matches, small_frame, union_all
 from almoner.plans.gold import FACT_COLUMNS, type_columns
 from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, PAYMENTS, REGISTERS, Models
@@ -97,9 +97,10 @@ def _by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
 
 def count_failures(checks: Sequence[Check], models: Models) -> DataFrame:
     """``regle`` and ``n_failures`` of each test, zeros included. Nothing is stored."""
-    declared = small_frame(models.spark, [(check.name, check.rule) for check in checks], "test string, regle string")
-    counts = failures(checks, models).groupBy("test").agg(F.sum("n_failures").alias("n_failures"))
-    return declared.join(counts, "test", "left").select("regle", F.zeroifnull("n_failures").alias("n_failures"))
+    zeros = small_frame(models.spark, [(check.name, 0) for check in checks], "test string, n_failures bigint")
+    counts = union_all([zeros, failures(checks, models)]).groupBy("test").agg(F.sum("n_failures").alias("n_failures"))
+    rule = lookup(F.col("test"), {check.name: check.rule for check in checks}).cast("string")
+    return counts.select(rule.alias("regle"), "n_failures")
 
 
 def failure_table(warehouse: Warehouse, suite: str, table: str) -> Table:
