@@ -45,12 +45,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear complete or not at all. An existing file is never replaced."""
         draft, final = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
