@@ -62,6 +62,14 @@ class OrderedGroups:
         edges = self._with_summary(F.min_by(value, F.struct(*self.order)), F.lead("_summary").over(self._across))
         return self._adding(edges, name, F.coalesce(F.lead(value).over(self._within), "_carried"))
 
+    def with_latest(self, name: str, value: Column) -> OrderedGroups:
+        """Add the last ``value`` that is not null, from this row or one before it: the core of an as-of join."""
+        last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        earlier_slices = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        edges = self._with_summary(last_in_slice, F.last("_summary", ignorenulls=True).over(earlier_slices))
+        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._adding(edges, name, F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_carried"))
+
     @property
     def _within(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
