@@ -116,6 +116,8 @@ def _cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((this == ord(" ")) | (this == ord("\n")))
     is_cut[blanks] = _IS_VISIBLE[following[blanks]]
+    # What follows a text's last byte belongs to another text.
+    is_cut[offsets - 1] = False
     before_stops = np.flatnonzero((following == ord(".")) | (following == ord(",")))
     is_cut[before_stops + 1] = (this[before_stops] | 0x20) - ord("a") < 26
     is_cut[offsets] = True
