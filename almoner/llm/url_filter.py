@@ -7,9 +7,12 @@ DataFrame functions are used.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.dates import instant
 from almoner.operators.dedup import first_by_key
 from almoner.operators.joins import attach
 from almoner.operators.ordering import OrderedGroups
@@ -150,4 +153,5 @@ def _micros(rows: DataFrame, name: str) -> Column:
     """A time without zone, or a date, is taken as UTC whatever the session's zone."""
     if dict(rows.dtypes)[name] == "timestamp":
         return F.unix_micros(name)
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(name).cast("timestamp_ntz"))
+    since_1970 = F.col(name).cast("timestamp_ntz") - instant(datetime(1970, 1, 1))
+    return (since_1970.cast("decimal(20,6)") * 10**6).cast("long")
