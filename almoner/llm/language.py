@@ -156,10 +156,11 @@ def _verdicts(texts: pa.Array, identifier: LanguageIdentifier) -> pa.RecordBatch
     best, bits = entropies.argmin(axis=0), entropies.min(axis=0)
     usual = np.array([identifier.usual_bits.get(language, SYMBOL_BITS) for language in models])[best]
     leeway = np.sqrt(1 + STEADY_SYMBOLS / symbols)
+    share = bool(identifier.models) / np.exp2((bits - entropies) * np.sqrt(symbols)).sum(axis=0)
     return pa.record_batch(
         {
             "lang_pred": pa.array([*models, UNDETERMINED]).take(np.where(is_letterless, len(models), best)),
-            "score": np.where(is_letterless, 0, 1 / np.exp2((bits - entropies) * np.sqrt(symbols)).sum(axis=0)),
+            "score": np.where(is_letterless, 0, share),
             "bits": pa.array(bits, mask=is_letterless),
             "leeway": leeway,
             "rejected": is_letterless | (bits - usual > identifier.margin_bits * leeway),
