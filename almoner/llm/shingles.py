@@ -40,12 +40,9 @@ def solitary_counts(texts: DataFrame, width: int) -> DataFrame:
     shared, which lowers a count and never raises one. A frequent shingle is sent once per batch.
     """
     parts = tasks.task_count(texts.sparkSession, tasks.text_bytes(texts), _TEXT_BYTES_PER_TASK)
-    postings = tasks.map_batches(
-        texts.select("text_key", "text"), partial(_post, width=width, parts=parts), "target int, key binary, owner binary"
-    )
-    tallies = tasks.map_batches(
-        postings.repartitionById(parts, "target"), partial(_tally, parts=parts), "target int, owner binary, count binary"
-    )
+    post, tally = partial(_post, width=width, parts=parts), partial(_tally, parts=parts)
+    posted = tasks.map_batches(texts.select("text_key", "text"), post, "target int, key binary, owner binary")
+    tallies = tasks.map_batches(posted.repartitionById(parts, "target"), tally, "target int, owner binary, n binary")
     return tasks.map_batches(tallies.repartitionById(parts, "target"), _add_up, "text_key bigint, n_solitary bigint")
 
 
@@ -72,11 +69,11 @@ def _tally(batches: Batches, parts: int) -> Batches:
     is_solitary = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
     owners = owners[starts[is_solitary]]
     owners, counts = np.unique(owners[owners != _SEVERAL_TEXTS], return_counts=True)
-    yield tasks.parcels(owners % parts, owner=owners, count=counts.astype(np.int32))
+    yield tasks.parcels(owners % parts, owner=owners, n=counts.astype(np.int32))
 
 
 def _add_up(batches: Batches) -> Batches:
-    owners, counts = tasks.unpack(batches, owner=np.int64, count=np.int32)
+    owners, counts = tasks.unpack(batches, owner=np.int64, n=np.int32)
     order = np.argsort(owners)
     runs = run_offsets(owners[order])
     yield pa.record_batch({"text_key": owners[order[runs[:-1]]], "n_solitary": row_sums(counts[order], runs)})

@@ -35,7 +35,6 @@ from almoner.llm.arrays import (
 )
 from almoner.llm.tasks import Batches
 from almoner.llm.words import Words
-from almoner.storage.scratch import Scratch
 
 MINIMISER_WORDS = 3
 
@@ -213,7 +212,8 @@ def _earliest_strings(strings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     is_first[np.unique(numbers, return_index=True)[1]] = True
     later = strings.take(order[~is_first])
     doc_id, variant, start = (later[name].to_numpy() for name in _PLACE)
-    return order[is_first], _merged(doc_id, variant, start, start + Words.of_spaced(*flat_values(later["words"])).counts)
+    stop = start + Words.of_spaced(*flat_values(later["words"])).counts
+    return order[is_first], _merged(doc_id, variant, start, stop)
 
 
 def _repeated_windows(strings: pa.RecordBatch, window_words: int) -> np.ndarray:

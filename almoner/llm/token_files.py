@@ -211,4 +211,5 @@ def _documents(shard: TokenShard, start: int) -> Iterator[pa.RecordBatch]:
     for rows in portions(n_tokens, _DECODING_TOKENS):
         ids = shard.read_blocks(shard.first_blocks[rows.start], shard.first_blocks[rows.stop])
         cells = binary_array(ids, offsets_of(n_tokens[rows]))
-        yield pa.record_batch({"doc_id": doc_ids[rows], "start": starts[rows], "n_tokens": n_tokens[rows], "ids": cells})
+        place = {"doc_id": doc_ids[rows], "start": starts[rows], "n_tokens": n_tokens[rows]}
+        yield pa.record_batch({**place, "ids": cells})

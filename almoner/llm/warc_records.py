@@ -142,8 +142,8 @@ def _read_record(source: _Window, offset: int, max_bytes: int) -> tuple[list[Rec
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     if not _digest_holds(fields.get("warc-block-digest", ""), block):
         raise _Damage("wrong_block_digest")
-    has_whole_payload = fields["warc-type"] != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}
-    if has_whole_payload and not _digest_holds(fields.get("warc-payload-digest", ""), payload):
+    is_partial = fields["warc-type"] == "revisit" or fields.keys() & {"warc-truncated", "warc-segment-number"}
+    if not is_partial and not _digest_holds(fields.get("warc-payload-digest", ""), payload):
         raise _Damage("wrong_payload_digest")
     return [Record(offset, end - offset, fields, payload)], end
 

@@ -35,7 +35,8 @@ def test_held_out_documents_get_their_language_and_are_rarely_rejected(spark, sa
 
 def test_the_repetition_rules_keep_good_documents_and_drop_junk(spark, sample):
     labelled = jobs.repetition_quality(spark, str(sample)).join(jobs.read_table(spark, str(sample), "labels"), "doc_id")
-    kept = dict(labelled.where("NOT base_failed OR quality = 0").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    judged = labelled.where("NOT base_failed OR quality = 0")
+    kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.95 and kept[0] <= 0.3
 
 

@@ -66,7 +66,8 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark):
 
     lengths = [100_000, *(rng.randint(4, 80) for _ in languages)]
     known = [(number, speak(rng, language, lengths[number]), language) for number, language in enumerate(languages)]
-    foreign, letterless = (None, "съешь же ещё этих булок " * 5, None), [(-1, None, None), (-2, "", "ka"), (-3, "1 😀", None)]
+    foreign = (None, "съешь же ещё этих булок " * 5, None)
+    letterless = [(-1, None, None), (-2, "", "ka"), (-3, "1 😀", None)]
     docs = corpus(spark, [*known, known[1], foreign, *letterless], SCHEMA)
     verdicts = {row.doc_id: row for row in identifier.identify(docs).collect()}
 
@@ -87,7 +88,7 @@ def test_the_models_stay_within_their_bound_and_ties_go_to_the_least_name(spark)
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_are_rejected(spark):
     identifier = train_identifier(corpus(spark, [], SCHEMA))
-    verdicts = identifier.identify(corpus(spark, enumerate(ODD_TEXTS))).select("doc_id", "lang_pred", "score", "rejected")
+    verdicts = identifier.identify(corpus(spark, enumerate(ODD_TEXTS))).drop("bits")
     expected = [(number, "und", 0, not any(map(str.isalpha, text or ""))) for number, text in enumerate(ODD_TEXTS)]
     assert bag(verdicts) == bag(expected)
     assert identifier.accepted(corpus(spark, [])).isEmpty()

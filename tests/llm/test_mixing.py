@@ -26,8 +26,8 @@ def test_the_tree_deals_every_block_once_and_as_evenly_as_a_shuffle(spark):
 def test_what_a_source_cannot_supply_is_shared_again_until_none_is_overdrawn(spark):
     sizes = {"B": 10, "a": 200, "b": 700, "é": 0, None: 90}
     docs = corpus(spark, [(size, "w " * size, source) for source, size in sizes.items()], SCHEMA)
-    plan = plan_mixture(docs, Mixture((5, 2, 1), budget=1.5)).select("size", "source_size", "target", "taken")
-    assert bag(plan) == bag([(10, 10, 20, 20), (200, 200, 400, 400), (700, 700, 900, 700), (0, 0, 0, 0), (90, 90, 180, 180)])
+    plan = plan_mixture(docs, Mixture((5, 2, 1), budget=1.5)).select("source_size", "target", "taken")
+    assert bag(plan) == bag([(10, 20, 20), (200, 400, 400), (700, 900, 700), (0, 0, 0), (90, 180, 180)])
 
 
 def test_sources_come_near_their_targets_and_reruns_agree(spark):

@@ -63,7 +63,7 @@ def test_each_capture_is_judged_by_the_entries_of_its_moment(spark):
 def test_verdicts_equal_those_of_replaying_the_lists_for_each_capture(spark):
     rng, hosts, paths = random.Random(9), ["hot.example"] * 4 + ["a.hot.example", "b.example"], ["", "", "/x", "/x/y"]
     log = [
-        (rng.choice("mn"), rng.choice(hosts), rng.choice(paths), rng.choice(ACTIONS), since, since + rng.randint(-1, 30))
+        (*map(rng.choice, ("mn", hosts, paths, ACTIONS)), since, since + rng.randint(-1, 30))
         for since in rng.choices(range(200), k=250)
     ]
     fetches = [(rng.choice(hosts), rng.choice(paths), rng.randrange(220)) for _ in range(1500)]
