@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.keys import changed_columns, same_values
@@ -37,12 +37,18 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return joined.select("rows.*", *added)
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str, count_as: str = "n_rows") -> DataFrame:
-    """The keys of ``children`` that no parent has, with their row counts. A null key has no parent."""
-    counted = children.groupBy(key).agg(F.count("*").alias(count_as))
+def orphans(children: DataFrame, parents: DataFrame, key: str, measure: Column | None = None) -> DataFrame:
+    """The keys of ``children`` that no parent has, with their ``measure`` or row count. A null key has no parent."""
+    counted = children.groupBy(key).agg(F.count("*").alias("n_rows") if measure is None else measure)
     return counted.join(parents.select(key).distinct(), key, "left_anti")
 
 
+def net_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The whole rows that ``new`` has more often than ``old``, with a positive ``_sign``, and the reverse."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+
+
 def differences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Compare two tables whose ``key`` is unique and never null.
 

@@ -1,4 +1,4 @@
-"""Apply a log of changes to a table that has one row per key."""
+"""Apply changes to a table that has one row per key."""
 
 from __future__ import annotations
 
@@ -8,27 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from almoner.operators.dedup import earliest_by_key, latest_by_key
+from almoner.operators.frames import union_all
 from almoner.operators.joins import with_keys, without_keys
 
-# A column that is greater in rows that were written later.
-WRITTEN = "_written"
-
 
 @dataclass(frozen=True)
 class MergeRule:
-    """Which row of a key survives: the greatest (or least) in ``order``, else the last ``WRITTEN``."""
+    """Which row of a key survives: the greatest (or least) in ``order``, or without an order the change."""
 
     keys: Sequence[str]
     order: Sequence[str] = ()
     keep_earliest: bool = False
 
     def survivors(self, rows: DataFrame) -> DataFrame:
-        """Reduce ``rows`` to one per key."""
-        keep = earliest_by_key if self.keep_earliest else latest_by_key
-        return keep(rows, self.keys, self.order or [WRITTEN])
+        """Reduce ``rows`` to one per key, by the order."""
+        return (earliest_by_key if self.keep_earliest else latest_by_key)(rows, self.keys, self.order)
 
-    def merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The survivors of both. Only those rows of ``base`` that a change touches are sorted out."""
+    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The survivors of both. Only those stored rows that a change touches are sorted out."""
         touched = changes.select(*self.keys)
-        rivals = changes.union(with_keys(base, touched)) if self.order else changes
-        return without_keys(base, touched).union(self.survivors(rivals))
+        winners = self.survivors(union_all([with_keys(stored, touched), changes])) if self.order else changes
+        return union_all([without_keys(stored, touched), winners])

@@ -71,7 +71,7 @@ def roll_back(bronze: Table, set_aside: Table, faulty: Column) -> None:
 def replay(bronze: Table, set_aside: Table) -> None:
     """Return to bronze those rolled-back deliveries that it does not hold."""
     saved = set_aside.read()
-    present = bronze.read(saved.select(*_DELIVERY_KEY)).select(*_DELIVERY_KEY)
+    present = with_keys(bronze.read(near=saved), saved.select(*_DELIVERY_KEY)).select(*_DELIVERY_KEY)
     bronze.append(without_keys(saved, present))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructField, StructType
 from almoner.functions.keys import quoted
 from almoner.operators.frames import small_frame
 
+# The mark that names the catalog table which every commit of a table keeps up to date.
+CATALOG_MARK = "catalog"
+
 
 @dataclass(frozen=True)
 class Description:
@@ -50,16 +54,42 @@ class Database:
         described = StructType(
             [StructField(f.name, f.dataType, metadata={"comment": description.of(f.name)}) for f in schema]
         )
-        if catalog.tableExists(name):
-            entry = catalog.getTable(name)
-            if entry.tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and owns its data; it will not be replaced")
-            if entry.description == description.table and self.spark.table(name).schema == described:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
+        is_kept = self._kind(name) == "EXTERNAL" and catalog.getTable(name).description == description.table
+        if is_kept and self.spark.table(name).schema == described:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            return
+        self._drop(name)
         catalog.createTable(name, location, "parquet", described, description.table)
 
+    def register_parts(self, table: str, location: str, columns: str) -> None:
+        """Make sure of a table that ``follow_parts`` can give one partition per folder.
+
+        Sessions look partitions up for every query, so all of them see a new folder at once.
+        """
+        name, columns = self.qualified(table), f"{columns}, part string"
+        if self._kind(name) != "EXTERNAL" or self.spark.table(name).schema != StructType.fromDDL(columns):
+            self._drop(name)
+            where = f"PARTITIONED BY (part) LOCATION {_literal(location)}"
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {where}")
+
+    def register_view(self, view: str, query: str, description: Description) -> None:
+        """Create or replace a described view that every session finds."""
+        columns = [f"{quoted(name)} COMMENT {_literal(description.of(name))}" for name in self.spark.sql(query).columns]
+        if self._kind(name := self.qualified(view)) != "VIEW":
+            self._drop(name)
+        about = _literal(description.table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({', '.join(columns)}) COMMENT {about} AS {query}")
+
+    def _kind(self, name: str) -> str | None:
+        return self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
+
+    def _drop(self, name: str) -> None:
+        """Drop an entry, if it exists, provided that no data goes with it."""
+        kind = self._kind(name)
+        if kind not in (None, "VIEW", "EXTERNAL"):
+            raise ValueError(f"{name} exists and owns its data; it will not be replaced")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
+
     def columns(self, tables: Iterable[str]) -> DataFrame:
         """What the catalog reports about some tables, one row per column."""
         rows = []
@@ -75,5 +105,17 @@ class Database:
         return small_frame(self.spark, rows, schema)
 
 
+def follow_parts(spark: SparkSession, name: str, parts: Iterable[str]) -> None:
+    """Point a table of ``register_parts``, if this catalog has it, at exactly these folders. No data is touched."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return
+    wanted = {md5(path.encode()).hexdigest(): path for path in parts}
+    known = {spec.removeprefix("part=") for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if new := [f"PARTITION (part = '{key}') LOCATION {_literal(wanted[key])}" for key in wanted.keys() - known]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+    if retired := [f"PARTITION (part = {_literal(key)})" for key in known - wanted.keys()]:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(retired)}")
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

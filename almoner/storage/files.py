@@ -25,6 +25,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Tell whether anything lies at the folder's own path."""
+        return self._fs.exists(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Tell whether a file or folder of that name exists."""
         return self._fs.exists(self._child(name))
@@ -71,6 +75,6 @@ class OwnFolder:
         self._name = f"{prefix}-{uuid4().hex}"
         self.path = f"{parent.path}/{self._name}"
 
-    def remove(self) -> None:
-        """Delete the folder with all that was written into it."""
-        self._parent._fs.delete(self._parent._child(self._name), True)
+    def remove(self, subfolder: str = "") -> None:
+        """Delete the folder with all that was written into it, or only its ``/subfolder``."""
+        self._parent._fs.delete(self._parent._child(self._name + subfolder), True)

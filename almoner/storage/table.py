@@ -1,18 +1,21 @@
 """Parquet tables that change all or nothing.
 
-Overwriting a Parquet folder in place exposes readers to half-written data and loses the table if the
-job dies. Here Spark always writes into a new subfolder (a *part*), and a small numbered manifest then
-names the parts that make up the table. A job that stops before its manifest exists has changed nothing.
+Overwriting a Parquet folder in place exposes readers to half-written data and loses the table if the job dies. Here
+Spark always writes into a new folder, and a small manifest then names the folders (the *parts*) that make up the
+table. A job that stops before its manifest exists has changed nothing. Reading is always a plain Parquet scan.
 
-A manifest also carries *marks*, such as a load cursor or the last micro-batch. They are committed
-together with the rows that they describe, which is what lets jobs restart without loss or repeats.
+An append adds a part. Any other change replaces whole parts: only those of the partitions that it concerns.
+
+A manifest also carries *marks*, such as a load cursor or the last micro-batch. They are committed together with the
+rows that they describe, which is what lets jobs restart without loss or repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,15 +23,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.values import known_true
+from almoner.operators.frames import small_frame
 from almoner.operators.joins import with_keys, without_keys
-from almoner.operators.upserts import WRITTEN, MergeRule
+from almoner.operators.upserts import MergeRule
+from almoner.storage.catalog import CATALOG_MARK, follow_parts
 from almoner.storage.files import Folder, OwnFolder, plain_path
-from almoner.storage.manifests import ConcurrentWriteError, Manifest, Marks
+from almoner.storage.manifests import CommitLog, ConcurrentWriteError, Manifest, Marks
+from almoner.storage.scratch import Scratch
+
+# A smaller table is rewritten as one part, since its partitions would be tiny files.
+SPLIT_BYTES = 2**27
 
-# Upserts are merged when the table is read, so only this many may pile up before they are folded in.
-MAX_PENDING_UPSERTS = 32
+_PARTITION = "partition_value"
 
-_Filter = Callable[[DataFrame], DataFrame]
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -44,17 +52,59 @@ class Staged:
         self.folder.remove()
 
 
+@dataclass(frozen=True)
+class Edit:
+    """The next version of a table, written but not yet committed. Its manifest still has the old number."""
+
+    table: Table
+    manifest: Manifest
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """What ``Table.read`` will return after the commit."""
+        return self.table.scan(self.manifest, near)
+
+
+def commit(edits: Sequence[Edit], marks: Marks | None = None) -> None:
+    """Publish edits of tables that share a commit log: all of them or none."""
+    if len({edit.table.log.folder.path for edit in edits}) != 1:
+        raise ValueError("only tables that share a commit log can change together")
+    successors = {
+        edit.table.name: replace(new := edit.manifest, version=new.version + 1, marks={**new.marks, **(marks or {})})
+        for edit in edits
+    }
+    edits[0].table.log.commit(successors)
+    for manifest in successors.values():
+        if CATALOG_MARK in manifest.marks:
+            follow_parts(edits[0].table.spark, manifest.marks[CATALOG_MARK], manifest.parts)
+
+
+@dataclass(frozen=True)
 class Table:
-    """A table with any number of readers and appenders. Other writes succeed only if nothing came between."""
+    """A table with any number of readers and appenders. Other writes succeed only if nothing came between.
+
+    Writes that take ``marks`` do nothing if the table already has them. Every folder written is noted in ``written``.
+    """
+
+    spark: SparkSession
+    folder: Folder
+    log: CommitLog
+    partition_by: str | None = None
+    split_bytes: int = SPLIT_BYTES
+    written: list[OwnFolder] = field(default_factory=list)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+    @property
+    def path(self) -> str:
+        """Where the table's own parts lie."""
+        return self.folder.path
+
+    @property
+    def name(self) -> str:
+        """The table's name within its zone."""
+        return self.path.rpartition("/")[2]
 
     def manifest(self) -> Manifest:
         """What the last commit says about the table."""
-        return Manifest.latest(self._folder)
+        return self.log.latest().get(self.name, Manifest(partition_by=self.partition_by))
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -72,25 +122,19 @@ class Table:
         """Tell whether the write that carries these marks has been committed."""
         return bool(marks) and marks.items() <= self.marks().items()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last commit; with ``keys``, only those that match one of its rows."""
-        manifest = self.manifest()
-        if not manifest.version:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last commit; with ``near``, only the partitions into which its rows would fall."""
+        return self.scan(self.manifest(), near)
+
+    def scan(self, manifest: Manifest, near: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, for the version that a manifest describes."""
+        if not manifest.schema:
             raise FileNotFoundError(f"no table at {self.path}")
-        parts, schema, rule = manifest.parts, manifest.schema, manifest.rule
-        if rule is None or len(parts) == 1:
-            rows = self._scan(parts, schema)
-        elif keys is not None and set(keys.columns) <= set(rule.keys):
-            return rule.survivors(with_keys(self._in_write_order(parts, schema), keys)).drop(WRITTEN)
-        else:
-            base, changes = self._in_write_order(parts[:1], schema), self._in_write_order(parts[1:], schema)
-            rows = rule.merge(base, changes).drop(WRITTEN)
-        return rows if keys is None else with_keys(rows, keys)
+        return self._scan(manifest.parts if near is None else _parts_near(manifest, near), manifest.schema)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without committing them, so that they can be audited first."""
-        base = self.manifest()
-        part = self._folder.new_subfolder(f"rows-{base.version + 1:010d}")
+        base, part = self.manifest(), self._new_part()
         rows.write.parquet(part.path)
         return Staged(self._scan([part.path], rows.schema), part, base)
 
@@ -99,13 +143,22 @@ class Table:
         source = Folder(self.spark, path)
         if source.glob("*=*"):
             raise ValueError(f"{path} keeps columns in folder names; read it and replace the table instead")
-        self._commit(Manifest(parts=[source.path], schema=StructType.fromDDL(schema)))
+        commit([Edit(self, Manifest(0, {source.path: None}, StructType.fromDDL(schema), {}, self.partition_by))])
+
+    def replacement(self, rows: DataFrame | Staged) -> Edit:
+        """The edit that switches readers to ``rows``."""
+        staged = self._staged(rows)
+        return Edit(self, replace(staged.base, parts={staged.folder.path: None}, schema=staged.rows.schema))
+
+    def rewrite(self, near: DataFrame, change: Change) -> Edit:
+        """The edit that applies ``change`` to ``read(near)``. No other partition is read or written."""
+        base = self.manifest()
+        return self._rewritten(base, _parts_near(base, near), change)
 
     def replace(self, rows: DataFrame | Staged, marks: Marks | None = None) -> None:
-        """Switch readers to ``rows``. Like every write, it does nothing if the table has ``marks``."""
+        """Switch readers to ``rows``."""
         if not self.has(marks):
-            staged = self._staged(rows)
-            self._commit(replace(staged.base, parts=[staged.folder.path], schema=staged.rows.schema, rule=None), marks)
+            commit([self.replacement(rows)], marks)
 
     def append(self, rows: DataFrame | Staged, marks: Marks | None = None) -> None:
         """Add ``rows``, creating the table if need be. Columns may be new or absent, but not retyped."""
@@ -114,17 +167,18 @@ class Table:
         staged = self._staged(rows)
         while _only_others_appended(staged.base, latest := self.manifest(), marks or {}):
             with suppress(ConcurrentWriteError):
-                return self._commit(_extended(latest, staged), marks)
+                return commit([Edit(self, _extended(latest, staged))], marks)
         raise ConcurrentWriteError(self.path)
 
-    def upsert(self, rows: DataFrame | Staged, rule: MergeRule, marks: Marks | None = None) -> None:
-        """Insert or supersede rows, given at most one per key. As a rule, only these rows are written."""
-        if self.has(marks):
-            return
-        staged = self._staged(rows)
-        self._commit(replace(_extended(staged.base, staged), rule=rule), marks)
-        if len(staged.base.parts) > MAX_PENDING_UPSERTS:
-            self.compact()
+    def merge(self, rows: DataFrame, rule: MergeRule) -> Edit:
+        """The edit that inserts or supersedes ``rows``, which are read more than once and have one row per key."""
+        return self.rewrite(rows, lambda stored: rule.merge(stored, rows)) if self.exists() else self.replacement(rows)
+
+    def upsert(self, rows: DataFrame, rule: MergeRule, marks: Marks | None = None) -> None:
+        """Commit a ``merge``. The rule's keys must determine the partition."""
+        if not self.has(marks):
+            with Scratch(self.spark) as scratch:
+                commit([self.merge(scratch.materialise(rows) if self.exists() else rows, rule)], marks)
 
     def delete_where(self, doomed: Column) -> None:
         """Remove the rows that meet a condition."""
@@ -135,58 +189,65 @@ class Table:
         self._delete(lambda rows: with_keys(rows, keys), lambda rows: without_keys(rows, keys))
 
     def compact(self) -> None:
-        """Fold all parts into one."""
-        manifest = self.manifest()
-        if len(manifest.parts) > 1:
-            self._rewrite(manifest, self.read())
-
-    def fold_small_appends(self, below_bytes: int) -> None:
-        """Fold the small parts of a table that is only appended to, and leave the large ones in place."""
-        manifest = self.manifest()
-        small = [part for part in manifest.parts if Folder(self.spark, part).size() < below_bytes]
-        if len(small) > 1 and manifest.rule is None:
-            self._rewrite(manifest, self._scan(small, manifest.schema), sorted(set(manifest.parts) - set(small)))
+        """Sort the appended parts into partitions, and join the parts of each partition that has several."""
+        base = self.manifest()
+        siblings = Counter(base.parts.values())
+        if scattered := [path for path, partition in base.parts.items() if siblings[partition] > 1]:
+            commit([self._rewritten(base, scattered, lambda rows: rows)])
 
     def retired_parts(self) -> list[str]:
-        """Folders and files that the table no longer uses. They stay for running readers until expired."""
+        """The folders that the table no longer uses. They stay for running readers until they are expired."""
         used = set(self.manifest().parts)
         partly_used, retired = set(map(dirname, used)), []
-        for part in self._folder.glob("rows-*"):
-            pieces = Folder(self.spark, part).glob("*.parquet") if part in partly_used else [part]
+        for part in self.folder.glob("rows-*"):
+            pieces = Folder(self.spark, part).glob(f"{_PARTITION}=*") if part in partly_used else [part]
             retired += [piece for piece in pieces if piece not in used]
         return sorted(retired)
 
-    def _delete(self, find: _Filter, keep: _Filter) -> None:
-        """Rewrite only the files in which ``find`` finds something; of the others only the names move."""
-        manifest = self.manifest()
-        stored = self._scan(manifest.parts, manifest.schema)
-        found = find(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        hit = {plain_path(file) for (file,) in found.collect()}
-        if hit and manifest.rule:
-            self._rewrite(manifest, keep(self.read()))
-        elif hit:
-            intact = set(manifest.parts) - hit - set(map(dirname, hit))
-            spared = {plain_path(file) for file in stored.inputFiles()} - hit
-            untouched = {dirname(file) if dirname(file) in intact else file for file in spared}
-            self._rewrite(manifest, keep(self._scan(sorted(hit), manifest.schema)), sorted(untouched))
-
-    def _rewrite(self, base: Manifest, rows: DataFrame, untouched: Sequence[str] = ()) -> None:
-        self._commit(replace(base, parts=[self.stage(rows).folder.path, *untouched]))
+    def _delete(self, find: Change, keep: Change) -> None:
+        """Replace the parts in which ``find`` finds something. An adopted part may be a single file."""
+        base = self.manifest()
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        found = find(self._scan(base.parts, base.schema).withColumn("_folder", folder)).select("_folder").distinct()
+        hit = {plain_path(path) for (path,) in found.collect()}
+        if stale := [path for path in base.parts if path in hit or dirname(path) in hit]:
+            commit([self._rewritten(base, stale, keep)])
+
+    def _rewritten(self, base: Manifest, stale: Collection[str], change: Change) -> Edit:
+        rows, part = change(self._scan(stale, base.schema)), self._new_part()
+        parts = {path: base.parts[path] for path in sorted(base.parts.keys() - set(stale))}
+        if base.partition_by and (any(base.parts.values()) or self._size(stale) >= self.split_bytes):
+            placed = rows.withColumn(_PARTITION, _partition(base)).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(part.path)
+            parts |= {path: path.rpartition("=")[2] for path in Folder(self.spark, part.path).glob(f"{_PARTITION}=*")}
+        else:
+            rows.write.parquet(part.path)
+            parts[part.path] = None
+        return Edit(self, replace(base, parts=parts or {part.path: None}, schema=rows.schema))
+
+    def _new_part(self) -> OwnFolder:
+        self.written.append(part := self.folder.new_subfolder("rows"))
+        return part
+
+    def _size(self, parts: Collection[str]) -> int:
+        return sum(Folder(self.spark, path).size() for path in parts)
 
     def _staged(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self.stage(rows)
 
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*parts)
+    def _scan(self, parts: Collection[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*parts) if parts else small_frame(self.spark, [], schema.toDDL())
+
+
+def _partition(manifest: Manifest) -> Column:
+    return F.coalesce(F.expr(manifest.partition_by).cast("string"), F.lit("none"))
 
-    def _in_write_order(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows with the name of their part, which starts with the version that it was written for."""
-        part_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        return self._scan(parts, schema).withColumn(WRITTEN, F.substring_index(part_and_file, "/", 1))
 
-    def _commit(self, changed: Manifest, marks: Marks | None = None) -> None:
-        """Publish an edited manifest as the version after its own."""
-        replace(changed, version=changed.version + 1, marks={**changed.marks, **(marks or {})}).publish(self._folder)
+def _parts_near(manifest: Manifest, rows: DataFrame) -> list[str]:
+    if not any(manifest.parts.values()):
+        return list(manifest.parts)
+    touched = {partition for (partition,) in rows.select(_partition(manifest)).distinct().collect()}
+    return [path for path, partition in manifest.parts.items() if partition is None or partition in touched]
 
 
 def _extended(manifest: Manifest, staged: Staged) -> Manifest:
@@ -194,7 +255,8 @@ def _extended(manifest: Manifest, staged: Staged) -> Manifest:
     for column in staged.rows.schema:
         if columns.setdefault(column.name, column).dataType != column.dataType:
             raise TypeError(f"column {column.name} cannot become {column.dataType} in {staged.folder.path}")
-    return replace(manifest, parts=[*manifest.parts, staged.folder.path], schema=StructType(list(columns.values())))
+    parts = {**manifest.parts, staged.folder.path: None}
+    return replace(manifest, parts=parts, schema=StructType(list(columns.values())))
 
 
 def _only_others_appended(before: Manifest, after: Manifest, marks: Marks) -> bool:

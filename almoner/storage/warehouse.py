@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from posixpath import dirname
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.entities import ENTITIES
-from almoner.storage.files import Folder
+from almoner.storage.files import Folder, OwnFolder
+from almoner.storage.manifests import CommitLog
+from almoner.storage.partitions import by_day
 from almoner.storage.scratch import Scratch
-from almoner.storage.table import Table
+from almoner.storage.table import SPLIT_BYTES, Table
+
+# What holds for all tables of a zone. Those of gold share a commit log, so that they can be released together.
+_ZONE_LOGS = {"gold": "releases"}
+_ZONE_PARTITIONS = {"bronze": by_day("_ingested_at")}
 
 
 class Warehouse:
@@ -18,35 +26,67 @@ class Warehouse:
     logs, ``history`` versioned tables, ``live`` what streams maintain and ``learned`` fitted models.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> None:
         self.spark = spark
         self.root = str(root)
+        self._split_bytes = split_bytes
+        self._written: list[OwnFolder] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch space that lasts as long as the Python process."""
         return cls(spark, Scratch(spark).new_path())
 
-    def table(self, zone: str, name: str) -> Table:
-        """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{zone}/{name}")
+    def table(self, zone: str, name: str, partition_by: str | None = None, log: str | None = None) -> Table:
+        """The table of that name, whether or not it exists yet.
+
+        Its first write fixes ``partition_by``. Tables of a zone that name the same ``log`` can change together.
+        """
+        folder = Folder(self.spark, f"{self.root}/{zone}/{name}")
+        partition_by = _ZONE_PARTITIONS.get(zone, partition_by)
+        return Table(self.spark, folder, self._log(zone, log or name), partition_by, self._split_bytes, self._written)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """Every existing table, by zone and name."""
-        places = [path.split("/")[-3:-1] for path in Folder(self.spark, self.root).glob("*/*/manifests")]
-        found = {(zone, name): self.table(zone, name) for zone, name in places}
-        return {place: table for place, table in found.items() if table.exists()}
+        logs = [path.split("/")[-3:-1] for path in Folder(self.spark, self.root).glob("*/*/manifests")]
+        places = [(zone, name, log) for zone, log in logs for name in self._log(zone, log).latest()]
+        return {(zone, name): self.table(zone, name, log=log) for zone, name, log in places}
 
     def bronze(self, name: str) -> DataFrame:
         """A bronze table with its declared columns."""
         return self.table("bronze", name).read().select(*ENTITIES[name].bronze_columns)
 
+    def gold(self) -> dict[str, DataFrame]:
+        """All gold tables as of one moment, so that they belong to one release."""
+        manifests = self._log("gold", _ZONE_LOGS["gold"]).latest()
+        return {name: self.table("gold", name).scan(manifest) for name, manifest in manifests.items()}
+
     def store(self, zone: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows`` and return them as read back."""
         table = self.table(zone, name)
         table.replace(rows)
         return table.read()
 
+    def retired_parts(self) -> list[str]:
+        """The folders that no table uses any more."""
+        return [path for table in self.tables().values() for path in table.retired_parts()]
+
+    def expire(self) -> list[str]:
+        """Remove the retired folders that were written through this object, and return those of earlier runs.
+
+        Call it only while nothing writes through this object; DataFrames of older versions become unreadable.
+        """
+        own, left = {part.path: part for part in self._written}, []
+        for path in self.retired_parts():
+            if part := own.get(path) or own.get(dirname(path)):
+                part.remove(path.removeprefix(part.path))
+            else:
+                left.append(path)
+        return left
+
     def checkpoint(self, stream: str) -> str:
         """Where the stream of that name saves its progress."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def _log(self, zone: str, name: str) -> CommitLog:
+        return CommitLog(Folder(self.spark, f"{self.root}/{zone}/{_ZONE_LOGS.get(zone, name)}"))

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from almoner.entities import PAYMENT, PERMIT, Entity
+from almoner.entities import PAYMENT, PERMIT, PERSON_NO, Entity
 from almoner.operators.dedup import earliest_by_key
 from almoner.operators.frames import cached
 from almoner.operators.history import mark_versions
+from almoner.operators.joins import with_keys
 from almoner.operators.ordering import OrderedGroups
 from almoner.operators.upserts import MergeRule
 from almoner.plans.permit_history import TRACKED
-from almoner.sources.change_feed import MESSAGE_ORDER, USABLE, decode_changes, usable_rows
+from almoner.sources.change_feed import MESSAGE_ORDER, USABLE, decode_changes, usable_rows, with_person
 from almoner.storage.manifests import Marks
+from almoner.storage.partitions import by_key_range
 from almoner.storage.scratch import Scratch
+from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 from almoner.streaming.sink import each_batch, live_table, upsert_stream
 
@@ -24,7 +27,7 @@ _PAYMENTS, _EVENTS, _PERMIT_CHANGES = "current_payments", "distinct_events", "pe
 
 def follow_payments(messages: DataFrame, warehouse: Warehouse, starting_rows: DataFrame) -> DataStreamWriter:
     """Keep one row per payment: that of its last usable message, or else its row in ``starting_rows``."""
-    table = live_table(warehouse, _PAYMENTS)
+    table = live_table(warehouse, _PAYMENTS, by_key_range("id"))
     if not table.exists():
         table.replace(starting_rows.select(*PAYMENT.columns, "_ingested_at", F.lit(False).alias("from_stream")))
     changes = usable_rows(messages, PAYMENT).select(
@@ -35,7 +38,7 @@ def follow_payments(messages: DataFrame, warehouse: Warehouse, starting_rows: Da
         "msg_offset",
     )
     last_message = MergeRule(["id"], ["from_stream", "_ingested_at", "msg_partition", "msg_offset"])
-    return upsert_stream(changes, warehouse, _PAYMENTS, last_message)
+    return upsert_stream(changes, warehouse, _PAYMENTS, last_message, "id")
 
 
 def current_payments(warehouse: Warehouse) -> DataFrame:
@@ -44,14 +47,23 @@ def current_payments(warehouse: Warehouse) -> DataFrame:
 
 
 def drop_replays(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the first delivery of each event, however long after it the feed delivers it again."""
+    """Keep the first delivery of each event, however long after it the feed delivers it again.
+
+    The person whom an event names is stored beside it, so that an erasure finds the event.
+    """
     first_delivery = MergeRule(["topic", "msg_key", "msg_value"], MESSAGE_ORDER, keep_earliest=True)
-    return upsert_stream(messages.dropna(subset=["msg_value"]), warehouse, _EVENTS, first_delivery)
+    events = with_person(messages.dropna(subset=["msg_value"]))
+    return upsert_stream(events, warehouse, _EVENTS, first_delivery, "msg_key")
 
 
-def distinct_events(warehouse: Warehouse) -> DataFrame:
+def event_table(warehouse: Warehouse) -> Table:
     """The table that ``drop_replays`` keeps."""
-    return live_table(warehouse, _EVENTS).read()
+    return live_table(warehouse, _EVENTS)
+
+
+def distinct_events(warehouse: Warehouse) -> DataFrame:
+    """The messages in that table."""
+    return event_table(warehouse).read().drop(PERSON_NO)
 
 
 def mirror(messages: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStreamWriter:
@@ -66,7 +78,8 @@ def mirror(messages: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStr
         .withColumn("row", F.col("row").withField("id", F.coalesce("row.id", "deleted_id")))
         .select("row.*", "lsn", *MESSAGE_ORDER, is_delete.alias("is_deleted"))
     )
-    return upsert_stream(changes, warehouse, f"mirror_{entity.name}", MergeRule(["id"], ["lsn", *MESSAGE_ORDER]))
+    last_in_log = MergeRule(["id"], ["lsn", *MESSAGE_ORDER])
+    return upsert_stream(changes, warehouse, f"mirror_{entity.name}", last_in_log, "id")
 
 
 def mirrored_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -81,11 +94,12 @@ def version_permits(messages: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     Changes that open no version are stored too, since a late change before one can make it open one.
     Each batch works out anew the versions of just those permits that it mentions.
     """
-    table, change_key = live_table(warehouse, _PERMIT_CHANGES), ["id", "lsn"]
+    table, change_key = live_table(warehouse, _PERMIT_CHANGES, by_key_range("id")), ["id", "lsn"]
 
     def merge(batch: DataFrame, marks: Marks) -> None:
         with cached(batch), Scratch(warehouse.spark) as scratch:
-            known = batch.union(table.read(batch.select("id")).select(*batch.columns)) if table.exists() else batch
+            ids = batch.select("id")
+            known = batch.union(with_keys(table.read(ids), ids).select(*batch.columns)) if table.exists() else batch
             in_log_order = OrderedGroups.of(earliest_by_key(known, change_key, MESSAGE_ORDER), ["id"], ["lsn"], scratch)
             table.upsert(mark_versions(in_log_order, TRACKED), MergeRule(change_key), marks)
 

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.operators.upserts import MergeRule
-from almoner.storage.manifests import ConcurrentWriteError, Marks
+from almoner.storage.manifests import Marks
+from almoner.storage.partitions import by_key_range
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
-# Every micro-batch adds a folder to a table. The small ones are folded together after this many commits.
-FOLD_EVERY = 100
-SMALL_PART_BYTES = 2**30
-
 
 def each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Marks], None]
@@ -34,26 +30,18 @@ def each_batch(
     return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(apply_marked)
 
 
-def append_batch(table: Table, rows: DataFrame, marks: Marks) -> None:
-    """Append a micro-batch, tidying up now and then so that a stream can run for years."""
-    table.append(rows, marks)
-    if table.version() % FOLD_EVERY == 0:
-        with suppress(ConcurrentWriteError):
-            table.fold_small_appends(SMALL_PART_BYTES)
-
-
-def live_table(warehouse: Warehouse, name: str) -> Table:
+def live_table(warehouse: Warehouse, name: str, partition_by: str | None = None) -> Table:
     """The table that the stream of that name maintains."""
-    return warehouse.table("live", name)
+    return warehouse.table("live", name, partition_by)
 
 
-def upsert_stream(stream: DataFrame, warehouse: Warehouse, name: str, rule: MergeRule) -> DataStreamWriter:
+def upsert_stream(stream: DataFrame, warehouse: Warehouse, name: str, rule: MergeRule, key: str) -> DataStreamWriter:
     """Keep the row that ``rule`` prefers for each key, in whatever order rows arrive.
 
-    A batch is reduced and written without reading the table, so it costs the same however large that
-    has grown. No watermark is needed, and so no row is too late.
+    The table is partitioned by ranges of the column ``key``, and a batch reads and rewrites only the ranges that it
+    mentions. No watermark is needed, and so no row is too late.
     """
-    table = live_table(warehouse, name)
+    table = live_table(warehouse, name, by_key_range(key))
     return each_batch(stream, warehouse, name, lambda batch, marks: table.upsert(rule.survivors(batch), rule, marks))
 
 

@@ -36,4 +36,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """A warehouse that partitions even tiny tables, as it would partition large ones."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), split_bytes=0)

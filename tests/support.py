@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from posixpath import dirname
 
 import duckdb
 import pytest
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner import Contract, Models
 from almoner.entities import ENTITIES, Entity, ddl
 from almoner.operators.frames import small_frame
-from almoner.storage.table import Table
+from almoner.storage.manifests import CommitLog
 
 CONTRACT = Contract.load()
 NOW = datetime(2026, 10, 1)
@@ -126,17 +127,17 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def stopping_at_commit_of(table_suffix: str, after: bool = False) -> Iterator[None]:
     """Expect the enclosed job to die just before, or after, it commits to a table whose path ends as given."""
-    commit = Table._commit
+    commit = CommitLog.commit
 
-    def dying(table: Table, *arguments: object) -> None:
-        is_fatal = table.path.endswith(table_suffix)
+    def dying(log: CommitLog, successors: Mapping) -> None:
+        is_fatal = any(f"{dirname(log.folder.path)}/{name}".endswith(table_suffix) for name in successors)
         if after or not is_fatal:
-            commit(table, *arguments)
+            commit(log, successors)
         if is_fatal:
             raise OSError("simulated stop")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(Table, "_commit", dying)
+        patch.setattr(CommitLog, "commit", dying)
         yield
 
 

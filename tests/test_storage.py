@@ -5,11 +5,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from almoner import Warehouse
 from almoner.operators.frames import small_frame
 from almoner.operators.upserts import MergeRule
+from almoner.storage.changes import changes_since
 from almoner.storage.manifests import ConcurrentWriteError
+from almoner.storage.partitions import by_key_range
 from almoner.storage.scratch import Scratch, shared_folder
-from almoner.storage.table import Table
+from almoner.storage.table import commit
 from tests.support import bag, stopping_at_commit_of
 
 SCHEMA = "key string, n int"
@@ -95,23 +98,63 @@ def test_an_append_may_add_a_column_but_not_retype_one(table, rows):
     ("rule", "a", "null"),
     [(MergeRule(["key"]), 2, 4), (MergeRule(["key"], ["n"]), 3, 5), (MergeRule(["key"], ["n"], True), 1, 4)],
 )
-def test_upserts_keep_the_row_that_the_rule_prefers(table, rows, rule, a, null):
-    for batch in ([("a", 3), (None, 5), ("untouched", 0)], [("a", 1), (None, 4)], [("a", 2), ("new", 9)]):
+def test_upserts_keep_the_row_that_the_rule_prefers(warehouse, rows, rule, a, null):
+    for table in (warehouse.table("zone", "whole"), warehouse.table("zone", "split", partition_by="key")):
+        for batch in ([("a", 3), (None, 5), ("untouched", 0)], [("a", 1), (None, 4)], [], [("a", 2), ("new", 9)]):
+            table.upsert(rows(*batch), rule)
+        assert bag(table.read()) == bag([("a", a), (None, null), ("untouched", 0), ("new", 9)])
+
+
+def test_forty_small_batches_neither_read_nor_rewrite_the_other_partitions(warehouse, rows):
+    table, rule = warehouse.table("zone", "things", by_key_range("key")), MergeRule(["key"])
+    old = [(f"P-{million}000000", 0) for million in range(1, 6)]
+    for batch in (old[:4], old[4:]):
         table.upsert(rows(*batch), rule)
-    expected = bag([("a", a), (None, null), ("untouched", 0), ("new", 9)])
-    assert bag(table.read()) == expected
-    assert bag(table.read(rows(("a", 0), (None, 0)).select("key"))) == bag([("a", a), (None, null)])
-    table.compact()
-    assert bag(table.read()) == expected
+    settled = {local(file): local(file).read_bytes() for file in table.read().inputFiles()}
+    # Made unreadable for the test, so that any job which opens one of these files fails.
+    for file in settled:
+        file.write_bytes(b"not Parquet")
+
+    for n in range(40):
+        table.upsert(rows((f"P-9{n % 30:06d}", n)), rule, {"batch": str(n)})
+
+    for file, content in settled.items():
+        file.write_bytes(content)
+    assert settled.keys() < set(map(local, table.read().inputFiles())) and len(table.manifest().parts) == 6
+    assert bag(table.read()) == bag([*old, *((f"P-9{n % 30:06d}", n) for n in range(10, 40))])
+
+
+def test_a_small_table_stays_in_one_part(spark, rows, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("zone", "things", partition_by="key")
+    for key in "abc":
+        table.upsert(rows((key, 1)), MergeRule(["key"]))
+    assert list(table.manifest().parts.values()) == [None]
 
 
-def test_upserts_are_folded_in_before_too_many_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr("almoner.storage.table.MAX_PENDING_UPSERTS", 2)
-    for n in range(5):
-        table.upsert(rows(("a", n), (str(n), n)), MergeRule(["key"]), {"batch": str(n)})
-        assert len(table.manifest().parts) <= 3
-    assert bag(table.read()) == bag([("a", 4), *[(str(n), n) for n in range(5)]])
-    assert table.marks() == {"batch": "4"}
+def test_tables_that_share_a_log_change_together_or_not_at_all(warehouse, table, rows):
+    left, right = (warehouse.table("zone", name, log="pair") for name in ("left", "right"))
+    commit([left.replacement(rows(("old", 1))), right.replacement(rows(("old", 2)))])
+    overtaken = [left.replacement(rows(("new", 1))), right.replacement(rows(("new", 2)))]
+    right.append(rows(("rival", 3)))
+    with pytest.raises(ConcurrentWriteError):
+        commit(overtaken)
+    with pytest.raises(ValueError, match="share a commit log"):
+        commit([overtaken[0], table.replacement(rows())])
+    assert bag(warehouse.tables()["zone", "left"].read()) == bag([("old", 1)])
+
+
+def test_changes_are_the_rows_that_commits_added_or_removed_until_those_expire(spark, warehouse, table, rows):
+    for batch in ([("a", 1), ("b", 2)], [("c", 3)], [("d", None)]):
+        table.append(rows(*batch))
+    appended = changes_since(table, 1, Scratch(spark))
+    assert (bag(appended.touched), appended.has_removals) == (bag([("c", 3), ("d", None)]), False)
+    table.compact()
+    table.delete_where(F.col("n") == 1)
+    assert bag(changes_since(table, 2, Scratch(spark)).touched) == bag([("a", 1), ("d", None)])
+
+    assert len(Warehouse(spark, warehouse.root).expire()) == len(table.retired_parts()) == 4
+    assert warehouse.expire() == table.retired_parts() == []
+    assert changes_since(table, 2, Scratch(spark)).touched is None and table.read().count() == 3
 
 
 def test_deleting_an_upserted_row_does_not_bring_back_the_one_it_superseded(table, rows):
@@ -138,17 +181,18 @@ def test_a_delete_rewrites_only_the_parts_it_hits_and_never_adopted_files(spark,
     assert bag(spark.read.parquet(original)) == bag([("a", 1), ("b", None)])
 
 
-def test_a_delete_leaves_the_other_files_of_a_part_in_place(spark, rows, tmp_path):
-    table = Table(spark, str(tmp_path / "café 100%"))
-    table.append(rows(*[(str(n), n) for n in range(9)]).repartitionByRange(3, "n"))
-    before = set(table.read().inputFiles())
-
-    for doomed in (0, 8):
-        table.delete_where(F.col("n") == doomed)
+def test_a_delete_replaces_only_the_partitions_that_it_hits(spark, rows, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "café 100%"), split_bytes=0).table("zone", "things", "n div 3")
+    table.append(rows(*[(str(n), n) for n in range(9)]))
+    table.delete_where(F.col("n") == 0)
+    before = table.manifest().parts
+    table.delete_where(F.col("n") == 8)
 
     assert bag(table.read().select("n")) == bag(zip(range(1, 8)))
-    assert len(before & set(table.read().inputFiles())) == 1
-    assert bag(spark.read.parquet(*table.retired_parts()).select("n")) == bag(zip([0, 1, 2, 6, 7, 8]))
+    assert sorted(before[path] for path in before.keys() & table.manifest().parts.keys()) == ["0", "1"]
+    assert bag(spark.read.parquet(*table.retired_parts()).select("n")) == bag(zip([*range(9), 6, 7, 8]))
+    table.delete_where(F.lit(True))
+    assert table.read().isEmpty()
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
