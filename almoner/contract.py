@@ -20,6 +20,7 @@ class Contract:
     """Business values of the rules. ``contract.toml`` holds the defaults and explains each entry."""
 
     permit_codes: Sequence[str]
+    only_valid_permits_overlap: bool
     payment_types: Sequence[str]
     migrant_types: Sequence[str]
     allowance_type: str
@@ -42,6 +43,7 @@ class Contract:
     retention_years: int
     erasure_deadline_days: int
     activity_start: date
+    month_names: Sequence[str]
     minimum_rows: Mapping[str, int]
     warn_after_hours: int
     error_after_hours: int
@@ -53,6 +55,7 @@ class Contract:
             "premium_ages must be [youngest, oldest]": (
                 len(self.premium_ages) != 2 or self.premium_ages[0] > self.premium_ages[1]
             ),
+            "month_names must list twelve months": len(self.month_names) != 12,
             "warn_after_hours exceeds error_after_hours": self.warn_after_hours > self.error_after_hours,
             "tolerated_loss must lie between 0 and 1": not 0 <= self.tolerated_loss <= 1,
         }

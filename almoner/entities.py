@@ -14,6 +14,9 @@ PROVENANCE = {"_ingested_at": "timestamp_ntz", "_source_system": "string", "_bat
 # Of two deliveries of one source row, the greater in these columns is the newer.
 DELIVERY_ORDER = ("_ingested_at", "_batch_id")
 
+# An optional column of bronze rows that ranks deliveries of one moment before their batch ids do.
+TIE_BREAK = "_tie_break"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark schema string."""

@@ -48,6 +48,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
+def select_list(projection: DataFrame) -> list[str]:
+    """The columns of a DataFrame's last ``select``, as Spark itself spells them in SQL."""
+    columns = projection._jdf.queryExecution().analyzed().projectList()
+    return [columns.apply(place).sql() for place in range(columns.size())]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Blocks of a lost executor are recomputed."""

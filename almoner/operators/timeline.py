@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from almoner.operators.frames import union_all
 from almoner.operators.periods import least_claims
 from almoner.operators.salting import SALTS, Salting
+from almoner.storage.scratch import Scratch
 
 BUCKET_DAYS = 366
 
@@ -99,18 +100,34 @@ class Spread:
 
 def lookup_at(events: DataFrame, key: str, day: str, lookups: Mapping[str, Lookup], spread: Spread) -> DataFrame:
     """Add to each event one column per entry of ``lookups``: the value that holds on its day, or null."""
-    today = F.coalesce(F.unix_date(day), F.lit(_DAWN))
-    buckets = F.explode(F.sequence(spread.bucket("_key", F.col("_since")), spread.bucket("_key", F.col("_until"))))
-    timeline = spread.salting.repeat(_timeline(key, lookups), "_key").withColumn("_bucket", buckets).alias("timeline")
-    placed = spread.salting.salt(events, key).withColumn("_bucket", spread.bucket(key, today)).alias("events")
-    matches = [
-        _slot("events", key) == _slot("timeline", "_key"),
-        F.col(key) == F.col("_key"),
-        today.between(F.col("_since"), F.col("_until")),
-    ]
-    values = [F.when(today <= F.col(f"_{name}.until"), F.col(f"_{name}.value")).alias(name) for name in lookups]
-    # Spark sizes the timeline by its compressed sources, and would broadcast one that is far too large.
-    return placed.join(timeline.hint("merge"), matches, "left").select("events.*", *values).drop("_salt", "_bucket")
+    return Timeline.of(key, lookups, Scratch(events.sparkSession)).at(events, key, day, spread)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The merged lookups, written down: any number of joins can use them, and Spark plans each by their real size."""
+
+    rows: DataFrame
+    names: Sequence[str]
+
+    @classmethod
+    def of(cls, key: str, lookups: Mapping[str, Lookup], scratch: Scratch) -> Timeline:
+        """Merge and store the lookups."""
+        return cls(scratch.materialise(merge_lookups(key, lookups)), list(lookups))
+
+    def at(self, events: DataFrame, key: str, day: str, spread: Spread) -> DataFrame:
+        """Add to each event the value of every lookup on its day, or null."""
+        today = F.coalesce(F.unix_date(day), F.lit(_DAWN))
+        buckets = F.explode(F.sequence(spread.bucket("_key", F.col("_since")), spread.bucket("_key", F.col("_until"))))
+        timeline = spread.salting.repeat(self.rows, "_key").withColumn("_bucket", buckets).alias("timeline")
+        placed = spread.salting.salt(events, key).withColumn("_bucket", spread.bucket(key, today)).alias("events")
+        matches = [
+            _slot("events", key) == _slot("timeline", "_key"),
+            F.col(key) == F.col("_key"),
+            today.between(F.col("_since"), F.col("_until")),
+        ]
+        values = [F.when(today <= F.col(f"_{name}.until"), F.col(f"_{name}.value")).alias(name) for name in self.names]
+        return placed.join(timeline, matches, "left").select("events.*", *values).drop("_salt", "_bucket")
 
 
 def _slot(side: str, key: str) -> Column:
@@ -123,7 +140,7 @@ def _spans(rows: DataFrame, key: str, since: Column, until: Column, *carried: Co
     return spans.where("_key IS NOT NULL AND since <= until")
 
 
-def _timeline(key: str, lookups: Mapping[str, Lookup]) -> DataFrame:
+def merge_lookups(key: str, lookups: Mapping[str, Lookup]) -> DataFrame:
     """One row per key and day on which a stretch begins, with the farthest-reaching stretch of each lookup."""
     stretches = union_all(
         lookup.stretches(key).selectExpr("_key", "since AS _since", f"struct(until, value) AS _{name}")

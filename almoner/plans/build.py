@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -21,7 +21,7 @@ from almoner.plans.models import (
     REGISTERS,
     Models,
 )
-from almoner.plans.publish import stage_model
+from almoner.plans.publish import model_table, stage_model
 from almoner.quality.checks import Check
 from almoner.quality.gate import Result, run_checks
 from almoner.runs import Mode, Run
@@ -41,6 +41,7 @@ class Build:
     selected: Collection[str]
     built: list[str] = field(default_factory=list)
     results: list[Result] = field(default_factory=list)
+    measured: object = None
 
     def broken_rules(self, table: str) -> list[str]:
         """The blocking rules that a model or bronze table broke, in ascending order."""
@@ -58,16 +59,23 @@ class Build:
 
 
 def build(
-    models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check] = (), only: Collection[str] = tuple(MODELS)
+    models: Models,
+    warehouse: Warehouse,
+    run: Run,
+    checks: Sequence[Check] = (),
+    only: Collection[str] = tuple(MODELS),
+    measure: Callable[[Models], object] = lambda _published: None,
 ) -> Build:
     """Publish the models in ``only``, run the ``checks`` on them and their sources, and log the run.
 
     In warning mode nothing stops, so tests run while later stages are built. In strict mode each stage is
     tested before the next begins, and a model with an unsound input is skipped and keeps its old table.
+    ``measure`` is given the built models while the written copies of the views still exist.
     """
     outcome, testing = Build(run.mode, only), []
     models = models.published_in(warehouse, [name for name in MODELS if name not in only])
     with Scratch(models.spark) as scratch, background(models.spark) as start:
+        models = models.using({}, scratch)
 
         def test(tables: Collection[str]) -> None:
             due = [check for check in checks if check.table in tables]
@@ -83,6 +91,7 @@ def build(
             models = models.using(dict(zip(ready, in_parallel(models.spark, writes), strict=True)))
             outcome.built += ready
             test(ready)
+        outcome.measured = measure(models)
         outcome.results += [result for pending in testing for result in pending.result()]
 
     record_run(models, warehouse, run, outcome.results, model_nodes(only, outcome.built))
@@ -91,9 +100,9 @@ def build(
 
 def _publish(models: Models, name: str, warehouse: Warehouse, scratch: Scratch | None) -> DataFrame:
     """Publish a model and return its rows. Given ``scratch``, a view is written there for its many readers."""
-    if not MODELS[name].is_view:
+    if not MODELS[name].view:
         staged = stage_model(models, name, warehouse)
-        warehouse.table(MODELS[name].zone, name).replace(staged)
+        model_table(warehouse, name).replace(staged)
         return staged.rows
     models[name].createOrReplaceTempView(name)
     rows = models[name].drop(*models.contract.personal_columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,9 @@ from almoner.functions.keys import surrogate_key
 from almoner.functions.money import daily_cost, in_cents, in_francs, total
 from almoner.functions.values import in_domain, known_true
 from almoner.operators.daily import days_between
-from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, Spread, latest_first, lookup_at
+from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, Spread, Timeline, latest_first
 from almoner.plans.silver import END, START
+from almoner.storage.scratch import Scratch
 
 # The columns that readers of the fact table can rely on. A build that would change them is refused.
 FACT_COLUMNS = {
@@ -58,20 +60,28 @@ def latest_membership(memberships: DataFrame, until: Column) -> BestPeriod:
     return BestPeriod(memberships, F.struct(HOUSEHOLD_NO), F.col(START), until, precedence)
 
 
-def judge(
-    payments: DataFrame,
+@dataclass(frozen=True)
+class Standing:
+    """What some registers say about each person on each day, and the ``verdicts`` on a payment that follow."""
+
+    timeline: Timeline
+    verdicts: Mapping[str, Column]
+
+    def judge(self, payments: DataFrame, spread: Spread) -> DataFrame:
+        """Add the verdicts. However many registers there are, the payments are joined once and keep their number."""
+        known = self.timeline.at(payments, PERSON_NO, "date_prestation", spread)
+        return known.withColumns(dict(self.verdicts)).drop(*self.timeline.names)
+
+
+def standing(
     contract: Contract,
     as_of: date,
-    spread: Spread,
+    scratch: Scratch,
     persons: DataFrame | None = None,
     memberships: DataFrame | None = None,
     permits: DataFrame | None = None,
-) -> DataFrame:
-    """Add what one or more silver registers say about each payee on the day of payment.
-
-    Only the columns that those registers can answer are added. However many there are, the payments
-    are joined once and keep their number.
-    """
+) -> Standing:
+    """Merge one or more silver registers. Only the verdicts that those registers can answer are offered."""
     lookups, verdicts = {}, {}
     if persons is not None:
         lookups["person"] = Always(persons, _milestones(contract, as_of))
@@ -86,8 +96,7 @@ def judge(
         verdicts["is_migrant_sans_permis"] = lacks_permit(contract, verdicts["has_permit"])
     if memberships is not None and permits is not None:
         verdicts["is_conforme_couverture"] = F.col("membership").isNotNull() | verdicts["has_permit"]
-    standing = lookup_at(payments, PERSON_NO, "date_prestation", lookups, spread)
-    return standing.withColumns(verdicts).drop(*lookups)
+    return Standing(Timeline.of(PERSON_NO, lookups, scratch), verdicts)
 
 
 def _milestones(contract: Contract, as_of: date) -> Column:
@@ -122,10 +131,14 @@ def cost_per_day() -> Column:
     return daily_cost(F.col("montant_prestation"), F.col("date_debut_prestation"), F.col("date_fin_prestation"))
 
 
-def facts(judged: DataFrame) -> DataFrame:
+def fact_key() -> Column:
+    """``pk_prestation``: the key of a payment's fact, which changes with its payee."""
+    return surrogate_key("id", PERSON_NO).alias("pk_prestation")
+
+
+def facts(judged: DataFrame, key: Column) -> DataFrame:
     """The fact table, from payments judged against all three registers."""
-    derived = {"pk_prestation": surrogate_key("id", PERSON_NO), "montant_par_jour": cost_per_day()}
-    return judged.withColumns(derived).select(*FACT_COLUMNS)
+    return judged.withColumns({"pk_prestation": key, "montant_par_jour": cost_per_day()}).select(*FACT_COLUMNS)
 
 
 def pivot_payee_months(payments: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -139,11 +152,27 @@ def pivot_payee_months(payments: DataFrame, columns: Mapping[str, str]) -> DataF
     )
 
 
+def payee_tallies(payments: DataFrame, contract: Contract) -> DataFrame:
+    """Each payment as a tally of its payee and month, which can be added up in any number of steps."""
+    return payments.select(
+        PERSON_NO,
+        payment_month(),
+        F.lit(1).alias("nb_versements"),
+        (F.col("type_prestation") == contract.allowance_type).cast("int").alias("nb_forfaits"),
+        in_cents(F.col("montant_prestation")).alias("cents"),
+    )
+
+
 def type_columns(contract: Contract) -> dict[str, str]:
     """The columns of the monthly table that the contract's types give it, each with its type."""
     return {f"mnt_{kind.lower()}": kind for kind in contract.payment_types}
 
 
+def is_over_monthly_cap(contract: Contract) -> Column:
+    """The flag of a payee's month whose ``total_mensuel`` exceeds the cap."""
+    return (F.col("total_mensuel") > contract.monthly_cap).alias("is_plafond_mensuel_depasse")
+
+
 def monthly_payments(payments: DataFrame, contract: Contract) -> DataFrame:
     """Totals per payee and month, flagged above the cap, with a column for each type of the contract.
 
@@ -156,7 +185,7 @@ def monthly_payments(payments: DataFrame, contract: Contract) -> DataFrame:
         "mois",
         "total_mensuel",
         "nb_versements",
-        (F.col("total_mensuel") > contract.monthly_cap).alias("is_plafond_mensuel_depasse"),
+        is_over_monthly_cap(contract),
         *[F.when(is_attributed, F.col(name)).alias(name) for name in by_type],
     )
 
@@ -181,14 +210,14 @@ def monthly_rent(judged: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One row per day, so that charts show the days on which nothing happened. Month names are English."""
+def calendar(spark: SparkSession, first: date, last: date, month_names: Sequence[str]) -> DataFrame:
+    """One row per day, so that charts show the days on which nothing happened."""
     return days_between(spark, first, last).select(
         F.col("day").alias("date_jour"),
         F.year("day").alias("annee"),
         F.quarter("day").alias("trimestre"),
         F.month("day").alias("mois"),
-        F.date_format("day", "MMMM").alias("nom_mois"),
+        F.element_at(F.lit(list(month_names)), F.month("day")).alias("nom_mois"),
         (F.weekday("day") + 1).alias("jour_semaine_iso"),
         is_weekend("day").alias("is_weekend"),
         month_of("day").alias("premier_jour_mois"),

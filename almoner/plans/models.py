@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.contract import Contract
-from almoner.entities import HOUSEHOLD_NO, MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO
+from almoner.entities import ENTITIES, HOUSEHOLD_NO, MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO, Entity
 from almoner.operators.salting import Salting
 from almoner.operators.timeline import Spread
 from almoner.plans import gold, silver
+from almoner.session import in_parallel
+from almoner.storage.partitions import by_month
+from almoner.storage.scratch import Scratch
 from almoner.storage.warehouse import Warehouse
 
 PERSONS = "stg_individu"
@@ -27,6 +29,12 @@ MONTHLY_RENT = "agg_loyers_dossier_mensuel"
 CALENDAR = "dim_calendrier"
 
 REGISTERS = (PERSONS, MEMBERSHIPS, PERMITS)
+GOLD = (FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT, CALENDAR)
+
+# Not a model, but the name under which tallies that several rules share can be supplied.
+TALLIES = "payee_tallies"
+
+_SPREAD = "payee spread"
 
 
 class Models:
@@ -52,6 +60,8 @@ class Models:
         self.role = role or contract.default_role
         self._stored = dict(stored or {})
         self._frames = dict(self._stored)
+        self._scratch: Scratch | None = None
+        self._prepared: dict = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -63,32 +73,55 @@ class Models:
         """The first and last day of the calendar."""
         return self.contract.activity_start, self.as_of
 
-    @cached_property
+    @property
     def payee_spread(self) -> Spread:
         """How to join the payments by payee. Collective accounts, which hold many of them, are found in bronze."""
-        return Spread(self.calendar_span, Salting.of_hot_keys(self[PAYMENT.name], PERSON_NO, spread_by="id"))
-
-    def using(self, stored: Mapping[str, DataFrame]) -> Models:
-        """The same models, with some read from ``stored``. Bronze stays as it was when first read."""
-        read = {name: rows for name, rows in self._frames.items() if name not in MODELS}
-        return Models(self.spark, self.bronze, self.contract, self.as_of, self.role, read | self._stored | stored)
+        if _SPREAD not in self._prepared:
+            hot_payees = Salting.of_hot_keys(self[PAYMENT.name], PERSON_NO, spread_by="id")
+            self._prepared[_SPREAD] = Spread(self.calendar_span, hot_payees)
+        return self._prepared[_SPREAD]
+
+    def standing(self, *registers: str) -> gold.Standing:
+        """Those of ``REGISTERS`` that the caller needs, merged and stored on first use."""
+        if (key := frozenset(registers)) not in self._prepared:
+            given = [self[name] if name in key else None for name in REGISTERS]
+            self._prepared[key] = gold.standing(self.contract, self.as_of, self._scratch or Scratch(self.spark), *given)
+        return self._prepared[key]
+
+    def using(self, stored: Mapping[str, DataFrame], scratch: Scratch | None = None) -> Models:
+        """The same models, with some read from ``stored``. Bronze stays as it was when first read.
+
+        Hot payees and merged registers are shared with the copy unless their inputs are replaced, or unless it is
+        to keep them in a ``scratch`` of its own.
+        """
+        read = {name: rows for name, rows in self._frames.copy().items() if name not in MODELS}
+        copy = Models(self.spark, self.bronze, self.contract, self.as_of, self.role, read | self._stored | stored)
+        copy._scratch = scratch or self._scratch
+        if not scratch and not stored.keys() & {*ENTITIES, *REGISTERS}:
+            copy._prepared = self._prepared
+        return copy
 
     def published_in(self, warehouse: Warehouse, names: Iterable[str] | None = None) -> Models:
         """The same models, with all or some of them read from the warehouse if it holds a table for them."""
-        tables = {name: warehouse.table(MODELS[name].zone, name) for name in (MODELS if names is None else names)}
-        return self.using({name: table.read() for name, table in tables.items() if table.exists()})
+        coverage = warehouse.table("silver", COVERAGE)
+        tables = warehouse.gold() | ({COVERAGE: coverage.read()} if coverage.exists() else {})
+        return self.using({name: tables[name] for name in (MODELS if names is None else names) if name in tables})
 
     def judge(self, payments: DataFrame, *registers: str) -> DataFrame:
         """Judge some payments against those of ``REGISTERS`` that the caller needs."""
         if not registers:
             return payments
-        given = [self[name] if name in registers else None for name in REGISTERS]
-        return gold.judge(payments, self.contract, self.as_of, self.payee_spread, *given)
+        standing, spread = in_parallel(self.spark, [lambda: self.standing(*registers), lambda: self.payee_spread])
+        return standing.judge(payments, spread)
 
     def facts_from(self, *registers: str) -> DataFrame:
         """The cheapest source of the fact columns that depend on no other registers than these."""
         return self[FACTS] if FACTS in self._stored else self.judge(self[PAYMENTS], *registers)
 
+    def payee_tallies(self) -> DataFrame:
+        """The payments as ``gold.payee_tallies``, already added up if those were supplied."""
+        return self[TALLIES] if TALLIES in self._stored else gold.payee_tallies(self.facts_from(), self.contract)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -98,39 +131,20 @@ class Model:
     inputs: tuple[str, ...]
     key: tuple[str, ...]
     define: Callable[[Models], DataFrame]
-    is_view: bool = False
+    view: Callable[[Models], silver.View] | None = None
+    partition_by: str | None = None
+
+
+def _view(source: Entity, view: Callable[[Models], silver.View]) -> Model:
+    return Model("silver", (source.name,), ("sk_id",), lambda models: view(models).over(models[source.name]), view)
 
 
 # Every model comes after its inputs.
 MODELS = {
-    PERSONS: Model(
-        zone="silver",
-        inputs=(PERSON.name,),
-        key=("sk_id",),
-        define=lambda m: silver.persons(m[PERSON.name], m.contract, m.as_of, m.role),
-        is_view=True,
-    ),
-    MEMBERSHIPS: Model(
-        zone="silver",
-        inputs=(MEMBERSHIP.name,),
-        key=("sk_id",),
-        define=lambda m: silver.memberships(m[MEMBERSHIP.name], m.as_of),
-        is_view=True,
-    ),
-    PERMITS: Model(
-        zone="silver",
-        inputs=(PERMIT.name,),
-        key=("sk_id",),
-        define=lambda m: silver.permits(m[PERMIT.name], m.contract, m.as_of),
-        is_view=True,
-    ),
-    PAYMENTS: Model(
-        zone="silver",
-        inputs=(PAYMENT.name,),
-        key=("sk_id",),
-        define=lambda m: silver.payments(m[PAYMENT.name], m.contract),
-        is_view=True,
-    ),
+    PERSONS: _view(PERSON, lambda m: silver.persons(m.contract, m.as_of, m.role)),
+    MEMBERSHIPS: _view(MEMBERSHIP, lambda m: silver.memberships(m.as_of)),
+    PERMITS: _view(PERMIT, lambda m: silver.permits(m.contract, m.as_of)),
+    PAYMENTS: _view(PAYMENT, lambda m: silver.payments(m.contract)),
     COVERAGE: Model(
         zone="silver",
         inputs=(MEMBERSHIPS, PERMITS),
@@ -141,25 +155,28 @@ MODELS = {
         zone="gold",
         inputs=(*REGISTERS, PAYMENTS, COVERAGE),
         key=("pk_prestation",),
-        define=lambda m: gold.facts(m.judge(m[PAYMENTS], *REGISTERS)),
+        define=lambda m: gold.facts(m.judge(m[PAYMENTS], *REGISTERS), gold.fact_key()),
+        partition_by=by_month("date_prestation"),
     ),
     MONTHLY_PAYMENTS: Model(
         zone="gold",
         inputs=(FACTS,),
         key=(PERSON_NO, "mois"),
         define=lambda m: gold.monthly_payments(m.facts_from(), m.contract),
+        partition_by="mois",
     ),
     MONTHLY_RENT: Model(
         zone="gold",
         inputs=(FACTS,),
         key=(HOUSEHOLD_NO, "mois"),
         define=lambda m: gold.monthly_rent(m.facts_from(MEMBERSHIPS), m.contract),
+        partition_by="mois",
     ),
     CALENDAR: Model(
         zone="gold",
         inputs=(),
         key=("date_jour",),
-        define=lambda m: gold.calendar(m.spark, *m.calendar_span),
+        define=lambda m: gold.calendar(m.spark, *m.calendar_span, m.contract.month_names),
     ),
 }
 

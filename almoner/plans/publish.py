@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.contract import Contract, ContractError
 from almoner.plans.gold import FACT_COLUMNS
-from almoner.plans.models import FACTS, MODELS, Models
-from almoner.storage.table import Staged
+from almoner.plans.models import FACTS, GOLD, MODELS, Models
+from almoner.session import in_parallel
+from almoner.storage.table import Staged, Table
 from almoner.storage.warehouse import Warehouse
 
 
@@ -42,6 +44,11 @@ def require_key(name: str, rows: DataFrame) -> None:
         raise ContractError(f"{name} has {faults} repeated or null values of {', '.join(key)}")
 
 
+def model_table(warehouse: Warehouse, name: str) -> Table:
+    """The table in which a model is published."""
+    return warehouse.table(MODELS[name].zone, name, MODELS[name].partition_by)
+
+
 def stage_model(models: Models, name: str, warehouse: Warehouse) -> Staged:
     """Check a model's columns, then write it beside its published table."""
     rows, zone = models[name], MODELS[name].zone
@@ -49,7 +56,14 @@ def stage_model(models: Models, name: str, warehouse: Warehouse) -> Staged:
         require_columns(name, rows, FACT_COLUMNS)
     if zone == "gold":
         require_no_personal_columns(name, rows, models.contract)
-    return warehouse.table(zone, name).stage(rows)
+    return model_table(warehouse, name).stage(rows)
+
+
+def stage_gold(models: Models, warehouse: Warehouse) -> dict[str, Staged]:
+    """Write all gold tables beside the published ones, the aggregates from the written facts."""
+    facts, others = stage_model(models, FACTS, warehouse), [name for name in GOLD if name != FACTS]
+    writes = [partial(stage_model, models.using({FACTS: facts.rows}), name, warehouse) for name in others]
+    return {FACTS: facts, **dict(zip(others, in_parallel(models.spark, writes), strict=True))}
 
 
 def publish_table(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
@@ -60,7 +74,7 @@ def publish_table(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
     except ContractError:
         staged.discard()
         raise
-    warehouse.table(MODELS[name].zone, name).replace(staged)
+    model_table(warehouse, name).replace(staged)
     return staged.rows
 
 

@@ -4,18 +4,31 @@ being wrong; wrong values are flagged, so that they can be counted and corrected
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.contract import Contract
-from almoner.entities import HOUSEHOLD_NO, MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO, PROVENANCE, Entity
+from almoner.entities import (
+    HOUSEHOLD_NO,
+    MEMBERSHIP,
+    PAYMENT,
+    PERMIT,
+    PERSON,
+    PERSON_NO,
+    PROVENANCE,
+    TIE_BREAK,
+    Entity,
+    ddl,
+)
 from almoner.functions.dates import close_open_end, completed_years, is_active
 from almoner.functions.keys import surrogate_key
 from almoner.functions.values import biography_fault, in_domain, lookup, matches_format, over_cap
 from almoner.operators.dedup import latest_by_key
+from almoner.operators.frames import select_list, small_frame
 
 # The bounds of a membership, permit or coverage period once its open end has been closed.
 START, END = "date_debut", "date_fin_normalisee"
@@ -23,16 +36,36 @@ START, END = "date_debut", "date_fin_normalisee"
 
 def current_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The latest delivery of each business key, taken whole."""
-    return latest_by_key(bronze, entity.business_key, entity.version_order)
+    *leading, last = entity.version_order
+    tie_break = [TIE_BREAK] if TIE_BREAK in bronze.columns else []
+    return latest_by_key(bronze, entity.business_key, [*leading, *tie_break, last])
 
 
-def _standardise(bronze: DataFrame, entity: Entity, derived: Mapping[str, Column]) -> DataFrame:
-    return current_rows(bronze, entity).select(
-        surrogate_key(*entity.business_key).alias("sk_id"),
-        *entity.columns,
-        *[value.alias(name) for name, value in derived.items()],
-        *PROVENANCE,
-    )
+@dataclass(frozen=True)
+class View:
+    """A silver view: some ``columns`` over the current rows of an entity, as a DataFrame or as SQL."""
+
+    entity: Entity
+    columns: Mapping[str, Column]
+
+    @classmethod
+    def standard(cls, entity: Entity, derived: Mapping[str, Column], without: Collection[str] = ()) -> View:
+        """A stable key, the source columns, the ``derived`` ones, and provenance."""
+        source = {name: F.col(name) for name in entity.columns if name not in without}
+        provenance = {name: F.col(name) for name in PROVENANCE}
+        return cls(entity, {"sk_id": surrogate_key(*entity.business_key), **source, **derived, **provenance})
+
+    def over(self, bronze: DataFrame) -> DataFrame:
+        """The view of some bronze rows."""
+        return current_rows(bronze, self.entity).select(*[value.alias(name) for name, value in self.columns.items()])
+
+    def sql(self, spark: SparkSession, bronze_table: str) -> str:
+        """The same view of a catalog table, in the text form that a catalog needs to keep it."""
+        values = select_list(self.over(small_frame(spark, [], ddl(self.entity.bronze_columns))))
+        key, order = ", ".join(self.entity.business_key), self.entity.version_order
+        latest_first = ", ".join(f"{name} DESC NULLS FIRST" for name in order)
+        place = f"row_number() OVER (PARTITION BY {key} ORDER BY {latest_first})"
+        return f"SELECT {', '.join(values)} FROM (SELECT *, {place} AS _place FROM {bronze_table}) WHERE _place = 1"
 
 
 def mask_personal_data(rows: DataFrame, contract: Contract, role: str | None) -> DataFrame:
@@ -40,13 +73,16 @@ def mask_personal_data(rows: DataFrame, contract: Contract, role: str | None) ->
 
     The mask is a constant, so the real values are not even read unless something else needs them.
     """
-    if contract.exposes_personal_data(role):
-        return rows
-    return rows.withColumns({name: F.lit(contract.mask) for name in contract.personal_columns if name in rows.columns})
+    return rows.withColumns({name: mask for name, mask in _masks(contract, role).items() if name in rows.columns})
+
+
+def _masks(contract: Contract, role: str | None) -> dict[str, Column]:
+    hidden = () if contract.exposes_personal_data(role) else contract.personal_columns
+    return dict.fromkeys(hidden, F.lit(contract.mask))
 
 
-def persons(bronze: DataFrame, contract: Contract, as_of: date, role: str | None) -> DataFrame:
-    """Current persons as ``role`` may see them. Flags are computed before masking."""
+def persons(contract: Contract, as_of: date, role: str | None) -> View:
+    """Current persons as ``role`` may see them. Flags are computed from the unmasked values."""
     birth, death = F.col("date_naissance"), F.col("date_deces")
     derived = {
         "sexe_normalise": lookup(F.col("sexe"), contract.sex_labels, contract.unknown_sex_label),
@@ -54,22 +90,23 @@ def persons(bronze: DataFrame, contract: Contract, as_of: date, role: str | None
         "is_dates_coherentes": biography_fault(birth, death, contract.earliest_birth, as_of).isNull(),
         "is_navs_valide": matches_format(F.col("navs"), contract.national_id_pattern),
     }
-    return mask_personal_data(_standardise(bronze, PERSON, derived).drop("sexe"), contract, role)
+    clear, masks = View.standard(PERSON, derived, without=["sexe"]), _masks(contract, role)
+    return View(PERSON, {name: masks.get(name, value) for name, value in clear.columns.items()})
 
 
 def _period_columns(as_of: date) -> dict[str, Column]:
     return {END: close_open_end(F.col("date_fin")), "is_actif": is_active(F.col("date_fin"), as_of)}
 
 
-def memberships(bronze: DataFrame, as_of: date) -> DataFrame:
+def memberships(as_of: date) -> View:
     """Current memberships of persons in households."""
-    return _standardise(bronze, MEMBERSHIP, _period_columns(as_of))
+    return View.standard(MEMBERSHIP, _period_columns(as_of))
 
 
-def permits(bronze: DataFrame, contract: Contract, as_of: date) -> DataFrame:
+def permits(contract: Contract, as_of: date) -> View:
     """Current residence permits, valid or not."""
     is_valid = in_domain(F.col("permis"), contract.permit_codes)
-    return _standardise(bronze, PERMIT, {**_period_columns(as_of), "is_permis_valide": is_valid})
+    return View.standard(PERMIT, {**_period_columns(as_of), "is_permis_valide": is_valid})
 
 
 def payment_flags(contract: Contract) -> dict[str, Column]:
@@ -81,9 +118,9 @@ def payment_flags(contract: Contract) -> dict[str, Column]:
     }
 
 
-def payments(bronze: DataFrame, contract: Contract) -> DataFrame:
+def payments(contract: Contract) -> View:
     """Current payments."""
-    return _standardise(bronze, PAYMENT, payment_flags(contract))
+    return View.standard(PAYMENT, payment_flags(contract))
 
 
 def coverage(current_memberships: DataFrame, current_permits: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,16 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.contract import Contract
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON, PERSON_NO
 from almoner.operators.frames import cached, label_matches
-from almoner.operators.joins import with_keys
 from almoner.operators.upserts import MergeRule
+from almoner.plans.gold import Standing
 from almoner.plans.models import REGISTERS, Models
 from almoner.plans.monthly_totals import GROUP, MonthlyTotals
 from almoner.plans.silver import payment_flags
 from almoner.quality.suites import rules
 from almoner.sources.change_feed import usable_rows
 from almoner.storage.manifests import Marks
+from almoner.storage.scratch import Scratch
+from almoner.storage.table import Edit
 from almoner.storage.warehouse import Warehouse
-from almoner.streaming.sink import append_batch, each_batch, live_table
+from almoner.streaming.sink import each_batch, live_table
 
 _PAYMENT_ALERTS, _CAP_ALERTS = "payment_alerts", "monthly_cap"
 _ALERT_COLUMNS = ("msg_partition", "msg_offset", "regle", "id", PERSON_NO, "montant_prestation")
@@ -27,24 +31,40 @@ _ALERT_COLUMNS = ("msg_partition", "msg_offset", "regle", "id", PERSON_NO, "mont
 def watch_payments(messages: DataFrame, warehouse: Warehouse, models: Models) -> DataStreamWriter:
     """Judge every payment change by the rules of the build, and store one alert per rule that it breaks.
 
-    Each batch reads bronze anew and cuts the registers down to its own payees before it sorts out their
-    versions, so that the whole registers are never shuffled for a few payments.
+    The registers are merged into one stored timeline, which is built anew only when their bronze tables have
+    had a commit. Otherwise a batch costs a single join.
     """
     judged_by = rules(models.contract, ["RG_10", "RG_14", "RG_15", "RG_18", "RG_26", "RG_27"])
     broken = {check.rule: check.finds for check in judged_by} | {"RG_23": ~F.col("is_payee_known")}
-    table = live_table(warehouse, _PAYMENT_ALERTS)
+    table, registers = live_table(warehouse, _PAYMENT_ALERTS), _CurrentRegisters(models, warehouse)
 
     def judge(batch: DataFrame, marks: Marks) -> None:
         with cached(batch):
-            payees = batch.select(PERSON_NO).dropna()
-            registers = {e.name: with_keys(models.bronze(e.name), payees) for e in (PERSON, MEMBERSHIP, PERMIT)}
-            judged = models.using({**registers, PAYMENT.name: batch}).judge(batch, *REGISTERS)
-            append_batch(table, label_matches(judged, broken, "regle").select(*_ALERT_COLUMNS), marks)
+            judged = registers.standing().judge(batch, models.using({PAYMENT.name: batch}).payee_spread)
+            table.append(label_matches(judged, broken, "regle").select(*_ALERT_COLUMNS), marks)
 
     changes = usable_rows(messages, PAYMENT).drop("lsn", "changed_at").withColumns(payment_flags(models.contract))
     return each_batch(changes, warehouse, _PAYMENT_ALERTS, judge)
 
 
+class _CurrentRegisters:
+    """The standing of all persons as of the latest commits of the three registers."""
+
+    def __init__(self, models: Models, warehouse: Warehouse) -> None:
+        self._models = models
+        self._tables = [warehouse.table("bronze", entity.name) for entity in (PERSON, MEMBERSHIP, PERMIT)]
+        self._scratch, self._versions = Scratch(models.spark), None
+
+    def standing(self) -> Standing:
+        versions = [table.version() for table in self._tables]
+        if versions != self._versions:
+            self._scratch.close()
+            self._scratch, self._versions = Scratch(self._models.spark), versions
+            reread = {table.name: self._models.bronze(table.name) for table in self._tables}
+            self._models = self._models.using(reread, self._scratch)
+        return self._models.standing(*REGISTERS)
+
+
 def payment_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts that ``watch_payments`` raised."""
     return live_table(warehouse, _PAYMENT_ALERTS).read()
@@ -52,21 +72,18 @@ def payment_alerts(warehouse: Warehouse) -> DataFrame:
 
 def watch_monthly_cap(deliveries: DataFrame, warehouse: Warehouse, contract: Contract) -> DataStreamWriter:
     """Follow a stream of bronze payments; raise an alert above the monthly cap and withdraw it below."""
-    totals, alerts = MonthlyTotals(warehouse, _CAP_ALERTS), live_table(warehouse, _CAP_ALERTS)
-    is_raised, was_raised = F.col("amount") > contract.monthly_cap, F.col("amount_before") > contract.monthly_cap
-
-    def merge(batch: DataFrame, marks: Marks) -> None:
-        def update_alerts(changed: DataFrame) -> None:
-            concerned = changed.where(is_raised | was_raised).select(
-                *GROUP, F.col("amount").alias("total_mensuel"), "nb_versements", is_raised.alias("is_raised")
-            )
-            alerts.upsert(concerned, MergeRule(GROUP), marks)
+    totals, alerts = MonthlyTotals(warehouse, _CAP_ALERTS), live_table(warehouse, _CAP_ALERTS, "mois")
 
-        totals.apply(batch, marks, update_alerts)
+    def update_alerts(touched: DataFrame) -> Edit:
+        figures = touched.select(*GROUP, "total_mensuel", "nb_versements")
+        is_raised = F.col("total_mensuel") > contract.monthly_cap
+        if not alerts.exists():
+            return alerts.replacement(figures.where(is_raised))
+        return alerts.rewrite(figures, lambda standing: MergeRule(GROUP).merge(standing, figures).where(is_raised))
 
-    return each_batch(deliveries, warehouse, _CAP_ALERTS, merge)
+    return each_batch(deliveries, warehouse, _CAP_ALERTS, partial(totals.apply, follower=update_alerts))
 
 
 def cap_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts of ``watch_monthly_cap`` that still stand."""
-    return live_table(warehouse, _CAP_ALERTS).read().where("is_raised").drop("is_raised")
+    return live_table(warehouse, _CAP_ALERTS).read()

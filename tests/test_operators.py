@@ -70,6 +70,14 @@ def test_ranks_and_neighbours_cross_the_slices_of_a_large_group(spark):
     assert found == bag(expected)
 
 
+def test_the_latest_value_is_carried_across_slices_that_have_none(spark):
+    value = F.when(F.col("id").isin(5, 700), F.col("id"))
+    rows = spark.range(900).select((F.col("id") < 800).alias("key"), "id")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), Scratch(spark) as scratch:
+        latest = by_key(OrderedGroups.of(rows, ["key"], ["id"], scratch).with_latest("last", value).rows, "id", "last")
+    assert latest == {n: 5 if 5 <= n < 700 else 700 if 700 <= n < 800 else None for n in range(900)}
+
+
 def test_a_snapshot_closes_vanished_keys_only_on_request(spark):
     first, second, schema = moment("2025-01-01"), moment("2025-02-01"), "id int, code string, note string"
     history = open_versions(small_frame(spark, [(1, None, "a"), (2, "N", "a"), (3, None, "a")], schema), first)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from almoner.entities import ENTITIES, PAYMENT
 from almoner.jobs.context import open_models
+from almoner.jobs.streams import stream_erasure_filter
 from almoner.operators.joins import attach
 from almoner.operators.salting import Salting
 from almoner.operators.timeline import Spread
-from almoner.plans.models import FACTS, MODELS, MONTHLY_PAYMENTS, PAYMENTS, PERSONS
+from almoner.plans.models import FACTS, MODELS, MONTHLY_PAYMENTS, PAYMENTS, PERSONS, REGISTERS
 from almoner.reports import anomalies, audit, population, spending
 from almoner.sources.change_feed import decode_topics
 from almoner.sources.dataset import Dataset
@@ -48,9 +49,20 @@ def test_copies_of_a_payment_are_reduced_before_they_are_shuffled(models):
     assert re.search("WindowGroupLimit.*Partial", below_shuffle)
 
 
-def test_the_fact_table_reads_each_table_once_and_joins_the_payments_once(models):
+def test_the_fact_table_shuffles_the_payments_twice_to_join_them_to_one_stored_timeline(models):
     plan = plan_of(models[FACTS])
-    assert (plan.count("FileScan"), plan.count("Join")) == (4, 1)
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (2, 1, 3)
+    copy = models.using({MONTHLY_PAYMENTS: models[MONTHLY_PAYMENTS]})
+    assert copy.standing(*REGISTERS) is models.standing(*REGISTERS) and copy.payee_spread is models.payee_spread
+
+
+def test_a_small_timeline_is_broadcast(spark, data_root):
+    assert "BroadcastHashJoin" in plan_of(open_models(spark, str(data_root / "sf0.001"))[FACTS])
+
+
+def test_the_proof_that_no_erased_person_got_in_joins_in_a_way_that_can_be_split(spark, models, data_root):
+    plan = plan_of(stream_erasure_filter(spark, str(data_root / "sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning\(coalesce\(numero_individu", plan)) == 2
 
 
 def test_monthly_totals_take_one_shuffle_after_deduplication_and_read_only_what_they_need(models):
@@ -81,11 +93,11 @@ def test_the_payments_of_a_hot_payee_are_joined_in_many_tasks_even_without_adapt
 
 
 def test_the_join_of_a_hot_payee_that_was_not_salted_is_split_at_run_time(spark, models):
-    hot = with_a_hot_payee(models)
-    hot.payee_spread = Spread(hot.calendar_span, Salting("id", hot_hashes=[]))
+    unsalted = Spread(models.calendar_span, Salting("id", hot_hashes=[]))
+    judged = models.standing(*REGISTERS).judge(with_a_hot_payee(models)[PAYMENTS], unsalted)
     with configured(spark, SCALED_DOWN):
-        assert len(hot[FACTS].collect()) == models[PAYMENTS].count()
-        assert "SortMergeJoin(skew=true)" in plan_of(hot[FACTS])
+        assert len(judged.collect()) == models[PAYMENTS].count()
+        assert "SortMergeJoin(skew=true)" in plan_of(judged)
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, models):
