@@ -25,11 +25,19 @@ def open_versions(rows: DataFrame, at: datetime) -> DataFrame:
 
 
 def merge_snapshot(
-    history: DataFrame, state: DataFrame, key: str, tracked: Sequence[str], at: datetime, close_missing: bool = False
+    history: DataFrame,
+    state: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    at: datetime,
+    close_missing: bool = False,
+    rank: str | None = None,
+    only_later: bool = False,
 ) -> DataFrame:
     """The history after a snapshot of ``state``, which has one row per key. Closed versions are not shuffled.
 
-    The version of a key that ``state`` lacks stays open unless ``close_missing`` is set.
+    The version of a key that ``state`` lacks stays open unless ``close_missing`` is set. A version that ``state``
+    confirms takes over its column ``rank``; with ``only_later``, a row that does not exceed that rank is ignored.
     """
     candidates, is_open = open_versions(state, at), F.col("valid_to").isNull()
     version = F.struct(*candidates.columns)
@@ -38,10 +46,12 @@ def merge_snapshot(
     )
     old, new = F.col("old"), F.col("new")
     closed = old.withField("valid_to", instant(at))
+    confirmed = old.withField(rank, new[rank]) if rank else old
     outcome = (
         F.when(old.isNull(), F.array(new))
         .when(new.isNull(), F.array(closed if close_missing else old))
-        .when(same_values("old", "new", tracked), F.array(old))
+        .when(new[rank] <= old[rank] if only_later else F.lit(False), F.array(old))
+        .when(same_values("old", "new", tracked), F.array(confirmed))
         .otherwise(F.array(closed, new))
     )
     return pairs.select(F.inline(outcome)).union(history.where(~is_open).select(*candidates.columns))

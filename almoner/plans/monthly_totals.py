@@ -1,119 +1,129 @@
-"""Monthly totals per payee that follow new deliveries without being rebuilt."""
+"""Monthly totals per payee that follow bronze without being rebuilt."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.entities import DELIVERY_ORDER, PERSON_NO
-from almoner.functions.dates import instant
-from almoner.functions.money import TOTAL_TYPE, in_cents, in_francs, total
+from almoner.functions.money import in_cents, in_francs
 from almoner.functions.values import lookup
-from almoner.operators.joins import differences
+from almoner.operators.joins import differences, with_keys, without_keys
 from almoner.operators.upserts import MergeRule
 from almoner.plans.gold import payment_month
+from almoner.session import in_parallel
+from almoner.storage.changes import changes_since
 from almoner.storage.manifests import Marks
+from almoner.storage.partitions import by_key_range
 from almoner.storage.scratch import Scratch
+from almoner.storage.table import Edit, Table, commit
 from almoner.storage.warehouse import Warehouse
 
 GROUP = (PERSON_NO, "mois")
 
-Listener = Callable[[DataFrame], None]
+# Gets the new figures of the touched groups, emptied ones included, and returns an edit to commit with them.
+Follower = Callable[[DataFrame], Edit]
 
 _LATEST_DELIVERY = MergeRule(["id"], DELIVERY_ORDER)
+_SUMS = ("nb_versements", "n_amounts", "cents")
 
 
 class MonthlyTotals:
-    """Two stored tables: the version of each payment that counts, and the totals of those versions.
+    """Two tables that change together: the version of each payment that counts, and the totals of those versions.
 
-    A newer version withdraws the one it supersedes, even from another payee or month. An increment
-    shuffles and writes only the payments and groups that it touches.
+    A newer version withdraws the one it supersedes, even from another payee or month. An increment reads and
+    rewrites only the ranges of payment ids and the months that it touches.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "monthly") -> None:
-        self._payments = warehouse.table("live", f"{name}_payments")
-        self._totals = warehouse.table("live", f"{name}_totals")
-
-    def read(self, groups: DataFrame | None = None) -> DataFrame:
-        """``nb_versements`` and ``total_mensuel`` of every group, or each of ``groups``, that has payments."""
-        amount = F.when(F.col("n_amounts") > 0, F.col("amount")).alias("total_mensuel")
-        return self._totals.read(groups).where(F.col("nb_versements") > 0).select(*GROUP, "nb_versements", amount)
-
-    def catch_up(
-        self, bronze: DataFrame, until: datetime, look_back: timedelta = timedelta(0), on_change: Listener | None = None
+        self._spark = warehouse.spark
+        self._payments = warehouse.table("live", f"{name}_payments", by_key_range("id"), log=name)
+        self._totals = warehouse.table("live", f"{name}_totals", "mois", log=name)
+
+    def read(self) -> DataFrame:
+        """``nb_versements`` and ``total_mensuel`` of every group that has payments."""
+        return _figures(self._totals.read())
+
+    def catch_up(self, bronze: Table) -> None:
+        """Apply the commits of the bronze payments that are not applied yet, whatever they added or removed."""
+        with Scratch(self._spark) as scratch:
+            changes = changes_since(bronze, int(self._totals.marks().get("bronze", 0)), scratch)
+            marks = {"bronze": str(changes.version)}
+            if changes.touched is None:
+                self._start_from(changes.rows, marks, None)
+            else:
+                deliveries, forgotten = changes.to_merge("id")
+                self.apply(deliveries, marks, forgotten)
+
+    def apply(
+        self, deliveries: DataFrame, marks: Marks, forgotten: DataFrame | None = None, follower: Follower | None = None
     ) -> None:
-        """Apply what was ingested since the last increment and before ``until``.
+        """Merge bronze rows, in any order, once per ``marks``; repeats and outdated versions change nothing.
 
-        ``look_back`` reads some of the last increment again, for rows that were committed after their
-        ingestion time had been passed.
+        The stored versions of the ``forgotten`` ids are withdrawn even if no delivery supersedes them.
         """
-        arrival, last = F.col("_ingested_at"), self._totals.marks().get("until")
-        recent = bronze.where(arrival >= instant(datetime.fromisoformat(last) - look_back)) if last else bronze
-        self.apply(recent.where(arrival < instant(until)), {"until": until.isoformat()}, on_change)
+        if not self._totals.exists():
+            self._start_from(deliveries, marks, follower)
+        elif not self._totals.has(marks):
+            self._merge(deliveries, marks, forgotten, follower)
 
-    def apply(self, deliveries: DataFrame, marks: Marks, on_change: Listener | None = None) -> None:
-        """Merge bronze rows, in any order; repeats and outdated versions change nothing.
+    def _merge(self, rows: DataFrame, marks: Marks, forgotten: DataFrame | None, follower: Follower | None) -> None:
+        with Scratch(self._spark) as scratch:
+            moves = scratch.materialise(self._moves(scratch.materialise(_newest(rows)), forgotten))
+            steps, groups = _signed(moves), moves.select(*GROUP)
+            sums = scratch.materialise(_summed(steps.unionByName(with_keys(self._totals.read(groups), groups))))
 
-        ``on_change`` receives the touched groups with their ``amount`` and ``amount_before``. An increment
-        counts as applied once the totals are committed. Their marks name the payments that they were
-        computed from, so that the next call can commit those if this one stops in between.
-        """
-        applied = self._totals.marks()
-        if applied != self._payments.marks():
-            self._payments.upsert(self._payments.spark.read.parquet(applied["payments"]), _LATEST_DELIVERY, applied)
-        if self._totals.has(marks):
-            return
-
-        slim = deliveries.select("id", *DELIVERY_ORDER, PERSON_NO, payment_month(), "montant_prestation")
-        newest = self._payments.stage(_LATEST_DELIVERY.survivors(slim))
-        with Scratch(self._totals.spark) as scratch:
-            totals = self._after(newest.rows, scratch) if applied else _sums(newest.rows.withColumn("sign", F.lit(1)))
-            changed = self._totals.stage(totals)
-        if on_change:
-            on_change(changed.rows)
-        marks = {**marks, "payments": newest.folder.path}
-        self._totals.upsert(changed, MergeRule(GROUP), marks)
-        self._payments.upsert(newest, _LATEST_DELIVERY, marks)
-
-    def _after(self, newest: DataFrame, scratch: Scratch) -> DataFrame:
-        """The new totals of the groups that ``newest`` changes.
-
-        Keys are looked up from written rows: Spark then knows whether they are few enough to broadcast.
-        """
-        changes = scratch.materialise(_sums(self._moves(newest)))
-        stored = self._totals.read(changes.select(*GROUP)).withColumn("amount_before", F.col("amount"))
-        counts = [F.sum(name).alias(name) for name in ("nb_versements", "n_amounts")]
-        amounts = [total(name).alias(name) for name in ("amount", "amount_before")]
-        return changes.unionByName(stored).groupBy(*GROUP).agg(*counts, *amounts)
-
-    def _moves(self, newest: DataFrame) -> DataFrame:
-        """The versions that beat the stored ones, with ``sign`` 1, and those that they beat, with -1."""
-
-        def signed(payments: DataFrame, sign: int, name: str) -> DataFrame:
-            version = F.struct(F.lit(sign).alias("sign"), *GROUP, "montant_prestation")
-            return payments.select("id", version.alias(name), F.struct(*DELIVERY_ORDER).alias(f"{name}_rank"))
-
-        return (
-            signed(newest, 1, "new")
-            .join(signed(self._payments.read(newest.select("id")), -1, "old"), "id", "left")
-            .where("old IS NULL OR new_rank > old_rank")
-            .select(F.inline(F.array("new", "old")))
-            .where("sign IS NOT NULL")
-        )
-
-
-def _sums(moves: DataFrame) -> DataFrame:
-    """What signed payments add to their groups. Amounts are counted too: a total of none is null, not 0."""
+            def with_new_versions(stored: DataFrame) -> DataFrame:
+                return without_keys(stored, moves.select("id")).union(moves.where("sign > 0").drop("sign"))
+
+            def with_new_sums(stored: DataFrame) -> DataFrame:
+                return MergeRule(GROUP).merge(stored, sums).where("nb_versements > 0")
+
+            writes = [
+                lambda: self._payments.rewrite(moves, with_new_versions),
+                lambda: self._totals.rewrite(sums, with_new_sums),
+            ]
+            _commit(in_parallel(self._spark, writes), sums, marks, follower)
+
+    def _start_from(self, deliveries: DataFrame, marks: Marks, follower: Follower | None) -> None:
+        payments = self._payments.replacement(_newest(deliveries))
+        totals = self._totals.replacement(_summed(_signed(payments.read().withColumn("sign", F.lit(1)))))
+        _commit([payments, totals], totals.read(), marks, follower)
+
+    def _moves(self, newest: DataFrame, forgotten: DataFrame | None) -> DataFrame:
+        """For the touched payments, the versions that count from now on with ``sign`` 1, and the stored with -1."""
+        ids = newest.select("id") if forgotten is None else newest.select("id").union(forgotten)
+        stored = with_keys(self._payments.read(ids), ids)
+        rivals = stored if forgotten is None else without_keys(stored, forgotten)
+        counted = _LATEST_DELIVERY.survivors(rivals.union(newest))
+        return counted.withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
+
+
+def _commit(edits: list[Edit], sums: DataFrame, marks: Marks, follower: Follower | None) -> None:
+    commit([*edits, follower(_figures(sums))] if follower else edits, marks)
+
+
+def _newest(deliveries: DataFrame) -> DataFrame:
+    slim = deliveries.select("id", *DELIVERY_ORDER, PERSON_NO, payment_month(), "montant_prestation")
+    return _LATEST_DELIVERY.survivors(slim)
+
+
+def _signed(moves: DataFrame) -> DataFrame:
+    """What each payment adds to its group. Amounts are counted too: a total of none is null, not 0."""
     sign, amount = F.col("sign"), F.col("montant_prestation")
-    return moves.groupBy(*GROUP).agg(
-        F.sum(sign).alias("nb_versements"),
-        F.sum(amount.isNotNull().cast("int") * sign).alias("n_amounts"),
-        in_francs(F.zeroifnull(F.sum(in_cents(amount) * sign))).alias("amount"),
-        F.lit(0).cast(TOTAL_TYPE).alias("amount_before"),
-    )
+    shares = F.lit(1), amount.isNotNull().cast("int"), F.zeroifnull(in_cents(amount))
+    return moves.select(*GROUP, *[(share * sign).alias(name) for name, share in zip(_SUMS, shares, strict=True)])
+
+
+def _summed(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def _figures(sums: DataFrame) -> DataFrame:
+    amount = F.when(F.col("n_amounts") > 0, in_francs(F.col("cents")))
+    return sums.select(*GROUP, "nb_versements", amount.alias("total_mensuel"))
 
 
 def changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +16,63 @@ from almoner.functions.keys import surrogate_key
 from almoner.operators.dedup import latest_by_key
 from almoner.operators.history import merge_snapshot, open_versions
 from almoner.operators.timeline import BestPeriod, Spread, latest_first, lookup_at
-from almoner.storage.table import Table
+from almoner.storage.changes import changes_since
+from almoner.storage.manifests import Marks
+from almoner.storage.partitions import by_key_range
+from almoner.storage.scratch import Scratch
+from almoner.storage.table import Table, commit
 from almoner.storage.warehouse import Warehouse
 
 # A change in one of these columns is a change of status and opens a new version.
 TRACKED = ("permis", "date_debut", "date_fin")
 
+# The place in the order of deliveries of the last row that confirmed a version.
+_DELIVERY = "last_delivery"
+
 
 def history_table(warehouse: Warehouse) -> Table:
-    """The table that snapshots are merged into."""
-    return warehouse.table("history", PERMIT.name)
+    """The table that snapshots are merged into. Closed versions have a partition that no snapshot reads again."""
+    partition_by = f"if(valid_to IS NULL, string({by_key_range('id')}), 'closed')"
+    return warehouse.table("history", PERMIT.name, partition_by)
+
+
+def permit_versions(history: Table) -> DataFrame:
+    """Every version in the history, under a stable key."""
+    return history.read().select(surrogate_key("id", "valid_from").alias("scd_id"), "*").drop(_DELIVERY)
+
 
+def take_snapshot(
+    permits: DataFrame, history: Table, at: datetime, only_new: bool = False, marks: Marks | None = None
+) -> None:
+    """Merge bronze rows into the history as the state at ``at``, unless it has a snapshot that late.
 
-def take_snapshot(bronze_permits: DataFrame, history: Table, at: datetime) -> None:
-    """Merge the permits into the history as their state at ``at``, unless it has a snapshot that late."""
+    The rows are all deliveries of the permits that they mention. If they are ``only_new`` ones instead, a delivery
+    must also be later than the last that the history saw. A permit that they do not mention stays as it is.
+    """
     last = history.marks().get("snapshot")
     if last and at <= datetime.fromisoformat(last):
         return
-    state = latest_by_key(bronze_permits, ["id"], DELIVERY_ORDER).select(*PERMIT.columns)
-    versions = merge_snapshot(history.read(), state, "id", TRACKED, at) if last else open_versions(state, at)
-    keyed = versions.select(surrogate_key("id", "valid_from").alias("scd_id"), "*")
-    history.replace(keyed, {"snapshot": at.isoformat()})
+    state = latest_by_key(permits, ["id"], DELIVERY_ORDER)
+    state = state.select(*PERMIT.columns, F.struct(*DELIVERY_ORDER).alias(_DELIVERY))
+    merge = partial(merge_snapshot, state=state, key="id", tracked=TRACKED, at=at, rank=_DELIVERY, only_later=only_new)
+    edit = history.rewrite(open_versions(permits, at), merge) if last else history.replacement(open_versions(state, at))
+    commit([edit], {**(marks or {}), "snapshot": at.isoformat()})
+
+
+def snapshot_new_commits(bronze: Table, history: Table, at: datetime) -> None:
+    """Take a snapshot from just the permits that bronze gained or lost since the last one."""
+    with Scratch(bronze.spark) as scratch:
+        changes = changes_since(bronze, int(history.marks().get("bronze", 0)), scratch)
+        permits = changes.rows if changes.touched is None else changes.to_merge("id")[0]
+        take_snapshot(permits, history, at, not changes.has_removals, {"bronze": str(changes.version)})
 
 
 def backfill(bronze_permits: DataFrame, history: Table, times: Iterable[datetime]) -> None:
-    """Take snapshots for past times, each of which sees only what had been ingested by then."""
-    for at in sorted(times):
-        take_snapshot(bronze_permits.where(F.col("_ingested_at") <= instant(at)), history, at)
+    """Take snapshots for past times, each from what had been ingested since the one before."""
+    arrival = F.col("_ingested_at")
+    for before, at in pairwise([None, *sorted(times)]):
+        is_new = F.lit(True) if before is None else arrival > instant(before)
+        take_snapshot(bronze_permits.where(is_new & (arrival <= instant(at))), history, at, only_new=True)
 
 
 def recorded_permits(payments: DataFrame, versions: DataFrame, spread: Spread) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs that change stored tables: snapshots, increments, rollbacks, erasure and the access log."""
 
-from datetime import timedelta
-
 from pyspark.sql import functions as F
 
 from almoner import Run
@@ -91,18 +89,6 @@ def test_increments_move_corrected_payments_and_apply_once(spark, warehouse):
     )
 
 
-def test_catching_up_finishes_an_interrupted_increment_and_looks_back_for_stragglers(spark, warehouse):
-    def bronze(*arrivals):
-        return bronze_frame(spark, PAYMENT, [payment(at, "a", GOODS, 1, "2025-01-05", at=at) for at in arrivals])
-
-    totals, arrivals = MonthlyTotals(warehouse), ["2025-01-10", "2025-02-01", "2025-03-10", "2025-04-01"]
-    totals.catch_up(bronze(*arrivals), moment("2025-02-01"))
-    with stopping_at_commit_of("monthly_payments"):
-        totals.catch_up(bronze(*arrivals), moment("2025-03-01"))
-    totals.catch_up(bronze(*arrivals, "2025-02-28"), moment("2025-04-01"), look_back=timedelta(days=60))
-    assert bag(totals.read()) == bag([("a", JANUARY, 4, 4)])
-
-
 def test_a_rollback_can_be_interrupted_repeated_and_replayed(spark, warehouse):
     faulty_time = "2026-02-10 23:59:59"
     deliveries = [
