@@ -14,7 +14,6 @@ from almoner.plans import batches
 from almoner.quality.gate import RunBlocked
 from almoner.sources.batch_load import load_increment, read_source, unloaded_changes
 from almoner.sources.csv_exports import load_exports, read_export_files
-from almoner.storage.files import Folder
 
 commands = Commands()
 
@@ -28,10 +27,10 @@ _RECENT_ONLY = argument("--recent-only", action="store_true", help="the source d
 @commands.taking(argument("folder"), TABLES)
 def load_csv(context: Context, folder: str, tables: Sequence[str]) -> None:
     """Replace bronze tables by the CSV exports in a folder."""
-    if missing := [name for name in tables if not Folder(context.spark, folder).glob(f"{name}*.csv*")]:
+    exports = [read_export_files(context.spark, folder, ENTITIES[name]) for name in tables]
+    if missing := [own.entity.name for own in exports if own.files.isEmpty()]:
         raise RunBlocked(f"{folder} has no export of {', '.join(missing)}; choose what to replace with --tables")
-    lines = read_export_files(context.spark, folder)
-    show(load_exports(lines, context.warehouse, [ENTITIES[name] for name in tables]))
+    show(load_exports(exports, context.warehouse))
 
 
 @commands.taking(TABLE, *_SOURCE, argument("--cursor", default="id", help="column that grows with every new row"))

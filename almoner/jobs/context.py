@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ AS_OF = RUN_AT.date()
 # The close of the period before: what was ingested until then is what production already shows.
 LAST_RELEASE_AT = datetime(2026, 7, 1)
 
+# When the permits were snapshot.
+SNAPSHOTS = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1), LAST_RELEASE_AT, RUN_AT)
+
+# When the source tables were read, and the day whose batches lost the cents of some amounts.
+BATCH_LOAD_AT = datetime(2026, 11, 1)
+FAULTY_DAY = date(2026, 2, 10)
+
 
 def open_models(
     spark: SparkSession, data_dir: str, role: str | None = None, ingested_before: datetime | None = None

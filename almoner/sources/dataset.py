@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.entities import ENTITIES, Entity, ddl
+from almoner.functions.dates import instant
+from almoner.session import in_parallel
 from almoner.sources.change_feed import BYTES_PER_MICRO_BATCH, MESSAGE_SCHEMA
 from almoner.storage.warehouse import Warehouse
 
@@ -52,19 +57,18 @@ class Dataset:
         # The file source refuses the path of a single file, but accepts a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
-    def export_lines(self) -> DataFrame:
-        """The lines of the CSV exports, ready to be parsed on all cores."""
-        return self._on_all_cores(self.read("csv_lines"), "csv_lines", "file_name", "line_no")
-
     def messages(self, streaming: bool = False) -> DataFrame:
-        """The messages of the change feed, ready to be parsed on all cores."""
-        read = self.stream if streaming else self.read
-        return self._on_all_cores(read("cdc_messages"), "cdc_messages", "msg_partition", "msg_offset")
+        """The change feed. Parsing costs ten times as much as a shuffle, so a table of few files is spread out."""
+        stored, cores = self.read("cdc_messages"), self.spark.sparkContext.defaultParallelism
+        rows = self.stream("cdc_messages") if streaming else stored
+        return rows.repartition(cores, "msg_partition", "msg_offset") if len(stored.inputFiles()) < cores else rows
 
-    def _on_all_cores(self, rows: DataFrame, table: str, *place: str) -> DataFrame:
-        """Parsing costs ten times as much as a shuffle, so a table of few files is spread out first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, *place) if len(self.read(table).inputFiles()) < cores else rows
+    def deliver(self, warehouse: Warehouse, since: datetime = datetime.min, until: datetime = datetime.max) -> None:
+        """Append to each bronze table of ``warehouse`` the rows ingested from ``since`` until before ``until``."""
+        arrival = F.col("_ingested_at")
+        is_due = (arrival >= instant(since)) & (arrival < instant(until))
+        appends = [partial(warehouse.table("bronze", name).append, self.read(name).where(is_due)) for name in ENTITIES]
+        in_parallel(self.spark, appends)
 
     def copy_bronze(self, warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES.values()) -> Warehouse:
         """Give ``warehouse`` its own copy of bronze tables. No data moves until a copy is changed."""

@@ -9,23 +9,39 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from uuid import UUID
 
+import pytest
 from pyspark.sql import functions as F
 
+from almoner import ContractError
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON
 from almoner.governance.erasure import purge
 from almoner.operators.frames import small_frame
 from almoner.sources.batch_load import load_increment
 from almoner.sources.change_feed import MESSAGE_SCHEMA, decode_changes, from_kafka_records, usable_rows
-from almoner.sources.csv_exports import load_exports, parse_records, read_export_files
+from almoner.sources.csv_exports import load_exports, parse_records, read_export_files, unpack_archived_lines
 from almoner.sources.dataset import SCHEMAS
-from tests.support import NOW, bag, bronze_frame, by_key, envelope, message, payment, person, stopping_at_commit_of
+from almoner.storage.scratch import Scratch
+from tests.support import (
+    NOW,
+    bag,
+    bronze_frame,
+    by_key,
+    configured,
+    envelope,
+    membership,
+    message,
+    payment,
+    person,
+    stopping_at_commit_of,
+)
 
 GOOD_LINE = "P-1,IND-1,LOYER,12.5,2025-01-01,2025-01-31,2025-01-02,2025-03-30 02:30:00,postgres_src,b1"
 
 
-def export_lines(spark, entity, texts):
-    numbered = [("export.csv", entity.name, number, text) for number, text in enumerate(["header", *texts], start=1)]
-    return small_frame(spark, numbered, SCHEMAS["csv_lines"])
+def exports_of(spark, entity, texts):
+    lines = enumerate([",".join(entity.bronze_columns), *texts], start=1)
+    archive = small_frame(spark, [("a/b=100%.csv", entity.name, *line) for line in lines], SCHEMAS["csv_lines"])
+    return unpack_archived_lines(archive, entity, Scratch(spark))
 
 
 def test_each_kind_of_bad_line_is_named(spark):
@@ -47,7 +63,7 @@ def test_each_kind_of_bad_line_is_named(spark):
         GOOD_LINE.replace("P-1", '""'): "missing id",
         GOOD_LINE.replace("b1", ""): "missing _batch_id",
     }
-    parsed = parse_records(export_lines(spark, PAYMENT, ["", *faults]), PAYMENT)
+    parsed = parse_records(exports_of(spark, PAYMENT, ["", *faults]).lines, PAYMENT)
     assert by_key(parsed, "line_text", "fault") == faults
     assert parsed.where(F.col("fault").isNull()).first().record["_ingested_at"] == datetime(2025, 3, 30, 2, 30)
 
@@ -68,7 +84,7 @@ def test_awkward_text_survives_a_round_trip_through_export_files(spark, warehous
     (exports / "notes.csv").write_text("not,a,table")
 
     for _ in range(2):
-        summary = load_exports(read_export_files(spark, str(exports)), warehouse, [PERSON, PERMIT])
+        summary = load_exports([read_export_files(spark, str(exports), e) for e in (PERSON, PERMIT)], warehouse)
 
     assert bag(warehouse.bronze(PERSON.name)) == bag(expected * 2)
     nulls = sum(value is None for row in expected for value in row)
@@ -78,11 +94,41 @@ def test_awkward_text_survives_a_round_trip_through_export_files(spark, warehous
     assert by_key(quarantined, "file_name", "line_text")["individu_0.csv"] == "cut,short"
 
 
+def test_each_file_is_read_by_its_own_header_even_when_split_or_marked(spark, warehouse, tmp_path):
+    rows = [membership(f"IND-{n}", f"DOS-{n}", "2020-01-01") for n in range(300)]
+    declared = list(MEMBERSHIP.bronze_columns)
+    for number, (columns, encoding) in enumerate([(declared, "utf-8-sig"), (sorted(declared, reverse=True), "utf-8")]):
+        with open(tmp_path / f"dossier_{number}.csv", "w", newline="", encoding=encoding) as file:
+            csv.writer(file).writerows([columns, *([row[name] for name in columns] for row in rows), columns])
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        summary = load_exports([read_export_files(spark, str(tmp_path), MEMBERSHIP)], warehouse)
+
+    assert bag(warehouse.bronze(MEMBERSHIP.name)) == bag(bronze_frame(spark, MEMBERSHIP, rows * 2))
+    assert bag(summary.select("n_loaded", "n_bad")) == bag([(300, 1)] * 2)
+
+
+@pytest.mark.parametrize("first_line", [GOOD_LINE, "", "id,id", ",".join([*PAYMENT.bronze_columns, "extra"])])
+def test_a_file_without_a_proper_header_is_refused(spark, tmp_path, first_line):
+    (tmp_path / "prestation.csv").write_text(f"{first_line}\n{GOOD_LINE}")
+    with pytest.raises(ContractError, match="prestation.csv does not begin"):
+        read_export_files(spark, str(tmp_path), PAYMENT)
+
+
+def test_a_long_archived_export_is_unpacked_into_several_files_under_its_own_name(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("almoner.sources.csv_exports.LINES_PER_FILE", 4)
+    exports = exports_of(spark, PAYMENT, [GOOD_LINE] * 10)
+    assert sum(file.endswith(".txt") for file in exports.lines.inputFiles()) == 3
+    assert bag(load_exports([exports], warehouse)) == bag([("a/b=100%.csv", PAYMENT.name, 10, 0, 0)])
+
+
 def test_an_erasure_finds_a_person_even_in_a_line_that_could_not_be_split(spark, warehouse):
     unclosed = GOOD_LINE.replace("b1", '"b1')
-    load_exports(export_lines(spark, PAYMENT, [unclosed, unclosed.replace("IND-1", "IND-2")]), warehouse, [PAYMENT])
+    someone_elses = unclosed.replace("IND-1", "IND-2")
+    load_exports([exports_of(spark, PAYMENT, [unclosed, someone_elses])], warehouse)
     purge(warehouse, small_frame(spark, [["IND-1"]], "numero_individu string"))
-    assert by_key(warehouse.table("quarantine", "csv_prestation").read(), "line_no", "fault") == {3: "quoting"}
+    quarantined = warehouse.table("quarantine", "csv_prestation").read()
+    assert by_key(quarantined, "line_text", "fault") == {someone_elses: "quoting"}
 
 
 def test_the_batch_load_neither_loses_nor_repeats_rows_across_a_stop(spark, warehouse):
@@ -139,6 +185,8 @@ def test_every_message_has_exactly_one_outcome(spark):
     verdicts = {
         whole: "usable",
         json.dumps({"after": 5, "payload": {"after": {"id": "P-1"}}}): "usable",
+        '{"after":{"id":"P-1"},"x":1,"x":2}': "usable",
+        '{"after":{"id":7,"id":"the last counts"}}': "usable",
         None: "skipped",
         "{}": "skipped",
         envelope(None, op="d"): "skipped",
@@ -149,6 +197,7 @@ def test_every_message_has_exactly_one_outcome(spark):
         whole[:-1]: "not a JSON object",
         whole + " trailing": "not a JSON object",
         whole + "]": "not a JSON object",
+        whole + ',{"op":"end"}] junk': "not a JSON object",
         f"{whole},{whole}": "not a JSON object",
         whole.replace('"', "'"): "not a JSON object",
         envelope({"id": None}): "missing id",
