@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from almoner.cli.context import OUTPUT, Commands, Context, argument, show
 from almoner.governance import erasure
 from almoner.operators.frames import small_frame
-from almoner.plans.build import build
+from almoner.plans.forgetting import erase_everywhere
 from almoner.sources.dataset import SCHEMAS
 
 commands = Commands()
@@ -34,24 +34,27 @@ def forget_one(context: Context, person: str, request_id: int) -> None:
     _forget_and_rebuild(context, small_frame(context.spark, [request], SCHEMAS["forget_requests"]))
 
 
-@commands.taking(argument("zone"), argument("name"))
-def compact(context: Context, zone: str, name: str) -> None:
-    """Fold the appends and upserts of a table into one part."""
-    context.warehouse.table(zone, name).compact()
+@commands.taking(argument("zone"), argument("name", nargs="?", help="a table (default: all of the zone)"))
+def compact(context: Context, zone: str, name: str | None) -> None:
+    """Join the many small parts that appends leave behind."""
+    for (its_zone, its_name), table in context.warehouse.tables().items():
+        if its_zone == zone and name in (None, its_name):
+            table.compact()
 
 
 @commands.taking()
 def retired(context: Context) -> None:
-    """List the folders and files that no table uses any more. Expire them to complete an erasure."""
-    for table in context.warehouse.tables().values():
-        for part in table.retired_parts():
-            print(part)
+    """List the folders that no table uses any more. Remove them to complete an erasure."""
+    for part in context.warehouse.retired_parts():
+        print(part)
 
 
 def _forget_and_rebuild(context: Context, requests: DataFrame) -> None:
-    show(erasure.forget(context.warehouse, requests, context.run))
-    build(context.models(), context.warehouse, context.run)
+    outcome = erase_everywhere(context.warehouse, requests, context.contract, context.run, context.role)
     context.update_catalog()
+    show(outcome.entries)
+    if outcome.unexpired:
+        print(f"{len(outcome.unexpired)} folders of earlier runs may still hold erased rows; 'retired' lists them")
 
 
 def _read_requests(context: Context, path: str) -> DataFrame:

@@ -8,11 +8,12 @@ keep the JSON type of each value: ``from_json`` would quietly turn a number into
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.entities import AMOUNT_TYPE, Entity, ddl
+from almoner.entities import AMOUNT_TYPE, PERSON_NO, Entity, ddl
 from almoner.functions.dates import from_epoch_millis
 from almoner.functions.money import in_francs
 from almoner.functions.values import matches_format
@@ -76,8 +77,10 @@ def from_kafka_records(records: DataFrame, topic_prefix: str = "") -> DataFrame:
 def open_envelopes(messages: DataFrame, image_type: str = "map<string, variant>") -> DataFrame:
     """Add the struct ``envelope``, null unless the value is a JSON object, and its row ``image``.
 
-    Each value is parsed and cast once. Whatever should be an object but is not becomes null.
+    Each value is parsed and cast once. Whatever should be an object but is not becomes null. Of repeated keys the
+    last counts, for which the session's parser has to be set.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = {
         "after": image_type,
         "before": "struct<id variant>",
@@ -85,11 +88,9 @@ def open_envelopes(messages: DataFrame, image_type: str = "map<string, variant>"
         "op": "string",
         "ts_ms": "variant",
     }
-    # The parser stops after the first value and ignores the rest. Inside an array with a known second
-    # element, trailing text makes the message invalid, as it should.
-    document = F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(',{"op":"end"}]')))
+    document, end = _parsed_with_end_mark()
     parsed = F.try_variant_get(document, "$", f"array<struct<{ddl(fields)}, payload struct<{ddl(fields)}>>>")
-    is_whole = (F.array_size("parsed") == 2) & (F.get("parsed", 1)["op"] == "end")
+    is_whole = F.get("parsed", 1)["op"] == end
     bare = F.get("parsed", 0)
     wrapped = bare["payload"]
     is_wrapped = wrapped.isNotNull() & bare["after"].isNull() & (wrapped["after"].isNotNull() | bare["op"].isNull())
@@ -101,6 +102,15 @@ def open_envelopes(messages: DataFrame, image_type: str = "map<string, variant>"
     )
 
 
+def _parsed_with_end_mark() -> tuple[Column, str]:
+    """An array of the value and a mark, which is its second element only if the value is one whole JSON value.
+
+    The parser would otherwise stop after the first value and ignore the rest. No sender can guess the mark.
+    """
+    end = token_hex(8)
+    return F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(f',{{"op":"{end}"}}]'))), end
+
+
 def decode_topics(messages: DataFrame, entities: Collection[Entity]) -> DataFrame:
     """Decode the messages of the entities' topics in one pass.
 
@@ -154,10 +164,19 @@ def change_time(envelope: Column) -> Column:
     return from_epoch_millis(_scalar(envelope["ts_ms"], "bigint"))
 
 
-def with_image_text(messages: DataFrame, field: str) -> DataFrame:
-    """Add one text field of each message's row image, whatever its topic and its other fields."""
-    text = _scalar(F.col("image")[field], "string").alias(field)
-    return open_envelopes(messages, _image_of([field])).select(*messages.columns, text)
+def with_person(messages: DataFrame, even_if_broken: bool = True) -> DataFrame:
+    """Add the person number in each message's row image, whatever its topic and its other fields."""
+    named = _scalar(F.col("image")[PERSON_NO], "string")
+    person = F.coalesce(named, person_in_broken_text()) if even_if_broken else named
+    return open_envelopes(messages, _image_of([PERSON_NO])).select(*messages.columns, person.alias(PERSON_NO))
+
+
+def person_in_broken_text() -> Column:
+    """For an opened message that is not JSON, such as a cut one, the first person number that it spells out."""
+    spelled = F.regexp_extract_all("msg_value", F.lit(rf'"{PERSON_NO}":\s*"([^"]*)"'))
+    document, end = _parsed_with_end_mark()
+    is_json = F.try_variant_get(document, "$[1].op", "string").eqNullSafe(end)
+    return F.when(F.isnull("envelope") & ~is_json, F.get(spelled, 0))
 
 
 def _image_of(fields: Iterable[str]) -> str:

@@ -13,12 +13,12 @@ from almoner.entities import ENTITIES, PERSON_NO, Entity
 from almoner.operators.frames import cached, union_all
 from almoner.operators.joins import attach
 from almoner.session import in_parallel
-from almoner.sources.change_feed import BAD, SKIPPED, USABLE, decode_topics
+from almoner.sources.change_feed import BAD, SKIPPED, USABLE, decode_topics, person_in_broken_text
 from almoner.sources.provenance import FEED_CHANNEL, stamp, uuid_of
 from almoner.storage.manifests import Marks
 from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
-from almoner.streaming.sink import append_batch, each_batch
+from almoner.streaming.sink import each_batch
 
 SUPPRESSED = "suppressed"
 
@@ -47,17 +47,17 @@ def ingest_feed(
     Bronze is append-only: updates and replays each add a row, and deletes add none.
 
     ``erased`` is called for every batch and may return one row, with a ``request_id``, per person who
-    must stay out. Their messages are counted under that id and leave no other trace. Since a bad message
-    might be theirs too, the quarantine then keeps only its place in the feed.
+    must stay out. Their messages are counted under that id and leave no other trace. Of a bad message
+    that is theirs, or that names nobody and so might be, the quarantine keeps only the place in the feed.
     """
 
     def ingest(batch: DataFrame, marks: Marks) -> None:
         barred = erased()
         with cached(_screen(batch, barred)) as screened:
             outputs = [(warehouse.table("bronze", entity.name), _stamped(screened, entity)) for entity in entities]
-            outputs.append((feed_quarantine(warehouse), _rejected(screened, keep_content=barred is None)))
+            outputs.append((feed_quarantine(warehouse), _rejected(screened, anyone_erased=barred is not None)))
             outputs.append((feed_ledger(warehouse), _tally(screened)))
-            in_parallel(batch.sparkSession, [partial(append_batch, table, rows, marks) for table, rows in outputs])
+            in_parallel(batch.sparkSession, [partial(table.append, rows, marks) for table, rows in outputs])
 
     stream = "_".join(["ingest", *sorted(entity.name for entity in entities)])
     return each_batch(_decoded(messages, entities), warehouse, stream, ingest)
@@ -65,7 +65,8 @@ def ingest_feed(
 
 def _decoded(messages: DataFrame, entities: Collection[Entity]) -> DataFrame:
     """What the tables need of each message. Only a bad one needs its text."""
-    person = F.coalesce(*[f"{entity.name}.{PERSON_NO}" for entity in entities]).alias(PERSON_NO)
+    named = [f"{entity.name}.{PERSON_NO}" for entity in entities]
+    person = F.coalesce(*named, person_in_broken_text()).alias(PERSON_NO)
     texts = [F.when(F.col("outcome") == BAD, F.col(name)).alias(name) for name in _TEXTS]
     rows = [entity.name for entity in entities]
     return decode_topics(messages, entities).select(*_PLACE, "msg_ts", *rows, "outcome", "fault", *texts, person)
@@ -76,10 +77,9 @@ def _screen(decoded: DataFrame, erased: DataFrame | None) -> DataFrame:
     if erased is None:
         return decoded.withColumn("request_id", F.lit(None).cast("bigint"))
     outcome = F.col("outcome")
-    barred_by = F.when(outcome == USABLE, F.col("request_id"))
-    return attach(decoded, erased.select(PERSON_NO, "request_id").dropna(), [PERSON_NO], "left").withColumns(
-        {"request_id": barred_by, "outcome": F.when(barred_by.isNotNull(), SUPPRESSED).otherwise(outcome)}
-    )
+    is_suppressed = (outcome == USABLE) & F.col("request_id").isNotNull()
+    screened = attach(decoded, erased.select(PERSON_NO, "request_id").dropna(), [PERSON_NO], "left")
+    return screened.withColumn("outcome", F.when(is_suppressed, SUPPRESSED).otherwise(outcome))
 
 
 def _stamped(screened: DataFrame, entity: Entity) -> DataFrame:
@@ -88,13 +88,20 @@ def _stamped(screened: DataFrame, entity: Entity) -> DataFrame:
     return stamp(rows, F.col("msg_ts"), FEED_CHANNEL, uuid_of(*_PLACE)).drop("topic", "msg_ts")
 
 
-def _rejected(screened: DataFrame, keep_content: bool) -> DataFrame:
-    content = [F.when(F.lit(keep_content), F.col(name)).alias(name) for name in (*_TEXTS, PERSON_NO)]
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """What ``ingest_feed`` quarantines of some messages while nobody is erased."""
+    return _rejected(_screen(_decoded(messages, ENTITIES.values()), None), anyone_erased=False)
+
+
+def _rejected(screened: DataFrame, anyone_erased: bool) -> DataFrame:
+    is_harmless = F.lit(not anyone_erased) | (F.col(PERSON_NO).isNotNull() & F.col("request_id").isNull())
+    content = [F.when(is_harmless, F.col(name)).alias(name) for name in (*_TEXTS, PERSON_NO)]
     return screened.where(F.col("outcome") == BAD).select(*_PLACE, "msg_ts", "fault", *content)
 
 
 def _tally(screened: DataFrame) -> DataFrame:
-    return screened.groupBy("topic", "outcome", "request_id").agg(F.count("*").alias("n_messages"))
+    barred_by = F.when(F.col("outcome") == SUPPRESSED, F.col("request_id")).alias("request_id")
+    return screened.groupBy("topic", "outcome", barred_by).agg(F.count("*").alias("n_messages"))
 
 
 def ingested_rows(warehouse: Warehouse, entities: Collection[Entity] = ENTITIES.values()) -> DataFrame:

@@ -8,12 +8,12 @@ from uuid import UUID
 import pyarrow.parquet as pq
 import pytest
 
-from almoner import Dataset
+from almoner import Dataset, Models
 from almoner.entities import MEMBERSHIP, PAYMENT, PERMIT, PERSON
 from almoner.operators.frames import small_frame
 from almoner.sources.change_feed import MESSAGE_SCHEMA
 from almoner.streaming import alerts, ingest, mirrors, monitors
-from almoner.streaming.sink import append_batch, drain
+from almoner.streaming.sink import drain
 from tests.office import FAULTY, GOODS, SOUND
 from tests.support import (
     CONTRACT,
@@ -75,29 +75,31 @@ def test_ingestion_accounts_for_every_message_across_a_stop_between_two_tables(w
     assert len({UUID(row["_batch_id"]) for row in stamped}) == 2
 
 
-def test_a_long_running_stream_folds_its_small_appends_and_spares_large_ones(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("almoner.streaming.sink.FOLD_EVERY", 4)
-    monkeypatch.setattr("almoner.streaming.sink.SMALL_PART_BYTES", 20_000)
-    table = warehouse.table("bronze", "numbers")
-    table.append(spark.range(3, 50_000))
-    (large,) = table.manifest().parts
-    for batch in (0, 1, 2, 2):
-        append_batch(table, spark.range(batch, batch + 1), {"batch": str(batch)})
-
-    assert table.manifest().parts[1:] == [large]
-    assert table.read().count() == table.read().distinct().count() == 50_000
+def test_compacting_sorts_the_appends_of_a_stream_into_days(warehouse, inbox):
+    for offset, hours in enumerate([0, 1, 30]):
+        inbox.deliver(message(PERMIT, offset, envelope({"id": offset}), hours))
+    drain(ingest.ingest_feed(inbox.stream(), warehouse, [PERMIT]))
+    bronze = warehouse.table("bronze", PERMIT.name)
+    before = bag(bronze.read())
+    for _ in range(2):
+        bronze.compact()
+    assert sorted(bronze.manifest().parts.values()) == ["2026-10-01", "2026-10-02"]
+    assert (bag(bronze.read()), bronze.version()) == (before, 4)
 
 
 def test_nothing_of_an_erased_person_is_stored(spark, warehouse, inbox):
     secret = envelope(person("gone", nom="Oubliable"))
-    values = [secret, secret, secret[:-1], envelope(person("GONE")), envelope(person(None))]
+    others = [envelope(person("cut"))[:-1], envelope(person("mistyped", id="x")), secret[:20]]
+    values = [secret, secret, secret[:-1], envelope(person("GONE")), envelope(person(None)), *others]
     inbox.deliver(*[message(PERSON, offset, value) for offset, value in enumerate(values)])
     erased = small_frame(spark, [("gone", 7)], "numero_individu string, request_id bigint")
     drain(ingest.ingest_feed(inbox.stream(), warehouse, [PERSON], lambda: erased))
 
     assert bag(warehouse.bronze(PERSON.name).select("numero_individu")) == bag([["GONE"], [None]])
     counts = ingest.message_counts(warehouse).select("n_bad", "n_suppressed", "n_suppressed_persons")
-    assert bag(counts) == bag([(1, 2, 1)])
+    assert bag(counts) == bag([(4, 2, 1)])
+    quarantined = by_key(ingest.feed_quarantine(warehouse).read(), "msg_offset", "msg_value")
+    assert quarantined == {2: None, 5: others[0], 6: others[1], 7: None}
     everything = str([table.read().collect() for table in warehouse.tables().values()])
     assert "Oubliable" not in everything and "gone" not in everything
 
@@ -181,6 +183,23 @@ def test_each_change_raises_its_alerts_once(spark, warehouse, inbox):
     )
 
 
+def test_alerts_read_the_registers_again_only_after_they_have_changed(spark, warehouse, inbox):
+    reads = []
+    for entity in (PERSON, MEMBERSHIP, PERMIT):
+        warehouse.table("bronze", entity.name).append(bronze_frame(spark, entity, SOUND[entity.name]))
+    models = Models(spark, lambda name: reads.append(name) or warehouse.bronze(name), CONTRACT, NOW.date())
+    writer = alerts.watch_payments(inbox.stream(), warehouse, models)
+
+    for offset in range(3):
+        if offset == 2:
+            warehouse.table("bronze", PERSON.name).append(bronze_frame(spark, PERSON, [person("newcomer")]))
+        inbox.deliver(message(PAYMENT, offset, envelope(payment(str(offset), "newcomer", GOODS, 1, "2025-01-01"))))
+        drain(writer)
+
+    assert bag(alerts.payment_alerts(warehouse).where("regle = 'RG_23'").select("id")) == bag([["0"], ["1"]])
+    assert reads.count(PERSON.name) == 2
+
+
 def test_a_correction_withdraws_one_cap_alert_and_raises_another(spark, warehouse, inbox):
     def deliver(*deliveries):
         inbox.deliver_rows(PAYMENT.name, bronze_frame(spark, PAYMENT, deliveries))
