@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from almoner.operators.joins import attach
 
 
-def overlap_counts(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Count overlapping pairs without forming them.
+def overlapping_periods(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The periods that take part in an overlap, found and counted without forming pairs.
 
-    Periods a and b of one key overlap if a starts strictly before b and ends on or after b's start.
-    Returns one row per key and day on which such a b starts, with ``n_pairs``. The window runs over
-    one row per key and day.
+    Periods a and b of one key overlap if a starts strictly before b and ends on or after b's start. ``n_pairs``
+    counts the pairs in which a period is b, so it adds up to all pairs. The windows run over one row per key and day.
     """
     lasts = (F.col(end) > F.col(start)).cast("int")
     steps = F.array(
@@ -21,19 +20,23 @@ def overlap_counts(periods: DataFrame, key: str, start: str, end: str) -> DataFr
         F.struct(F.date_add(start, 1).alias("day"), F.lit(0).alias("starting"), lasts.alias("change")),
         F.struct(F.date_add(end, 1).alias("day"), F.lit(0).alias("starting"), (-lasts).alias("change")),
     )
-    already_running = F.sum("change").over(Window.partitionBy(key).orderBy("day"))
-    return (
-        periods.dropna(subset=[key, start])
-        .select(key, F.inline(steps))
+    dated, in_time = periods.dropna(subset=[key, start]), Window.partitionBy(key).orderBy("day")
+    start_days = (
+        dated.select(key, F.inline(steps))
         .groupBy(key, "day")
         .agg(F.sum("starting").alias("starting"), F.sum("change").alias("change"))
-        .select(key, F.col("day").alias(start), (F.col("starting") * already_running).alias("n_pairs"))
-        .where(F.col("n_pairs") > 0)
+        .withColumn("n_pairs", F.sum("change").over(in_time))
+        .where(F.col("starting") > 0)
+        .withColumn("overlapped_from", F.lead(F.when(F.col("n_pairs") > 0, F.col("day"))).over(in_time))
+        .where("n_pairs > 0 OR overlapped_from IS NOT NULL")
+        .select(key, F.col("day").alias(start), "n_pairs", "overlapped_from")
     )
+    takes_part = (F.col("n_pairs") > 0) | (F.col(end) >= F.col("overlapped_from"))
+    return attach(dated, start_days, [key, start]).where(takes_part).drop("overlapped_from")
 
 
 def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """List the pairs that ``overlap_counts`` counts, as the key and two structs ``a`` and ``b``.
+    """List the pairs that ``overlapping_periods`` counts, as the key and two structs ``a`` and ``b``.
 
     A self-join would compare all periods of a key with each other. Here a period is matched with the
     years in which an overlap begins, then with their (at most 366) such days, and only then with the
@@ -54,7 +57,7 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> Dat
     return (
         attach(dated.select(key, whole.alias("a")), overlap_years, [key])
         .where(F.col("year").between(F.year(a_start), F.year(a_end)))
-        .repartition(periods.sparkSession.sparkContext.defaultParallelism, key, "a")
+        .repartition(int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "a")
         .withColumn("day", F.explode("days"))
         .where((a_start < day) & (day <= a_end))
         .join(dated.select(key, F.col(start).alias("day"), whole.alias("b")), [key, "day"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 from almoner.entities import PERMIT
 from almoner.functions.dates import instant
 from almoner.governance.access import log_run
+from almoner.operators.dedup import latest_by_key
 from almoner.operators.frames import small_frame
-from almoner.operators.upserts import MergeRule
+from almoner.plans import permit_history
 from almoner.plans.build import build
 from almoner.plans.lineage import record_run
 from almoner.plans.models import FACTS, Models
-from almoner.plans.permit_history import history_table, take_snapshot
-from almoner.quality.gate import run_checks
-from almoner.quality.monitors import source_health
-from almoner.quality.suites import build_gates, cross_table_rules
+from almoner.quality import suites
+from almoner.quality.checks import Check
+from almoner.quality.gate import Result, record_results, result_log, run_checks
 from almoner.runs import Mode, Run
-from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_STATE_SCHEMA = "run_at timestamp_ntz, task string, status string, measure bigint, attempts int, invocation_id string"
+
 
 class Verdict(NamedTuple):
     """Whether a task lets the chain go on, and the one figure that sums it up."""
@@ -36,54 +37,51 @@ class Verdict(NamedTuple):
     measure: int | None
 
 
-Task = Callable[[Models, Warehouse, Run], Verdict]
-
-
-def _check_freshness(models: Models, _warehouse: Warehouse, run: Run) -> Verdict:
-    stale = source_health(models, run.at).where(F.col("status") == "error").count()
-    return Verdict(stale == 0, stale)
-
-
-def _build(models: Models, warehouse: Warehouse, run: Run) -> Verdict:
-    gates = build_gates(models.contract) if run.mode is Mode.STRICT else []
-    outcome = build(models, warehouse, Run("build", run.at, run.mode), gates)
-    if any(result.blocks(run.mode) for result in outcome.results):
-        return Verdict(False, None)
-    return Verdict(True, warehouse.table("gold", FACTS).read().count())
-
-
-def _snapshot(models: Models, warehouse: Warehouse, run: Run) -> Verdict:
-    history = history_table(warehouse)
-    take_snapshot(models[PERMIT.name], history, run.at)
-    return Verdict(True, history.read().where(F.col("valid_to").isNull()).count())
-
-
-def _test(models: Models, warehouse: Warehouse, run: Run) -> Verdict:
-    results = run_checks(cross_table_rules(), models.published_in(warehouse), warehouse, "cross_table")
-    record_run(models, warehouse, Run("test", run.at, run.mode), results)
-    findings = sum(result.n_failures for result in results if not result.blocks(Mode.WARN))
-    return Verdict(not any(result.blocks(run.mode) for result in results), findings)
-
-
-TASKS: dict[str, Task] = {"freshness": _check_freshness, "build": _build, "snapshot": _snapshot, "tests": _test}
-
-
-def task_states(warehouse: Warehouse) -> Table:
+def task_states(warehouse: Warehouse) -> DataFrame:
     """The latest state of each task of each scheduled run."""
-    return warehouse.table("audit", "task_states")
+    return latest_by_key(warehouse.table("audit", "task_states").read(), ["run_at", "task"], ["entry"]).drop("entry")
 
 
 class Chain:
-    """One scheduled run, identified by its time. Task states are stored, so that a restart resumes it."""
-
-    def __init__(self, models: Models, warehouse: Warehouse, run: Run, retries: int = 1, retry_delay: float = 0):
+    """One scheduled run, identified by its time. Task states are stored, so that a restart resumes it.
+
+    Every declared test belongs to a task. Stale or nearly empty sources stop the run before any model is written.
+    In warning mode no other test stops the build; its errors are recorded, and ``errors`` names them afterwards.
+    ``catalog`` holds the observations of the catalog in which schema drift is looked for.
+    """
+
+    def __init__(
+        self,
+        models: Models,
+        warehouse: Warehouse,
+        run: Run,
+        catalog: DataFrame,
+        retries: int = 1,
+        retry_delay: float = 0,
+    ) -> None:
         self._models, self._warehouse, self._run = models, warehouse, run
         self._retries, self._retry_delay = retries, retry_delay
-        self._states = task_states(warehouse)
+        self._states = warehouse.table("audit", "task_states")
+        contract, cross_table = models.contract, suites.cross_table_rules()
+        self._tasks = {
+            "freshness": (self._check_sources, [*suites.freshness(run.at), *suites.minimum_volumes(contract)]),
+            "build": (self._build, [*suites.model_tests(contract), *(cross_table if run.mode is Mode.STRICT else [])]),
+            "snapshot": (self._snapshot, []),
+            "tests": (self._test, [*cross_table, *suites.source_alarms(catalog, run.at), suites.impersonal_gold()]),
+        }
 
     def states(self) -> DataFrame:
         """The latest recorded state of each task of this run."""
-        return self._states.read().where(F.col("run_at") == instant(self._run.at))
+        return task_states(self._warehouse).where(F.col("run_at") == instant(self._run.at))
+
+    def results(self) -> DataFrame:
+        """The logged outcome of every test, from the last attempt of its task."""
+        return result_log(self._warehouse).read().join(self.states().select("task", "invocation_id"), "invocation_id")
+
+    def errors(self) -> list[str]:
+        """The rules, or else the names, of the tests that are in error."""
+        label = F.coalesce("regle", F.concat_ws(".", "table_name", "test_name", "column_name"))
+        return sorted({name for (name,) in self.results().where("status = 'error'").select(label).collect()})
 
     def execute(self) -> bool:
         """Run the tasks that have not yet succeeded, and tell whether all of them now have.
@@ -92,7 +90,7 @@ class Chain:
         is recorded as a failure and raised.
         """
         done = self._succeeded()
-        pending = [name for name in TASKS if name not in done]
+        pending = [name for name in self._tasks if name not in done]
         started = 0
         try:
             for started, name in enumerate(pending, start=1):
@@ -100,33 +98,67 @@ class Chain:
                     return False
             return True
         finally:
-            if skipped := pending[started:]:
-                self._record((name, "skipped", None, 0) for name in skipped)
+            self._skip(pending[started:])
             log_run(self._warehouse, self._run, self._models.contract, self._models.role, started)
 
+    def _check_sources(self, checks: Sequence[Check], run: Run) -> Verdict:
+        results = run_checks(checks, self._models, self._warehouse, "sources")
+        record_results(self._warehouse, results, run)
+        stale = sum(result.n_failures for result in results if result.check.rule == "RG_02")
+        return Verdict(not any(result.n_failures for result in results), stale)
+
+    def _build(self, checks: Sequence[Check], run: Run) -> Verdict:
+        outcome = build(self._models, self._warehouse, run, checks)
+        if run.mode is Mode.STRICT and any(result.blocks(run.mode) for result in outcome.results):
+            return Verdict(False, None)
+        return Verdict(True, self._warehouse.table("gold", FACTS).read().count())
+
+    def _snapshot(self, _checks: Sequence[Check], run: Run) -> Verdict:
+        history, bronze = permit_history.history_table(self._warehouse), self._warehouse.table("bronze", PERMIT.name)
+        if bronze.exists():
+            permit_history.snapshot_new_commits(bronze, history, run.at)
+        else:
+            permit_history.take_snapshot(self._models[PERMIT.name], history, run.at)
+        return Verdict(True, history.read().where(F.col("valid_to").isNull()).count())
+
+    def _test(self, checks: Sequence[Check], run: Run) -> Verdict:
+        results = run_checks(checks, self._models.published_in(self._warehouse), self._warehouse, "cross_table")
+        record_run(self._models, self._warehouse, run, results)
+        findings = sum(result.n_failures for result in results if result.check.severity is suites.STRICT)
+        return Verdict(not any(result.blocks(run.mode) for result in results), findings)
+
     def _succeeded(self) -> set[str]:
         if not self._states.exists():
             return set()
         return {state.task for state in self.states().where(F.col("status") == "success").collect()}
 
     def _attempt(self, name: str) -> bool:
+        task, checks = self._tasks[name]
         for attempt in range(1, self._retries + 2):
             if attempt > 1:
                 time.sleep(self._retry_delay)
+            run = Run(name, self._run.at, self._run.mode)
             try:
-                verdict = TASKS[name](self._models, self._warehouse, self._run)
+                verdict = task(checks, run)
             except Exception:
-                self._record([(name, "failed", None, attempt)])
+                self._record([(name, "failed", None, attempt, run.id)])
                 if attempt > self._retries:
                     raise
                 logger.exception("task %s failed and will be retried", name)
                 continue
-            self._record([(name, "success" if verdict.succeeded else "failed", verdict.measure, attempt)])
+            self._record([(name, "success" if verdict.succeeded else "failed", verdict.measure, attempt, run.id)])
             if verdict.succeeded:
                 return True
         return False
 
+    def _skip(self, names: Sequence[str]) -> None:
+        runs = {name: Run(name, self._run.at, self._run.mode) for name in names}
+        for name, run in runs.items():
+            if checks := self._tasks[name][1]:
+                record_results(self._warehouse, [Result(check, None) for check in checks], run)
+        if runs:
+            self._record((name, "skipped", None, 0, run.id) for name, run in runs.items())
+
     def _record(self, states: Iterable[tuple]) -> None:
-        schema = "run_at timestamp_ntz, task string, status string, measure bigint, attempts int"
-        rows = small_frame(self._warehouse.spark, [(self._run.at, *state) for state in states], schema)
-        self._states.upsert(rows, MergeRule(["run_at", "task"]))
+        rows = small_frame(self._warehouse.spark, [(self._run.at, *state) for state in states], _STATE_SCHEMA)
+        self._states.append(rows.withColumn("entry", F.lit(self._states.version())))

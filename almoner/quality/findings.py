@@ -12,7 +12,6 @@ from almoner.functions.values import biography_fault, in_domain, known_true, mat
 from almoner.operators.frames import labelled_union, union_all
 from almoner.operators.joins import attach, orphans
 from almoner.operators.periods import overlapping_pairs
-from almoner.plans.gold import payment_month
 from almoner.plans.models import MEMBERSHIPS, PAYMENTS, PERMITS, Models
 from almoner.plans.silver import END, START, current_rows
 
@@ -45,16 +44,17 @@ def simultaneous_starts(periods: DataFrame) -> DataFrame:
 
 def orphan_payees(models: Models) -> DataFrame:
     """Payees whom the person register lacks. Any version of a person will do, so bronze is enough."""
-    return orphans(models.facts_from(), models[PERSON.name], PERSON_NO, "nb_prestations_orphelines")
+    payments = F.sum("nb_versements").alias("nb_prestations_orphelines")
+    return orphans(models.payee_tallies(), models[PERSON.name], PERSON_NO, payments)
 
 
 def repeated_allowances(models: Models) -> DataFrame:
     """Payees and months with more than one maintenance allowance."""
     return (
-        models.facts_from()
-        .where(F.col("type_prestation") == models.contract.allowance_type)
-        .groupBy(PERSON_NO, payment_month())
-        .agg(F.count("*").alias("nb_forfaits"))
+        models.payee_tallies()
+        .where(F.col("nb_forfaits") > 0)
+        .groupBy(PERSON_NO, "mois")
+        .agg(F.sum("nb_forfaits").alias("nb_forfaits"))
         .where(F.col("nb_forfaits") > 1)
     )
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
+from almoner.functions.money import in_francs
 from almoner.functions.values import any_of, lookup
 from almoner.operators.frames import label_matches, small_frame, union_all
-from almoner.plans.gold import FACT_COLUMNS, type_columns
-from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, PAYMENTS, REGISTERS, Models
+from almoner.plans.gold import FACT_COLUMNS, is_over_monthly_cap
+from almoner.plans.models import FACTS, MONTHLY_PAYMENTS, PAYMENTS, REGISTERS, TALLIES, Models
 from almoner.quality.checks import Check
 from almoner.runs import Mode, Run
 from almoner.session import in_parallel
@@ -35,13 +36,15 @@ class RunBlocked(RuntimeError):
 
 @dataclass(frozen=True)
 class Result:
-    """How often a test failed."""
+    """How often a test failed, or ``None`` if it was skipped."""
 
     check: Check
-    n_failures: int
+    n_failures: int | None
 
     def status(self, mode: Mode) -> str:
         """``pass`` without failures, else the test's severity in that mode."""
+        if self.n_failures is None:
+            return "skipped"
         return self.check.severity.in_mode(mode) if self.n_failures else "pass"
 
     def blocks(self, mode: Mode) -> bool:
@@ -52,14 +55,18 @@ class Result:
 def judged_once(models: Models, scratch: Scratch) -> Models:
     """Prepare unbuilt models for the business rules: judge the payments once and write down the outcome.
 
-    Only the columns that the rules read are kept. They serve as silver payments and as facts alike.
+    Only the columns that the rules read are kept. They serve as silver payments and as facts alike. One aggregate
+    per payee and month then serves all rules on payees.
     """
     flags = [name for name, kind in FACT_COLUMNS.items() if kind == "boolean"]
-    judged = models.judge(models[PAYMENTS], *REGISTERS).select(
+    judged = models.using({}, scratch).judge(models[PAYMENTS], *REGISTERS).select(
         "id", PERSON_NO, HOUSEHOLD_NO, "type_prestation", "montant_prestation", "date_prestation", *flags
     )
     models = models.using(dict.fromkeys([PAYMENTS, FACTS], scratch.materialise(judged)))
-    return models.using({MONTHLY_PAYMENTS: models[MONTHLY_PAYMENTS].drop(*type_columns(models.contract))})
+    sums = [F.sum(name).alias(name) for name in ("nb_versements", "nb_forfaits")]
+    total = in_francs(F.sum("cents")).alias("total_mensuel")
+    months = scratch.materialise(models.payee_tallies().groupBy(PERSON_NO, "mois").agg(*sums, total))
+    return models.using({TALLIES: months, MONTHLY_PAYMENTS: months.select("*", is_over_monthly_cap(models.contract))})
 
 
 def failures(checks: Iterable[Check], models: Models) -> DataFrame:

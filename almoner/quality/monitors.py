@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,10 @@ from almoner.storage.warehouse import Warehouse
 VOLUME_HISTORY_DAYS = 14
 
 
-def source_health(models: Models, at: datetime) -> DataFrame:
+def source_health(models: Models, at: datetime, names: Iterable[str] = tuple(ENTITIES)) -> DataFrame:
     """Per bronze table: its rows, its last arrival, the hours from then until ``at``, and their status."""
     last, size = F.max("_ingested_at").alias("last_ingested_at"), F.count("*").alias("n_rows")
-    tables = union_all(models.bronze(name).agg(F.lit(name).alias("table_name"), last, size) for name in ENTITIES)
+    tables = union_all(models.bronze(name).agg(F.lit(name).alias("table_name"), last, size) for name in names)
     limits = models.contract.warn_after_hours, models.contract.error_after_hours
     aged = tables.withColumn("age_hours", hours_between(F.col("last_ingested_at"), instant(at)))
     return aged.withColumn("status", freshness_status(F.col("age_hours"), *limits))
@@ -60,7 +61,7 @@ def nightly_alarms(models: Models, catalog: DataFrame, warehouse: Warehouse, run
     alarms = union_all(
         [
             source_health(models, run.at).select(F.explode(per_table).alias("alarm")),
-            _volume_of_day_before(models[PAYMENT.name], run.at).select(volume.alias("alarm")),
+            volume_of_day_before(models[PAYMENT.name], run.at).select(volume.alias("alarm")),
             latest_drift(catalog, "bronze", PAYMENT.name).agg(drift.alias("alarm")),
         ]
     )
@@ -69,8 +70,8 @@ def nightly_alarms(models: Models, catalog: DataFrame, warehouse: Warehouse, run
     return log.read().where(F.col("invocation_id") == run.id).drop("invocation_id", "executed_at")
 
 
-def _volume_of_day_before(bronze_payments: DataFrame, at: datetime) -> DataFrame:
-    """Older deliveries cannot supersede recent ones, so only the days that are compared are read."""
+def volume_of_day_before(bronze_payments: DataFrame, at: datetime) -> DataFrame:
+    """Yesterday's score. Older deliveries cannot supersede recent ones, so only the compared days are read."""
     day = at.date() - timedelta(days=1)
     first = day - timedelta(days=VOLUME_HISTORY_DAYS)
     recent = bronze_payments.where(F.col("_ingested_at") >= instant(datetime.combine(first, time.min)))

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.contract import Contract, ContractError
-from almoner.entities import ENTITIES, MEMBERSHIP, PAYMENT, PERMIT, PERSON_NO
+from almoner.entities import ENTITIES, HOUSEHOLD_NO, MEMBERSHIP, PAYMENT, PERMIT, PERSON_NO
 from almoner.operators.daily import daily_counts, score_volumes
-from almoner.operators.periods import overlap_counts
+from almoner.operators.frames import small_frame
+from almoner.operators.periods import overlapping_periods
 from almoner.plans.models import (
     COVERAGE,
     FACTS,
+    GOLD,
     MEMBERSHIPS,
     MODELS,
     MONTHLY_PAYMENTS,
@@ -25,7 +29,7 @@ from almoner.plans.models import (
     Models,
 )
 from almoner.plans.silver import END, START
-from almoner.quality import checks, findings
+from almoner.quality import checks, findings, monitors
 from almoner.quality.catalog import MAIN_BRANCH, latest_drift, personal_columns
 from almoner.quality.checks import Check, Severity
 
@@ -54,8 +58,8 @@ def row_rules(contract: Contract) -> list[Check]:
 def cross_table_rules() -> list[Check]:
     """The business rules that compare rows with each other."""
     return [
-        _no_overlap(MEMBERSHIPS).graded(STRICT, "RG_13"),
-        _no_overlap(PERMITS).graded(STRICT, "RG_29"),
+        Check(MEMBERSHIPS, "no_overlap", None, _overlapping_memberships, STRICT, "RG_13"),
+        Check(PERMITS, "no_overlap", None, _overlapping_permits, STRICT, "RG_29"),
         Check(PAYMENTS, "one_allowance_a_month", None, findings.repeated_allowances, STRICT, "RG_16"),
         Check(PAYMENTS, "known_payee", PERSON_NO, findings.orphan_payees, STRICT, "RG_23"),
         Check(FACTS, "reconciles_with_bronze", None, _excessive_loss, ERROR, "RG_24"),
@@ -80,8 +84,13 @@ def with_codes(declared: Sequence[Check], codes: Collection[str]) -> list[Check]
 
 
 def release_checks(contract: Contract) -> list[Check]:
-    """The rules that can block a release and that a written fact table answers by itself."""
-    return [replace(check, table=FACTS) for check in rules(contract, ["RG_10", "RG_14", "RG_24", "RG_26"])]
+    """The business rules, with those on payments asked of the written fact table."""
+    return [replace(check, table=FACTS) if check.table == PAYMENTS else check for check in business_rules(contract)]
+
+
+def freshness(at: datetime) -> list[Check]:
+    """A bronze table fails if it is empty, or has been silent for longer than the contract allows."""
+    return [Check(name, "fresh", "_ingested_at", partial(_stale, name, at), ERROR, "RG_02") for name in ENTITIES]
 
 
 def minimum_volumes(contract: Contract) -> list[Check]:
@@ -118,17 +127,42 @@ def bronze_structure() -> list[Check]:
     ]
 
 
+def model_tests(contract: Contract) -> list[Check]:
+    """The tests of keys, required values and single rows."""
+    return [checks.not_null(PAYMENT.name, "montant_prestation"), *model_structure(), *row_rules(contract)]
+
+
 def data_tests(contract: Contract) -> list[Check]:
     """Every test that a build runs on bronze and on the models."""
+    volume = Check(PAYMENTS, "usual_daily_volume", "_ingested_at", _unusual_days, WARN, "RG_31")
+    return [*minimum_volumes(contract), volume, *model_tests(contract), *cross_table_rules()]
+
+
+def source_alarms(catalog: DataFrame, at: datetime) -> list[Check]:
+    """Each fails at most once: if yesterday's volume of payments was unusual, and if their columns just changed."""
+    changes = F.sort_array(F.collect_list(F.struct("column_name", "change_kind"))).alias("changes")
+    drift = latest_drift(catalog, "bronze", PAYMENT.name).groupBy("observed_at").agg(changes)
+
+    def unusual_volume(models: Models) -> DataFrame:
+        return monitors.volume_of_day_before(models[PAYMENT.name], at).where("is_anomaly")
+
     return [
-        *minimum_volumes(contract),
-        checks.not_null(PAYMENT.name, "montant_prestation"),
-        Check(PAYMENTS, "usual_daily_volume", "_ingested_at", _unusual_days, WARN, "RG_31"),
-        *model_structure(),
-        *business_rules(contract),
+        Check(PAYMENT.name, "usual_volume_yesterday", "_ingested_at", unusual_volume, WARN, "RG_31"),
+        Check(PAYMENT.name, "unchanged_schema", None, lambda _models: drift, WARN, "RG_32"),
     ]
 
 
+def impersonal_gold() -> Check:
+    """Fails for each column of a gold table that is named like personal data."""
+
+    def leaks(models: Models) -> DataFrame:
+        forbidden = models.contract.personal_columns
+        found = [(name, column) for name in GOLD for column in models[name].columns if column in forbidden]
+        return small_frame(models.spark, found, "table_name string, column_name string")
+
+    return Check(FACTS, "no_personal_columns_in_gold", None, leaks, ERROR, "RG_33")
+
+
 def catalog_tests(catalog: DataFrame, contract: Contract, branch: str = MAIN_BRANCH) -> list[Check]:
     """The tests that look at a branch of the observed catalog instead of at rows."""
     drift = latest_drift(catalog, "bronze", PAYMENT.name, branch)
@@ -139,13 +173,23 @@ def catalog_tests(catalog: DataFrame, contract: Contract, branch: str = MAIN_BRA
     ]
 
 
-def _no_overlap(table: str) -> Check:
-    """Each overlapping pair is a failure, but one row per person and start day stands for its pairs."""
+def _overlapping_memberships(models: Models) -> DataFrame:
+    return _overlap_failures(models[MEMBERSHIPS], HOUSEHOLD_NO)
+
+
+def _overlapping_permits(models: Models) -> DataFrame:
+    counted = F.col("is_permis_valide") if models.contract.only_valid_permits_overlap else F.lit(True)
+    return _overlap_failures(models[PERMITS].where(counted), "permis")
+
+
+def _overlap_failures(periods: DataFrame, label: str) -> DataFrame:
+    """Both periods of every overlap are shown. Each pair is one failure, which its later period carries."""
+    involved = overlapping_periods(periods.select("id", PERSON_NO, label, START, END), PERSON_NO, START, END)
+    return involved.withColumnRenamed("n_pairs", "n_failures")
 
-    def overlapped_starts(models: Models) -> DataFrame:
-        return overlap_counts(models[table], PERSON_NO, START, END).withColumnRenamed("n_pairs", "n_failures")
 
-    return Check(table, "no_overlap", None, overlapped_starts)
+def _stale(name: str, at: datetime, models: Models) -> DataFrame:
+    return monitors.source_health(models, at, [name]).where(F.col("status") == "error")
 
 
 def _excessive_loss(models: Models) -> DataFrame:

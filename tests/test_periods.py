@@ -2,7 +2,6 @@
 
 import random
 import statistics
-from collections import Counter
 from datetime import date, datetime, time, timedelta
 from itertools import groupby
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from almoner.functions.dates import OPEN_END
 from almoner.operators.daily import daily_counts, period_steps, running_levels, score_volumes
 from almoner.operators.frames import small_frame
-from almoner.operators.periods import least_claims, merge_spells, overlap_counts, overlapping_pairs
+from almoner.operators.periods import least_claims, merge_spells, overlapping_pairs, overlapping_periods
 from almoner.operators.salting import Salting
 from almoner.operators.timeline import Always, AnyPeriod, BestPeriod, Spread, latest_first, lookup_at
 from tests.support import bag
@@ -86,11 +85,13 @@ def test_overlaps_are_listed_and_counted_alike(spark):
     periods = random_periods(3)
     dated = [p for p in periods if p[0] and p[1]]
     pairs = [(a[0], a[1:], b[1:]) for a in dated for b in dated if a[0] == b[0] and a[1] < b[1] <= a[2]]
-    per_start = Counter((key, b[0]) for key, _, b in pairs)
+    involved = {(key, *period) for key, *both in pairs for period in both}
+    counted = [(*b, sum(a[0] == b[0] and a[1] < b[1] <= a[2] for a in dated)) for b in dated if b in involved]
 
     frame = small_frame(spark, periods, SCHEMA)
     assert bag(overlapping_pairs(frame, "key", "start", "end")) == bag(pairs)
-    assert bag(overlap_counts(frame, "key", "start", "end")) == bag((*place, n) for place, n in per_start.items())
+    assert bag(overlapping_periods(frame, "key", "start", "end")) == bag(counted)
+    assert sum(period[-1] for period in counted) == len(pairs)
 
 
 def test_spells_are_the_runs_of_covered_days(spark):
