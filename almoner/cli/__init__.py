@@ -41,7 +41,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--role", help="role of the caller; decides whether personal data is masked")
     parser.add_argument("--at", type=datetime.fromisoformat, help="UTC time of the run (default: now)")
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.WARN, help="what a broken rule does")
-    parser.add_argument("--database", help="catalog database in which new gold tables are registered")
+    parser.add_argument("--database", help="catalog database for gold; NAME_silver and NAME_bronze get those zones")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for area in (loading, building, watching, reporting, upkeep):
         area.commands.add_to(commands)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from almoner.cli.context import OUTPUT, Commands, Context, argument, show
 from almoner.entities import PAYMENT, PERMIT
 from almoner.governance.access import log_run
+from almoner.plans import gold_refresh
 from almoner.plans.build import build as build_models
 from almoner.plans.chain import Chain
 from almoner.plans.lineage import record_run
-from almoner.plans.models import FACTS, MODELS, select_models
+from almoner.plans.models import FACTS, GOLD, MODELS, select_models
 from almoner.plans.monthly_totals import MonthlyTotals
-from almoner.plans.permit_history import history_table, take_snapshot
+from almoner.plans.permit_history import history_table, snapshot_new_commits
 from almoner.plans.release import audited_release, release_differences
 from almoner.quality import catalog, gate, monitors, suites
 from almoner.runs import Mode
@@ -71,8 +71,8 @@ def diff(context: Context, output: str | None) -> None:
 
 @commands.taking()
 def release(context: Context) -> None:
-    """Build a fact table beside production and switch to it only if its audit passes."""
-    outcome = audited_release(context.models(), context.warehouse, context.run.mode)
+    """Build all of gold beside production and switch to it only if its audit passes."""
+    outcome = audited_release(context.models(), context.warehouse, context.run)
     if not outcome.published:
         raise gate.RunBlocked(f"candidate refused for {outcome.blocking_failures} blocking failures")
     context.update_catalog()
@@ -80,27 +80,38 @@ def release(context: Context) -> None:
 
 @commands.taking()
 def snapshot(context: Context) -> None:
-    """Merge the present permits into their history."""
-    take_snapshot(context.warehouse.bronze(PERMIT.name), history_table(context.warehouse), context.run.at)
+    """Merge the permits that changed since the last snapshot into their history."""
+    permits = context.warehouse.table("bronze", PERMIT.name)
+    snapshot_new_commits(permits, history_table(context.warehouse), context.run.at)
     log_run(context.warehouse, context.run, context.contract, context.role, n_nodes=1)
 
 
 @commands.taking(argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS"))
 def run(context: Context, retry_delay: float) -> None:
-    """Run freshness, build, snapshot and cross-table tests; the same --at resumes a failed run."""
-    chain = Chain(context.models(), context.warehouse, context.run, retry_delay=retry_delay)
+    """Run freshness, build, snapshot and all data tests; the same --at resumes a failed run."""
+    observed = catalog.observe(context.warehouse, context.run.at)
+    chain = Chain(context.models(), context.warehouse, context.run, observed, retry_delay=retry_delay)
     finished = chain.execute()
     context.update_catalog()
     show(chain.states())
+    if errors := chain.errors():
+        raise gate.RunBlocked(f"blocking tests failed: {', '.join(errors)}")
     if not finished:
         raise gate.RunBlocked("a task failed")
 
 
 @commands.taking()
 def refresh_totals(context: Context) -> None:
-    """Merge the payments ingested since the last refresh into the monthly totals."""
-    look_back = timedelta(hours=context.contract.error_after_hours)
-    MonthlyTotals(context.warehouse).catch_up(context.warehouse.bronze(PAYMENT.name), context.run.at, look_back)
+    """Merge what the bronze payments gained or lost since the last refresh into the monthly totals."""
+    MonthlyTotals(context.warehouse).catch_up(context.warehouse.table("bronze", PAYMENT.name))
+
+
+@commands.taking()
+def refresh_gold(context: Context) -> None:
+    """Bring gold up to date with what bronze gained or lost, without judging every payment again."""
+    gold_refresh.refresh_gold(context.warehouse, context.contract, context.run.at.date())
+    log_run(context.warehouse, context.run, context.contract, context.role, len(GOLD))
+    context.update_catalog()
 
 
 def _report(results: Sequence[gate.Result], mode: Mode) -> None:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.contract import Contract
 from almoner.entities import ENTITIES
-from almoner.plans.documentation import register_gold
+from almoner.plans.documentation import register_gold, register_silver
 from almoner.plans.models import Models
 from almoner.runs import Run
 from almoner.storage.warehouse import Warehouse
@@ -43,9 +43,11 @@ class Context:
         return self.models().published_in(self.warehouse)
 
     def update_catalog(self) -> None:
-        """Point the catalog at the present gold tables, if a database was named."""
+        """Point the catalog at the present gold tables and silver views, if a database was named."""
         if self.database:
             register_gold(self.warehouse, self.contract, self.database)
+            masked = replace(self, role=self.contract.default_role).models()
+            register_silver(masked, self.warehouse, f"{self.database}_silver", f"{self.database}_bronze")
 
 
 class Commands:

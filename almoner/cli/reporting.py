@@ -95,7 +95,8 @@ def sql(context: Context, query: str, output: str | None) -> None:
 def impact(context: Context, proposed: Sequence[str]) -> None:
     """Count the payments that proposed contracts would judge otherwise than the one in force."""
     contracts = [context.contract, *map(Contract.load, proposed)]
-    show(proposals.impact(context.models(), dict(enumerate(contracts, start=proposals.VERSION_IN_FORCE))))
+    versions = dict(enumerate(contracts, start=proposals.VERSION_IN_FORCE))
+    show(proposals.impact(context.models(), proposals.listed_types(context.spark, versions)))
 
 
 @commands.taking(_SINCE, OUTPUT)

@@ -1,27 +1,95 @@
-"""Descriptions of the gold tables, published in the catalog together with the data."""
+"""Descriptions of the models, published in the catalog together with the data."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from almoner.contract import Contract
-from almoner.entities import HOUSEHOLD_NO, PERSON_NO
-from almoner.plans.models import CALENDAR, FACTS, MONTHLY_PAYMENTS, MONTHLY_RENT, Models
+from almoner.entities import ENTITIES, HOUSEHOLD_NO, PERSON_NO, ddl
+from almoner.plans.models import (
+    CALENDAR,
+    COVERAGE,
+    FACTS,
+    GOLD,
+    MEMBERSHIPS,
+    MODELS,
+    MONTHLY_PAYMENTS,
+    MONTHLY_RENT,
+    PAYMENTS,
+    PERMITS,
+    PERSONS,
+    Models,
+)
 from almoner.plans.publish import publish_table, require_no_personal_columns
-from almoner.storage.catalog import Database, Description
+from almoner.storage.catalog import CATALOG_MARK, Database, Description, follow_parts
+from almoner.storage.table import Edit, Table, commit
 from almoner.storage.warehouse import Warehouse
 
+_DELIVERED = {
+    "sk_id": "Stable key: MD5 of the business key.",
+    "id": "Primary key in the source.",
+    PERSON_NO: "Pseudonymous number of the person.",
+    "_ingested_at": "When this version reached bronze, in UTC.",
+    "_source_system": "The channel that delivered it.",
+    "_batch_id": "The batch, or the single change, that delivered it.",
+}
+_PERIOD = {
+    "date_debut": "First day.",
+    "date_fin": "Last day; null while the period is open.",
+    "date_fin_normalisee": "Last day, or 9999-12-31 while the period is open.",
+    "is_actif": "The period had not ended when the view was published.",
+}
+_PAYMENT = {
+    "type_prestation": "Kind of aid, as the source spells it.",
+    "montant_prestation": "Amount in francs.",
+    "date_debut_prestation": "First day of the period paid for.",
+    "date_fin_prestation": "Last day of the period paid for.",
+    "date_prestation": "Day of payment, on which cover, permit and premium age are judged.",
+    "is_type_valide": "The data contract allows the type; null if there is no type.",
+    "is_montant_suspect": "The amount exceeds the cap of its type.",
+}
+
 DESCRIPTIONS = {
+    PERSONS: Description(
+        "The latest version of each person. Personal data is masked unless the publishing role may see it.",
+        {
+            **_DELIVERED,
+            "nom": "Surname; personal data.",
+            "prenom": "First name; personal data.",
+            "email": "Mail address; personal data.",
+            "navs": "National id; personal data.",
+            "date_naissance": "Day of birth.",
+            "date_deces": "Day of death; null for the living.",
+            "sexe_normalise": "The contract's label for the source's sex code.",
+            "age_calcule": "Completed years when the view was published.",
+            "is_dates_coherentes": "The days of birth and death are possible.",
+            "is_navs_valide": "The national id is well formed, judged before masking.",
+        },
+    ),
+    MEMBERSHIPS: Description(
+        "The latest version of each membership of a person in a household.",
+        {**_DELIVERED, **_PERIOD, HOUSEHOLD_NO: "Number of the household."},
+    ),
+    PERMITS: Description(
+        "The latest version of each residence permit, valid or not.",
+        {**_DELIVERED, **_PERIOD, "permis": "The permit's code.", "is_permis_valide": "The contract lists the code."},
+    ),
+    PAYMENTS: Description("The latest version of each payment.", {**_DELIVERED, **_PAYMENT}),
+    COVERAGE: Description(
+        "The periods in which a household or a valid permit covers a person, as of the last build.",
+        {
+            **_DELIVERED,
+            **_PERIOD,
+            "source_couverture": "What gives the cover: dossier or permis.",
+            "reference_couverture": "Number of the household, or code of the permit.",
+        },
+    ),
     FACTS: Description(
         "One row per payment, with its household, its daily cost and a flag for each compliance rule.",
         {
             "pk_prestation": "Stable key: MD5 of the payment id and the payee.",
             PERSON_NO: "Pseudonymous number of the payee.",
-            "type_prestation": "Kind of aid, as the source spells it.",
-            "montant_prestation": "Amount in francs.",
-            "date_debut_prestation": "First day of the period paid for.",
-            "date_fin_prestation": "Last day of the period paid for.",
-            "date_prestation": "Day of payment, on which cover, permit and premium age are judged.",
+            **_PAYMENT,
             HOUSEHOLD_NO: "The payee's household on the day of payment; of several, the one joined last.",
             "montant_par_jour": "Amount per day of the period paid for, rounded to the cent.",
             "is_conforme_couverture": "The payee had a household or a valid permit on the day of payment.",
@@ -29,8 +97,6 @@ DESCRIPTIONS = {
             "is_alerte_lamal_age": "Health premium to someone outside its age band on the day of payment.",
             "is_verse_apres_deces": "Paid after the payee's death.",
             "is_migrant_sans_permis": "Aid reserved for migrants, paid without a valid permit.",
-            "is_type_valide": "The data contract allows the type; null if there is no type.",
-            "is_montant_suspect": "The amount exceeds the cap of its type.",
         },
     ),
     MONTHLY_PAYMENTS: Description(
@@ -61,7 +127,7 @@ DESCRIPTIONS = {
             "annee": "Its year.",
             "trimestre": "Its quarter, from 1 to 4.",
             "mois": "Its month, from 1 to 12.",
-            "nom_mois": "English name of the month.",
+            "nom_mois": "Name of the month in the office's language.",
             "jour_semaine_iso": "Day of the week, from 1 for Monday to 7 for Sunday.",
             "is_weekend": "The day is a Saturday or a Sunday.",
             "premier_jour_mois": "First day of the month, on which the monthly tables join.",
@@ -73,16 +139,49 @@ DESCRIPTIONS = {
 def register_gold(warehouse: Warehouse, contract: Contract, database_name: str) -> Database:
     """Point the catalog at the present data of every published gold table, and check what it then shows."""
     database = Database(warehouse.spark, database_name).create(f"{warehouse.root}/catalog")
-    for name, description in DESCRIPTIONS.items():
-        table = warehouse.table("gold", name)
-        if table.exists():
-            table.compact()
-            (folder,) = table.manifest().parts
-            database.register(name, folder, table.manifest().schema, description)
+    for name in GOLD:
+        if (table := warehouse.table("gold", name)).exists():
+            _register(database, table)
             require_no_personal_columns(name, warehouse.spark.table(database.qualified(name)), contract)
     return database
 
 
+def register_silver(models: Models, warehouse: Warehouse, database_name: str, bronze_database: str) -> Database:
+    """Keep silver in the catalog as the role of ``models`` may see it: four views, and the coverage table if built.
+
+    The views read the bronze tables through ``bronze_database``, which every later commit of bronze keeps current.
+    That database shows personal data, so grant it only to the roles that may see bronze.
+    """
+    bronze = Database(warehouse.spark, bronze_database).create(f"{warehouse.root}/catalog")
+    database = Database(warehouse.spark, database_name).create(f"{warehouse.root}/catalog")
+    for name, model in MODELS.items():
+        if model.view:
+            source = _follow(bronze, warehouse.table("bronze", model.inputs[0]))
+            database.register_view(name, model.view(models).sql(warehouse.spark, source), DESCRIPTIONS[name])
+    if (coverage := warehouse.table("silver", COVERAGE)).exists():
+        _register(database, coverage)
+    return database
+
+
+def _register(database: Database, table: Table) -> None:
+    """A table in one folder is registered as such, and a partitioned one as a view of all its folders."""
+    manifest, description = table.manifest(), DESCRIPTIONS[table.name]
+    if len(manifest.parts) == 1:
+        database.register(table.name, *manifest.parts, manifest.schema, description)
+        return
+    parts = f"{table.name}_parts"
+    database.register_parts(parts, f"{table.path}/catalog", manifest.schema.toNullable().toDDL())
+    follow_parts(table.spark, database.qualified(parts), manifest.parts)
+    database.register_view(table.name, f"SELECT * EXCEPT (part) FROM {database.qualified(parts)}", description)
+
+
+def _follow(database: Database, table: Table) -> str:
+    """Have the commits of a bronze table keep a catalog table current, and return that table's name."""
+    database.register_parts(table.name, f"{table.path}/catalog", ddl(ENTITIES[table.name].bronze_columns))
+    commit([Edit(table, table.manifest())], {CATALOG_MARK: database.qualified(table.name)})
+    return database.qualified(table.name)
+
+
 def publish_documented(models: Models, warehouse: Warehouse, database_name: str, names: Iterable[str]) -> Database:
     """Rebuild some gold tables, in the given order, and register them."""
     for name in names:

@@ -1,19 +1,23 @@
-"""Release a new fact table safely: see what it would change, audit it, and only then switch readers."""
+"""Release gold safely: see what a build would change, audit it, and only then switch readers."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.operators.joins import differences
 from almoner.plans.gold import FACT_COLUMNS
+from almoner.plans.lineage import record_run
 from almoner.plans.models import FACTS, Models
-from almoner.plans.publish import stage_model
-from almoner.quality.gate import count_failures
+from almoner.plans.publish import model_table, stage_gold
+from almoner.quality.checks import Check
+from almoner.quality.gate import run_checks
 from almoner.quality.suites import release_checks
-from almoner.runs import Mode
+from almoner.runs import Run
+from almoner.storage.scratch import Scratch
+from almoner.storage.table import commit
 from almoner.storage.warehouse import Warehouse
 
 
@@ -26,20 +30,27 @@ class Release:
 
     @property
     def published(self) -> bool:
-        """True if the candidate became the production table."""
+        """True if the candidate became production."""
         return self.blocking_failures == 0
 
 
-def audited_release(models: Models, warehouse: Warehouse, mode: Mode) -> Release:
-    """Write a candidate fact table beside production, audit what was written, and publish or discard it."""
-    candidate = stage_model(models, FACTS, warehouse)
-    blocking = [check for check in release_checks(models.contract) if check.severity.blocks(mode)]
-    counts = count_failures(blocking, models.using({FACTS: candidate.rows}))
-    release = Release(candidate.rows.count(), counts.agg(F.sum("n_failures")).first()[0])
+def audited_release(models: Models, warehouse: Warehouse, run: Run, checks: Sequence[Check] | None = None) -> Release:
+    """Write all gold tables beside production, audit what was written, and publish all in one commit or none.
+
+    The audit applies ``checks``, by default every business rule, and keeps their results and failing rows.
+    """
+    with Scratch(models.spark) as scratch:
+        candidate = stage_gold(models.using({}, scratch), warehouse)
+    written = models.using({name: staged.rows for name, staged in candidate.items()})
+    results = run_checks(release_checks(models.contract) if checks is None else checks, written, warehouse, "release")
+    record_run(models, warehouse, run, results)
+    blocking_failures = sum(result.n_failures for result in results if result.blocks(run.mode))
+    release = Release(candidate[FACTS].rows.count(), blocking_failures)
     if release.published:
-        warehouse.table("gold", FACTS).replace(candidate)
+        commit([model_table(warehouse, name).replacement(staged) for name, staged in candidate.items()])
     else:
-        candidate.discard()
+        for staged in candidate.values():
+            staged.discard()
     return release
 
 

@@ -1,24 +1,27 @@
 """Builds, gates, releases and the scheduled chain, with the stops and restarts that they have to survive."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from almoner import ContractError, Mode, Run
+from almoner import ContractError, Mode, Models, Run
+from almoner.entities import ENTITIES
 from almoner.governance.access import access_log
 from almoner.operators.frames import small_frame
 from almoner.plans.build import build
 from almoner.plans.chain import Chain
-from almoner.plans.documentation import DESCRIPTIONS, publish_documented
+from almoner.plans.documentation import DESCRIPTIONS, publish_documented, register_silver
 from almoner.plans.gold import FACT_COLUMNS
-from almoner.plans.models import CALENDAR, FACTS, MODELS, MONTHLY_PAYMENTS, MONTHLY_RENT, PERSONS
+from almoner.plans.models import CALENDAR, FACTS, MODELS, MONTHLY_PAYMENTS, MONTHLY_RENT, PERMITS, PERSONS
 from almoner.plans.publish import publish_table
 from almoner.plans.release import audited_release
 from almoner.quality import gate, suites
+from almoner.sources.dataset import SCHEMAS
 from tests.office import FAULTY, GOODS, SOUND
-from tests.support import CONTRACT, NOW, bag, by_key, models_of, payment, stopping_at_commit_of
+from tests.support import CONTRACT, NOW, bag, bronze_frame, by_key, models_of, payment, permit, stopping_at_commit_of
 
 PAID_AFTER_DEATH = {**SOUND, "prestation": [*SOUND["prestation"], payment("late", "deceased", GOODS, 5, "2025-07-01")]}
 
@@ -76,46 +79,97 @@ def test_a_model_that_breaks_its_promises_is_not_published(spark, warehouse, nam
     assert warehouse.table("gold", name).retired_parts() == []
 
 
-def test_production_changes_only_when_an_audited_candidate_is_committed(spark, warehouse):
-    production = warehouse.table("gold", FACTS)
-    production.replace(small_frame(spark, [["released"]], "pk_prestation string"))
+def test_both_periods_of_an_overlap_are_stored_and_may_be_limited_to_valid_permits(spark, warehouse):
+    starts = {"N": "2020-01-01", "unknown": "2020-02-01", "F": "2020-12-31", "B": "2021-01-01"}
+    permits = [permit("a", code, start, "2020-12-31") for code, start in starts.items()]
+    for only_valid, involved, pairs in [(False, {"N", "unknown", "F"}, 3), (True, {"N", "F"}, 1)]:
+        models = models_of(spark, replace(CONTRACT, only_valid_permits_overlap=only_valid), permis=permits)
+        (result,) = gate.run_checks(suites.rules(CONTRACT, ["RG_29"]), models, warehouse, "gate")
+        stored = [json.loads(row.details) for row in gate.failure_table(warehouse, "gate", PERMITS).read().collect()]
+        assert {row["permis"]: row["date_debut"] for row in stored} == {code: starts[code] for code in involved}
+        assert result.n_failures == pairs and all(row["id"] and row["date_fin_normalisee"] for row in stored)
+
+
+def test_all_of_gold_changes_at_once_and_only_when_its_audit_passes(spark, warehouse):
+    def production():
+        gold = warehouse.gold()
+        counts = [gold[MONTHLY_PAYMENTS].select(F.sum("nb_versements")), gold[MONTHLY_RENT].select(F.count("*"))]
+        return gold[FACTS].count(), *(count.first()[0] for count in counts)
+
+    strict, lenient = (Run("release", NOW, mode) for mode in (Mode.STRICT, Mode.WARN))
+    assert audited_release(models_of(spark, **SOUND), warehouse, strict).published
     models = models_of(spark, **FAULTY)
 
-    refused = audited_release(models, warehouse, Mode.STRICT)
-    assert (refused.candidate_rows, refused.blocking_failures, refused.published) == (24, 3, False)
-    assert production.retired_parts() == []
-    with stopping_at_commit_of(FACTS):
-        audited_release(models, warehouse, Mode.WARN)
-    assert bag(production.read()) == bag([["released"]])
+    refused = audited_release(models, warehouse, strict)
+    assert (refused.candidate_rows, refused.blocking_failures, refused.published) == (24, 11, False)
+    assert not [path for path in warehouse.retired_parts() if "/gold/" in path]
+    with stopping_at_commit_of(f"gold/{MONTHLY_RENT}"):
+        audited_release(models, warehouse, lenient, checks=[])
+    assert production() == (12, 12, 2)
 
-    assert audited_release(models, warehouse, Mode.WARN).published
-    assert production.read().count() == 24
+    assert audited_release(models, warehouse, lenient).published
+    assert production() == (24, 24, 3)
 
 
 def test_heavy_loss_blocks_a_release_even_in_warning_mode(spark, warehouse):
     redelivered = models_of(spark, prestation=SOUND["prestation"] * 2)
-    assert audited_release(redelivered, warehouse, Mode.WARN).blocking_failures == 1
-    assert not warehouse.table("gold", FACTS).exists()
+    assert audited_release(redelivered, warehouse, Run("release", NOW)).blocking_failures == 1
+    assert warehouse.gold() == {}
+
 
+def chain_of(models, warehouse, run):
+    return Chain(models, warehouse, run, small_frame(models.spark, [], SCHEMAS["catalog_columns"]))
 
-def test_a_restarted_chain_skips_what_it_has_finished(spark, warehouse):
+
+def test_a_restarted_chain_skips_what_it_has_finished_and_records_every_test(spark, warehouse):
     models, run = models_of(spark, **FAULTY), Run("run", NOW)
     with stopping_at_commit_of("history/permis"):
-        Chain(models, warehouse, run).execute()
-    restarted = Chain(models, warehouse, replace(run, id="restart"))
+        chain_of(models, warehouse, run).execute()
+    restarted = chain_of(models, warehouse, replace(run, id="restart"))
     stopped = [("freshness", "success", 1), ("build", "success", 1), ("snapshot", "failed", 2), ("tests", "skipped", 0)]
     assert bag(restarted.states().select("task", "status", "attempts")) == bag(stopped)
 
     assert restarted.execute()
     assert by_key(restarted.states(), "task", "measure") == {"freshness": 0, "build": 24, "snapshot": 5, "tests": 4}
     assert warehouse.table("gold", FACTS).version() == 1
+    results = restarted.results().collect()
+    declared = {(c.table, c.test, c.column) for c in suites.data_tests(CONTRACT) if c.rule != "RG_31"}
+    assert declared < {(row.table_name, row.test_name, row.column_name) for row in results}
+    assert {"RG_02", "RG_31", "RG_32", "RG_33"} < {row.regle for row in results}
+    assert {row.status for row in results} == {"pass", "warn"}
 
 
-def test_stale_sources_stop_the_chain_before_it_builds(spark, warehouse):
-    chain = Chain(models_of(spark, **SOUND), warehouse, Run("run", NOW + timedelta(hours=68, seconds=1)))
-    assert not chain.execute()
-    assert by_key(chain.states(), "task", "measure") == {"freshness": 4, "build": None, "snapshot": None, "tests": None}
-    assert set(warehouse.tables()) == {("audit", "task_states"), ("audit", "access_log")}
+@pytest.mark.parametrize(
+    ("hours", "persons", "stale", "error"),
+    [(68.001, SOUND["individu"], 4, "RG_02"), (68, SOUND["individu"][1:2], 0, "RG_30")],
+)
+def test_stale_or_tiny_sources_stop_the_chain_before_it_builds(spark, warehouse, hours, persons, stale, error):
+    models = models_of(spark, **{**SOUND, "individu": persons})
+    chain = chain_of(models, warehouse, Run("run", NOW + timedelta(hours=hours)))
+    assert not chain.execute() and chain.errors() == [error]
+    assert by_key(chain.states().dropna(), "task", "measure") == {"freshness": stale}
+    assert {zone for zone, _ in warehouse.tables()} == {"audit", "failures"}
+    later_tests = chain.results().where("task != 'freshness'")
+    assert bag(later_tests.select("status", "n_failures")).keys() == {("skipped", None)}
+
+
+def test_another_session_finds_masked_described_views_that_follow_bronze(spark, warehouse):
+    def deliver(office):
+        for name, entity in ENTITIES.items():
+            warehouse.table("bronze", name).append(bronze_frame(spark, entity, office[name]))
+
+    deliver(SOUND)
+    register_silver(Models(spark, warehouse.bronze, CONTRACT, NOW.date()), warehouse, "shown", "hidden")
+    reader = spark.newSession()
+    assert bag(reader.table(f"shown.{PERSONS}").select("nom")) == bag([[CONTRACT.mask]] * 7)
+
+    deliver(FAULTY)
+    warehouse.table("bronze", "individu").delete_where(F.col("numero_individu") == "adult")
+    current = Models(spark, warehouse.bronze, CONTRACT, NOW.date())
+    for name in (name for name, model in MODELS.items() if model.view):
+        view = reader.table(f"shown.{name}")
+        assert (view.dtypes, bag(view)) == (current[name].dtypes, bag(current[name]))
+        assert all(column.description for column in reader.catalog.listColumns(f"shown.{name}"))
 
 
 def test_descriptions_survive_a_rebuild_that_brings_new_rows(spark, warehouse):

@@ -4,6 +4,7 @@ import csv
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.cli import main
 from almoner.cli.reporting import MODEL_REPORTS
@@ -123,6 +124,18 @@ def test_sql_sees_every_zone_as_its_role_may_and_is_logged(almoner):
     assert bag(almoner.output_of("sql", f"SELECT count(*) AS n FROM {FACTS}")) == bag([[11]])
 
 
+def test_a_scheduled_run_fails_on_an_error_even_though_it_has_built(spark, warehouse, almoner, capsys):
+    unpriced = bronze_frame(spark, PAYMENT, [payment("no amount", "adult", GOODS, None, "2025-01-01")])
+    warehouse.table("bronze", PAYMENT.name).append(unpriced)
+    assert almoner("run", "--retry-delay", 0) == 1
+    assert "prestation.not_null.montant_prestation" in capsys.readouterr().err
+    assert warehouse.table("gold", FACTS).read().count() == 13
+
+    warehouse.table("bronze", "individu").delete_where(F.col("numero_individu") != "youth")
+    assert almoner("--at", "2026-10-01T04:00", "run", "--retry-delay", 0) == 1
+    assert "RG_30" in capsys.readouterr().err and warehouse.table("gold", FACTS).version() == 1
+
+
 def test_a_missing_export_does_not_empty_its_table(warehouse, almoner, tmp_path):
     assert almoner("load-csv", tmp_path, "--tables", PAYMENT.name) == 1
     assert warehouse.bronze(PAYMENT.name).count() == 12
