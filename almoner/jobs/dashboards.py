@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.contract import Contract
 from almoner.jobs.context import open_models
 from almoner.reports import estimates, population, proposals, spending
 from almoner.sources.dataset import Dataset
@@ -79,14 +78,10 @@ def household_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each proposed version of the contract would do to the existing payments."""
-    return proposals.impact(open_models(spark, data_dir), _contract_versions(spark, data_dir))
+    return proposals.impact(open_models(spark, data_dir), Dataset(spark, data_dir).read("contract_types"))
 
 
 def contract_driven_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly table under each version of the contract, and profile its amount columns."""
-    versions = _contract_versions(spark, data_dir)
+    versions = Dataset(spark, data_dir).read("contract_types")
     return proposals.write_pivots(open_models(spark, data_dir), versions, Warehouse.temporary(spark))
-
-
-def _contract_versions(spark: SparkSession, data_dir: str) -> dict[int, Contract]:
-    return proposals.contract_versions(Dataset(spark, data_dir).read("contract_types"), Contract.load())

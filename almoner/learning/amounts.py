@@ -21,6 +21,7 @@ from almoner.session import in_parallel
 from almoner.storage.scratch import materialise
 from almoner.storage.warehouse import Warehouse
 
+# By default, so many of a payee's latest paid months say what is usual for them. Older ones inform only the type.
 RECENT_MONTHS = 5
 UNUSUAL_FACTOR = 2
 
@@ -38,15 +39,15 @@ class AmountModel:
     by_type: DataFrame
 
     @classmethod
-    def fit(cls, payments: DataFrame, contract: Contract) -> AmountModel:
-        """Learn from dated payments of positive amounts."""
+    def fit(cls, payments: DataFrame, contract: Contract, recent_months: int = RECENT_MONTHS) -> AmountModel:
+        """Learn from dated payments of positive amounts; a payee's own level from their last ``recent_months``."""
         recency = F.row_number().over(Window.partitionBy(*_PAYEE_TYPE).orderBy(F.desc("mois")))
         by_payee = (
             payments.dropna(subset=[PERSON_NO])
             .groupBy(*_PAYEE_TYPE, payment_month())
             .agg(F.avg("montant_prestation").cast("double").alias("amount"))
             .withColumn("recency", recency)
-            .where(F.col("recency") <= RECENT_MONTHS)
+            .where(F.col("recency") <= recent_months)
             .groupBy(*_PAYEE_TYPE)
             .agg(F.median("amount").alias("payee_amount"))
         )
@@ -77,12 +78,14 @@ class AmountModel:
         )
 
 
-def learn_and_score(models: Models, warehouse: Warehouse, score_from: date) -> DataFrame:
+def learn_and_score(
+    models: Models, warehouse: Warehouse, score_from: date, recent_months: int = RECENT_MONTHS
+) -> DataFrame:
     """Store a model of the ordinary payments made before ``score_from``, and score the later ones by it."""
     needed = models[PAYMENTS].select("id", PERSON_NO, "type_prestation", "montant_prestation", "date_prestation")
     payments = materialise(ordinary_payments(needed, models.contract))
     is_scored = F.col("date_prestation") >= F.lit(score_from)
-    AmountModel.fit(payments.where(~is_scored), models.contract).save(warehouse)
+    AmountModel.fit(payments.where(~is_scored), models.contract, recent_months).save(warehouse)
     return AmountModel.load(warehouse).score(payments.where(is_scored))
 
 

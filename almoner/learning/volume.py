@@ -15,6 +15,7 @@ from almoner.functions.dates import month_of
 from almoner.operators.daily import daily_counts
 from almoner.storage.warehouse import Warehouse
 
+# By default, the trend and the width of the band come from so many last days. The rhythm comes from all days.
 TREND_DAYS = 365
 BAND_DEVIATIONS = 2.5
 
@@ -22,14 +23,16 @@ BAND_DEVIATIONS = 2.5
 _MEDIAN_TO_DEVIATION = 1.4826
 
 
-def learn_band(bronze: DataFrame, warehouse: Warehouse, first: date, score_from: date, last: date) -> DataFrame:
+def learn_band(
+    bronze: DataFrame, warehouse: Warehouse, first: date, score_from: date, last: date, trend_days: int = TREND_DAYS
+) -> DataFrame:
     """Store a model of the days from ``first`` until before ``score_from``, and score the rest up to ``last``."""
-    model = warehouse.store("learned", "daily_volume", fit(bronze, first, score_from - timedelta(days=1)))
+    model = warehouse.store("learned", "daily_volume", fit(bronze, first, score_from - timedelta(days=1), trend_days))
     return score(bronze, model, score_from, last)
 
 
-def fit(bronze: DataFrame, first: date, last: date) -> DataFrame:
-    """Learn from the days ``first`` to ``last``. The model has one row per day of the month."""
+def fit(bronze: DataFrame, first: date, last: date, trend_days: int = TREND_DAYS) -> DataFrame:
+    """Learn from the days ``first`` to ``last``, the trend from the last ``trend_days``: one row per day of a month."""
     same_month = Window.partitionBy(month_of("day"))
     same_day_of_month = Window.partitionBy(F.dayofmonth("day"))
     count, usual = F.col("n_rows"), F.col("month_mean") * F.col("rhythm")
@@ -42,7 +45,7 @@ def fit(bronze: DataFrame, first: date, last: date) -> DataFrame:
     )
     fitted = F.col("level") * F.col("rhythm")
     days_ahead = F.datediff("day", F.lit(last))
-    is_recent = days_ahead > -TREND_DAYS
+    is_recent = days_ahead > -trend_days
     recent_level = F.when(is_recent, F.col("level"))
     error = F.median(F.when(is_recent, F.abs(count - fitted) / _noise(fitted))) * _MEDIAN_TO_DEVIATION
     summary = days.agg(

@@ -5,7 +5,7 @@ The gate keeps every failing row. These reports only count, so they need just on
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from almoner.contract import Contract
 from almoner.entities import HOUSEHOLD_NO, PERSON_NO
 from almoner.functions.money import in_cents, in_francs, total_or_zero
-from almoner.functions.values import known_true, lookup
-from almoner.operators.frames import label_matches, small_frame, union_all
+from almoner.functions.values import any_of
+from almoner.operators.frames import small_frame, union_all
 from almoner.plans.gold import is_household_rent, payment_month
 from almoner.plans.models import PERMITS, PERSONS, REGISTERS, Models
 from almoner.quality.gate import count_failures
@@ -28,17 +28,16 @@ PAYMENT_RULES = ("RG_10", "RG_14", "RG_16", "RG_17", "RG_18", *ALERT_RULES)
 
 @dataclass(frozen=True)
 class _MonthlyRule:
-    """A rule on the number ``n``, or the ``amount``, of some payments of one holder in one month."""
+    """The ``failures`` of one holder in one month, from the number and amount of the payments it ``applies`` to."""
 
     applies: Column
-    holder: Column
-    is_broken: Column
+    failures: Callable[[Column, Column], Column]
 
 
 def anomaly_counts(models: Models) -> DataFrame:
     """The number of anomalies under each rule on persons, permits and payments, zeros included."""
     in_registers = count_failures(rules(models.contract, REGISTER_RULES), models)
-    in_payments = _cases(models.facts_from(*REGISTERS), models.contract, PAYMENT_RULES)
+    in_payments = _cases(models.facts_from(*REGISTERS), models.contract, PAYMENT_RULES, with_amounts=False)
     counted = union_all([in_registers, in_payments, _no_cases(models.spark, PAYMENT_RULES)])
     return counted.groupBy("regle").agg(F.sum("n_failures").alias("nb_anomalies"))
 
@@ -66,30 +65,39 @@ def monthly_trend(models: Models) -> DataFrame:
     )
 
 
-def _cases(facts: DataFrame, contract: Contract, codes: Collection[str]) -> DataFrame:
-    """``n_failures`` and their ``amount`` per rule, ``holder`` (a payee or household) and month."""
-    monthly = {code: rule for code, rule in _monthly_rules(contract).items() if code in codes}
-    concerned = {check.rule: check.finds for check in rules(contract, codes)}
-    concerned |= {code: rule.applies for code, rule in monthly.items()}
-    code = F.col("regle")
-    holder = lookup(code, {name: rule.holder for name, rule in monthly.items()}, F.col(PERSON_NO))
-    n_failures = lookup(code, {name: known_true(r.is_broken).cast("int") for name, r in monthly.items()}, F.col("n"))
+def _cases(facts: DataFrame, contract: Contract, codes: Collection[str], with_amounts: bool = True) -> DataFrame:
+    """``n_failures`` and their ``amount`` per rule, ``holder`` and month, from one aggregate with a column per rule.
+
+    A payment's holder is its payee. Only rents are repeated, to count for their household as well.
+    """
+    monthly, is_household = _monthly_rules(contract), F.col("is_household")
+    is_repeated = is_household_rent(contract) if "RG_17" in codes else F.lit(False)
+    sums, cases = [], []
+    for check in rules(contract, codes):
+        rule = monthly.get(check.rule) or _MonthlyRule(~is_household & check.finds, lambda n, _amount: n)
+        sums.append(F.count_if(rule.applies).alias(f"n_{check.rule}"))
+        sums.append(F.sum(F.when(rule.applies, F.col("cents"))).alias(f"cents_{check.rule}"))
+        amount = in_francs(F.col(f"cents_{check.rule}"))
+        n_failures = rule.failures(F.col(f"n_{check.rule}"), amount).cast("bigint").alias("n_failures")
+        shown = [amount.alias("amount")] if with_amounts else []
+        cases.append(F.struct(F.lit(check.rule).alias("regle"), n_failures, *shown))
+    holder = F.when(is_household, F.col(HOUSEHOLD_NO)) if "RG_17" in codes else F.lit(None)
     return (
-        facts.select("*", payment_month(), in_cents(F.col("montant_prestation")).alias("cents"))
-        .transform(label_matches, concerned, "regle")
-        .groupBy(code, holder.alias("holder"), "mois")
-        .agg(F.count("*").alias("n"), in_francs(F.sum("cents")).alias("amount"))
-        .select(code, "holder", "mois", n_failures.alias("n_failures"), "amount")
+        facts.withColumn("is_household", F.explode(F.when(is_repeated, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("cents", in_cents(F.col("montant_prestation")))
+        .groupBy(is_household, F.coalesce(holder, PERSON_NO).alias("holder"), payment_month())
+        .agg(*sums)
+        .select("holder", "mois", F.inline(F.when(any_of(case["n_failures"] > 0 for case in cases), F.array(*cases))))
         .where(F.col("n_failures") > 0)
     )
 
 
 def _monthly_rules(contract: Contract) -> dict[str, _MonthlyRule]:
-    payee, is_repeated = F.col(PERSON_NO), F.col("n") > 1
+    is_household, is_allowance = F.col("is_household"), F.col("type_prestation") == contract.allowance_type
     return {
-        "RG_16": _MonthlyRule(F.col("type_prestation") == contract.allowance_type, payee, is_repeated),
-        "RG_17": _MonthlyRule(is_household_rent(contract), F.col(HOUSEHOLD_NO), is_repeated),
-        "RG_19": _MonthlyRule(F.lit(True), payee, F.col("amount") > contract.monthly_cap),
+        "RG_16": _MonthlyRule(~is_household & is_allowance, lambda n, _amount: n > 1),
+        "RG_17": _MonthlyRule(is_household, lambda n, _amount: n > 1),
+        "RG_19": _MonthlyRule(~is_household, lambda _n, amount: amount > contract.monthly_cap),
     }
 
 

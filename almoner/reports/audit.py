@@ -19,10 +19,12 @@ from almoner.plans.silver import END
 from almoner.quality.suites import rules
 from almoner.storage.scratch import Scratch, materialise
 
+AUDITOR_RULES = ("RG_18", "RG_20", "RG_25", "RG_26", "RG_27")
+
 
 def flagged_payments(models: Models) -> DataFrame:
     """Payments that lack cover or raise the senior, premium-age, death or migrant alert, with all five flags."""
-    alerts = rules(models.contract, ["RG_18", "RG_20", "RG_25", "RG_26", "RG_27"])
+    alerts = rules(models.contract, AUDITOR_RULES)
     return (
         models.judge(models[PAYMENTS], *REGISTERS)
         .where(any_of(alert.finds for alert in alerts))

@@ -2,91 +2,93 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import replace
+from decimal import Decimal
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.contract import Contract, ContractError
+from almoner.contract import Contract
 from almoner.entities import PERSON_NO
 from almoner.functions.keys import quoted
 from almoner.functions.money import TOTAL_TYPE, total_or_zero
-from almoner.functions.values import any_of, known_true
-from almoner.operators.frames import small_frame
-from almoner.plans.gold import lacks_permit, pivot_payee_months
+from almoner.functions.values import known_true
+from almoner.operators.frames import small_frame, union_all
+from almoner.operators.joins import attach
+from almoner.plans.gold import pivot_payee_months
 from almoner.plans.models import PAYMENTS, PERMITS, Models
-from almoner.plans.silver import payment_flags
 from almoner.session import in_parallel
-from almoner.storage.scratch import Scratch
+from almoner.sources.dataset import SCHEMAS
+from almoner.storage.scratch import Scratch, materialise
 from almoner.storage.warehouse import Warehouse
 
 VERSION_IN_FORCE = 1
 
-# Contract rows become literals and columns of a query, so there cannot be arbitrarily many.
-MAX_CONTRACT_ROWS = 10_000
-
-_IMPACT_SCHEMA = "contract_version int, n_invalid bigint, n_suspect bigint, n_without_permit bigint, n_changed bigint"
+_TYPE = "type_prestation"
 _PIVOT_SCHEMA = f"contract_version int, column_name string, n_rows bigint, n_nonzero bigint, column_total {TOTAL_TYPE}"
 
 
-def contract_versions(contract_types: DataFrame, base: Contract) -> dict[int, Contract]:
-    """Each version in the table as a contract: its own types, caps and migrant types, the rest from ``base``."""
-    rows = contract_types.take(MAX_CONTRACT_ROWS + 1)
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ContractError(f"more than {MAX_CONTRACT_ROWS} contract rows; compare fewer versions at a time")
-    listed = defaultdict(list)
-    for row in rows:
-        listed[row.contract_version].append(row)
-    return {version: _listing(base, entries) for version, entries in sorted(listed.items())}
+def listed_types(spark: SparkSession, versions: Mapping[int, Contract]) -> DataFrame:
+    """Contracts as the table that this module works on: one row per version and type that it allows."""
+    rows = [
+        (version, kind, Decimal(contract.caps[kind]) if kind in contract.caps else None, kind in contract.migrant_types)
+        for version, contract in versions.items()
+        for kind in contract.payment_types
+    ]
+    return small_frame(spark, rows, SCHEMAS["contract_types"])
+
+
+def impact(models: Models, contract_types: DataFrame) -> DataFrame:
+    """Per version, the payments it would flag and those it would judge otherwise than the one in force.
 
+    Payments are first reduced to what the verdicts depend on. They meet only the versions that list their type;
+    what a version does to all other types follows from the totals.
+    """
+    judged = models.judge(models[PAYMENTS].dropna(subset=[_TYPE]), PERMITS)
+    in_force = contract_types.where(F.col("contract_version") == VERSION_IN_FORCE)
+    kinds = materialise(
+        attach(judged.groupBy(_TYPE, "montant_prestation", "has_permit").count(), in_force, [_TYPE], "left")
+        .withColumn("so_far", F.when(F.col("contract_version").isNotNull(), _verdicts()))
+        .drop("contract_version", "plafond", "reserve_migrants")
+    )
 
-def _listing(base: Contract, entries: list) -> Contract:
-    return replace(
-        base,
-        payment_types=sorted(entry.type_prestation for entry in entries),
-        migrant_types=[entry.type_prestation for entry in entries if entry.reserve_migrants],
-        caps={entry.type_prestation: entry.plafond for entry in entries if entry.plafond is not None},
+    def payments(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    verdicts, was_listed = _verdicts(), F.col("so_far").isNotNull()
+    n_typed, n_listed_so_far = kinds.agg(payments(F.lit(True)), payments(was_listed)).first()
+    no_longer_listed = n_listed_so_far - payments(was_listed)
+    return (
+        union_all([attach(kinds, contract_types, [_TYPE]), contract_types])
+        .groupBy("contract_version")
+        .agg(
+            (n_typed - payments(F.lit(True))).alias("n_invalid"),
+            payments(verdicts["is_suspect"]).alias("n_suspect"),
+            payments(verdicts["lacks_permit"]).alias("n_without_permit"),
+            (payments(~verdicts.eqNullSafe(F.col("so_far"))) + no_longer_listed).alias("n_changed"),
+        )
     )
 
 
-def impact(models: Models, versions: Mapping[int, Contract]) -> DataFrame:
-    """Per version, the payments it would flag and those it would judge otherwise than the one in force.
+def _verdicts() -> Column:
+    return F.struct(
+        known_true(F.col("montant_prestation") > F.col("plafond")).alias("is_suspect"),
+        known_true(F.col("reserve_migrants") & ~F.col("has_permit")).alias("lacks_permit"),
+    )
 
-    All versions are judged in one pass over the payments, by the expressions that the build itself uses.
-    """
-    if not versions:
-        return small_frame(models.spark, [], _IMPACT_SCHEMA)
-    in_force = _verdicts(versions.get(VERSION_IN_FORCE) or _listing(models.contract, []))
-    tallies = []
-    for version, contract in versions.items():
-        verdicts = _verdicts(contract)
-        verdicts["n_changed"] = any_of(verdicts[name] != in_force[name] for name in in_force)
-        counts = [F.count_if(verdict).alias(name) for name, verdict in verdicts.items()]
-        tallies.append(F.struct(F.lit(version).alias("contract_version"), *counts))
-    return models.judge(models[PAYMENTS], PERMITS).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
-
-
-def _verdicts(contract: Contract) -> dict[str, Column]:
-    flags = payment_flags(contract)
-    return {
-        "n_invalid": known_true(~flags["is_type_valide"]),
-        "n_suspect": flags["is_montant_suspect"],
-        "n_without_permit": known_true(lacks_permit(contract, F.col("has_permit"))),
-    }
-
-
-def write_pivots(models: Models, versions: Mapping[int, Contract], warehouse: Warehouse) -> DataFrame:
+
+def write_pivots(models: Models, contract_types: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the monthly table that each version would give, and profile its amount columns as read back.
 
     The payments are aggregated once, for all types of all versions; each table is a projection of that.
+    Only the names of the types are collected, since they become columns.
     """
+    versions = dict(contract_types.groupBy("contract_version").agg(F.sort_array(F.collect_set(_TYPE))).collect())
     if not versions:
         return small_frame(models.spark, [], _PIVOT_SCHEMA)
-    kinds = sorted({kind for contract in versions.values() for kind in contract.payment_types})
+    kinds = sorted(set(chain.from_iterable(versions.values())))
     shared = {kind: f"type_{place}" for place, kind in enumerate(kinds)}
     attributed = models.facts_from().dropna(subset=[PERSON_NO, "date_prestation"])
     pivoted = pivot_payee_months(attributed, {name: kind for kind, name in shared.items()})
@@ -96,8 +98,8 @@ def write_pivots(models: Models, versions: Mapping[int, Contract], warehouse: Wa
     session.conf.set("spark.sql.caseSensitive", "true")
     target = Warehouse(session, warehouse.root)
 
-    def write(version: int, contract: Contract, months: DataFrame) -> list[tuple]:
-        amounts = [F.zeroifnull(shared[kind]).alias(f"mnt_{kind}") for kind in contract.payment_types]
+    def write(version: int, listed: list[str], months: DataFrame) -> list[tuple]:
+        amounts = [F.zeroifnull(shared[kind]).alias(f"mnt_{kind}") for kind in listed]
         table = target.store("proposals", f"monthly_v{version}", months.select(PERSON_NO, "mois", *amounts))
         return [(version, *column) for column in _profile(table.drop(PERSON_NO, "mois"))]
 

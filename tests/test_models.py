@@ -113,8 +113,9 @@ def test_monthly_totals_tell_nothing_from_zero(spark):
 def test_the_calendar_runs_through_the_as_of_date(spark):
     days = models_of(spark)[CALENDAR].sort("date_jour").collect()
     assert len(days) == 2466
-    assert tuple(days[4]) == (day("2020-01-05"), 2020, 1, 1, "January", 7, True, day("2020-01-01"))
+    assert tuple(days[4]) == (day("2020-01-05"), 2020, 1, 1, "Janvier", 7, True, day("2020-01-01"))
     assert days[-1].date_jour == day("2026-10-01")
+    assert models_of(spark, replace(CONTRACT, month_names="ABCDEFGHIJKL"))[CALENDAR].tail(1)[0].nom_mois == "J"
 
 
 def test_generic_tests_let_nulls_pass(spark):
@@ -161,13 +162,15 @@ def test_proposals_are_compared_with_an_empty_contract_if_none_is_in_force(spark
         payment("3", "a", None, 1, None),
     ]
     proposal = replace(CONTRACT, payment_types=[RENT], caps={}, migrant_types=[RENT])
-    assert bag(proposals.impact(models_of(spark, prestation=payments), {2: proposal})) == bag([(2, 1, 0, 1, 1)])
+    versions = proposals.listed_types(spark, dict.fromkeys(range(2, 12_000), proposal))
+    impact = proposals.impact(models_of(spark, prestation=payments), versions)
+    assert bag(impact) == bag((version, 1, 0, 1, 1) for version in range(2, 12_000))
 
 
 def test_a_pivot_keeps_the_spelling_of_awkward_types(spark, warehouse):
     kinds = ["a.b `c`", RENT, RENT.lower()]
     payments = [payment(kind, "a", kind, place + 1, "2025-01-01") for place, kind in enumerate(kinds)]
-    versions = {1: replace(CONTRACT, payment_types=[*kinds, "unpaid"])}
+    versions = proposals.listed_types(spark, {1: replace(CONTRACT, payment_types=[*kinds, "unpaid"])})
     profile = proposals.write_pivots(models_of(spark, prestation=payments), versions, warehouse)
     totals = {"mnt_a.b `c`": 1, "mnt_LOYER": 2, "mnt_loyer": 3, "mnt_unpaid": 0}
     assert by_key(profile, "column_name", "column_total") == totals
