@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from almoner.entities import DELIVERY_ORDER, PERMIT, PERSON_NO
 from almoner.functions.dates import instant
-from almoner.jobs.context import LAST_RELEASE_AT, RUN_AT, open_models
+from almoner.jobs.context import SNAPSHOTS, open_models
 from almoner.learning.amounts import learn_and_score
 from almoner.operators.history import versions_seen
 from almoner.plans.models import PAYMENTS
-from almoner.plans.permit_history import backfill, history_table, recorded_permits
+from almoner.plans.permit_history import backfill, history_table, permit_versions, recorded_permits
 from almoner.reports import anomalies, audit
 from almoner.sources.dataset import Dataset
 from almoner.storage.warehouse import Warehouse
 
-SNAPSHOTS = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1), LAST_RELEASE_AT, RUN_AT)
-
 
 def audit_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of anomalies for each of fifteen business rules."""
@@ -71,7 +69,7 @@ def permit_history_snapshot(spark: SparkSession, data_dir: str, snapshots: Seque
     """Merge a snapshot of the permits into a stored history at each of the given times; return the history."""
     permits, history = Dataset(spark, data_dir).read(PERMIT.name), history_table(Warehouse.temporary(spark))
     backfill(permits, history, snapshots)
-    return history.read()
+    return permit_versions(history)
 
 
 def permit_status_at_payment(

@@ -1,22 +1,24 @@
-"""Jobs that publish silver and gold: one model at a time, all at once, or as a guarded release."""
+"""Jobs that publish silver and gold: one model at a time, all at once, on a schedule, or in the catalog."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.entities import PAYMENT, PERSON_NO
-from almoner.functions.money import total
-from almoner.jobs.context import LAST_RELEASE_AT, RUN_AT, open_models
+from almoner.contract import Contract
+from almoner.entities import PERSON_NO
+from almoner.functions.money import TOTAL_TYPE, in_cents, in_francs
+from almoner.functions.values import lookup
+from almoner.jobs.context import AS_OF, LAST_RELEASE_AT, RUN_AT, open_models
 from almoner.operators.frames import labelled_union, small_frame, union_all
-from almoner.operators.joins import with_keys
-from almoner.plans import release
 from almoner.plans.build import build
 from almoner.plans.chain import Chain, task_states
-from almoner.plans.documentation import publish_documented
+from almoner.plans.documentation import publish_documented, register_silver
 from almoner.plans.models import (
     COVERAGE,
     FACTS,
@@ -27,17 +29,18 @@ from almoner.plans.models import (
     PAYMENTS,
     PERMITS,
     PERSONS,
+    Models,
+    select_models,
 )
-from almoner.plans.monthly_totals import GROUP, MonthlyTotals, changed_groups
 from almoner.plans.publish import publish_table, publish_view
 from almoner.quality import checks, suites
 from almoner.quality.gate import failure_table, failures
 from almoner.runs import Mode, Run
+from almoner.session import in_parallel
 from almoner.sources.dataset import Dataset
 from almoner.storage.warehouse import Warehouse
 
 SCHEDULED_RUNS = (RUN_AT, datetime(2026, 10, 5))
-INCREMENT_STARTS = (LAST_RELEASE_AT, datetime(2026, 8, 1), datetime(2026, 9, 1))
 
 # The column that holds the money in those models that have one.
 _AMOUNT_COLUMNS = {
@@ -95,17 +98,23 @@ def gold_monthly_rent(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test all nine models in warning mode; report the rows and money of what was published."""
     models, warehouse = open_models(spark, data_dir), Warehouse.temporary(spark)
-    build(models, warehouse, Run("build", RUN_AT), suites.data_tests(models.contract))
-    published = models.published_in(warehouse)
-    return union_all(
-        published[name].agg(
+    return build(models, warehouse, Run("build", RUN_AT), suites.data_tests(models.contract), measure=_sizes).measured
+
+
+def _sizes(published: Models) -> DataFrame:
+    amounts = union_all(
+        published[name].select(
             F.lit(model.zone).alias("zone_name"),
             F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            total(_AMOUNT_COLUMNS.get(name, F.lit(None))).alias("total_amount"),
+            in_cents(F.expr(_AMOUNT_COLUMNS.get(name, "NULL"))).alias("cents"),
         )
         for name, model in MODELS.items()
     )
+    figures = F.count("*").alias("n_rows"), in_francs(F.sum("cents")).alias("total_amount")
+    measured = {row.table_name: row for row in amounts.groupBy("zone_name", "table_name").agg(*figures).collect()}
+    rows = [measured.get(name, (model.zone, name, 0, None)) for name, model in MODELS.items()]
+    schema = f"zone_name string, table_name string, n_rows bigint, total_amount {TOTAL_TYPE}"
+    return small_frame(published.spark, rows, schema)
 
 
 def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,49 +133,50 @@ def scheduled_run(spark: SparkSession, data_dir: str, times: Sequence[datetime]
     """Run the scheduled chain at each of ``times`` and report how every task ended."""
     models, warehouse = open_models(spark, data_dir), Warehouse.temporary(spark)
     for at in times:
-        Chain(models, warehouse, Run("run", at)).execute()
-    return task_states(warehouse).read().drop("attempts")
-
-
-def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to release a new fact table over the last one, strictly and then leniently; report each attempt."""
-    warehouse = Warehouse.temporary(spark)
-    publish_table(open_models(spark, data_dir, ingested_before=LAST_RELEASE_AT), FACTS, warehouse)
-    models, attempts = open_models(spark, data_dir), []
-    for number, mode in enumerate((Mode.STRICT, Mode.WARN), start=1):
-        audit = release.audited_release(models, warehouse, mode)
-        production = warehouse.table("gold", FACTS).read()
-        attempts.append(
-            production.agg(
-                F.lit(number).alias("attempt"),
-                F.lit(mode.value).alias("run_mode"),
-                F.lit(audit.candidate_rows).cast("bigint").alias("candidate_rows"),
-                F.lit(audit.blocking_failures).cast("bigint").alias("blocking_failures"),
-                F.lit(audit.published).alias("published"),
-                F.count("*").alias("production_rows"),
-                total("montant_prestation").alias("production_amount"),
-            )
-        )
-    return union_all(attempts)
-
-
-def fact_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that a new build would add to, remove from or change in the last release."""
-    released = open_models(spark, data_dir, ingested_before=LAST_RELEASE_AT)
-    return release.release_differences(released[FACTS], open_models(spark, data_dir)[FACTS])
-
-
-def incremental_monthly_refresh(
-    spark: SparkSession, data_dir: str, starts: Sequence[datetime] = INCREMENT_STARTS
-) -> DataFrame:
-    """Total what was ingested before the first of ``starts``, merge the rest in increments, report the changes."""
-    bronze, totals = Dataset(spark, data_dir).read(PAYMENT.name), MonthlyTotals(Warehouse.temporary(spark))
-    totals.catch_up(bronze, starts[0])
-    initial, changes = totals.read(), []
-    for until in (*starts[1:], datetime.max):
-        totals.catch_up(bronze, until, on_change=changes.append)
-    touched = union_all(changes).select(*GROUP)
-    return changed_groups(with_keys(initial, touched), totals.read(touched))
+        Chain(models, warehouse, Run("run", at), Dataset(spark, data_dir).read("catalog_columns")).execute()
+    return task_states(warehouse).drop("attempts", "invocation_id")
+
+
+def scheduled_run_tests(spark: SparkSession, data_dir: str, only_valid_permits: bool = True) -> DataFrame:
+    """Run the scheduled chain once and report, rule by rule, what its log says about the tests."""
+    dataset = Dataset(spark, data_dir)
+    contract = replace(Contract.load(), only_valid_permits_overlap=only_valid_permits)
+    warehouse = dataset.copy_bronze(Warehouse.temporary(spark))
+    models = Models(spark, warehouse.bronze, contract, AS_OF)
+    chain = Chain(models, warehouse, Run("run", RUN_AT), dataset.read("catalog_columns"))
+    chain.execute()
+    family = lookup(F.col("test_name"), {"unique": "UNIQUE", "unique_combination": "UNIQUE", "not_null": "NOT_NULL"})
+    worst = F.coalesce(F.max_by("status", "n_failures"), F.lit("skipped")).alias("status")
+    by_rule = chain.results().groupBy(F.coalesce("regle", family).alias("regle"))
+    return by_rule.agg(F.sum("n_failures").alias("n_failures"), worst).dropna(subset=["regle"])
+
+
+def silver_catalog_views(spark: SparkSession, data_dir: str, database_name: str = "almoner_silver") -> DataFrame:
+    """Publish silver in the catalog, let bronze grow, and report what another session finds before and after."""
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    dataset.deliver(warehouse, until=LAST_RELEASE_AT)
+    models = Models(spark, warehouse.bronze, Contract.load(), AS_OF)
+    publish_table(models, COVERAGE, warehouse)
+    database = register_silver(models, warehouse, database_name, f"{database_name}_sources")
+    reader, names = spark.newSession(), select_models(["silver"])
+    personal, mask = models.contract.personal_columns, models.contract.mask
+
+    def count(name: str) -> tuple[int, int | None]:
+        rows = reader.table(database.qualified(name))
+        is_masked = F.array_size(F.array_remove(F.array(*personal), mask)) == 0
+        return rows.agg(F.count("*"), F.count_if(is_masked) if name == PERSONS else F.lit(None)).first()
+
+    before = in_parallel(reader, [partial(count, name) for name in names])
+    dataset.deliver(warehouse, since=LAST_RELEASE_AT)
+    after = in_parallel(reader, [partial(count, name) for name in names])
+    found = []
+    for name, (n_before, _), counts in zip(names, before, after, strict=True):
+        entry = reader.catalog.getTable(database.qualified(name))
+        columns = reader.table(database.qualified(name)).columns
+        kind = "view" if entry.tableType == "VIEW" else "table"
+        found.append((name, kind, ",".join(columns), n_before, *counts, entry.description))
+    schema = "table_name string, table_kind string, column_names string, n_before bigint, n_after bigint"
+    return small_frame(spark, found, f"{schema}, n_masked bigint, table_comment string")
 
 
 def documented_gold_tables(spark: SparkSession, data_dir: str, database_name: str = "almoner_gold") -> DataFrame:

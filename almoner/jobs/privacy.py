@@ -8,19 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.contract import Contract
-from almoner.entities import ENTITIES, PAYMENT, PERSON, PERSON_NO
+from almoner.entities import ENTITIES, PAYMENT, PERMIT, PERSON, PERSON_NO
 from almoner.functions.money import total_or_zero
 from almoner.governance import access, erasure
-from almoner.jobs.context import AS_OF, RUN_AT, open_models
-from almoner.operators.frames import labelled_union
+from almoner.jobs.context import AS_OF, RUN_AT, SNAPSHOTS, open_models
+from almoner.operators.frames import labelled_union, small_frame
+from almoner.operators.joins import attach
 from almoner.plans.build import build
-from almoner.plans.models import MODELS, Models
+from almoner.plans.forgetting import erase_everywhere
+from almoner.plans.models import FACTS, MODELS, Models
+from almoner.plans.permit_history import backfill, history_table
 from almoner.plans.silver import current_rows
+from almoner.quality.findings import overlapping_memberships
 from almoner.reports import audit
 from almoner.runs import Run
-from almoner.sources.change_feed import with_image_text
+from almoner.session import in_parallel
+from almoner.sources.change_feed import with_person
 from almoner.sources.dataset import Dataset
+from almoner.storage.table import Table
 from almoner.storage.warehouse import Warehouse
+from almoner.streaming import mirrors
+from almoner.streaming.ingest import feed_quarantine, rejected_messages
+from almoner.streaming.sink import drain
 
 
 def persons_by_role(spark: SparkSession, data_dir: str, roles: Sequence[str] = ("dpo", "analyste_bi")) -> DataFrame:
@@ -87,9 +96,49 @@ def erasure_rebuild_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill nine stores that name persons, erase the requested ones from all, and count each store before and after."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, requests = dataset.copy_bronze(Warehouse.temporary(spark)), dataset.read("forget_requests")
+    stores = _fill_stores(dataset, warehouse)
+
+    def census() -> dict[str, list[int]]:
+        persons = labelled_union({name: table.read().select(PERSON_NO) for name, table in stores.items()}, "store")
+        marked = attach(persons, erasure.requested_persons(requests), [PERSON_NO], "left")
+        counted = marked.groupBy("store").agg(F.count("*"), F.count("n_requests")).collect()
+        return dict.fromkeys(stores, [0, 0]) | {name: counts for name, *counts in counted}
+
+    before = census()
+    erase_everywhere(warehouse, requests, Contract.load(), Run("forget", RUN_AT))
+    rows = [(name, *before[name], *after) for name, after in census().items()]
+    return small_frame(spark, rows, "store_name string, n_before long, n_requested long, n_after long, n_left long")
+
+
+def _fill_stores(dataset: Dataset, warehouse: Warehouse) -> dict[str, Table]:
+    models = Models(dataset.spark, warehouse.bronze, Contract.load(), AS_OF)
+    history, overlaps = history_table(warehouse), warehouse.table("failures", "membership_overlaps")
+    quarantine = feed_quarantine(warehouse)
+    writes = [
+        lambda: build(models, warehouse, Run("build", RUN_AT), only=[FACTS]),
+        lambda: backfill(warehouse.bronze(PERMIT.name), history, SNAPSHOTS),
+        lambda: overlaps.replace(overlapping_memberships(models)),
+        lambda: drain(mirrors.drop_replays(dataset.stream("cdc_messages"), warehouse)),
+        lambda: quarantine.replace(rejected_messages(dataset.messages())),
+    ]
+    in_parallel(dataset.spark, writes)
+    return {
+        **{name: warehouse.table("bronze", name) for name in ENTITIES},
+        "facts": warehouse.table("gold", FACTS),
+        "permit_history": history,
+        "test_failures": overlaps,
+        "feed_events": mirrors.event_table(warehouse),
+        "feed_quarantine": quarantine,
+    }
+
+
 def erasure_residue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where persons who asked to be forgotten survive upstream of bronze, ready to be loaded again."""
     dataset = Dataset(spark, data_dir)
     places = {f"src_{entity.name}": dataset.read(f"src_{entity.name}") for entity in (PERSON, PAYMENT)}
-    places["cdc_messages"] = with_image_text(dataset.messages(), PERSON_NO)
+    places["cdc_messages"] = with_person(dataset.messages(), even_if_broken=False)
     return erasure.traces(dataset.read("forget_requests"), places)

@@ -7,9 +7,9 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.jobs import audits, builds, dashboards, ingestion, monitoring, privacy, quality, streams
+from almoner.jobs import audits, builds, dashboards, ingestion, monitoring, privacy, quality, releases, streams
 
-AREAS = (ingestion, streams, builds, quality, monitoring, privacy, audits, dashboards)
+AREAS = (ingestion, streams, builds, releases, quality, monitoring, privacy, audits, dashboards)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job

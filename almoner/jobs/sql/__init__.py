@@ -19,8 +19,12 @@ def stated_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """The complete statement for a job."""
-    return with_shared_relations(_FILES.joinpath(f"{job}.sql").read_text("utf-8"))
+    """The complete statement for a job. Another job's name between ``/*`` and ``*/`` stands for its statement."""
+    query = _FILES.joinpath(f"{job}.sql").read_text("utf-8")
+    for other in stated_jobs():
+        if f"/* {other} */" in query:
+            query = query.replace(f"/* {other} */", _FILES.joinpath(f"{other}.sql").read_text("utf-8"))
+    return with_shared_relations(query)
 
 
 def with_shared_relations(query: str) -> str:

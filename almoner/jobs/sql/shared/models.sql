@@ -13,7 +13,10 @@ lawful_types AS (
     ) AS t(kind, cap, for_migrants)
 ),
 calendar AS (
-    SELECT day::DATE AS date_jour FROM generate_series(DATE '2020-01-01', DATE '2026-10-01', INTERVAL 1 DAY) AS t(day)
+    SELECT day::DATE AS date_jour,
+        string_split('Janvier Février Mars Avril Mai Juin Juillet Août Septembre Octobre Novembre Décembre', ' ')
+            [month(day)] AS nom_mois
+    FROM generate_series(DATE '2020-01-01', DATE '2026-10-01', INTERVAL 1 DAY) AS t(day)
 ),
 persons AS (
     SELECT *,

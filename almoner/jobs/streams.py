@@ -9,6 +9,7 @@ from almoner.contract import Contract
 from almoner.entities import MEMBERSHIP, PAYMENT, PERSON, PERSON_NO, Entity
 from almoner.governance.erasure import requested_persons
 from almoner.jobs.context import open_models
+from almoner.operators.joins import attach
 from almoner.plans.models import PAYMENTS
 from almoner.sources.dataset import Dataset
 from almoner.storage.warehouse import Warehouse
@@ -58,8 +59,7 @@ def stream_erasure_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     drain(ingest.ingest_feed(messages, warehouse, erased=erased))
     written = (
-        ingest.ingested_rows(warehouse)
-        .join(erased(), PERSON_NO, "left")
+        attach(ingest.ingested_rows(warehouse), erased(), [PERSON_NO], "left")
         .groupBy("topic")
         .agg(F.count("*").alias("n_appended"), F.count("request_id").alias("n_leaked"))
     )

@@ -54,6 +54,7 @@ def test_job_returns_what_its_statement_says(spark, rough, name):
         "bronze_gold_reconciliation",
         "cdc_ingest_all_topics",
         "contract_driven_pivot",
+        "csv_load_bronze",
         "daily_caseload",
         "household_networks",
         "lineage_upstream",
@@ -130,6 +131,18 @@ def test_the_catalog_describes_every_gold_column(spark, rough):
     assert {(column.table_name, column.table_rows) for column in columns} == set(ask(rough, sizes))
 
 
+def test_silver_views_grow_with_bronze_and_the_coverage_table_does_not(spark, rough):
+    found = {row.table_name: row for row in builds.silver_catalog_views(spark, str(rough)).collect()}
+    coverage, persons = found.pop("stg_couverture_unifiee"), found["stg_individu"]
+    current = ("persons", "memberships", "permits", "payments")
+    sizes = [ask(rough, f"SELECT count(*) FROM {name}")[0][0] for name in current]
+    assert [(row.table_kind, row.n_after) for row in found.values()] == [("view", size) for size in sizes]
+    assert all(row.n_before < row.n_after and row.table_comment for row in found.values())
+    assert (coverage.table_kind, coverage.n_before, coverage.n_masked) == ("table", coverage.n_after, None)
+    assert persons.n_masked == persons.n_after
+    assert persons.column_names.split(",") == duckdb_over(rough).sql(sql.statement("silver_persons")).columns
+
+
 def test_estimated_payees_are_within_five_percent(spark, rough):
     exact = """
         SELECT grain, CASE WHEN grain <> 'total' THEN date_trunc(grain, mois)::DATE END,
