@@ -63,6 +63,12 @@ def erasure_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.backlog(open_models(spark, data_dir), Dataset(spark, data_dir).read("forget_requests"))
 
 
+def erasure_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request to be forgotten, with the purge that answered it and whether that met the deadline."""
+    requests, completions = map(Dataset(spark, data_dir).read, ["forget_requests", "forget_completions"])
+    return erasure.timeliness(requests, completions, Contract.load().erasure_deadline_days, RUN_AT)
+
+
 def forget_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the requested persons from a copy of bronze, rebuild, and count what went and what is left."""
     dataset, run = Dataset(spark, data_dir), Run("forget", RUN_AT)

@@ -22,6 +22,9 @@ SCHEMAS = {
     "cdc_messages": MESSAGE_SCHEMA,
     "csv_lines": "file_name string, table_name string, line_no bigint, line_text string",
     "forget_requests": "request_id bigint, numero_individu string, requested_at timestamp_ntz",
+    "forget_completions": (
+        "completion_id bigint, numero_individu string, completed_at timestamp_ntz, invocation_id string"
+    ),
     "run_events": (
         "invocation_id string, executed_at timestamp_ntz, commande string, role_courant string, "
         "results array<struct<node: string, status: string, depends_on: array<string>>>"

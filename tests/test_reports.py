@@ -194,6 +194,21 @@ def test_periods_are_simultaneous_only_if_they_hold_their_first_day(run):
     assert bag(run(quality.simultaneous_periods, dossier=members, permis=permits)) == bag([("dossier", "a", FEB, 2)])
 
 
+def test_a_request_is_answered_by_the_first_purge_from_its_own_moment_on(run):
+    asked = [("a", JAN), ("a", FEB), ("a", APR), ("b", "2026-08-31"), ("b", "2026-09-01"), (None, JAN)]
+    purged = [("a", JAN), ("a", JAN), ("a", "2025-03-03"), ("a", "2025-05-02"), ("b", "2026-10-02"), (None, FEB)]
+    found = run(
+        privacy.erasure_timeliness,
+        forget_requests=[
+            dict(request_id=number, numero_individu=who, requested_at=moment(str(at)))
+            for number, (who, at) in enumerate(asked)
+        ],
+        forget_completions=[dict(numero_individu=who, completed_at=moment(str(at))) for who, at in purged],
+    )
+    expected = [(0, "on_time"), (30, "on_time"), (31, "late"), (31, "overdue"), (30, "pending"), (638, "unidentified")]
+    assert [row[-2:] for row in found.sort("request_id").collect()] == expected
+
+
 def event(key, at, command=None, role=None, inputs=None):
     nodes = inputs and [{"node": node, "depends_on": needs} for node, needs in inputs.items()]
     return dict(invocation_id=key, executed_at=moment(at), commande=command, role_courant=role, results=nodes)
