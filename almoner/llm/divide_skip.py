@@ -20,38 +20,47 @@ from almoner.llm.arrays import mix, offsets_of, ranges, row_numbers, row_sums, r
 MU = 0.0085
 
 
-def required_overlap(size: int, other_size: int, min_percent: int) -> int:
+def required_overlap(size: int, other_sizes: int | np.ndarray, min_percent: int) -> int | np.ndarray:
     """The least overlap at which two sets of these sizes have a Jaccard similarity of ``min_percent``."""
-    return -(-min_percent * (size + other_size) // (100 + min_percent))
+    return -(-min_percent * (size + other_sizes) // (100 + min_percent))
 
 
 def spanning_links(
-    tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, min_percent: int
-) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs to connect all that similar pairs connect, among sets in ascending order of size.
+    tokens: np.ndarray, offsets: np.ndarray, reaches: np.ndarray, labels: np.ndarray, min_percent: int
+) -> Iterator[tuple[int, int, int]]:
+    """Enough of ``every_link`` to connect all that it connects, if sets with equal ``labels`` already are.
 
-    Each set searches the ones before it. Sets with equal ``labels`` are known to be connected and are skipped, as
-    are those that a link has joined since, so a group of near copies costs one match per member.
+    Sets that a link has joined to the query are skipped. A group of near copies therefore costs one match per
+    member, above all if its most typical member comes first.
     """
     index, labels = InvertedIndex(tokens, offsets), labels.copy()
-    for query in range(1, len(labels)):
-        start, stop = index.possible_partners(query, min_percent)
-        while len(wanted := start + np.flatnonzero(labels[start:stop] != labels[query])):
-            match = next(index.similar(query, wanted, min_percent), None)
+    for query, wanted in index.possible_partners(reaches, min_percent):
+        while len(wanted := wanted[labels[wanted] != labels[query]]):
+            match, overlap = next(index.similar(query, wanted, min_percent), (None, 0))
             if match is None:
                 break
-            yield query, match
+            yield query, match, overlap
             labels[labels == labels[query]] = labels[match]
-            start = match + 1
+            wanted = wanted[wanted > match]
+
+
+def every_link(
+    tokens: np.ndarray, offsets: np.ndarray, reaches: np.ndarray, labels: np.ndarray, min_percent: int
+) -> Iterator[tuple[int, int, int]]:
+    """Each set, each earlier set of another label that is similar to it, and their overlap."""
+    index = InvertedIndex(tokens, offsets)
+    for query, wanted in index.possible_partners(reaches, min_percent):
+        for match, overlap in index.similar(query, wanted[labels[wanted] != labels[query]], min_percent):
+            yield query, match, overlap
 
 
 class InvertedIndex:
     """For each token, the ascending numbers of the sets that hold it. Equal lists are kept once, with a weight."""
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
-        self._sizes = np.diff(offsets).tolist()
+        self._sizes = np.diff(offsets)
         order = np.argsort(tokens, kind="stable")
-        holders, runs = row_numbers(np.diff(offsets))[order], run_offsets(tokens[order])
+        holders, runs = row_numbers(self._sizes)[order], run_offsets(tokens[order])
         lengths = np.diff(runs)
         shared = np.flatnonzero(lengths > 1)
         signatures = row_sums(mix(holders), runs, np.uint64)[shared]
@@ -64,22 +73,23 @@ class InvertedIndex:
         self._places = np.argsort(self._postings, kind="stable")
         self._first_places = offsets_of(np.bincount(self._postings, minlength=len(self._sizes)))
 
-    def possible_partners(self, query: int, min_percent: int) -> tuple[int, int]:
-        """The range of earlier sets that are neither too small, nor too large for what the query shares at all."""
-        size, shared = self._sizes[query], int(self._weights[self._lists_before(query)[0]].sum())
-        smallest, largest = -(-min_percent * size // 100), shared * (100 + min_percent) // min_percent - size
-        return bisect_left(self._sizes, smallest), min(bisect_left(self._sizes, largest + 1), query)
+    def possible_partners(self, reaches: np.ndarray, min_percent: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the earlier ones that need no more overlap with it than both their ``reaches`` allow."""
+        reaches = np.minimum(reaches, np.bincount(self._postings, self._weights[self._lists], len(self._sizes)))
+        for query in range(1, len(self._sizes)):
+            needed = required_overlap(self._sizes[query], self._sizes[:query], min_percent)
+            yield query, np.flatnonzero(np.minimum(reaches[query], reaches[:query]) >= needed)
 
-    def similar(self, query: int, wanted: np.ndarray, min_percent: int) -> Iterator[int]:
-        """The sets among ``wanted``, which ascend and precede the query, that are similar enough to it."""
+    def similar(self, query: int, wanted: np.ndarray, min_percent: int) -> Iterator[tuple[int, int]]:
+        """The similar sets among ``wanted``, which ascend and precede the query, each with its overlap."""
         lists, stops = self._lists_before(query)
-        if not len(lists):
+        if not len(lists) or not len(wanted):
             return
         lengths = stops - self._list_starts[lists]
         longest_first = np.argsort(-lengths)
         lists, stops = lists[longest_first], stops[longest_first]
         weights, bases = self._weights[lists], lists * len(self._sizes)
-        threshold = required_overlap(self._sizes[query], self._sizes[wanted[0]], min_percent)
+        threshold = int(required_overlap(self._sizes[query], self._sizes[wanted].min(), min_percent))
         set_aside = min(threshold / (MU * log2(lengths.max()) + 1), threshold - 1)
         long = slice(np.searchsorted(np.cumsum(weights), set_aside, "right"))
         short = slice(long.stop, None)
@@ -91,7 +101,7 @@ class InvertedIndex:
             probes = bases[long] + candidate
             overlap = count + weights[long] @ (self._keys[self._keys.searchsorted(probes)] == probes)
             if overlap >= required_overlap(self._sizes[query], self._sizes[candidate], min_percent):
-                yield candidate
+                yield candidate, overlap
 
     def _lists_before(self, query: int) -> tuple[np.ndarray, np.ndarray]:
         """The query's lists that hold an earlier set, and the query's own place in each."""

@@ -5,14 +5,17 @@ inverted lists other than the T - 1 longest. Spark uses that to bring possible p
 
 1. Texts with more than n - T shingles of their own have no partner, and equal sets are searched only once.
 2. Each remaining set keeps its short lists. The lists that begin with the same set, the *pivot*, make one cell.
-3. Each cell is searched by DivideSkip. A large cell is dealt into blocks that all hold the pivot.
+   A pair is sought where its rarest common shingle lies, so a set's rarer shingles do not add to its *reach* there.
+3. Each cell is searched by DivideSkip. A large cell is dealt into blocks that all hold its most typical set.
 4. The sets that a large cell has not yet joined to its main class are searched against all its blocks.
 
-No candidate is dropped and no group is expanded into its pairs. Only collisions of 64-bit hashes can cause an error.
+No candidate is dropped, and classes are found without expanding any group into its pairs. Only collisions of 64-bit
+hashes can cause an error.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm import tasks
 from almoner.llm.arrays import binary_array, mix, offsets_of, row_sums
-from almoner.llm.divide_skip import spanning_links
+from almoner.llm.divide_skip import every_link, spanning_links
 from almoner.llm.shingles import shingle_sets, solitary_counts
 from almoner.llm.tasks import Batches
 from almoner.operators.dedup import earliest_by_key
@@ -38,12 +41,13 @@ _IDENTITY = ["doc_id", "text_key"]
 class Similarity:
     """Documents link if their sets of ``shingle_words``-word shingles share ``min_percent`` of their union.
 
-    One search holds about ``block_shingles`` shingles, or twice that. No result depends on it.
+    A block holds at most about ``block_sets`` sets and ``block_shingles`` shingles. No result depends on those.
     """
 
     min_percent: int = 75
     shingle_words: int = 5
     block_shingles: int = 2**19
+    block_sets: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.min_percent <= 100:
@@ -71,6 +75,32 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     return rows.join(tasks.store(followers.select(*_IDENTITY).distinct()), _IDENTITY, "left_anti").select("row.*")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have which set.
+
+    Links have ``doc_id``, a greater ``other_id`` and their ``similarity``; each id is the least of the documents with
+    one set. The second table has ``doc_id`` and that ``representative_id`` for every row with words. Unlike the
+    classes, the links can be as many as the square of a group of near copies.
+    """
+    similarity = similarity or Similarity()
+    with Scratch(docs.sparkSession) as scratch:
+        rows = _shingled(docs, similarity, scratch).where(F.col("n_shingles") > 0)
+        sets, least = _distinct_sets(rows, scratch), rows.groupBy("set_key").agg(F.min("doc_id").alias("least"))
+        own, other = _own("blocks"), F.col("other")
+        meetings = _cells(sets, similarity, scratch).withColumn("other", F.explode(_all("blocks")))
+        search = F.xxhash64("pivot", F.least(own, other), F.greatest(own, other)).alias("search")
+        label = F.when(own == other, F.col("node")).otherwise(own).alias("label")
+        links = _search(meetings.select(search, "node", "reach", label), sets, every_link, similarity)
+        links = links.withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}).distinct()
+        for end in ("src", "dst"):
+            links = links.join(sets.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id")), end)
+        ends = links.withColumns({"low": F.least("src_id", "dst_id"), "high": F.greatest("src_id", "dst_id")})
+        ids = tasks.original_id("low").alias("doc_id"), tasks.original_id("high").alias("other_id")
+        membership = tasks.original_id().alias("doc_id"), tasks.original_id("least").alias("representative_id")
+        members = attach(rows, least, ["set_key"]).select(*membership)
+        return tasks.store(ends.select(*ids, "similarity")), tasks.store(members)
+
+
 def _identity() -> list[Column]:
     return [tasks.sortable_id().alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")]
 
@@ -78,10 +108,8 @@ def _identity() -> list[Column]:
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's identity and ``n_shingles``, with the identity of its class's ``leader`` and the class's size."""
     with Scratch(docs.sparkSession) as scratch:
-        rows = _shingled(docs.select(*_identity(), F.col("text").cast("string")), similarity, scratch)
-        distinct = earliest_by_key(rows.where(F.size("shingles") > 0), ["set_key"], ["set_key"])
-        by_size = distinct.select("set_key", F.col("n_shingles").alias("size"), "shingles").orderBy("size", "set_key")
-        sets = tasks.store(by_size.withColumn("node", F.monotonically_increasing_id()), scratch)
+        rows = _shingled(docs, similarity, scratch)
+        sets = _distinct_sets(rows, scratch)
         linked = sets.join(_components(sets, similarity, scratch), "node", "left").select(
             "set_key", F.coalesce("component", "node").alias("component")
         )
@@ -98,9 +126,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return tasks.store(led.union(wordless.select(*led.columns)))
 
 
-def _shingled(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _shingled(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each row's set size and 128-bit ``set_key``, and its ``shingles`` if it shares enough to have a partner."""
-    solitary = tasks.store(solitary_counts(texts, similarity.shingle_words), scratch)
+    texts = docs.select(*_identity(), F.col("text").cast("string"))
+    solitary = tasks.store(solitary_counts(texts.drop("doc_id"), similarity.shingle_words), scratch)
     described = tasks.map_batches(
         texts.join(solitary, "text_key", "left"),
         partial(_describe_sets, similarity=similarity),
@@ -109,60 +138,84 @@ def _shingled(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Dat
     return tasks.store(described, scratch)
 
 
+def _distinct_sets(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each set that may have a partner, once, with its least ``doc_id`` and a ``node`` that grows with its ``size``."""
+    distinct = earliest_by_key(rows.where(F.size("shingles") > 0), ["set_key"], ["doc_id"])
+    by_size = distinct.drop("text_key").withColumnRenamed("n_shingles", "size").orderBy("size", "set_key")
+    return tasks.store(by_size.withColumn("node", F.monotonically_increasing_id()), scratch)
+
+
+def _search(members: DataFrame, sets: DataFrame, find: Callable, similarity: Similarity) -> DataFrame:
+    """Bring the sets of each ``search`` together, the most typical first, and ``find`` links among them."""
+    dealt = members.join(sets.select("node", "size", "shingles"), "node").repartition("search")
+    return tasks.map_batches(
+        dealt.sortWithinPartitions("search", F.desc(_typicality())),
+        partial(_search_blocks, find=find, min_percent=similarity.min_percent),
+        "src bigint, dst bigint, similarity double",
+    )
+
+
 def _components(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     def search(members: DataFrame) -> DataFrame:
-        dealt = members.join(sets.select("node", "shingles"), "node").repartition("search")
-        find = partial(_search_blocks, min_percent=similarity.min_percent)
-        links = tasks.map_batches(dealt.sortWithinPartitions("search", "node"), find, "src bigint, dst bigint")
-        return tasks.store(links, scratch)
+        return tasks.store(_search(members, sets, spanning_links, similarity).select("src", "dst"), scratch)
 
     cells = _cells(sets, similarity, scratch)
-    own_or_all = F.when(F.col("node") == F.col("pivot"), _all("blocks")).otherwise(F.array(_own("blocks")))
-    in_blocks = cells.withColumn("block", F.explode(own_or_all))
-    links = search(in_blocks.select(F.xxhash64("pivot", "block").alias("search"), "node", F.col("node").alias("label")))
+    own_or_all = F.when(F.col("node") == F.col("hub"), _all("blocks")).otherwise(F.array(_own("blocks")))
+    in_blocks = cells.withColumns({"block": F.explode(own_or_all), "label": F.col("node")})
+    links = search(in_blocks.select(F.xxhash64("pivot", "block").alias("search"), "node", "reach", "label"))
     components = connected_components(links, scratch)
 
     large = cells.where(F.col("blocks") > 1)
     if large.isEmpty():
         return components
     labelled = large.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    links = search(_strays_in_all_blocks(tasks.store(labelled, scratch), similarity.block_shingles))
-    return connected_components(links.union(components.select("node", "component")), scratch)
+    links = search(_strays_in_all_blocks(tasks.store(labelled, scratch), similarity))
+    return components if links.isEmpty() else connected_components(links.union(components), scratch)
 
 
 def _cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The ``node`` and ``size`` of the sets in each ``pivot``'s cell, and the cell's number of ``blocks``."""
+    """``node``, ``size`` and ``reach`` of the sets in each ``pivot``'s cell, and the cell's ``blocks`` and ``hub``."""
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     lengths = postings.groupBy("shingle").count().where(F.col("count") > 1)
     longest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = attach(postings, lengths, ["shingle"]).withColumn("place", F.row_number().over(longest_first).cast("long"))
     percent, place, size = similarity.min_percent, F.col("place"), F.col("size")
     # The smaller set of a pair needs more of its shingles in the overlap, so it can set even more lists aside.
-    as_smaller = F.when((100 + percent) * place >= 2 * percent * size, F.col("node")).alias("as_smaller")
-    short = ranked.where(100 * place >= percent * size).select("shingle", "node", "size", as_smaller)
+    as_smaller = ((100 + percent) * place >= 2 * percent * size).alias("as_smaller")
+    short = ranked.where(100 * place >= percent * size).select("shingle", "node", "size", "place", as_smaller)
     short = tasks.store(short, scratch)
 
-    pivots = short.groupBy("shingle").agg(F.min("as_smaller").alias("pivot"), F.max("node").alias("last"))
+    # Nodes are numbered by size, so both minima belong to one set.
+    first = [F.min(F.when(F.col("as_smaller"), F.col(name))) for name in ("node", "size")]
+    pivots = short.groupBy("shingle").agg(first[0].alias("pivot"), first[1].alias("least"), F.max("node").alias("last"))
     listed = attach(short, pivots.where(F.col("pivot") < F.col("last")), ["shingle"])
-    members = listed.where(F.col("node") >= F.col("pivot")).select("pivot", "node", "size").distinct()
+    may_match = (F.col("node") >= F.col("pivot")) & ((100 + percent) * place >= percent * (size + F.col("least")))
+    members = listed.where(may_match).groupBy("pivot", "node", "size").agg(F.max(place).alias("reach"))
     members = tasks.store(members, scratch)
-    return attach(members, _block_counts(members, similarity.block_shingles, "blocks"), ["pivot"])
+    layout = _block_count(similarity).alias("blocks"), F.max(_typicality())["node"].alias("hub")
+    return attach(members, members.groupBy("pivot").agg(*layout), ["pivot"])
 
 
-def _strays_in_all_blocks(cells: DataFrame, block_shingles: int) -> DataFrame:
+def _strays_in_all_blocks(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """A link that is still missing has an end outside the cell's main class. Let blocks of those meet every block."""
     class_sizes = cells.groupBy("pivot", "label").agg(F.sum("size").alias("volume"))
     main = class_sizes.groupBy("pivot").agg(F.max(F.struct("volume", "label"))["label"].alias("main"))
     strays = attach(cells, main, ["pivot"]).where(F.col("label") != F.col("main"))
-    turns = _block_counts(strays, block_shingles, "turns")
+    turns = strays.groupBy("pivot").agg(_block_count(similarity).alias("turns"))
     hosts = attach(cells, turns, ["pivot"]).withColumns({"block": _own("blocks"), "turn": F.explode(_all("turns"))})
     guests = attach(strays, turns, ["pivot"]).withColumns({"block": F.explode(_all("blocks")), "turn": _own("turns")})
     members = hosts.unionByName(guests.drop("main"))
-    return members.select(F.xxhash64("pivot", "block", "turn").alias("search"), "node", "label").distinct()
+    return members.select(F.xxhash64("pivot", "block", "turn").alias("search"), "node", "reach", "label").distinct()
+
+
+def _block_count(similarity: Similarity) -> Column:
+    shares = F.greatest(F.sum("size") / similarity.block_shingles, F.count("*") / similarity.block_sets)
+    return F.least(F.ceil(shares), F.count("*"))
 
 
-def _block_counts(members: DataFrame, block_shingles: int, name: str) -> DataFrame:
-    return members.groupBy("pivot").agg(F.least(F.ceil(F.sum("size") / block_shingles), F.count("*")).alias(name))
+def _typicality() -> Column:
+    """Greatest for the set that has most of what its cell shares and least else."""
+    return F.struct(2 * F.col("reach") - F.col("size"), "node")
 
 
 def _own(count: str) -> Column:
@@ -191,13 +244,15 @@ def _describe_sets(batches: Batches, similarity: Similarity) -> Batches:
         )
 
 
-def _search_blocks(batches: Batches, min_percent: int) -> Batches:
+def _search_blocks(batches: Batches, find: Callable, min_percent: int) -> Batches:
     def links() -> Batches:
         for _, parts in tasks.groups(batches, "search"):
             block = pa.concat_batches(list(parts))
-            tokens, sizes = block["shingles"].flatten().to_numpy(), block["shingles"].value_lengths().to_numpy()
-            if pairs := list(spanning_links(tokens, offsets_of(sizes), block["label"].to_numpy(), min_percent)):
-                sources, targets = block["node"].to_numpy()[np.transpose(pairs)]
-                yield pa.record_batch({"src": sources, "dst": targets})
+            nodes, sizes, reaches, labels = (block[name].to_numpy() for name in ("node", "size", "reach", "label"))
+            tokens = block["shingles"].flatten().to_numpy()
+            if found := list(find(tokens, offsets_of(sizes), reaches, labels, min_percent)):
+                queries, matches, overlaps = np.transpose(found)
+                similarities = overlaps / (sizes[queries] + sizes[matches] - overlaps)
+                yield pa.record_batch({"src": nodes[queries], "dst": nodes[matches], "similarity": similarities})
 
     return tasks.gathered(links(), 2**16)

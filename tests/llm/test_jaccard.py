@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 
 from almoner.llm.arrays import offsets_of
 from almoner.llm.divide_skip import InvertedIndex, merge_skip, spanning_links
-from almoner.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
+from almoner.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.support import EXAMPLES, ODD_TEXTS, corpus, edited, own_columns, prose, words_of
 from tests.support import bag
 
+VALUES = st.sets(st.integers(0, 20))
+
 
 def shingles(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -50,7 +52,7 @@ def hard_corpus():
 
 
 @EXAMPLES
-@given(st.lists(st.tuples(st.sets(st.integers(0, 20)), st.integers(1, 3))), st.integers(1, 8), st.sets(st.integers(0, 20)))
+@given(st.lists(st.tuples(VALUES, st.integers(1, 3))), st.integers(1, 8), VALUES)
 def test_merging_with_skips_finds_what_counting_finds(lists, threshold, wanted):
     postings, bounds = [v for values, _ in lists for v in sorted(values)], offsets_of([len(v) for v, _ in lists])
     counts = Counter(value for values, weight in lists for value in [*values] * weight)
@@ -61,25 +63,33 @@ def test_merging_with_skips_finds_what_counting_finds(lists, threshold, wanted):
 @EXAMPLES
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=25), st.sampled_from([30, 75, 100]))
 def test_a_search_finds_every_earlier_set_that_is_similar(sets, percent):
-    sets.sort(key=len)
     index = InvertedIndex(np.array([token for own in sets for token in own]), offsets_of(list(map(len, sets))))
-    for query, own in enumerate(sets):
-        wanted = np.arange(*index.possible_partners(query, percent))
-        found = list(index.similar(query, wanted, percent)) if len(wanted) else []
-        assert found == [other for other in range(query) if is_similar(own, sets[other], percent)]
+    for query, own in enumerate(sets[1:], start=1):
+        found = dict(index.similar(query, np.arange(query), percent))
+        assert found == {n: len(own & other) for n, other in enumerate(sets[:query]) if is_similar(own, other, percent)}
 
 
 def test_a_group_of_near_copies_costs_one_link_per_member():
     tokens = np.array([[*range(20), 100 + member] for member in range(500)])
-    assert len(list(spanning_links(tokens.ravel(), 21 * np.arange(501), np.arange(500), 75))) == 499
+    assert len(list(spanning_links(tokens.ravel(), 21 * np.arange(501), np.full(500, 21), np.arange(500), 75))) == 499
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_shingles=400), Similarity(50, block_shingles=900)])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_shingles=400), Similarity(50, block_sets=9)])
 def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     rows = hard_corpus()
     assert bag(similarity_classes(corpus(spark, rows), similarity)) == bag(brute_force(rows, similarity.min_percent))
 
 
+def test_no_link_between_different_sets_is_lost_or_repeated(spark):
+    rows = [(doc_id, text) for doc_id, text in hard_corpus() if doc_id is not None]
+    sets = sorted(((doc_id, frozenset(shingles(text))) for doc_id, text in rows if words_of(text)), reverse=True)
+    least = {own: doc_id for doc_id, own in sets}
+    links, members = similar_pairs(corpus(spark, rows), Similarity(block_sets=20))
+    similar = [(a, b) for a, b in combinations(least, 2) if is_similar(a, b, 75)]
+    assert bag(links) == bag((*sorted([least[a], least[b]]), len(a & b) / len(a | b)) for a, b in similar)
+    assert bag(members) == bag((doc_id, least[own]) for doc_id, own in sets)
+
+
 def test_the_least_id_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     kept = [(1, "a b c d e f g"), (3, "p q r s t u"), (4, "p q r s t u v"), (5, None), (6, None), (None, "alone")]
     dropped = [(2, "A b c d e f g h"), (None, "a b c d e f g"), kept[0]]
