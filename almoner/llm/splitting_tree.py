@@ -25,6 +25,8 @@ MAX_BLOCKS = 10**9 - 1
 # A prime above every quota, so multiplying by it permutes the remainders modulo a quota.
 _STRIDE = 2_654_435_761
 
+SOURCES_PER_TREE = 2**16
+
 _LEVELS_PER_STAGE = 8
 _NODE_SCHEMA = "shard bigint, stop bigint, source_no array<bigint>, first array<bigint>, count array<bigint>"
 
@@ -32,10 +34,12 @@ _NODE_SCHEMA = "shard bigint, stop bigint, source_no array<bigint>, first array<
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` of each ``block`` from 0 to before the ``quota`` of each ``source_no``.
 
-    A node of the tree is one row with three integers for each source that it has blocks of.
+    A node of the tree is one row with three integers for each source that it has blocks of. To bound that row,
+    every ``SOURCES_PER_TREE`` sources have a tree of their own over the same shards.
     """
     quotas = quotas.where(F.col("quota") > 0).select("source_no", "quota")
-    nodes = quotas.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota"))).alias("all")).select(
+    families = quotas.groupBy(F.floor(F.col("source_no") / SOURCES_PER_TREE))
+    nodes = families.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota"))).alias("all")).select(
         F.lit(0).cast("long").alias("shard"),
         F.lit(shards).cast("long").alias("stop"),
         F.col("all.source_no").cast("array<bigint>").alias("source_no"),
@@ -68,6 +72,6 @@ def _split(shard: int, stop: int, holdings: np.ndarray, levels: int, seed: int)
         return
     middle = (shard + stop) // 2
     drawn = int(counts.sum()) * (middle - shard) // (stop - shard)
-    left = np.random.default_rng([seed, shard, stop]).multivariate_hypergeometric(counts, drawn)
+    left = np.random.default_rng([seed, shard, stop, sources[0]]).multivariate_hypergeometric(counts, drawn)
     yield from _split(shard, middle, np.array([sources, firsts, left]), levels - 1, seed)
     yield from _split(middle, stop, np.array([sources, firsts + left, counts - left]), levels - 1, seed)

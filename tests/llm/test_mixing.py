@@ -30,7 +30,8 @@ def test_what_a_source_cannot_supply_is_shared_again_until_none_is_overdrawn(spa
     assert bag(plan) == bag([(10, 20, 20), (200, 400, 400), (700, 900, 700), (0, 0, 0), (90, 180, 180)])
 
 
-def test_sources_come_near_their_targets_and_reruns_agree(spark):
+def test_sources_come_near_their_targets_and_reruns_agree(spark, monkeypatch):
+    monkeypatch.setattr("almoner.llm.splitting_tree.SOURCES_PER_TREE", 2)
     rng, sources = random.Random(10), ["hot"] * 4 + ["small", "unwanted", None]
     rows = [(number, "w " * rng.randint(1, 60), rng.choice(sources)) for number in range(1400)]
     rows += [*rows[:40], (None, "no id", "small"), (7, None, "small"), (8, "w " * 20_000, "hot")]
