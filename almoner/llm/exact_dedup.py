@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm import tasks
 from almoner.llm.arrays import mix, run_starts
+from almoner.llm.exchange import BUFFER_BYTES, PARCEL_SCHEMA, Exchange
 from almoner.llm.tasks import Batches
 from almoner.operators.dedup import earliest_by_key
 from almoner.operators.joins import attach
@@ -86,20 +87,13 @@ class RepeatFilter:
         size = 1 << (rows.count() * FILTER_BITS_PER_ROW // 64).bit_length()
         folded_size = min(size, 1 << (max_bytes // 8).bit_length() - 1)
         parts = min(tasks.task_count(spark, size, _WORDS_PER_TASK), folded_size)
-        layout = _Layout(size, folded_size, -(-folded_size // parts))
-        partials = tasks.map_batches(
-            rows.select(F.xxhash64("digest")),
-            partial(_fill, layout=layout),
-            "target int, word binary, seen binary, again binary",
-        )
-        merged = tasks.map_batches(
-            partials.repartitionById(parts, "target").sortWithinPartitions("target"),
-            partial(_merge, layout=layout),
-            "target int, again binary",
-        )
+        exchange = Exchange.of(parts, word=pa.int64(), seen=pa.uint64(), again=pa.uint64())
+        layout = _Layout(size, folded_size, -(-folded_size // parts), exchange)
+        partials = tasks.map_batches(rows.select(F.xxhash64("digest")), partial(_fill, layout=layout), PARCEL_SCHEMA)
+        merged = tasks.map_batches(exchange.deliver(partials), partial(_merge, layout=layout), "part int, again binary")
         words = np.zeros((parts, layout.part_size), np.uint64)
-        for target, again in merged.collect():
-            words[target] = np.frombuffer(again, np.uint64)
+        for part, again in merged.collect():
+            words[part] = np.frombuffer(again, np.uint64)
         return cls(spark, spark.sparkContext.broadcast(words.ravel()[:folded_size]))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,6 +109,7 @@ class _Layout:
     size: int
     folded_size: int
     part_size: int
+    exchange: Exchange
 
 
 def _words_and_bits(hashes: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,25 +133,28 @@ def _insert(seen: np.ndarray, again: np.ndarray, words: np.ndarray, bits: np.nda
 
 
 def _fill(batches: Batches, layout: _Layout) -> Batches:
-    """The non-empty words of a task's two filters."""
-    for batch in tasks.gathered(batches, 8 * _WORDS_PER_TASK):
+    """Send the non-empty words of a task's two filters to the parts that they belong to."""
+
+    def filters(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, bits = _words_and_bits(batch[0], layout.size)
         used, places = np.unique(words, return_inverse=True)
         seen, again = np.zeros((2, len(used)), np.uint64)
         _insert(seen, again, places, bits)
-        yield tasks.parcels(used % layout.folded_size // layout.part_size, word=used, seen=seen, again=again)
+        return layout.exchange.records(used % layout.folded_size // layout.part_size, used, seen, again)
+
+    return layout.exchange.send(map(filters, tasks.gathered(batches, BUFFER_BYTES)))
 
 
-def _merge(batches: Batches, layout: _Layout) -> Batches:
-    for target, parts in tasks.groups(batches, "target"):
+def _merge(parcels: Batches, layout: _Layout) -> Batches:
+    for part, records in layout.exchange.receive(parcels):
         seen, again = np.zeros((2, layout.size // layout.folded_size * layout.part_size), np.uint64)
-        for part in parts:
-            words, seen_there, again_there = tasks.unpack([part], word=np.int64, seen=np.uint64, again=np.uint64)
-            places = words // layout.folded_size * layout.part_size + words % layout.folded_size % layout.part_size
-            np.bitwise_or.at(again, places, again_there)
-            _insert(seen, again, places, seen_there)
+        for batch in tasks.gathered(records, BUFFER_BYTES):
+            fold, word = np.divmod(batch["word"].to_numpy(), layout.folded_size)
+            places = fold * layout.part_size + word % layout.part_size
+            np.bitwise_or.at(again, places, batch["again"].to_numpy())
+            _insert(seen, again, places, batch["seen"].to_numpy())
         folded = np.bitwise_or.reduce(again.reshape(-1, layout.part_size))
-        yield pa.record_batch({"target": np.int32([target]), "again": [folded.tobytes()]})
+        yield pa.record_batch({"part": np.int32([part]), "again": [folded.tobytes()]})
 
 
 def _probe(hashes: pa.Array, words: Broadcast) -> pa.Array:

@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from almoner.llm import tasks
-from almoner.llm.arrays import RollingHash, first_equal, mix, ranges, row_numbers, row_sums, run_offsets, sort_by_hash
+from almoner.llm.arrays import RollingHash, first_equal, mix, ranges, row_numbers, run_offsets, sort_by_hash
+from almoner.llm.exchange import BUFFER_BYTES, PARCEL_SCHEMA, Exchange
 from almoner.llm.tasks import Batches
 from almoner.llm.words import Words
 
-_TEXT_BYTES_PER_TASK = 2**24
-_SEND_BYTES = 2**24
+_TEXT_BYTES_PER_BUCKET = 2**23
 _SEVERAL_TEXTS = 0
 
 
@@ -39,14 +39,16 @@ def solitary_counts(texts: DataFrame, width: int) -> DataFrame:
     This is the only step that moves every shingle, so it moves just 32 bits of each. Shingles that collide look
     shared, which lowers a count and never raises one. A frequent shingle is sent once per batch.
     """
-    parts = tasks.task_count(texts.sparkSession, tasks.text_bytes(texts), _TEXT_BYTES_PER_TASK)
-    post, tally = partial(_post, width=width, parts=parts), partial(_tally, parts=parts)
-    posted = tasks.map_batches(texts.select("text_key", "text"), post, "target int, key binary, owner binary")
-    tallies = tasks.map_batches(posted.repartitionById(parts, "target"), tally, "target int, owner binary, n binary")
-    return tasks.map_batches(tallies.repartitionById(parts, "target"), _add_up, "text_key bigint, n_solitary bigint")
+    buckets = tasks.task_count(texts.sparkSession, tasks.text_bytes(texts), _TEXT_BYTES_PER_BUCKET)
+    postings = Exchange.of(buckets, key=pa.uint32(), owner=pa.int64())
+    tallies = Exchange.of(buckets, owner=pa.int64(), count=pa.int64())
+    posted = tasks.map_batches(texts, partial(_post, width=width, to=postings), PARCEL_SCHEMA)
+    tallied = tasks.map_batches(postings.deliver(posted), partial(_tally, postings=postings, to=tallies), PARCEL_SCHEMA)
+    schema = "text_key bigint, n_solitary bigint"
+    return tasks.map_batches(tallies.deliver(tallied), partial(_add_up, tallies=tallies), schema)
 
 
-def _post(batches: Batches, width: int, parts: int) -> Batches:
+def _post(batches: Batches, width: int, to: Exchange) -> Batches:
     def postings(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, offsets = shingle_sets(batch["text"], width)
         return pa.record_batch({"hash": hashes, "owner": np.repeat(batch["text_key"].to_numpy(), np.diff(offsets))})
@@ -57,23 +59,23 @@ def _post(batches: Batches, width: int, parts: int) -> Batches:
         owners[first[owners != owners[first]]] = _SEVERAL_TEXTS
         is_first = first == np.arange(len(first))
         distinct = hashes[is_first]
-        return tasks.parcels((distinct >> 32) * parts >> 32, key=distinct.astype(np.uint32), owner=owners[is_first])
+        return to.records((distinct >> 32) * to.buckets >> 32, distinct.astype(np.uint32), owners[is_first])
 
-    return map(reduced, tasks.gathered(map(postings, tasks.slices(batches)), _SEND_BYTES))
+    return to.send(map(reduced, tasks.gathered(map(postings, tasks.slices(batches)), BUFFER_BYTES)))
 
 
-def _tally(batches: Batches, parts: int) -> Batches:
-    keys, owners = tasks.unpack(batches, key=np.uint32, owner=np.int64)
-    order, sorted_keys = sort_by_hash(keys.astype(np.uint64) << 32)
-    owners, starts = owners[order], run_offsets(sorted_keys)[:-1]
-    is_solitary = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
-    owners = owners[starts[is_solitary]]
-    owners, counts = np.unique(owners[owners != _SEVERAL_TEXTS], return_counts=True)
-    yield tasks.parcels(owners % parts, owner=owners, n=counts.astype(np.int32))
+def _tally(parcels: Batches, postings: Exchange, to: Exchange) -> Batches:
+    def tally(bucket: pa.RecordBatch) -> pa.RecordBatch:
+        order, keys = sort_by_hash(bucket["key"].to_numpy().astype(np.uint64) << 32)
+        owners, starts = bucket["owner"].to_numpy()[order], run_offsets(keys)[:-1]
+        owners = owners[starts[np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)]]
+        owners, counts = np.unique(owners[owners != _SEVERAL_TEXTS], return_counts=True)
+        return to.records(owners % to.buckets, owners, counts)
 
+    return to.send(tally(pa.concat_batches(list(records))) for _, records in postings.receive(parcels))
 
-def _add_up(batches: Batches) -> Batches:
-    owners, counts = tasks.unpack(batches, owner=np.int64, n=np.int32)
-    order = np.argsort(owners)
-    runs = run_offsets(owners[order])
-    yield pa.record_batch({"text_key": owners[order[runs[:-1]]], "n_solitary": row_sums(counts[order], runs)})
+
+def _add_up(parcels: Batches, tallies: Exchange) -> Batches:
+    for _, records in tallies.receive(parcels):
+        sums = pa.Table.from_batches(records).group_by("owner", use_threads=False).aggregate([("count", "sum")])
+        yield from sums.select(["owner", "count_sum"]).rename_columns(["text_key", "n_solitary"]).to_batches()

@@ -8,15 +8,12 @@ They are compared word by word, so hashes decide only where a window goes, never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +25,13 @@ from almoner.llm.arrays import (
     flat_values,
     mix,
     offsets_of,
+    portions,
     ranges,
     row_sums,
     run_offsets,
     run_starts,
 )
+from almoner.llm.exchange import BUFFER_BYTES, PARCEL_SCHEMA, Exchange
 from almoner.llm.tasks import Batches
 from almoner.llm.words import Words
 
@@ -41,13 +40,10 @@ MINIMISER_WORDS = 3
 # At most this many minimisers are singled out as crowded; all tasks get the list.
 MAX_CROWDED_MINIMISERS = 2**20
 
-_BUCKETS_PER_TASK = 16
-_SEND_BYTES = 2**25
 _SAMPLED_BYTES_PER_BUCKET = 2**16
 
 # Where a string or window begins. ``variant`` is a hash of the text that tells apart rows with one id.
-_PLACE = {"doc_id": np.int64, "variant": np.int32, "start": np.int32}
-_SPAN = np.dtype([*_PLACE.items(), ("stop", np.int32)])
+_PLACE = {"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32()}
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20, bucket_bytes: int = 2**23) -> DataFrame:
@@ -79,27 +75,30 @@ class _Routing:
     """How windows find their bucket. Those with a ``crowded`` minimiser go by their own hash, which splits it."""
 
     window_words: int
-    buckets: int
+    exchange: Exchange
     crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
 
-    def strings(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each run of windows with one minimiser: its place, its ``minimiser`` and its ``words``."""
-        words = Words.of(batch["text"])
-        starts = words.window_starts(self.window_words)
-        minimisers = self._minimisers(words, starts)
-        runs = run_offsets(minimisers, words.texts[starts])
-        first, last = starts[runs[:-1]], starts[runs[1:] - 1]
-        sizes = words.offsets[last + self.window_words] - words.offsets[first]
-        row = words.texts[first]
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "variant": batch["variant"].take(row),
-                "start": (first - words.bounds[row]).astype(np.int32),
-                "minimiser": minimisers[runs[:-1]].view(np.int64),
-                "words": binary_array(words.data.take(ranges(words.offsets[first], sizes)), offsets_of(sizes)),
-            }
-        )
+    def strings(self, batches: Batches) -> Batches:
+        """Each run of windows with one minimiser: its place, its ``stop``, its ``words`` and its ``minimiser``."""
+        for batch in tasks.slices(batches):
+            words = Words.of(batch["text"])
+            starts = words.window_starts(self.window_words)
+            minimisers = self._minimisers(words, starts)
+            runs = run_offsets(minimisers, words.texts[starts])
+            firsts, stops = starts[runs[:-1]], starts[runs[1:] - 1] + self.window_words
+            sizes = words.offsets[stops] - words.offsets[firsts]
+            for some in portions(sizes, tasks.SLICE_BYTES):
+                row, spelled = words.texts[firsts[some]], ranges(words.offsets[firsts[some]], sizes[some])
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(row),
+                        "variant": batch["variant"].take(row),
+                        "start": (firsts[some] - words.bounds[row]).astype(np.int32),
+                        "stop": (stops[some] - words.bounds[row]).astype(np.int32),
+                        "words": binary_array(words.data.take(spelled), offsets_of(sizes[some])),
+                        "minimiser": minimisers[runs[some]].view(np.int64),
+                    }
+                )
 
     def _minimisers(self, words: Words, starts: np.ndarray) -> np.ndarray:
         width = min(MINIMISER_WORDS, self.window_words)
@@ -115,12 +114,12 @@ class _Routing:
 
 
 def _repeated_spans(texts: DataFrame, window_words: int, bucket_bytes: int) -> DataFrame:
-    partitions = tasks.task_count(texts.sparkSession, 3 * tasks.text_bytes(texts), _BUCKETS_PER_TASK * bucket_bytes)
-    routing = _with_crowded_minimisers(_Routing(window_words, _BUCKETS_PER_TASK * partitions), texts, bucket_bytes)
-    sent = tasks.map_batches(texts, partial(_send, routing=routing), "target int, strings binary, spans binary")
+    buckets = tasks.task_count(texts.sparkSession, 3 * tasks.text_bytes(texts), bucket_bytes)
+    exchange = Exchange.of(buckets, **_PLACE, stop=pa.int32(), words=pa.binary())
+    routing = _with_crowded_minimisers(_Routing(window_words, exchange), texts, bucket_bytes)
     return tasks.map_batches(
-        sent.repartitionById(partitions, "target").sortWithinPartitions("target"),
-        partial(_count_windows, window_words=window_words, bucket_bytes=bucket_bytes),
+        exchange.deliver(tasks.map_batches(texts, partial(_send, routing=routing), PARCEL_SCHEMA)),
+        partial(_count_windows, routing=routing, bucket_bytes=bucket_bytes),
         "doc_id bigint, variant int, start int, stop int",
     )
 
@@ -130,7 +129,7 @@ def _with_crowded_minimisers(routing: _Routing, texts: DataFrame, bucket_bytes:
     share = min(_SAMPLED_BYTES_PER_BUCKET / bucket_bytes, 1.0)
     strings = tasks.map_batches(
         texts.sample(share, seed=0),
-        lambda batches: (routing.strings(batch).select(["minimiser", "words"]) for batch in tasks.slices(batches)),
+        lambda batches: (some.select(["minimiser", "words"]) for some in routing.strings(batches)),
         "minimiser bigint, words binary",
     )
     distinct = strings.select("minimiser", F.xxhash64("words"), F.length("words").alias("size")).distinct()
@@ -140,102 +139,64 @@ def _with_crowded_minimisers(routing: _Routing, texts: DataFrame, bucket_bytes:
 
 
 def _send(batches: Batches, routing: _Routing) -> Batches:
-    """Address strings to buckets. Of equal strings only the earliest travels, so a hot passage is reduced here."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for strings in tasks.gathered(map(routing.strings, tasks.slices(batches)), _SEND_BYTES):
-        earliest, spans = _earliest_strings(strings)
-        settled = tasks.parcels(mix(spans["doc_id"] ^ spans["variant"]) % routing.buckets, spans=spans)
-        yield settled.add_column(1, "strings", pa.nulls(len(settled), pa.binary()))
-
-        targets = (mix(strings["minimiser"].to_numpy()[earliest]) % routing.buckets).astype(np.int32)
-        order = np.argsort(targets, kind="stable")
-        runs = run_offsets(targets[order])
-        packed = pa.array(map(compressor.compress, _pack(strings.take(earliest[order]), runs)), pa.binary())
-        no_spans = pa.nulls(len(packed), pa.binary())
-        yield pa.record_batch({"target": targets[order[runs[:-1]]], "strings": packed, "spans": no_spans})
-
-
-def _pack(strings: pa.RecordBatch, runs: np.ndarray) -> Iterator[bytes]:
-    """Serialise each run of strings: their number, their places and sizes column by column, and their words."""
-    data, offsets = flat_values(strings["words"])
-    columns = [*(strings[name].to_numpy() for name in _PLACE), np.diff(offsets).astype(np.int32)]
-    for start, stop in pairwise(runs.tolist()):
-        parts = [values[start:stop] for values in columns]
-        yield b"".join([(stop - start).to_bytes(8, "little"), *parts, data[offsets[start] : offsets[stop]]])
-
-
-def _unpack(cells: pa.Array) -> pa.RecordBatch:
-    decompressor = zstandard.ZstdDecompressor()
-    types = {**_PLACE, "size": np.int32, "words": np.uint8}
-    parts = {name: bytearray() for name in types}
-    for cell in cells.drop_null():
-        content = memoryview(decompressor.decompress(cell.as_buffer()))
-        count, content = int.from_bytes(content[:8], "little"), content[8:]
-        for name, dtype in types.items():
-            size = len(content) if name == "words" else count * np.dtype(dtype).itemsize
-            parts[name] += content[:size]
-            content = content[size:]
-    columns = {name: np.frombuffer(parts[name], dtype) for name, dtype in types.items()}
-    words = binary_array(columns.pop("words"), offsets_of(columns.pop("size")))
-    return pa.record_batch({**columns, "words": words})
-
-
-def _count_windows(batches: Batches, window_words: int, bucket_bytes: int) -> Batches:
+    """Of equal strings only the earliest goes to its minimiser's bucket, so a hot passage is reduced here.
+
+    The others are already known to be repeats. They lose their words and are spread over all buckets.
+    """
+
+    def records() -> Batches:
+        for strings in tasks.gathered(routing.strings(batches), BUFFER_BYTES):
+            earliest, spans = _earliest_strings(strings)
+            by_minimiser = mix(earliest["minimiser"].to_numpy()) % exchange.buckets
+            by_text = mix(spans["doc_id"].to_numpy() ^ spans["variant"].to_numpy()) % exchange.buckets
+            yield exchange.records(by_text, *spans.columns, pa.nulls(len(spans), pa.binary()))
+            yield exchange.records(by_minimiser, *earliest.drop_columns("minimiser").columns)
+
+    exchange = routing.exchange
+    return exchange.send(records())
+
+
+def _count_windows(parcels: Batches, routing: _Routing, bucket_bytes: int) -> Batches:
     """The spans to remove, from each bucket in turn. Copies of a hot string are dropped while it is still arriving."""
-    for _, parts in tasks.groups(batches, "target"):
-        held, room = [], 2 * bucket_bytes
-        for part in tasks.slices(parts, "strings"):
-            yield _span_rows(flat_values(part["spans"], _SPAN)[0])
-            held.append(_unpack(part["strings"]))
-            if sum(strings.nbytes for strings in held) > room:
-                strings = pa.concat_batches(held)
-                earliest, spans = _earliest_strings(strings)
-                yield _span_rows(spans)
-                held = [strings.take(earliest)]
-                room = max(room, 2 * held[0].nbytes)
-        strings = pa.concat_batches(held)
-        yield _span_rows(_repeated_windows(strings.take(_in_corpus_order(strings)), window_words))
-
-
-def _in_corpus_order(strings: pa.RecordBatch) -> np.ndarray:
-    """The strings' positions by place, each place once."""
+    for _, records in routing.exchange.receive(parcels):
+        held = []
+        for arrived in tasks.gathered(records, 2 * bucket_bytes):
+            is_settled = arrived["words"].is_null()
+            yield arrived.filter(is_settled).select([*_PLACE, "stop"])
+            strings, spans = _earliest_strings(pa.concat_batches([*held, arrived.filter(pc.invert(is_settled))]))
+            held = [strings]
+            yield spans
+        yield _repeated_windows(held[0], routing.window_words)
+
+
+def _earliest_strings(strings: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """In corpus order, the strings that equal no earlier one, and the spans that all others cover."""
     place = [strings[name].to_numpy() for name in _PLACE]
     order = np.lexsort(place[::-1])
-    return order[run_starts(*(values[order] for values in place))]
-
-
-def _earliest_strings(strings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the strings that equal no earlier one, and the spans that all others cover."""
-    order = _in_corpus_order(strings)
+    order = order[run_starts(*(values[order] for values in place))]
     numbers = strings["words"].dictionary_encode().indices.to_numpy()[order]
     is_first = np.zeros(len(order), bool)
     is_first[np.unique(numbers, return_index=True)[1]] = True
-    later = strings.take(order[~is_first])
-    doc_id, variant, start = (later[name].to_numpy() for name in _PLACE)
-    stop = start + Words.of_spaced(*flat_values(later["words"])).counts
-    return order[is_first], _merged(doc_id, variant, start, stop)
+    later = (values[order[~is_first]] for values in [*place, strings["stop"].to_numpy()])
+    return strings.take(order[is_first]), _spans(*later)
 
 
-def _repeated_windows(strings: pa.RecordBatch, window_words: int) -> np.ndarray:
+def _repeated_windows(strings: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     """The spans of the windows that equal an earlier one, among strings in corpus order."""
     words = Words.of_spaced(*flat_values(strings["words"]))
     starts = words.window_starts(window_words)
     repeats = starts[words.first_equal_windows(starts, window_words) < np.arange(len(starts))]
     row = np.searchsorted(words.bounds, repeats, "right") - 1
     doc_id, variant, string_start = (strings[name].to_numpy()[row] for name in _PLACE)
-    start = string_start + repeats - words.bounds[row]
-    return _merged(doc_id, variant, start, start + window_words)
+    start = (string_start + repeats - words.bounds[row]).astype(np.int32)
+    return _spans(doc_id, variant, start, start + window_words)
 
 
-def _merged(doc_id: np.ndarray, variant: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+def _spans(doc_id: np.ndarray, variant: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
     """Join spans that touch. Within a text, both starts and stops must ascend."""
     opens = run_starts(doc_id, variant)
     opens[1:] |= start[1:] > stop[:-1]
-    return np.asarray(np.rec.fromarrays([doc_id[opens], variant[opens], start[opens], stop[np.roll(opens, -1)]], _SPAN))
-
-
-def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: spans[name].copy() for name in _SPAN.names})
+    return pa.record_batch([doc_id[opens], variant[opens], start[opens], stop[np.roll(opens, -1)]], [*_PLACE, "stop"])
 
 
 def _remove(batches: Batches) -> Batches:

@@ -5,24 +5,22 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
+from weakref import WeakSet
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import binary_array, flat_values, portions, run_offsets
+from almoner.llm.arrays import portions, run_offsets
 from almoner.storage.files import Folder
 from almoner.storage.scratch import Scratch
 
@@ -35,6 +33,7 @@ SLICE_BYTES = 2**20
 NULL_ID = 2**63 - 1
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUPPLIED_CONTEXTS = WeakSet()
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -64,13 +63,13 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(batches), schema)
 
 
 def map_column(spark: SparkSession, column: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """An Arrow UDF for a function of this library. The row's other columns stay in the JVM."""
-    _ship_library(spark.sparkContext)
+    _ship_library(spark)
     # Marked so that Catalyst evaluates it once, instead of copying it into every filter on its result.
     return F.arrow_udf(lambda values: function(values), kind).asNondeterministic()(column)
 
@@ -108,24 +107,6 @@ def groups(batches: Batches, column: str) -> Iterator[tuple[int, Iterator[pa.Rec
         yield key, map(itemgetter(1), parts)
 
 
-def parcels(targets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-    """Pack records into one row per ``target`` task, which spares the shuffle its cost per row."""
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    targets = targets[order]
-    offsets = run_offsets(targets)
-    packed = {name: binary_array(values[order], offsets) for name, values in fields.items()}
-    return pa.record_batch({"target": targets[offsets[:-1]].astype(np.int32), **packed})
-
-
-def unpack(batches: Batches, **fields: type) -> list[np.ndarray]:
-    """All records in some parcels, as one array per field."""
-    parts = {name: [np.empty(0, dtype)] for name, dtype in fields.items()}
-    for batch in batches:
-        for name, dtype in fields.items():
-            parts[name].append(flat_values(batch[name], dtype)[0])
-    return [np.concatenate(arrays) for arrays in parts.values()]
-
-
 def store(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Write a step to the shared folder and free its shuffle files, which no later step can need.
 
@@ -171,18 +152,19 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send this library's modules to the executors, once, so that it need not be installed there."""
+    if spark.sparkContext in _SUPPLIED_CONTEXTS:
+        return
     package = __name__.partition(".")[0]
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files(package), package):
             archive.writestr(name, module.read_bytes())
-    spark = SparkSession.active()
     folder = Folder(spark, Scratch(spark).new_path())
     folder.create(f"{package}-modules.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/{package}-modules.zip")
+    spark.sparkContext.addPyFile(f"{folder.path}/{package}-modules.zip")
+    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
