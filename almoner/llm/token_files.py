@@ -49,7 +49,7 @@ def write_token_files(
     tokenization: Tokenization,
     max_code_bits: int = 18,
     block_tokens: int = 256,
-    shard_tokens: int = 2**25,
+    shard_tokens: int = 2**27,
 ) -> DataFrame:
     """Tokenise all documents and write them to the empty ``folder`` in shards of about ``shard_tokens`` ids.
 
