@@ -24,8 +24,16 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Batch work runs faster under the throughput collector. On a cluster, JVM options belong to spark-submit.
-LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+# For a local session only; on a cluster, such options belong to spark-submit. Batch work runs faster under the
+# throughput collector. Generated code keeps the optimising compiler busy, and code that waits for it should not run
+# with full profiling meanwhile. Small pages spare each sort of a few rows the clearing of 64 MB.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
+        "-XX:Tier3DelayOn=1 -XX:Tier3DelayOff=0"
+    ),
+    "spark.buffer.pageSize": "4m",
+}
 
 MAX_CONCURRENT_ACTIONS = 8
 
