@@ -20,15 +20,20 @@ HOPS_PER_PASS = 4
 
 
 def reachable(edges: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
-    """Breadth-first search from every ``origin`` at once: each other ``node`` with its least ``hops``."""
+    """Breadth-first search from every ``origin`` at once: each other ``node`` with its least ``hops``.
+
+    What a pass reaches is stored before it is compared with the earlier ones. Once that is small enough for Spark to
+    broadcast, as in the long tail of a deep graph, the earlier passes are only scanned and not shuffled again.
+    """
     edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
     frontier = origins.selectExpr("origin", "origin AS node", "0 AS hops")
-    found = [frontier]
-    for depth in count(0, HOPS_PER_PASS):
-        candidates = union_all([*found, *_next_levels(frontier, edges)])
-        nearest = candidates.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-        found.append(scratch.materialise(nearest.where(F.col("hops") > depth)))
-        frontier = found[-1].where(F.col("hops") == depth + HOPS_PER_PASS)
+    found, pair = [frontier], ["origin", "node"]
+    for depth in count(HOPS_PER_PASS, HOPS_PER_PASS):
+        levels = union_all(_next_levels(frontier, edges))
+        reached = scratch.materialise(levels.groupBy(*pair).agg(F.min("hops").alias("hops")))
+        known = union_all(found).join(reached, pair, "left_semi")
+        found.append(scratch.materialise(reached.join(known, pair, "left_anti")))
+        frontier = found[-1].where(F.col("hops") == depth)
         if frontier.isEmpty():
             return union_all(found[1:])
 

@@ -124,6 +124,7 @@ def test_components_span_long_chains_and_hubs(spark):
 
 def test_reachability_takes_the_shortest_way_and_survives_cycles(spark):
     edges = [*pairwise("abcdefa"), ("a", "c"), ("a", "c"), ("d", "d"), ("x", "e"), ("f", "leaf")]
+    edges += [*pairwise("eghijklmnb"), ("m", "x")]
     origins = ["a", "x", "leaf"]
     with Scratch(spark) as scratch:
         starts = small_frame(spark, zip(origins), "origin string")
