@@ -23,6 +23,7 @@ ACTIONS = ("block", "allow", "remove")
 
 # Scheme, optional user, then the host (a name or a bracketed address), an optional port, and the path.
 _URL = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_HOST, _PATH = 1, 2
 
 _SINCE_EVER = -(2**63)
 _CAPTURE = ["url", "moment"]
@@ -80,7 +81,7 @@ def _judged(captures: DataFrame, carried: Column, entries: DataFrame) -> DataFra
         deciding = first_by_key(in_force, _CAPTURE, precedence)
         deciding = materialise(deciding.select(*_CAPTURE, "action", "list_name", "rule"))
     verdict = (
-        F.when(F.col("url").isNull() | (F.size(_labels(F.regexp_extract("url", _URL, 1))) == 0), "malformed")
+        F.when(F.col("url").isNull() | (F.size(_labels(_url_part(_HOST))) == 0), "malformed")
         .when(F.col("moment").isNull(), "undated")
         .otherwise(F.coalesce("action", F.lit("unlisted")))
     )
@@ -97,8 +98,8 @@ def _listed_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     suffix = F.slice("labels", -F.col("n_labels"), F.col("n_labels"))
     candidates = (
-        captures.withColumn("labels", _labels(F.regexp_extract("url", _URL, 1)))
-        .withColumn("segments", _segments(F.regexp_extract("url", _URL, 2)))
+        captures.withColumn("labels", _labels(_url_part(_HOST)))
+        .withColumn("segments", _segments(_url_part(_PATH)))
         .where(F.size("labels") > 0)
         .withColumn("n_labels", depths("labels", 1, most_labels))
         .withColumn("n_segments", depths("segments", 0, most_segments))
@@ -125,13 +126,23 @@ def _as_of(lookups: DataFrame, intervals: DataFrame, scratch: Scratch) -> DataFr
     )
 
 
+def _url_part(group: int) -> Column:
+    """Browsers read a backslash as a slash, so it cannot hide a listed host."""
+    return F.regexp_extract(F.replace("url", F.lit("\\"), F.lit("/")), _URL, group)
+
+
+def _unescaped(part: Column) -> Column:
+    """A part of a URL without its percent escapes, or as it is if one of them is broken."""
+    return F.coalesce(F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), part)
+
+
 def _labels(host: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.trim(host)), r"\."), "")
+    return F.array_remove(F.split(F.lower(F.trim(_unescaped(host))), r"\."), "")
 
 
 def _segments(path: Column) -> Column:
     """The segments of a path once escapes, doubled slashes, ``.`` and ``..`` are resolved."""
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path, F.lit(""))
+    decoded = F.coalesce(_unescaped(path), F.lit(""))
 
     def descend(above: Column, segment: Column) -> Column:
         parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))

@@ -43,6 +43,9 @@ def test_each_capture_is_judged_by_the_entries_of_its_moment(spark):
         "HTTPS://user:pw@WWW.BAD.example.:8080/x?q#f": "block",
         "http://notbad.example/?u=http://bad.example": "unlisted",
         "http://bad.example@site.example/": "unlisted",
+        "http://bad.example\\@site.example/": "block",
+        "http://%42ad%2eexample": "block",
+        "http://site.example\\ads": "block",
         "http://a.ok.bad.example": "allow",
         "http://site.example/ads?x": "block",
         "http://site.example/x/..//%61ds/./" + "deep/" * 3000: "block",
