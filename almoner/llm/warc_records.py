@@ -20,6 +20,7 @@ _LONGEST_START = 12
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 2**24
+_MAX_HEADER_LINES = 2**10
 _STEP_BYTES = 2**13
 _WINDOW_BYTES = 2**22
 
@@ -152,11 +153,7 @@ def _read_header(source: _Window, offset: int) -> tuple[dict[str, str], int]:
     """The fields by lower-case name, and where the block begins."""
     if not _VERSION_LINE.match(source.read(offset, _LONGEST_START)):
         raise _Damage("no_version_line")
-    size = _STEP_BYTES
-    while (length := source.read(offset, size).find(_BLANK_LINE)) < 0:
-        if size >= min(_MAX_HEADER_BYTES, source.size - offset):
-            raise _Damage("truncated_record")
-        size *= 2
+    length = _header_length(source, offset)
     unfolded = re.sub(r"\r\n[ \t]+", " ", source.read(offset, length).decode(errors="replace"))
     lines = [line.partition(":") for line in unfolded.split("\r\n")[1:]]
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
@@ -168,6 +165,20 @@ def _read_header(source: _Window, offset: int) -> tuple[dict[str, str], int]:
     return fields, offset + length + len(_BLANK_LINE)
 
 
+def _header_length(source: _Window, offset: int) -> int:
+    """The limit on lines keeps the scan linear in a damaged record whose payload is full of version lines."""
+    size = _STEP_BYTES
+    while True:
+        header, is_ended, _ = source.read(offset, size).partition(_BLANK_LINE)
+        if header.count(b"\n") > _MAX_HEADER_LINES:
+            raise _Damage("malformed_header")
+        if is_ended:
+            return len(header)
+        if size >= min(_MAX_HEADER_BYTES, source.size - offset):
+            raise _Damage("truncated_record")
+        size *= 2
+
+
 def _digest_holds(labelled: str, content: bytes) -> bool:
     """A digest that is absent or of an unknown algorithm cannot fail."""
     algorithm, _, stated = labelled.lower().partition(":")

@@ -57,6 +57,12 @@ def test_each_gap_names_the_check_that_failed(fault, damaged):
     assert scan(RECORDS[0] + damaged)[1:] == [Gap(len(RECORDS[0]), len(damaged), fault)]
 
 
+def test_a_run_of_false_version_lines_is_one_gap_and_is_not_parsed_again_from_each():
+    decoys = b"x: WARC/1.1\r\n" * 30_000 + b"\r\n"
+    gap, record = scan(decoys + RECORDS[4])
+    assert gap == Gap(0, len(decoys), "no_version_line") and record.payload == b"last"
+
+
 def test_an_archive_that_was_gzipped_as_a_whole_is_read_too():
     assert [record.payload for record in scan(gzip.compress(b"".join(RECORDS)))] == PAYLOADS
 
