@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,6 +31,7 @@ NO_URL = "about:invalid"
 # Roughly what a record needs besides its payload.
 _HEADER_BYTES = 512
 
+_RECORD_KEY = ["page_id", "content"]
 _COLUMN_FIELDS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -50,42 +52,28 @@ _ROW = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame,
-    folder: str,
-    captured_at: datetime,
-    min_revisit_bytes: int = 0,
-    archive_bytes: int = 2**28,
-    gzip_level: int = 3,
+    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 0, gzip_level: int = 3
 ) -> DataFrame:
     """Write one record per row of ``page_id``, ``url`` and ``html`` to the empty ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the greatest id is a response and
-    the others revisit it; their payloads are never shuffled into an archive. A null ``html`` is an empty payload,
-    a null id is less than all others, and rows equal in id and payload are written alike. An archive takes about
-    ``archive_bytes`` of payload. Returns per archive its ``file``, ``n_records`` and ``n_bytes``; no page, no archive.
+    the others revisit it. A null ``html`` is an empty payload, a null id is less than all others, and rows equal in
+    id and payload are written alike. Returns per archive its ``file``, ``n_records`` and ``n_bytes``; no page, no
+    archive.
+
+    Revisits are worked out from digests alone and joined back by page, so the copies of a payload never meet in one
+    task. Each task then writes the pages that it holds to one archive, whose size follows Spark's partition sizes.
+    Payloads are shuffled once for that join, and not at all if the revisits are few enough to be broadcast.
     """
-    spark = pages.sparkSession
-    folder = tasks.unused_folder(spark, folder)
+    folder = tasks.unused_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
-    rows = rows.withColumns({"size": F.length("payload").cast("long"), "sha1": F.unhex(F.sha1("payload"))})
-    with Scratch(spark) as scratch:
-        contents = rows.groupBy("content", "size").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        contents = tasks.store(contents, scratch)
-        volume = contents.agg(F.sum(F.col("size") + F.col("copies") * _HEADER_BYTES)).first()[0] or 0
-        archives = tasks.task_count(spark, volume, archive_bytes)
-        repeated = contents.where((F.col("copies") > 1) & (F.col("size") >= min_revisit_bytes))
-        original = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-        records = (
-            rows.join(tasks.store(repeated.select("content", "original"), scratch), "content", "left")
-            .withColumn("original", original)
-            .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
-            .withColumn("archive", F.pmod(F.xxhash64("page_id", "url", "content"), F.lit(archives)).cast("int"))
-        )
-        moment = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
-        write = partial(_write, folder=folder, date=f"{moment:%Y-%m-%dT%H:%M:%S}Z", gzip_level=gzip_level)
-        schema = "file string, n_records bigint, n_bytes bigint"
-        return tasks.store(tasks.map_batches(records.repartitionById(archives, "archive"), write, schema))
+    moment = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
+    write = partial(_write, folder=folder, date=f"{moment:%Y-%m-%dT%H:%M:%S}Z", gzip_level=gzip_level)
+    with Scratch(pages.sparkSession) as scratch:
+        revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes), scratch)
+        records = attach(rows, revisits, _RECORD_KEY, "left")
+        return tasks.store(tasks.map_batches(records, write, "file string, n_records bigint, n_bytes bigint"))
 
 
 @dataclass(frozen=True)
@@ -137,15 +125,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _revisits(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``page_id`` and ``content`` that a page with a greater id has too, once, with the greatest: ``original``."""
+    digests = tasks.store(rows.select(*_RECORD_KEY), scratch)
+    contents = digests.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+    copies = attach(digests, contents.where(F.col("copies") > 1).drop("copies"), ["content"])
+    return tasks.store(copies.where(~F.col("page_id").eqNullSafe(F.col("original"))).distinct(), scratch)
+
+
 def _write(batches: Batches, folder: str, date: str, gzip_level: int) -> Batches:
-    for archive, parts in tasks.groups(batches, "archive"):
-        path, n_records = f"{folder}/pages-{archive:06d}.warc.gz", 0
-        with tasks.new_file(path) as file:
-            for part in tasks.slices(parts, "payload"):
-                file.writelines(gzip_member(_page_record(page, date), gzip_level) for page in part.to_pylist())
-                n_records += len(part)
-            n_bytes = file.tell()
-        yield pa.RecordBatch.from_pylist([{"file": path, "n_records": n_records, "n_bytes": n_bytes}])
+    pages = (page for part in tasks.slices(batches, "payload") for page in part.to_pylist())
+    if (first := next(pages, None)) is None:
+        return
+    path, n_records = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
+    with tasks.new_file(path) as file:
+        for page in chain([first], pages):
+            file.write(gzip_member(_page_record(page, date), gzip_level))
+            n_records += 1
+        n_bytes = file.tell()
+    yield pa.RecordBatch.from_pylist([{"file": path, "n_records": n_records, "n_bytes": n_bytes}])
 
 
 def _page_record(page: dict, date: str) -> bytes:
@@ -153,7 +151,7 @@ def _page_record(page: dict, date: str) -> bytes:
         name = f"{page_id}/{page['content'].hex()}"
         return f"<{uuid5(NAMESPACE_URL, name).urn}>"
 
-    is_revisit = page["original"] is not None
+    payload, is_revisit = page["payload"], page["original"] is not None
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page["page_id"]),
@@ -162,11 +160,11 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Page-ID": page["page_id"],
         "WARC-Profile": REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": record_id(page["original"]) if is_revisit else None,
-        "WARC-Payload-Digest": f"sha1:{b32encode(page['sha1']).decode()}",
+        "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}",
         "Content-Type": "application/http; msgtype=response",
     }
-    http_header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}\r\n\r\n"
-    return record_bytes(fields, http_header.encode() + (page["payload"] or b""))
+    http_header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return record_bytes(fields, http_header.encode() + (b"" if is_revisit else payload))
 
 
 def _read(batches: Batches, max_record_bytes: int) -> Batches:

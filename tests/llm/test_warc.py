@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from almoner.llm.warc import list_archives, read_archives, resolve_revisits, write_archives
 from almoner.llm.warc_records import Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
 from tests.llm.support import EXAMPLES, corpus
-from tests.support import NOW, bag
+from tests.support import NOW, bag, configured
 
 SCHEMA = "page_id bigint, url string, html string"
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:example:1>", "WARC-Date": "2026-10-01T00:00:00Z"}
@@ -88,6 +88,16 @@ def test_every_page_comes_back_and_copies_revisit_the_greatest_id(spark, tmp_pat
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.glob("*/*.gz"))
 
 
+def test_the_copies_of_a_hot_payload_are_spread_over_all_archives(spark, tmp_path):
+    pages = corpus(spark, [(number, None, "hot" if number % 2 else str(number)) for number in range(2000)], SCHEMA)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, as_if_large):
+        archives = write_archives(pages, str(tmp_path), NOW)
+    assert [row.n_records for row in archives.collect()] == [pytest.approx(250, rel=0.3)] * 8
+    resolved = resolve_revisits(read_archives(archives).records)
+    assert bag(resolved.select("record_type", "refers_to")) == {("response", None): 1001, ("revisit", 1999): 999}
+
+
 def test_a_lost_response_is_logged_and_leaves_its_revisit_unresolved(spark, tmp_path):
     folder = tmp_path / "café 100%"
     archives = write_archives(corpus(spark, [(1, None, "a"), (2, None, "a"), (3, None, "b")], SCHEMA), str(folder), NOW)
