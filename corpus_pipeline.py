@@ -7,9 +7,12 @@ in the second; a null id, language or source is no reason to drop a row, and an
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.llm import exact_dedup, jaccard, jobs, language, mixing, tasks
+from almoner.llm import exact_dedup, jaccard, jobs, language, mixing, stages
+from almoner.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +51,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = tasks.store(stage(spark, docs, sf_dir))
-    return docs
+    return stages.run_in_scratch(spark, STAGES, sf_dir)
+
+
+def main() -> None:
+    """Prepare a corpus and keep every stage's result. Started again, the run goes on after its last finished stage."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the results, which all executors share")
+    options = parser.parse_args()
+    for receipt in stages.run_resumably(get_session(), STAGES, options.folder, options.output):
+        print(f"{receipt.stage}: {receipt.n_rows} rows in {receipt.result}")
+
+
+if __name__ == "__main__":
+    main()
