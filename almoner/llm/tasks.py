@@ -29,9 +29,13 @@ Batches = Iterable[pa.RecordBatch]
 # Array code needs some tens of bytes per byte of text, so it gets the text in slices of this size.
 SLICE_BYTES = 2**20
 
+# A batch on its way to Python exists several times outside the heap, where Spark's default of 64 MB is too much.
+BATCH_BYTES = 2**21
+
 # Stands in for a null id wherever ids are plain integers. It cannot itself be used as an id.
 NULL_ID = 2**63 - 1
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUPPLIED_CONTEXTS = WeakSet()
 
@@ -63,22 +67,37 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+
+    def mapped(batches):
+        yield from function(batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(mapped, schema)
 
 
 def map_column(spark: SparkSession, column: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """An Arrow UDF for a function of this library. The row's other columns stay in the JVM."""
-    _ship_library(spark)
+
+    def mapped(values):
+        results = function(values)
+        _release_memory()
+        return results
+
+    _prepare(spark)
     # Marked so that Catalyst evaluates it once, instead of copying it into every filter on its result.
-    return F.arrow_udf(lambda values: function(values), kind).asNondeterministic()(column)
+    return F.arrow_udf(mapped, kind).asNondeterministic()(column)
 
 
 def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of ``column``, or a single row."""
+    """Cut batches so that each holds at most ``limit`` bytes of ``column``, or a single row.
+
+    Arrow keeps the memory that it has freed, where numpy cannot use it, so it is returned after each slice.
+    """
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def gathered(batches: Batches, enough_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -147,11 +166,24 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def _release_memory() -> None:
+    """Spark reuses workers, and an idle one would otherwise stay as large as its largest task made it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Translate a path as Hadoop spells it for Arrow's file systems."""
     return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for array code. A limit on batches that it already has is left alone."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library's modules to the executors, once, so that it need not be installed there."""
     if spark.sparkContext in _SUPPLIED_CONTEXTS:

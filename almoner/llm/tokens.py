@@ -18,7 +18,7 @@ from almoner.llm.arrays import binary_array, flat_values, offsets_of, portions,
 MEMO_BYTES = 48 * 2**20
 
 # Each call searches the memo once, so texts should come in slices of about this size.
-ENCODE_SLICE_BYTES = 6 * 2**20
+ENCODE_SLICE_BYTES = 3 * 2**20
 
 _LIBRARY_CALL_BYTES = 2**12
 
