@@ -5,9 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from copy import copy
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -23,6 +28,7 @@ _MAX_HEADER_BYTES = 2**24
 _MAX_HEADER_LINES = 2**10
 _STEP_BYTES = 2**13
 _WINDOW_BYTES = 2**22
+_REMEMBERED_READS = 4
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,14 @@ class Gap:
     fault: str
 
 
+class _Reading(NamedTuple):
+    """What was ``found`` at an offset, where the scan goes on, and the ``fault`` if the bytes there are damaged."""
+
+    found: Iterable[Record | Gap]
+    end: int
+    fault: str | None = None
+
+
 class _Damage(Exception):
     """A check failed. The message names it."""
 
@@ -65,17 +79,20 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return zlib.compress(content, level, _GZIP_FORMAT)
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile | _LargeMember, max_record_bytes: int) -> Iterator[Record | Gap]:
     """Account for every byte of a gzipped or plain archive, as part of a record or of a gap.
 
-    After a failed check the scan tries each later gzip header and version line until a record passes again. A member
-    or record of more than ``max_record_bytes`` is a gap as well, which keeps a forged length from exhausting memory.
+    After a failed check the scan tries each later gzip header and version line until a record passes again. A record
+    of more than ``max_record_bytes`` is a gap as well, which keeps a forged length from exhausting memory.
+
+    A member may hold any number of records, as when a whole archive was gzipped. If such a member is damaged, its
+    leading records are kept for as long as their own block digests vouch for them.
     """
     source, position, gap = _Window(file), 0, None
     while position < source.size:
         try:
             is_member = source.read(position, len(_GZIP_MEMBER)) == _GZIP_MEMBER
-            found, end = (_read_member if is_member else _read_record)(source, position, max_record_bytes)
+            found, end, fault = (_read_member if is_member else _read_record)(source, position, max_record_bytes)
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
             position = source.next_possible_start(position + 1)
@@ -83,7 +100,7 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
         if gap:
             yield replace(gap, length=position - gap.offset)
         yield from found
-        position, gap = end, None
+        position, gap = end, Gap(end, 0, fault) if fault else None
     if gap:
         yield replace(gap, length=source.size - gap.offset)
 
@@ -91,7 +108,7 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
 class _Window:
     """Reads a file at any offset through a bounded buffer."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: pa.NativeFile | _LargeMember) -> None:
         self.size = file.size()
         self._file, self._start, self._bytes = file, 0, b""
 
@@ -110,25 +127,89 @@ class _Window:
         return self.size
 
 
-def _read_member(source: _Window, offset: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
-    inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), offset
-    while not inflater.eof:
-        if not (compressed := source.read(end, _STEP_BYTES)):
-            raise _Damage("truncated_member")
-        try:
-            content += inflater.decompress(compressed)
-        except zlib.error as error:
-            raise _Damage("corrupt_member") from error
-        if len(content) > max_bytes:
-            raise _Damage("oversized")
-        end += len(compressed) - len(inflater.unused_data)
-    if not content or content.startswith(_GZIP_MEMBER):
-        raise _Damage("no_version_line")
-    inner = salvage(pa.BufferReader(content), max_bytes)
-    return [replace(found, offset=offset, length=end - offset) for found in inner], end
+class _Inflation:
+    """A gzip member that has given ``size`` bytes and was read up to ``offset``. A ``fault`` ends it early."""
+
+    def __init__(self, source: _Window, offset: int) -> None:
+        self.offset, self.size, self.fault = offset, 0, None
+        self._source, self._inflater = source, zlib.decompressobj(_GZIP_FORMAT)
+
+    def take(self, length: int) -> bytes:
+        parts, stop = [], self.size + length
+        while self.size < stop and not (self._inflater.eof or self.fault):
+            parts.append(self._step(stop - self.size))
+        return b"".join(parts)
 
+    def skip_to(self, size: int) -> _Inflation:
+        while self.take(min(size - self.size, _WINDOW_BYTES)):
+            pass
+        return self
 
-def _read_record(source: _Window, offset: int, max_bytes: int) -> tuple[list[Record], int]:
+    def fork(self) -> _Inflation:
+        twin = copy(self)
+        twin._inflater = self._inflater.copy()
+        return twin
+
+    def _step(self, most: int) -> bytes:
+        compressed = self._source.read(self.offset, _STEP_BYTES)
+        try:
+            content = self._inflater.decompress(compressed, most)
+        except zlib.error:
+            self.fault = "corrupt_member"
+            return b""
+        if not compressed and not content:
+            self.fault = "truncated_member"
+        unread = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+        self.offset, self.size = self.offset + len(compressed) - len(unread), self.size + len(content)
+        return content
+
+
+class _LargeMember:
+    """The content of a member as a file that is never held whole. A read inflates on from a recent one's start."""
+
+    def __init__(self, source: _Window, offset: int, size: int) -> None:
+        self._size, self._first, self._recent = size, _Inflation(source, offset), deque(maxlen=_REMEMBERED_READS)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        earlier = (start for start in (self._first, *self._recent) if start.size <= offset)
+        self._recent.append(max(earlier, key=lambda start: start.size).fork().skip_to(offset))
+        return self._recent[-1].fork().take(length)
+
+
+def _read_member(source: _Window, offset: int, max_bytes: int) -> _Reading:
+    member = _Inflation(source, offset)
+    head = member.take(_WINDOW_BYTES)
+    member.skip_to(sys.maxsize)
+
+    def content(size: int) -> pa.NativeFile | _LargeMember:
+        return pa.BufferReader(head[:size]) if size <= len(head) else _LargeMember(source, offset, size)
+
+    size = _vouched_bytes(_Window(content(member.size)), max_bytes) if member.fault else member.size
+    if not size or head.startswith(_GZIP_MEMBER):
+        raise _Damage(member.fault or "no_version_line")
+    # Deflate packs bits, so the damaged rest begins within the last byte that the sound records need.
+    end = _Inflation(source, offset).skip_to(size - 1).offset - 1 if member.fault else member.offset
+    found = (replace(inner, offset=offset, length=end - offset) for inner in salvage(content(size), max_bytes))
+    return _Reading(found, end, member.fault)
+
+
+def _vouched_bytes(content: _Window, max_bytes: int) -> int:
+    """The length of the leading records that a block digest confirms and that more content follows."""
+    size = 0
+    with suppress(_Damage):
+        while size < content.size:
+            (record,), end, _ = _read_record(content, size, max_bytes)
+            algorithm = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+            if algorithm not in _DIGEST_ALGORITHMS or end == content.size:
+                break
+            size = end
+    return size
+
+
+def _read_record(source: _Window, offset: int, max_bytes: int) -> _Reading:
     fields, block_start = _read_header(source, offset)
     length = int(fields["content-length"])
     if length > max_bytes:
@@ -146,7 +227,7 @@ def _read_record(source: _Window, offset: int, max_bytes: int) -> tuple[list[Rec
     is_partial = fields["warc-type"] == "revisit" or fields.keys() & {"warc-truncated", "warc-segment-number"}
     if not is_partial and not _digest_holds(fields.get("warc-payload-digest", ""), payload):
         raise _Damage("wrong_payload_digest")
-    return [Record(offset, end - offset, fields, payload)], end
+    return _Reading([Record(offset, end - offset, fields, payload)], end)
 
 
 def _read_header(source: _Window, offset: int) -> tuple[dict[str, str], int]:
