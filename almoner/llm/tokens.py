@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from almoner.llm.arrays import binary_array, flat_values, offsets_of, portions, ranges
 
-# A worker remembers the ids of the first pieces that it meets, up to this many bytes of pieces and ids.
+# A worker remembers the ids of the pieces that it has lately met, up to this many bytes of pieces and ids.
 MEMO_BYTES = 48 * 2**20
 
 # Each call searches the memo once, so texts should come in slices of about this size.
@@ -69,6 +69,7 @@ class _PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._is_reused = np.zeros(0, bool)
         probe = pa.array([_PROBE.encode()])
         self._may_cut = self._ask(_cut(probe)[0]).flatten() == self._ask(probe).flatten()
 
@@ -94,11 +95,23 @@ class _PieceEncoder:
         new_pieces = distinct.take(missing)
         new_ids = self._ask(new_pieces)
         answers = pa.concat_arrays([self._ids.take(hits), new_ids]).take(places)
-        if self._pieces.nbytes + self._ids.nbytes + new_pieces.nbytes + new_ids.nbytes <= MEMO_BYTES:
-            self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._is_reused[hits] = True
+        self._remember(new_pieces, new_ids)
         return answers
 
+    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        """A full memo forgets what has not recurred since it was last full, and so follows a change of language."""
+
+        def has_room() -> bool:
+            return self._pieces.nbytes + self._ids.nbytes + pieces.nbytes + ids.nbytes <= MEMO_BYTES
+
+        if not has_room():
+            self._pieces, self._ids = self._pieces.filter(self._is_reused), self._ids.filter(self._is_reused)
+            self._is_reused = np.zeros(len(self._pieces), bool)
+        if has_room():
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, ids])
+            self._is_reused = np.append(self._is_reused, np.zeros(len(pieces), bool))
+
     def _ask(self, pieces: pa.Array) -> pa.ListArray:
         def answers() -> Iterator[pa.ListArray]:
             for rows in portions(pc.binary_length(pieces).to_numpy(), _LIBRARY_CALL_BYTES):

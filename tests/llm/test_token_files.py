@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from almoner.llm import tokens
 from almoner.llm.arrays import offsets_of
 from almoner.llm.huffman import HuffmanCode, code_lengths
 from almoner.llm.token_files import TokenShard, read_token_files, write_token_files
@@ -33,6 +34,23 @@ def test_encoding_piece_by_piece_gives_the_ids_of_the_whole_text(name, memo_byte
         assert encoded(tokenization, texts) == [plain_ids(tokenization, text) for text in texts]
 
 
+def test_a_full_memo_makes_room_for_the_words_of_a_new_source(monkeypatch):
+    tokenization, asked, ask = Tokenization(vocabulary_file("byte_bpe_50k.json"), 0), [], tokens._PieceEncoder._ask
+
+    def counting_ask(encoder, pieces):
+        asked.append(len(pieces))
+        return ask(encoder, pieces)
+
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 2**14)
+    monkeypatch.setattr(tokens._PieceEncoder, "_ask", counting_ask)
+    rng = random.Random(3)
+    common, new_source = prose(rng, 50), prose(rng, 100)
+    for words in [*(prose(rng, 100) for _ in range(30)), new_source, new_source]:
+        text = " ".join(common + words)
+        assert encoded(tokenization, [text]) == [plain_ids(tokenization, text)]
+    assert max(asked[-25:]) <= 100 and asked[-1] == 0
+
+
 def test_a_tokenizer_that_cutting_would_change_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
