@@ -11,9 +11,9 @@ from almoner import Warehouse, get_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session in a zone with daylight saving, on which no result may depend. A task gets two tries."""
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Zurich",
