@@ -2,7 +2,8 @@
 
 Each source's documents are laid end to end in a pseudo-random order, as often as its target needs, and that stream
 is cut into blocks of words. A splitting tree deals the blocks to the shards, and each shard is shuffled locally.
-Documents are never cut: one belongs to the block in which it begins.
+Documents are never cut: one belongs to the block in which it begins. The few that are long for their source lie at
+either end of its order, so that the stream stops among short ones and close to the target.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ _MIN_SLICES = 256
 # So many of a source's next documents are tried for the gap that whole documents leave before its target.
 _GAP_CANDIDATES = 64
 
+# A document with more than this share of its source's words is long. No source can have 256 of those.
+_LONG_SHARE = 1 / 256
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -113,17 +117,21 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
         )
         sizes = tasks.store(sizes, scratch)
         sources = source_targets(sizes, mixture, scratch)
-        rows = tasks.store(_with_copies(tasks.store(_laid_out(sizes, sources), scratch)), scratch)
+        rows = tasks.store(_with_copies(tasks.store(_laid_out(sizes, sources, scratch), scratch)), scratch)
         shards = F.coalesce("shards", F.array().cast("array<bigint>"))
         planned = rows.join(_shards_of_copies(rows, sources, mixture), "row", "left").withColumn("shards", shards)
         taken = (F.col("size") * F.size("shards")).alias("taken")
         return tasks.store(planned.select("doc_id", "size", "source_size", "target", taken, "shards", "key"))
 
 
-def _laid_out(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+def _laid_out(sizes: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each row's ``start`` in its source's stream. The sums run over slices, so no task gets a whole source."""
     slices = F.greatest(F.ceil(F.col("n_rows") / _ROWS_PER_SLICE), F.lit(_MIN_SLICES))
-    rows = attach(sizes, sources, ["source"]).withColumn("slice", F.pmod("lot", slices))
+    is_long = F.col("size") > _LONG_SHARE * F.col("source_size")
+    leading = _leading_rows(attach(sizes, sources, ["source"]).where(is_long))
+    rows = attach(sizes, tasks.store(sources.join(leading, "source_no", "left"), scratch), ["source"])
+    at_an_end = F.when(F.array_contains("leading", F.col("row")), -1).otherwise(slices)
+    rows = rows.withColumn("slice", F.when(is_long, at_an_end).otherwise(F.pmod("lot", slices))).drop("leading")
     place = ["source_no", "slice"]
     totals = rows.groupBy(*place).agg(F.sum("size").alias("size"))
     before_slice = F.sum("size").over(Window.partitionBy("source_no").orderBy("slice")) - F.col("size")
@@ -132,6 +140,23 @@ def _laid_out(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     return placed.withColumn("start", F.col("before") + within_slice).drop("source", "slice", "before", "lot")
 
 
+def _leading_rows(long: DataFrame) -> DataFrame:
+    """Per source, the long rows for its last, partial pass. Each evens out the error of the longer ones."""
+
+    def take_if_owed(state: Column, entry: Column) -> Column:
+        owed = state["owed"] + F.col("share") * entry["size"]
+        taken = ledger(owed - entry["size"], F.array_append(state["rows"], entry["row"]))
+        return F.when(2 * owed >= entry["size"], taken).otherwise(ledger(owed, state["rows"]))
+
+    def ledger(owed: Column, rows: Column) -> Column:
+        return F.struct(owed.alias("owed"), rows.alias("rows"))
+
+    share = (F.try_divide("target", "source_size") % 1).alias("share")
+    longest_first = F.sort_array(F.collect_list(F.struct("size", "lot", "key", "row")), asc=False).alias("queue")
+    chosen = F.aggregate("queue", ledger(F.lit(0.0), F.array().cast("array<bigint>")), take_if_owed)
+    return long.groupBy("source_no", share).agg(longest_first).select("source_no", chosen["rows"].alias("leading"))
+
+
 def _with_copies(rows: DataFrame) -> DataFrame:
     """Add how often each row is taken: once per full pass over its source, and perhaps in a last, partial pass."""
     passes = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))

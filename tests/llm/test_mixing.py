@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.llm.mixing import Mixture, mix_documents, plan_mixture
 from almoner.llm.splitting_tree import deal_blocks
@@ -55,6 +56,14 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, monkeypatch):
     assert Counter(row.doc_id for row in mixed[: first_shard.total()]) == first_shard
 
 
+def test_a_very_long_document_does_not_keep_its_source_from_its_target(spark):
+    sizes = [1500, 400, *[2] * 1000]
+    rows = [(10_000 * source + n, "w " * size, str(source)) for source in range(12) for n, size in enumerate(sizes)]
+    plan = plan_mixture(corpus(spark, rows, SCHEMA), Mixture((11, 13, 15, 17, 19, 15), budget=1.5))
+    totals = plan.groupBy(F.expr("doc_id div 10000"), "target").agg(F.sum("taken")).collect()
+    assert len(totals) == 12 and max(abs(taken - target) for _, target, taken in totals) <= 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
     assert mix_documents(corpus(spark, rows, SCHEMA), Mixture([1])).collect() == []
