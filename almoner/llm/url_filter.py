@@ -25,6 +25,9 @@ ACTIONS = ("block", "allow", "remove")
 _URL = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _HOST, _PATH = 1, 2
 
+# What separates the labels of a host (RFC 3490): the ASCII, ideographic, full-width and half-width full stops.
+_FULL_STOP = "[.。．｡]"
+
 _SINCE_EVER = -(2**63)
 _CAPTURE = ["url", "moment"]
 
@@ -127,8 +130,9 @@ def _as_of(lookups: DataFrame, intervals: DataFrame, scratch: Scratch) -> DataFr
 
 
 def _url_part(group: int) -> Column:
-    """Browsers read a backslash as a slash, so it cannot hide a listed host."""
-    return F.regexp_extract(F.replace("url", F.lit("\\"), F.lit("/")), _URL, group)
+    """As in browsers, a backslash is a slash, and tabs, line breaks and outer blanks cannot hide a listed page."""
+    visible = F.trim(F.regexp_replace("url", r"[\t\r\n]", ""))
+    return F.regexp_extract(F.replace(visible, F.lit("\\"), F.lit("/")), _URL, group)
 
 
 def _unescaped(part: Column) -> Column:
@@ -137,7 +141,7 @@ def _unescaped(part: Column) -> Column:
 
 
 def _labels(host: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.trim(_unescaped(host))), r"\."), "")
+    return F.array_remove(F.split(F.lower(F.trim(_unescaped(host))), _FULL_STOP), "")
 
 
 def _segments(path: Column) -> Column:

@@ -45,6 +45,9 @@ def test_each_capture_is_judged_by_the_entries_of_its_moment(spark):
         "http://bad.example@site.example/": "unlisted",
         "http://bad.example\\@site.example/": "block",
         "http://%42ad%2eexample": "block",
+        "ht\ttp://ba\nd.exa\rmple/": "block",
+        "http://www．bad。example｡/": "block",
+        " http://site.example/ads \n": "block",
         "http://site.example\\ads": "block",
         "http://a.ok.bad.example": "allow",
         "http://site.example/ads?x": "block",
