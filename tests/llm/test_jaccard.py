@@ -46,7 +46,8 @@ def hard_corpus():
     texts += [story[start : start + 74] for start in range(0, 300, 10)]
     texts += [passage + prose(rng, rng.randrange(5, 30)) for _ in range(60)]
     texts += [book, edited(rng, book, 50), *(prose(rng, 40, vocabulary=2) for _ in range(40))]
-    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE", "École", "école", "a b c", "a b c d", "a a a a a a"]
+    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE", "École", "école"]
+    texts += ["a b c", "a b c d", "a a a a a a"]
     rng.shuffle(texts)
     return [*enumerate(texts), (None, " ".join(passage)), (None, "no id"), (5, texts[5]), (5, "another text")]
 
