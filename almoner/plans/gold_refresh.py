@@ -15,6 +15,7 @@ from almoner.entities import ENTITIES, PAYMENT, PERSON, PERSON_NO
 from almoner.functions.dates import birthday
 from almoner.operators.frames import union_all
 from almoner.operators.joins import net_moves, with_keys, without_keys
+from almoner.operators.sieve import sifted
 from almoner.plans import gold
 from almoner.plans.models import (
     CALENDAR,
@@ -113,6 +114,6 @@ def _fact_moves(
     payments = redelivered.select(*shared).union(rejudged.select(*shared)).withColumn("id", F.col(_KEY))
 
     payees = deliveries.select(PERSON_NO).union(rejudged.select(PERSON_NO))
-    registers = {name: with_keys(models[name], payees.dropna()) for name in _REGISTER_SOURCES}
+    registers = {name: sifted(models[name], payees.dropna()) for name in _REGISTER_SOURCES}
     judged = models.using({**registers, PAYMENT.name: payees}).judge(payments, *REGISTERS)
     return net_moves(with_keys(facts, keys).union(rejudged), gold.facts(judged, F.col(_KEY)))

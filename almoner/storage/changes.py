@@ -5,8 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from almoner.functions.keys import checksum, is_flat
 from almoner.operators.joins import net_moves, with_keys
+from almoner.operators.sieve import is_large
 from almoner.storage.files import Folder
 from almoner.storage.scratch import Scratch
 from almoner.storage.table import Table
@@ -44,5 +47,17 @@ def changes_since(table: Table, version: int, scratch: Scratch) -> Changes:
 
     if not removed:
         return Changes(now.version, table.scan(now), rows_of(added), has_removals=False)
-    touched = scratch.materialise(net_moves(rows_of(removed), rows_of(added)).drop("_sign"))
+    old, new = rows_of(removed), rows_of(added)
+    if now.partition_by and is_flat(now.schema) and is_large(old):
+        old, new = _in_changed_partitions(old, new, now.partition_by, scratch)
+    touched = scratch.materialise(net_moves(old, new).drop("_sign"))
     return Changes(now.version, table.scan(now), touched, has_removals=True)
+
+
+def _in_changed_partitions(old: DataFrame, new: DataFrame, partition_by: str, scratch: Scratch) -> list[DataFrame]:
+    """Both sides without the partitions whose counts and checksums agree, which are added up as they are read."""
+    sides = [rows.withColumn("_partition", F.expr(partition_by)) for rows in (old, new)]
+    figures = F.count("*").alias("n_rows"), F.sum(checksum(old.columns).cast("decimal(28,0)")).alias("checksum")
+    differing = net_moves(*[rows.groupBy("_partition").agg(*figures) for rows in sides])
+    changed = scratch.materialise(differing.select("_partition"))
+    return [with_keys(rows, changed).drop("_partition") for rows in sides]
