@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner import Warehouse
+from almoner.entities import PERSON_NO
+from almoner.governance.erasure import traces
 from almoner.operators import sieve
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import net_moves, with_keys, without_keys
@@ -70,3 +72,10 @@ def test_two_versions_are_compared_row_by_row_only_where_they_differ(spark, ware
     monkeypatch.setattr(changes, "net_moves", lambda old, new: compared.append(old) or net_moves(old, new))
     assert bag(changes.changes_since(table, 1, Scratch(spark)).touched) == bag([(5, 1, None), (5, None, 1)])
     assert compared[-1].count() == 10
+
+
+def test_only_the_requested_persons_are_counted_to_find_their_traces(things):
+    numbered = things.withColumnRenamed("key", PERSON_NO)
+    found = traces(numbered.where("n < 2"), {"once": numbered, "twice": numbered.union(numbered)})
+    assert bag(found) == bag([("1", "once", 1), ("1", "twice", 2)])
+    assert shuffled(found, "place") == 5
