@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner import Warehouse
-from almoner.entities import PERSON_NO
+from almoner.entities import PAYMENT, PERSON_NO
 from almoner.governance.erasure import traces
 from almoner.operators import sieve
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import net_moves, with_keys, without_keys
+from almoner.plans.silver import current_rows
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
-from tests.support import bag, configured
+from tests.support import bag, bronze_frame, configured, payment
 
 
 @pytest.fixture(autouse=True)
@@ -79,3 +80,16 @@ def test_only_the_requested_persons_are_counted_to_find_their_traces(things):
     found = traces(numbered.where("n < 2"), {"once": numbered, "twice": numbered.union(numbered)})
     assert bag(found) == bag([("1", "once", 1), ("1", "twice", 2)])
     assert shuffled(found, "place") == 5
+
+
+@pytest.fixture
+def deliveries():
+    """Fifty payments, of which one is corrected later and one is delivered twice."""
+    paid = [payment(str(n), "payee", "LOYER", 1, "2025-01-01") for n in range(50)]
+    return [*paid, paid[1], payment("0", "payee", "LOYER", -2, "2025-01-01", at="2026-10-01")]
+
+
+def test_only_payments_with_several_deliveries_are_shuffled_to_find_the_current_ones(spark, deliveries):
+    current = current_rows(bronze_frame(spark, PAYMENT, deliveries), PAYMENT).select("id", "montant_prestation")
+    assert bag(current) == bag([("0", -2), *((str(n), 1) for n in range(1, 50))])
+    assert shuffled(current, "id") <= 4
