@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from almoner import Warehouse
+from almoner import ContractError, Warehouse
 from almoner.entities import PAYMENT, PERSON_NO
 from almoner.governance.erasure import traces
 from almoner.operators import sieve
+from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import net_moves, with_keys, without_keys
+from almoner.plans.models import FACTS
+from almoner.plans.publish import require_key
 from almoner.plans.silver import current_rows
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
@@ -93,3 +96,12 @@ def test_only_payments_with_several_deliveries_are_shuffled_to_find_the_current_
     current = current_rows(bronze_frame(spark, PAYMENT, deliveries), PAYMENT).select("id", "montant_prestation")
     assert bag(current) == bag([("0", -2), *((str(n), 1) for n in range(1, 50))])
     assert shuffled(current, "id") <= 4
+
+
+def test_a_key_is_checked_by_shuffling_only_its_repeats(things):
+    repeats = repeated_keys(things.union(things.where("n < 2")), ["key"])
+    assert bag(repeats) == bag([(None, 2), ("1", 2)]) and shuffled(repeats, "key") == 4
+    facts = things.withColumnRenamed("key", "pk_prestation")
+    require_key(FACTS, facts.dropna())
+    with pytest.raises(ContractError, match="has 2 repeated or null"):
+        require_key(FACTS, facts.union(facts.where("n = 1")))
