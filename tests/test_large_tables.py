@@ -105,3 +105,11 @@ def test_a_key_is_checked_by_shuffling_only_its_repeats(things):
     require_key(FACTS, facts.dropna())
     with pytest.raises(ContractError, match="has 2 repeated or null"):
         require_key(FACTS, facts.union(facts.where("n = 1")))
+
+
+def test_a_partition_that_holds_most_of_a_table_is_written_by_many_tasks(warehouse, things):
+    table = warehouse.table("zone", "things", "n < 990")
+    table.append(things)
+    table.delete_where(F.col("n") == 999)
+    assert bag(table.read()) == bag(things.where("n < 999"))
+    assert max(size for _, size in table.read().groupBy("_metadata.file_path").count().collect()) < 250
