@@ -63,7 +63,8 @@ def _drift(catalog: DataFrame, zone: str, steps: DataFrame) -> DataFrame:
     """What changed in each of the ``steps`` of a branch from ``previous_at`` to ``observed_at``.
 
     Each column is sent to the steps that end or begin with its observation, so that a grouping takes the
-    place of a full outer self-join.
+    place of a full outer self-join. A catalog compresses so well that Spark would take it for a small table and
+    load all of it into every task, so it is merged, and spread again before the grouping sorts it.
     """
     seen_at, old, new = F.col("seen_at"), F.col("old_type"), F.col("new_type")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
@@ -71,7 +72,9 @@ def _drift(catalog: DataFrame, zone: str, steps: DataFrame) -> DataFrame:
     return (
         catalog.where(F.col("table_schema") == zone)
         .withColumnRenamed("observed_at", "seen_at")
+        .hint("merge")
         .join(steps.withColumn("seen_at", F.explode(F.array("previous_at", "observed_at"))), ["branch_name", "seen_at"])
+        .repartition(*comparison)
         .groupBy(*comparison)
         .agg(
             F.max(F.when(seen_at == F.col("previous_at"), F.col("data_type"))).alias("old_type"),

@@ -1,5 +1,7 @@
 """What large tables must not shuffle, sort or broadcast. Small made-up ones are planned as if they were large."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from almoner.operators.joins import net_moves, with_keys, without_keys
 from almoner.plans.models import FACTS
 from almoner.plans.publish import require_key
 from almoner.plans.silver import current_rows
+from almoner.quality.catalog import schema_drift
+from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
-from tests.support import bag, bronze_frame, configured, payment
+from tests.support import NOW, bag, bronze_frame, configured, payment
 
 
 @pytest.fixture(autouse=True)
@@ -113,3 +117,13 @@ def test_a_partition_that_holds_most_of_a_table_is_written_by_many_tasks(warehou
     table.delete_where(F.col("n") == 999)
     assert bag(table.read()) == bag(things.where("n < 999"))
     assert max(size for _, size in table.read().groupBy("_metadata.file_path").count().collect()) < 250
+
+
+def test_a_catalog_that_looks_small_is_not_loaded_into_every_task(spark, tmp_path):
+    seen = [("main", NOW + timedelta(n), "bronze", "t", "c", 1, kind) for n, kind in enumerate(["text", "date"])]
+    small_frame(spark, seen, SCHEMAS["catalog_columns"]).write.parquet(path := str(tmp_path / "catalog"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        drift = schema_drift(spark.read.parquet(path), "bronze")
+        assert [row.change_kind for row in drift.collect()] == ["retyped"]
+    broadcasts = [step for step in steps_of(drift) if step.nodeName() == "BroadcastExchange"]
+    assert not any("column_name" in step.schema().fieldNames() for step in broadcasts)
