@@ -11,7 +11,7 @@ from almoner.governance.erasure import traces
 from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
-from almoner.operators.joins import net_moves, with_keys, without_keys
+from almoner.operators.joins import differences, net_moves, with_keys, without_keys
 from almoner.plans.models import FACTS
 from almoner.plans.publish import require_key
 from almoner.plans.silver import current_rows
@@ -127,3 +127,11 @@ def test_a_catalog_that_looks_small_is_not_loaded_into_every_task(spark, tmp_pat
         assert [row.change_kind for row in drift.collect()] == ["retyped"]
     broadcasts = [step for step in steps_of(drift) if step.nodeName() == "BroadcastExchange"]
     assert not any("column_name" in step.schema().fieldNames() for step in broadcasts)
+
+
+def test_only_the_rows_that_differ_are_shuffled_to_compare_two_tables(things):
+    old = things.where("n > 1").selectExpr("key", "1 AS x", "int(NULL) AS y")
+    new = things.where("n NOT IN (0, 2)").selectExpr("key", "if(n = 3, NULL, 1) AS x", "if(n = 3, 1, NULL) AS y")
+    found = differences(old, new, "key", ["x", "y"]).drop("old", "new")
+    assert bag(found) == bag([("1", "added", None), ("2", "removed", None), ("3", "changed", "x,y")])
+    assert shuffled(found, "key") == 4
