@@ -1,12 +1,14 @@
 """What large tables must not shuffle, sort or broadcast. Small made-up ones are planned as if they were large."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from almoner import ContractError, Warehouse
 from almoner.entities import PAYMENT, PERSON_NO
+from almoner.functions.money import daily_cost, days_paid_for
 from almoner.governance.erasure import traces
 from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
@@ -135,3 +137,13 @@ def test_only_the_rows_that_differ_are_shuffled_to_compare_two_tables(things):
     found = differences(old, new, "key", ["x", "y"]).drop("old", "new")
     assert bag(found) == bag([("1", "added", None), ("2", "removed", None), ("3", "changed", "x,y")])
     assert shuffled(found, "key") == 4
+
+
+def test_the_daily_cost_equals_a_decimal_division_without_making_one(spark):
+    amounts = [(Decimal(cents) / 100,) for cents in (*range(-60, 61), 10**12 - 1, 1 - 10**12)]
+    periods = spark.range(-1, 32).selectExpr("date'2025-01-01' AS first", "date_add(first, int(id)) AS last")
+    cases = small_frame(spark, amounts, "amount decimal(12,2)").crossJoin(F.broadcast(periods))
+    amount, first, last = map(F.col, cases.columns)
+    costs = cases.select("*", daily_cost(amount, first, last))
+    assert bag(costs) == bag(cases.select("*", F.round(amount / days_paid_for(first, last), 2)))
+    assert " / " not in next(steps_of(costs)).toString()
