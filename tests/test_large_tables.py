@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import differences, net_moves, with_keys, without_keys
-from almoner.plans.models import FACTS
-from almoner.plans.publish import require_key
+from almoner.plans.models import CALENDAR, FACTS
+from almoner.plans.publish import publish_table, require_key
 from almoner.plans.silver import current_rows
 from almoner.quality.catalog import schema_drift
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
-from tests.support import NOW, bag, bronze_frame, configured, payment
+from tests.support import NOW, bag, bronze_frame, configured, models_of, payment
 
 
 @pytest.fixture(autouse=True)
@@ -147,3 +149,13 @@ def test_the_daily_cost_equals_a_decimal_division_without_making_one(spark):
     costs = cases.select("*", daily_cost(amount, first, last))
     assert bag(costs) == bag(cases.select("*", F.round(amount / days_paid_for(first, last), 2)))
     assert " / " not in next(steps_of(costs)).toString()
+
+
+def codecs_of(rows):
+    files = [pq.read_metadata(urlparse(file).path) for file in rows.inputFiles()]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_a_published_table_is_compressed_whatever_the_session_prefers(spark, warehouse):
+    with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs_of(publish_table(models_of(spark), CALENDAR, warehouse)) == {"ZSTD"}
