@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner import ContractError, Warehouse
-from almoner.entities import PAYMENT, PERSON_NO
+from almoner.entities import PAYMENT, PERSON_NO, TIE_BREAK
 from almoner.functions.money import daily_cost, days_paid_for
 from almoner.governance.erasure import traces
 from almoner.operators import sieve
@@ -159,3 +159,10 @@ def codecs_of(rows):
 def test_a_published_table_is_compressed_whatever_the_session_prefers(spark, warehouse):
     with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codecs_of(publish_table(models_of(spark), CALENDAR, warehouse)) == {"ZSTD"}
+
+
+def test_the_order_of_channels_decides_between_deliveries_and_only_those_are_shuffled(spark, deliveries):
+    rival = payment("2", "payee", "LOYER", 7, "2025-01-01", _batch_id="a")
+    ranked = bronze_frame(spark, PAYMENT, [*deliveries, rival]).withColumn(TIE_BREAK, F.struct("montant_prestation"))
+    current = current_rows(ranked, PAYMENT).select("id", "montant_prestation")
+    assert dict(current.collect())["2"] == 7 and shuffled(current, "id") <= 6
