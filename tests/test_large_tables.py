@@ -19,6 +19,7 @@ from almoner.operators.joins import differences, net_moves, with_keys, without_k
 from almoner.plans.models import CALENDAR, FACTS
 from almoner.plans.publish import publish_table, require_key
 from almoner.plans.silver import current_rows
+from almoner.quality import checks
 from almoner.quality.catalog import schema_drift
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
@@ -166,3 +167,11 @@ def test_the_order_of_channels_decides_between_deliveries_and_only_those_are_shu
     ranked = bronze_frame(spark, PAYMENT, [*deliveries, rival]).withColumn(TIE_BREAK, F.struct("montant_prestation"))
     current = current_rows(ranked, PAYMENT).select("id", "montant_prestation")
     assert dict(current.collect())["2"] == 7 and shuffled(current, "id") <= 6
+
+
+def test_a_uniqueness_test_shuffles_only_the_values_that_repeat(things):
+    tables = {"things": things.union(things.where("n < 2"))}
+    single = checks.unique("things", "key").failing_rows(tables)
+    combined = checks.unique_combination("things", "key", "n").failing_rows(tables)
+    assert bag(single) == bag([("1", 2)]) and bag(combined) == bag([(None, 0, 2), ("1", 1, 2)])
+    assert (shuffled(single, "key"), shuffled(combined, "key")) == (2, 4)
