@@ -15,7 +15,7 @@ from almoner.governance.erasure import traces
 from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
-from almoner.operators.joins import differences, net_moves, with_keys, without_keys
+from almoner.operators.joins import differences, net_moves, orphans, with_keys, without_keys
 from almoner.plans.models import CALENDAR, FACTS
 from almoner.plans.publish import publish_table, require_key
 from almoner.plans.silver import current_rows
@@ -175,3 +175,12 @@ def test_a_uniqueness_test_shuffles_only_the_values_that_repeat(things):
     combined = checks.unique_combination("things", "key", "n").failing_rows(tables)
     assert bag(single) == bag([("1", 2)]) and bag(combined) == bag([(None, 0, 2), ("1", 1, 2)])
     assert (shuffled(single, "key"), shuffled(combined, "key")) == (2, 4)
+
+
+def test_children_are_counted_before_they_are_shuffled_to_find_orphans(spark, things):
+    children = things.selectExpr("if(n < 2, key, 'busy') AS key")
+    found = orphans(children, small_frame(spark, [("1",), ("1",), (None,)], "key string"), "key")
+    assert bag(found) == bag([("busy", 998), (None, 1)]) and shuffled(found, "key") < 10
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        steps = [step.nodeName() for step in steps_of(orphans(children, things, "key"))]
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
