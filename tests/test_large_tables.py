@@ -184,3 +184,8 @@ def test_children_are_counted_before_they_are_shuffled_to_find_orphans(spark, th
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         steps = [step.nodeName() for step in steps_of(orphans(children, things, "key"))]
     assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
+
+
+def test_intermediate_results_are_compressed_whatever_the_session_prefers(spark, things):
+    with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}), Scratch(spark) as scratch:
+        assert codecs_of(scratch.materialise(things)) == {"ZSTD"}
