@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from almoner import ContractError, Warehouse
 from almoner.entities import PAYMENT, PERSON_NO, TIE_BREAK
 from almoner.functions.money import daily_cost, days_paid_for
-from almoner.governance.erasure import traces
+from almoner.governance.erasure import purge, traces
 from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
@@ -189,3 +189,12 @@ def test_children_are_counted_before_they_are_shuffled_to_find_orphans(spark, th
 def test_intermediate_results_are_compressed_whatever_the_session_prefers(spark, things):
     with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}), Scratch(spark) as scratch:
         assert codecs_of(scratch.materialise(things)) == {"ZSTD"}
+
+
+def test_an_erasure_that_reaches_every_partition_does_not_reorder_the_table(spark, things, tmp_path):
+    warehouse, numbered = Warehouse(spark, str(tmp_path), split_bytes=1), things.withColumnRenamed("key", PERSON_NO)
+    table = warehouse.table("zone", "things", "n div 250")
+    table.append(numbered)
+    purge(warehouse, numbered.where("n % 100 = 0"))
+    assert bag(table.read()) == bag(numbered.where("n % 100 > 0 OR n = 0"))
+    assert list(table.manifest().parts.values()) == [None]
