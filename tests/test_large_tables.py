@@ -16,15 +16,15 @@ from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import differences, net_moves, orphans, with_keys, without_keys
-from almoner.plans.models import CALENDAR, FACTS
-from almoner.plans.publish import publish_table, require_key
+from almoner.plans.models import CALENDAR, FACTS, PAYMENTS
+from almoner.plans.publish import publish_table, publish_view, require_key
 from almoner.plans.silver import current_rows
 from almoner.quality import checks
 from almoner.quality.catalog import schema_drift
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
-from tests.support import NOW, bag, bronze_frame, configured, models_of, payment
+from tests.support import NOW, bag, bronze_frame, by_key, configured, models_of, payment
 
 
 @pytest.fixture(autouse=True)
@@ -198,3 +198,9 @@ def test_an_erasure_that_reaches_every_partition_does_not_reorder_the_table(spar
     purge(warehouse, numbered.where("n % 100 = 0"))
     assert bag(table.read()) == bag(numbered.where("n % 100 > 0 OR n = 0"))
     assert list(table.manifest().parts.values()) == [None]
+
+
+def test_the_published_payments_sort_only_those_with_several_deliveries(spark, deliveries):
+    view = publish_view(models_of(spark, prestation=deliveries), PAYMENTS)
+    assert len(view.collect()) == 50 and shuffled(view, "id") <= 4
+    assert by_key(view, "id", "montant_prestation")["0"] == -2
