@@ -19,12 +19,12 @@ from almoner.operators.joins import differences, net_moves, orphans, with_keys,
 from almoner.plans.models import CALENDAR, FACTS, PAYMENTS
 from almoner.plans.publish import publish_table, publish_view, require_key
 from almoner.plans.silver import current_rows
-from almoner.quality import checks
+from almoner.quality import checks, suites
 from almoner.quality.catalog import schema_drift
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
-from tests.support import NOW, bag, bronze_frame, by_key, configured, models_of, payment
+from tests.support import CONTRACT, NOW, bag, bronze_frame, by_key, configured, models_of, payment
 
 
 @pytest.fixture(autouse=True)
@@ -204,3 +204,9 @@ def test_the_published_payments_sort_only_those_with_several_deliveries(spark, d
     view = publish_view(models_of(spark, prestation=deliveries), PAYMENTS)
     assert len(view.collect()) == 50 and shuffled(view, "id") <= 4
     assert by_key(view, "id", "montant_prestation")["0"] == -2
+
+
+def test_a_blocking_rule_sees_a_correction_without_sorting_all_payments(spark, deliveries):
+    (positive_amount,) = suites.rules(CONTRACT, ["RG_14"])
+    failing = positive_amount.failing_rows(models_of(spark, prestation=deliveries))
+    assert [row.id for row in failing.collect()] == ["0"] and shuffled(failing, "id") <= 4
