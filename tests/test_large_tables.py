@@ -15,7 +15,7 @@ from almoner.governance.erasure import purge, traces
 from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
-from almoner.operators.joins import differences, net_moves, orphans, with_keys, without_keys
+from almoner.operators.joins import attach_label, differences, net_moves, orphans, with_keys, without_keys
 from almoner.plans.models import CALENDAR, FACTS, PAYMENTS
 from almoner.plans.publish import publish_table, publish_view, require_key
 from almoner.plans.silver import current_rows
@@ -210,3 +210,11 @@ def test_a_blocking_rule_sees_a_correction_without_sorting_all_payments(spark, d
     (positive_amount,) = suites.rules(CONTRACT, ["RG_14"])
     failing = positive_amount.failing_rows(models_of(spark, prestation=deliveries))
     assert [row.id for row in failing.collect()] == ["0"] and shuffled(failing, "id") <= 4
+
+
+def test_only_rows_with_an_unusual_label_are_shuffled_to_get_it(things):
+    rows = things.dropna()
+    labelled = rows.withColumn("label", F.expr("CASE WHEN n = 1 THEN 'rare' WHEN n > 2 THEN 'common' END"))
+    for usual, moved in [("common", 2), (None, 998), ("absent", 999)]:
+        found = attach_label(rows, labelled.drop("n"), "key", usual)
+        assert bag(found) == bag(labelled) and shuffled(found, "n") == moved
