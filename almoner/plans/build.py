@@ -106,4 +106,9 @@ def _publish(models: Models, name: str, warehouse: Warehouse, scratch: Scratch |
         return staged.rows
     models[name].createOrReplaceTempView(name)
     rows = models[name].drop(*models.contract.personal_columns)
-    return scratch.materialise(rows) if scratch else rows
+    if not scratch:
+        return rows
+    # The key is a digest, which would take more room than all other columns together.
+    (key,) = MODELS[name].key
+    stored = scratch.materialise(rows.drop(key))
+    return stored.withColumn(key, MODELS[name].view(models).columns[key]).select(*rows.columns)

@@ -16,11 +16,13 @@ from almoner.operators import sieve
 from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import attach_label, differences, net_moves, orphans, with_keys, without_keys
+from almoner.plans.build import build
 from almoner.plans.models import CALENDAR, FACTS, PAYMENTS
 from almoner.plans.publish import publish_table, publish_view, require_key
 from almoner.plans.silver import current_rows
 from almoner.quality import checks, suites
 from almoner.quality.catalog import schema_drift
+from almoner.runs import Run
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
 from almoner.storage.scratch import Scratch
@@ -218,3 +220,15 @@ def test_only_rows_with_an_unusual_label_are_shuffled_to_get_it(things):
     for usual, moved in [("common", 2), (None, 998), ("absent", 999)]:
         found = attach_label(rows, labelled.drop("n"), "key", usual)
         assert bag(found) == bag(labelled) and shuffled(found, "n") == moved
+
+
+def test_a_view_is_written_down_for_its_tests_without_the_key_that_follows_from_it(spark, warehouse, deliveries):
+    def stored(published):
+        files = published[PAYMENTS].inputFiles()
+        return bag(published[PAYMENTS]), {name for file in files for name in pq.read_schema(urlparse(file).path).names}
+
+    models, tests = models_of(spark, prestation=deliveries), [checks.unique(PAYMENTS, "sk_id")]
+    outcome = build(models, warehouse, Run("build", NOW), tests, only=[PAYMENTS], measure=stored)
+    rows, columns = outcome.measured
+    assert rows == bag(models[PAYMENTS]) and columns == set(models[PAYMENTS].columns) - {"sk_id"}
+    assert [result.n_failures for result in outcome.results] == [0]
