@@ -232,3 +232,19 @@ def test_a_view_is_written_down_for_its_tests_without_the_key_that_follows_from_
     rows, columns = outcome.measured
     assert rows == bag(models[PAYMENTS]) and columns == set(models[PAYMENTS].columns) - {"sk_id"}
     assert [result.n_failures for result in outcome.results] == [0]
+
+
+def test_fingerprints_are_counted_only_after_the_shuffle_and_by_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "COUNT_BYTES", 1)
+    for tasks in (spark.sparkContext.defaultParallelism * factor for factor in (2, 3)):
+        monkeypatch.setattr(sieve, "_file_sizes", lambda _rows, size=tasks: [size])
+        steps = list(steps_of(sieve.Sieve.of_repeats(spark.range(100), ["id"]).blocks))
+        (spread,) = [step for step in steps if step.nodeName() == "Exchange" and "_salt" in step.schema().fieldNames()]
+        assert spread.numPartitions() == tasks and list(spread.schema().fieldNames()) == [sieve.PRINT, "_salt"]
+
+
+def test_the_fingerprints_of_a_hot_key_are_spread_and_still_count_as_a_repeat(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr("if(id % 2 = 0, NULL, id % 39998) AS key")
+    assert bag(repeated_keys(rows, ["key"])) == bag([(None, 20_000), (1, 2)])
+    salts = sieve._salted_prints(rows, ["key"]).groupBy("_salt").count()
+    assert bag(salts) == bag([(None, 20_000), *((task, 5000) for task in range(4))])
