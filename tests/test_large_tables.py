@@ -17,11 +17,12 @@ from almoner.operators.dedup import repeated_keys
 from almoner.operators.frames import small_frame
 from almoner.operators.joins import attach_label, differences, net_moves, orphans, with_keys, without_keys
 from almoner.plans.build import build
-from almoner.plans.models import CALENDAR, FACTS, PAYMENTS
+from almoner.plans.models import CALENDAR, FACTS, PAYMENTS, TALLIES
 from almoner.plans.publish import publish_table, publish_view, require_key
 from almoner.plans.silver import current_rows
 from almoner.quality import checks, suites
 from almoner.quality.catalog import schema_drift
+from almoner.quality.findings import repeated_allowances
 from almoner.runs import Run
 from almoner.sources.dataset import SCHEMAS
 from almoner.storage import changes
@@ -248,3 +249,12 @@ def test_the_fingerprints_of_a_hot_key_are_spread_and_still_count_as_a_repeat(sp
     assert bag(repeated_keys(rows, ["key"])) == bag([(None, 20_000), (1, 2)])
     salts = sieve._salted_prints(rows, ["key"]).groupBy("_salt").count()
     assert bag(salts) == bag([(None, 20_000), *((task, 5000) for task in range(4))])
+
+
+def test_only_the_months_with_several_allowances_are_added_up(spark):
+    paid = [payment(str(n), str(n % 49), CONTRACT.allowance_type, 1, "2025-01-01") for n in range(50)]
+    models = models_of(spark, prestation=paid)
+    summed = models.payee_tallies().groupBy(PERSON_NO, "mois").agg(F.sum("nb_forfaits").alias("nb_forfaits"))
+    for given in (models, models.using({TALLIES: Scratch(spark).materialise(summed)})):
+        found = repeated_allowances(given).drop("mois")
+        assert bag(found) == bag([("0", 2)]) and shuffled(found, "mois") <= 2
